@@ -11,21 +11,37 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import as_integer
 
-# Spark's parser stops after the first value. Inside this frame, text after the value is an error.
-_FRAME_OPEN, _FRAME_CLOSE, _ROOT = '[{"v":', "}]", "$[0].v"
+_ROOT = "$[0]"
 
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_document(text: Column) -> Column:
-    """Parse text that is exactly one JSON value; null for anything else."""
-    return F.try_parse_json(F.concat(F.lit(_FRAME_OPEN), text, F.lit(_FRAME_CLOSE)))
+    """Parse text that is exactly one JSON value; null for anything else.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed as the first item
+    of an array, and accepted only if the second item is the hash that was put there.
+    """
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.filter(F.array(parsed), lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
+    return F.get(sealed, 0)
+
+
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one JSON object."""
+    return parse_document(text).isNotNull() & text.rlike(r"\A\s*\{")
 
 
 def _get(document: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(document, f"{_ROOT}.{path}" if path else _ROOT, kind)
 
 
+def value_at(document: Column, path: str) -> Column:
+    """The value at a dotted path as a variant; null only if it is absent."""
+    return _get(document, path, "variant")
+
+
 def text_at(document: Column, path: str) -> Column:
     """The value at a dotted path as text: strings unquoted, numbers as digits, null if absent."""
     return _get(document, path, "string")
@@ -89,14 +105,10 @@ def canonical_object(text: Column) -> Column:
     return F.to_json(F.map_filter(members, lambda _, value: ~F.is_variant_null(value)))
 
 
-def without_member(members: Column, key: str) -> Column:
-    """An object's members, less the one under ``key``."""
-    return F.map_filter(members, lambda name, _: name != key)
-
-
 def with_member(members: Column, key: str, value: Column) -> Column:
     """An object's members, with ``key`` set to a variant whether or not it was there."""
-    return F.map_concat(without_member(members, key), F.create_map(F.lit(key), value))
+    others = F.map_filter(members, lambda name, _: name != key)
+    return F.map_concat(others, F.create_map(F.lit(key), value))
 
 
 def json_type(value: Column) -> Column:

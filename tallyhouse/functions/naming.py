@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 import re
+import string
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SAFE_NAME = "[A-Za-z0-9_]+"
 
 
 def camel_case(name: str) -> str:
@@ -13,4 +19,9 @@ def camel_case(name: str) -> str:
 
 def is_safe_name(name: str) -> bool:
     """Whether a name taken from data may serve as a table or column name."""
-    return re.fullmatch(r"[A-Za-z0-9_]+", name) is not None
+    return re.fullmatch(SAFE_NAME, name) is not None
+
+
+def folded_name(name: Column) -> Column:
+    """A name with its ASCII letters in lower case, without loading Unicode's case tables."""
+    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)

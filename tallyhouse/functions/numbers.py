@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
 
 from tallyhouse.schemas import LONG, MONEY_SUM
 
@@ -17,11 +17,13 @@ def read_as(text: Column, kind: DataType) -> Column:
 
     Unlike a plain cast, this does not take padded text for a number. Decimals are rounded half up.
     """
-    if isinstance(kind, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
-    if isinstance(kind, DecimalType):
-        return F.when(text.rlike(_DECIMAL), text.try_cast(kind))
-    return text.try_cast(kind)
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, (IntegralType, DecimalType)):
+        pattern = _INTEGER if isinstance(kind, IntegralType) else _DECIMAL
+        # Mentions the text once, so that an expression which is costly is also computed once.
+        text = F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+    return text.try_cast(kind.simpleString())
 
 
 def as_integer(text: Column) -> Column:

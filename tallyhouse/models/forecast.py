@@ -43,7 +43,8 @@ def forecast_views(
     by_hour = [sum(weekly.get(day * 24 + h, 0) for day in range(7)) for h in range(24)]
     by_day = [sum(weekly.get(day * 24 + h, 0) for h in range(24)) for day in range(7)]
 
-    levels = training.groupBy("channel").agg((F.sum("views") / (weeks * _WEEK_HOURS)).alias("level"))
+    mean_hour = F.sum("views") / (weeks * _WEEK_HOURS)
+    levels = training.groupBy("channel").agg(mean_hour.alias("level"))
     grid = levels.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
     expected = F.col("level") * _factor(by_hour, hour % 24) * _factor(by_day, floor_div(hour, 24))
     forecast = grid.join(hourly, ["channel", "hour"], "left").select(

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.naming import folded_name
 from tallyhouse.models.classifier import fit_then_predict, rounded_log
 from tallyhouse.operators.joins import interval_join
 from tallyhouse.operators.orders import PAYMENT_WINDOW, timed_facts
@@ -20,7 +21,7 @@ from tallyhouse.sources.tables import read_table, read_tables
 def bounce_features() -> dict[str, Column]:
     """What is known when an entry page opens."""
     return {
-        "source": F.lower(F.trim("channel")),
+        "source": folded_name(F.trim("channel")),
         "landing_page": F.col("page_id"),
         "release": F.col("app_version"),
     }

@@ -33,13 +33,9 @@ def segment_buyers(
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = with_points(profiles)
-    stages = [
-        StandardScaler(inputCol="point", outputCol="scaled", withMean=True),
-        KMeans(
-            featuresCol="scaled", predictionCol="segment", k=n_segments, maxIter=50, tol=0.01, seed=1
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(points)
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
+    clusters = KMeans(predictionCol="segment", k=n_segments, maxIter=50, tol=0.01, seed=1)
+    model = Pipeline(stages=[scaler, clusters]).fit(points)
     model.save(path)
     return model.transform(points).select(*profiles.columns, "segment")
 

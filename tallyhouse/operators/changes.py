@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.documents import parse_document, text_at, text_fields
+from tallyhouse.functions.documents import is_object, parse_document, text_at, text_fields
 from tallyhouse.functions.numbers import read_as
 from tallyhouse.operators.rows import evaluate_once, latest_per_key
 from tallyhouse.schemas import LONG, TEXT, TIMESTAMP, schema_of
@@ -26,10 +26,11 @@ WRITE_OPS = ("c", "r", "u")
 
 ENVELOPE_MESSAGE = schema_of(seq=LONG, captured_at=TIMESTAMP, value=TEXT)
 
+_TOPIC = r"\A([^.]*)\.([^.]*)\.([^.]*)\z"
+
 
 def _topic_piece(index: int) -> Column:
-    has_three_pieces = F.col("topic").rlike(r"\A[^.]*\.[^.]*\.[^.]*\z")
-    return F.when(has_three_pieces, F.split_part("topic", F.lit("."), F.lit(index)))
+    return F.get(F.regexp_extract_all("topic", F.lit(_TOPIC), index), 0)
 
 
 def database_name() -> Column:
@@ -125,7 +126,7 @@ def record_problem() -> Column:
     """Why a record cannot become an envelope: ``unknown_op`` or ``bad_image``. Else null."""
 
     def is_broken(image: str) -> Column:
-        return F.col(image).isNotNull() & text_fields(F.col(image)).isNull()
+        return F.col(image).isNotNull() & ~is_object(F.col(image))
 
     return F.when(change_type().isNull(), "unknown_op").when(
         is_broken("before_image") | is_broken("after_image"), "bad_image"

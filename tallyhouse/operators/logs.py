@@ -10,13 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import (
-    integer_at,
-    items_at,
     members_at,
     parse_document,
     text_at,
+    value_at,
     with_member,
-    without_member,
 )
 from tallyhouse.functions.numbers import read_as
 from tallyhouse.operators.rows import evaluate_once
@@ -87,44 +85,53 @@ def corrected_flag(claimed: Column, is_first_claim: Column) -> Column:
     return F.when((claimed == "1") & ~is_first_claim, "0").otherwise(claimed)
 
 
+def may_claim_new() -> Column:
+    """A cheap test on the raw ``line`` that every line claiming a new visitor passes."""
+    return F.col("line").rlike(r'"is_new"\s*:\s*"?1') | F.col("line").contains("\\u00")
+
+
 def split_lines(parsed: DataFrame, is_first_claim: Column) -> DataFrame:
     """Turn parsed lines into messages for the four log topics, each named in ``_topic``.
 
     A dirty line goes out verbatim and a launch whole. Any other line is a page view: it loses its
-    ``displays``, and each of those becomes an impression stamped with the page's id.
+    ``displays``, and each of those becomes an impression stamped with the page's id. Writing JSON
+    costs more than reading it, so a line that needs no change is passed on as it came.
     """
-    claimed, record = log_field("is_new"), F.col("record")
-    topic = F.when(~is_good(), DIRTY_TOPIC).when(is_launch(), LAUNCH_TOPIC).otherwise(PAGE_TOPIC)
-    lines = parsed.withColumn("_topic", topic)
-    is_page, is_kept = F.col("_topic") == PAGE_TOPIC, F.col("_topic") != DIRTY_TOPIC
-    lines = lines.withColumns(
-        {
-            "mid": log_field("mid"),
-            "is_new": F.when(is_kept, corrected_flag(claimed, is_first_claim)),
-            "page_id": F.when(is_kept, log_field("page_id")),
-            "ts": F.when(is_kept, log_field("ts")),
-        }
-    )
-
-    is_corrected = is_kept & (F.col("is_new") != claimed)
+    record, topic, claimed = F.col("record"), F.col("_topic"), F.col("claimed")
+    is_kept = F.col("mid").isNotNull()
+    lines = evaluate_once(
+        evaluate_once(parsed, mid=log_field("mid")),
+        _topic=F.when(~is_kept, DIRTY_TOPIC).when(is_launch(), LAUNCH_TOPIC).otherwise(PAGE_TOPIC),
+        claimed=F.when(is_kept, log_field("is_new")),
+        page_id=F.when(is_kept, log_field("page_id")),
+        ts=F.when(is_kept, log_field("ts")),
+        displays=value_at(record, "displays"),
+    ).withColumn("is_new", corrected_flag(claimed, is_first_claim))
+
+    loses_displays = (topic == PAGE_TOPIC) & F.col("displays").isNotNull()
+    members = F.map_filter(members_at(record), lambda key, _: ~loses_displays | (key != "displays"))
     common = with_member(members_at(record, "common"), "is_new", F.lit("0").cast("variant"))
-    members = members_at(record)
-    members = F.when(is_page, without_member(members, "displays")).otherwise(members)
+    corrected = with_member(members, "common", F.to_variant_object(common))
     whole = (
-        F.when(is_corrected, F.to_json(with_member(members, "common", F.to_variant_object(common))))
-        .when(is_kept, F.to_json(members))
+        F.when(F.col("is_new") != claimed, F.to_json(corrected))
+        .when(loses_displays, F.to_json(members))
         .otherwise(F.col("line"))
     )
+    item = F.col("item")
+    stamped = with_member(
+        item.try_cast("map<string,variant>"), "page_id", F.col("page_id").cast("variant")
+    )
+    impression = F.coalesce(F.to_json(stamped), F.to_json(item))
 
-    def impression(item: Column) -> Column:
-        fields = item.try_cast("map<string,variant>")
-        stamped = with_member(fields, "page_id", F.col("page_id").cast("variant"))
-        return F.coalesce(F.to_json(stamped), F.to_json(item))
-
-    impressions = F.transform(F.when(is_page, items_at(record, "displays")), impression)
-    values = F.concat(F.array(whole), F.coalesce(impressions, F.array()))
-    messages = lines.select("*", F.posexplode(values).alias("index", "value"))
-    return messages.withColumn("pos", F.col("index") - 1).select(
-        F.when(F.col("pos") >= 0, IMPRESSION_TOPIC).otherwise(F.col("_topic")).alias("_topic"),
-        *LOG_MESSAGE.names,
+    # The line itself takes the place before its first item.
+    items = F.when(loses_displays, F.col("displays").try_cast("array<variant>"))
+    places = F.concat(F.array(F.lit(None).cast("variant")), F.coalesce(items, F.array()))
+    is_impression = F.col("place") > 0
+    messages = lines.select("*", F.posexplode(places).alias("place", "item")).withColumns(
+        {
+            "pos": F.col("place") - 1,
+            "value": F.when(is_impression, impression).otherwise(whole),
+            "_topic": F.when(is_impression, IMPRESSION_TOPIC).otherwise(topic),
+        }
     )
+    return messages.select("_topic", *LOG_MESSAGE.names)

@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import members_at, parse_document, text_fields, verbatim_fields
+from tallyhouse.functions.documents import (
+    is_object,
+    members_at,
+    parse_document,
+    text_fields,
+    verbatim_fields,
+)
+from tallyhouse.functions.naming import SAFE_NAME, folded_name
 from tallyhouse.operators.changes import (
     WRITE_OPS,
     change_type,
@@ -51,25 +58,23 @@ def rules_in_force(versions: DataFrame) -> DataFrame:
 
 
 def written_rows(feed: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
-    """A database's inserts and updates, with the new row in ``members`` (null if unreadable).
+    """A database's inserts and updates, with their ``table_name`` and ``change_type``.
 
     Deletes are left out: the warehouse keeps what the source removes.
     """
     writes = records_of(feed, database).where(F.col("op").isin(*WRITE_OPS))
-    named = writes.withColumns({"table_name": table_name(), "change_type": change_type()})
-    return evaluate_once(named, members=members_at(parse_document(F.col("after_image"))))
+    return writes.withColumns({"table_name": table_name(), "change_type": change_type()})
 
 
 def route_changes(
     changes: DataFrame, versions: DataFrame, max_broadcast: int = MAX_SMALL_RULES
 ) -> DataFrame:
-    """Give each readable change the rule in force at its ``seq``, and its ``route``.
+    """Give each change the rule in force at its ``seq``, and its ``route``.
 
     The route is ``fact``, ``dimension`` or ``unrouted``. A rule history that is counted and found
     small is broadcast, so the changes are not shuffled; a longer one takes an as-of join.
     """
     keys = ["table_name", "change_type"]
-    changes = changes.where(F.col("members").isNotNull())
     rules = versions.withColumnsRenamed(dict(zip(RULE_KEY, keys))).select(
         *keys, "seq", F.when(~F.col("is_deleted"), F.struct(*RULE_TARGET)).alias("rule")
     )
@@ -99,10 +104,15 @@ def _listed(fields: Column) -> Column:
     return F.map_filter(fields, lambda key, _: F.find_in_set(key, "sink_columns") > 0)
 
 
-def routed_payload() -> Column:
-    """A routed change's new row as JSON. Facts stay whole; dimensions keep the listed columns."""
-    pruned = F.to_json(_listed(F.col("members")))
-    return F.when(F.col("sink_type") == DIMENSION_SINK, pruned).otherwise(F.col("after_image"))
+def with_payloads(routed: DataFrame) -> DataFrame:
+    """Add ``value``, the new row as JSON: whole for facts, the listed columns for dimensions.
+
+    It is null where the image is not a JSON object.
+    """
+    image = F.col("after_image")
+    pruned = F.to_json(_listed(members_at(parse_document(image))))
+    payload = F.when(F.col("sink_type") == DIMENSION_SINK, pruned).when(is_object(image), image)
+    return evaluate_once(routed, value=payload)
 
 
 def dimension_cells(routed: DataFrame) -> DataFrame:
@@ -112,7 +122,7 @@ def dimension_cells(routed: DataFrame) -> DataFrame:
     )
     entries = F.map_entries(_listed(F.col("fields")))
     listed = changes.withColumns(
-        {"names": F.transform(entries["key"], lambda key: F.lower(key)), "texts": entries["value"]}
+        {"names": F.transform(entries["key"], folded_name), "texts": entries["value"]}
     )
     # Stored names are lower case. Of two listed keys that differ only in case, the first counts.
     names = F.array_distinct("names")
@@ -131,8 +141,9 @@ def declared_columns() -> Column:
 
 def declares_safe_table() -> Column:
     """Whether a rule names a table and columns, all of letters, digits and underscores only."""
-    names = F.concat(F.array("sink_table"), declared_columns())
-    return F.forall(names, lambda name: name.rlike(r"\A[A-Za-z0-9_]+\z")).eqNullSafe(True)
+    table = F.col("sink_table").rlike(rf"\A{SAFE_NAME}\z")
+    columns = F.col("sink_columns").rlike(rf"\A *{SAFE_NAME} *(?:, *{SAFE_NAME} *)*+\z")
+    return (table & columns).eqNullSafe(True)
 
 
 def dimension_rules(versions: DataFrame) -> DataFrame:

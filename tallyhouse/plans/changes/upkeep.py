@@ -1,4 +1,4 @@
-"""Housekeeping on the change log: compaction, the rules in force, and recovering what they missed."""
+"""Housekeeping on the change log: compaction, the rules in force, and what they missed."""
 
 from __future__ import annotations
 
@@ -13,9 +13,9 @@ from tallyhouse.operators.routing import (
     FACT_SINK,
     RULE_TARGET,
     route_changes,
-    routed_payload,
     rule_versions,
     rules_in_force,
+    with_payloads,
     written_rows,
 )
 from tallyhouse.operators.rows import latest_per_key
@@ -73,7 +73,7 @@ def recover_unrouted(feed: DataFrame, output: str) -> DataFrame:
     )
     missed = route_changes(written_rows(feed), versions).where(F.col("route") == "unrouted")
     recoverable = missed.drop(*RULE_TARGET).join(today, ["table_name", "change_type"])
-    messages = recoverable.withColumn("value", routed_payload()).select(*RECOVERED_CHANGE.names)
+    messages = with_payloads(recoverable).dropna(subset=["value"]).select(*RECOVERED_CHANGE.names)
 
     delivered = ParquetFolder(output)
     delivered.create(spark)

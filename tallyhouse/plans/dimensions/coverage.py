@@ -58,8 +58,8 @@ def lookup_misses(
     )
     counted = wanted.groupBy("dim_table", "lookup_key").agg(F.sum("count").alias("n_facts"))
     ids = union_all(rows.select(F.lit(n).alias("table"), "id") for n, rows in dimensions.items())
-    found = [F.col("dim_table") == F.col("table"), F.col("lookup_key").cast("string") == F.col("id")]
-    return counted.join(ids, found, "anti")
+    same_id = F.col("lookup_key").cast("string") == F.col("id")
+    return counted.join(ids, [F.col("dim_table") == F.col("table"), same_id], "anti")
 
 
 def reconcile_dimensions(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallyhouse.functions.documents import verbatim_fields
+from tallyhouse.functions.naming import folded_name
 from tallyhouse.operators.changes import records_of
 from tallyhouse.operators.routing import (
     MAX_SMALL_RULES,
@@ -51,10 +52,11 @@ def define_tables(store: DimensionStore, versions: DataFrame) -> DataFrame:
     return rules.where(~declares_safe_table()).drop("is_deleted")
 
 
-def apply_routed_changes(store: DimensionStore, routed: DataFrame, batch: str | None = None) -> None:
+def apply_routed_changes(store: DimensionStore, routed: DataFrame, batch: str) -> None:
     """Upsert routed changes into the tables that :func:`define_tables` made for their rules."""
     accepted = dimension_cells(routed).where(declares_safe_table())
-    changes = accepted.select(F.lower("sink_table").alias("table"), "row_key", "seq", "cells")
+    table = folded_name(F.col("sink_table")).alias("table")
+    changes = accepted.select(table, "row_key", "seq", "cells")
 
     def upsert(name: str) -> None:
         store.upsert(store.definition(name), changes.where(F.col("table") == name), batch)

@@ -4,7 +4,7 @@ WITH amounts AS (
            CAST(greatest(split_total_amount, 0) * 100::HUGEINT AS HUGEINT) AS amount
     FROM newest_lines l JOIN newest_headers h ON h.id = l.order_id
 ), weights AS (
-    SELECT *, CASE WHEN max(amount) OVER (PARTITION BY order_id) = 0 THEN 1 ELSE amount END AS weight
+    SELECT *, if(max(amount) OVER (PARTITION BY order_id) = 0, 1, amount) AS weight
     FROM amounts
 ), shares AS (
     SELECT *, fee * weight // sum(weight) OVER (PARTITION BY order_id) AS cents,

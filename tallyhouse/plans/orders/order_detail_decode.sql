@@ -11,7 +11,8 @@ WITH typed AS (
            TRY_CAST(new ->> 'split_total_amount' AS DECIMAL(16, 2)) AS split_total_amount,
            TRY_CAST(new ->> 'split_activity_amount' AS DECIMAL(16, 2)) AS split_activity_amount,
            TRY_CAST(new ->> 'split_coupon_amount' AS DECIMAL(16, 2)) AS split_coupon_amount
-    FROM records WHERE database_name = 'shop' AND table_name = 'order_detail' AND op IN ('c', 'r', 'u')
+    FROM records
+    WHERE database_name = 'shop' AND table_name = 'order_detail' AND op IN ('c', 'r', 'u')
 )
 SELECT typed.* EXCLUDE (new), create_ts
 FROM typed JOIN readable_times USING (create_time)

@@ -13,7 +13,8 @@ WITH typed AS (
            new ->> 'expire_time' AS expire_time,
            new ->> 'create_time' AS create_time,
            new ->> 'operate_time' AS operate_time
-    FROM records WHERE database_name = 'shop' AND table_name = 'order_info' AND op IN ('c', 'r', 'u')
+    FROM records
+    WHERE database_name = 'shop' AND table_name = 'order_info' AND op IN ('c', 'r', 'u')
 )
 SELECT typed.* EXCLUDE (new), strftime(epoch_ms(create_ts), '%Y-%m-%d') AS create_date,
        strftime(epoch_ms(create_ts), '%H') AS create_hour, create_ts

@@ -3,7 +3,8 @@ WITH members AS (
     SELECT DISTINCT order_id, sku_id FROM newest_lines
     WHERE order_id IS NOT NULL AND sku_id IS NOT NULL
 ), items AS (
-    SELECT *, count(DISTINCT order_id) OVER () AS n, count(*) OVER (PARTITION BY sku_id) / n AS share
+    SELECT *, count(DISTINCT order_id) OVER () AS n,
+           count(*) OVER (PARTITION BY sku_id) / n AS share
     FROM members
 )
 SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, CAST(NULL AS BIGINT) AS sku_c, count(*) AS n_orders,

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date, wall_clock
 from tallyhouse.operators.rows import union_all
-from tallyhouse.operators.visits import VIEW_ORDER, is_entry, timed_views, with_outcomes
+from tallyhouse.operators.visits import (
+    BOUNCE_WINDOW,
+    VIEW_ORDER,
+    bounces,
+    is_entry,
+    timed_views,
+    with_outcomes,
+)
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, replace_partitions
 
@@ -59,6 +67,14 @@ def backfill_unique_visits(page_log: DataFrame, path: str, time_zone: str = "UTC
     return replace_partitions(rows, path, "visit_date")
 
 
+def backfill_bounces(
+    page_log: DataFrame, path: str, window: timedelta = BOUNCE_WINDOW
+) -> DataFrame:
+    """Store the bounces among all stored views, late ones included, replacing their UTC days."""
+    bounced = bounces(timed_views(page_log), window)
+    return replace_partitions(bounced.withColumn("dt", utc_date(F.col("ts"))), path, "dt")
+
+
 def funnel_by_day(page_log: DataFrame, stages: Sequence[str] = PURCHASE_STAGES) -> DataFrame:
     """Per UTC day, how many devices see the ``stages`` pages in order, up to each one.
 
@@ -111,6 +127,12 @@ def unique_visit_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_unique_visits(page_log, path, "America/New_York")
 
 
+def bounce_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored page views' bounces, read back from a table with one folder per day."""
+    page_log = read_table(spark, data_dir, "dwd_page_log")
+    return backfill_bounces(page_log, scratch_folder(spark, "bounce-backfill"))
+
+
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily funnel from product page to payment in the stored page views."""
     return funnel_by_day(read_table(spark, data_dir, "dwd_page_log"))

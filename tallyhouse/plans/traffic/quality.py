@@ -35,7 +35,7 @@ def late_views(
     bounce_delay: timedelta = BOUNCE_DELAY,
     visit_delay: timedelta = UNIQUE_VISIT_DELAY,
 ) -> DataFrame:
-    """The views later than the bounce job allows, flagged if the visit job's delay is passed too."""
+    """The views later than the bounce job allows, flagged if also too late for the visit job."""
     views = page_log.where(F.col("ts").isNotNull()).select("seq", "mid", "ts")
     late = _with_lateness(views).where(F.col("behind_ms") > millis(bounce_delay))
     return late.withColumn("beyond_visit_delay", F.col("behind_ms") > millis(visit_delay))
@@ -103,7 +103,7 @@ def late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounce_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored entries that a job which drops late rows would judge wrongly."""
+    """The stored entries that a job which drops late rows would get wrong."""
     return bounce_corrections(read_table(spark, data_dir, "dwd_page_log"))
 
 

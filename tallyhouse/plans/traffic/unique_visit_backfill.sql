@@ -1,6 +1,7 @@
 -- Each device's earliest entry of every New York day.
 WITH entries AS (
-    SELECT *, CAST(timezone('America/New_York', timezone('UTC', epoch_ms(ts))) AS DATE) AS visit_date
+    SELECT *, CAST(timezone('America/New_York', timezone('UTC', epoch_ms(ts))) AS DATE)
+                  AS visit_date
     FROM views WHERE is_entry
 )
 SELECT mid, visit_date, seq, ts, page_id, channel, user_id,

@@ -8,7 +8,8 @@ log_lines AS (
            doc ->> '$.page.page_id' AS page_id,
            TRY_CAST(regexp_extract(doc ->> '$.ts', '^-?[0-9]+$') AS BIGINT) AS ts,
            coalesce(doc ->> '$.start', '') <> '' AS is_launch
-    FROM (SELECT *, CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS doc FROM ods_base_log)
+    FROM (SELECT *, CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS doc
+          FROM ods_base_log)
 ),
 good_lines AS (
     SELECT *,
@@ -19,7 +20,8 @@ good_lines AS (
 ),
 shown_items AS (
     SELECT seq, CAST(pos AS INTEGER) AS pos, doc -> ('$.displays[' || pos || ']') AS item
-    FROM (SELECT seq, doc, unnest(range(CAST(json_array_length(doc, '$.displays') AS BIGINT))) AS pos
+    FROM (SELECT seq, doc,
+                 unnest(range(CAST(json_array_length(doc, '$.displays') AS BIGINT))) AS pos
           FROM good_lines WHERE NOT is_launch)
 ),
 impressions AS (
@@ -107,7 +109,8 @@ routed AS (
 -- Every readable time text in the tables, in epoch milliseconds.
 readable_times AS (
     SELECT create_time,
-           CASE WHEN regexp_full_match(create_time, '[0-9]{13}') THEN TRY_CAST(create_time AS BIGINT)
+           CASE WHEN regexp_full_match(create_time, '[0-9]{13}')
+                THEN TRY_CAST(create_time AS BIGINT)
                 WHEN strftime(parsed, '%Y-%m-%d %H:%M:%S') = create_time AND year(parsed) > 0
                 THEN epoch_ms(parsed) END AS create_ts
     FROM (
@@ -155,7 +158,7 @@ users AS (
     SELECT id, gender,
            CAST((epoch_ms(TIMESTAMP '2024-03-15') - create_ts) // 31536000000 AS INT) AS age
     FROM dim_user_info LEFT JOIN readable_times
-      ON create_time = CASE WHEN length(birthday) = 10 THEN birthday || ' 00:00:00' ELSE birthday END
+      ON create_time = if(length(birthday) = 10, birthday || ' 00:00:00', birthday)
 ),
 wide_orders AS (
     SELECT l.id AS detail_id, l.order_id, l.sku_id, l.order_price, l.sku_num,

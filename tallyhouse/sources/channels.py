@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import LONG, TEXT, schema_of
 from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.tables import write_table
 
 KAFKA_SCHEME = "kafka://"
 FOLDER_TOPIC_SCHEME = "topic:"
@@ -31,6 +32,9 @@ TOPIC_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,239}\z"
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
+# A batch without rows is one file that holds only a schema, and so is smaller than this.
+_EMPTY_BATCH_BYTES = 8192
+
 
 class Channel(ABC):
     """Somewhere that typed rows are appended to and read from."""
@@ -82,8 +86,10 @@ class ParquetFolder(Channel):
     def append(self, rows: DataFrame, batch: str) -> None:
         folder = SharedPath(rows.sparkSession, self.path)
         with folder.staging() as draft:
-            rows.write.parquet(str(draft))
-            draft.publish_as(folder / f"batch={batch}")
+            written = write_table(rows, str(draft))
+            # An empty batch would only wake the readers and litter the folder.
+            if draft.size() > _EMPTY_BATCH_BYTES or not written.isEmpty():
+                draft.publish_as(folder / f"batch={batch}")
 
 
 class Topic(Channel):

@@ -64,6 +64,12 @@ class DimensionStore:
         self._spark = spark
         self._root = SharedPath(spark, location)
 
+    @classmethod
+    def create(cls, spark: SparkSession, location: str) -> DimensionStore:
+        """Open a store, making its folder if need be, so that readers can start before it fills."""
+        SharedPath(spark, location).make_folder()
+        return cls(spark, location)
+
     def definition(self, name: str) -> Dimension | None:
         """The named table's current definition, if it exists."""
         folder = self._root / f"{name.lower()}/{_DEFINITIONS}"

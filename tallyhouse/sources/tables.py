@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import apply_defaults
 
+_JSON_TABLES = ("ods_base_log", "cdc_feed")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
@@ -21,7 +23,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one of the warehouse's tables with its declared schema."""
-    return apply_defaults(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    rows = apply_defaults(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(rows) if name in _JSON_TABLES else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores before costly parsing, if its files have too few splits.
+
+    A table of real size has far more splits than the cluster has cores, and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

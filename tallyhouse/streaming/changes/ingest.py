@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import text_fields
+from tallyhouse.functions.documents import is_object, text_fields
 from tallyhouse.operators.changes import (
     change_type,
     database_name,
@@ -74,14 +74,14 @@ def start_change_bootstrap(
     """
     job = Job(spark, "change_bootstrap", run)
     topic = open_topic(output, CHANGE_TOPIC)
-    progress = SharedPath(spark, f"{run.checkpoint}/{job.name}")
+    progress = SharedPath(spark, job.folder)
     if not (progress / "snapshot-sent").exists():
         existing = [_snapshot(name, spark.read.parquet(path)) for name, path in snapshots.items()]
         topic.append(union_all(existing), "-".join(["snapshot", *sorted(snapshots)])[:200])
         progress.add_file("snapshot-sent", "")
 
     def readable(image: str) -> Column:
-        return F.when(text_fields(F.col(image)).isNotNull(), F.col(image))
+        return F.when(is_object(F.col(image)), F.col(image))
 
     records = records_of(read_changes(job, source), *snapshots).where(F.col("op") != "r")
     changes = without_copies(keyed_changes(records).select(*CHANGE_FEED.names), remember)

@@ -9,39 +9,39 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import text_fields
-from tallyhouse.operators.changes import is_from, records_of, row_image
+from tallyhouse.operators.changes import change_type, is_from, records_of
 from tallyhouse.operators.routing import (
-    RULE_KEY,
     RULE_TABLE,
     SHOP_DATABASE,
     route_changes,
-    routed_payload,
     rule_versions,
+    with_payloads,
     written_rows,
 )
-from tallyhouse.operators.rows import evaluate_once
+from tallyhouse.operators.rows import union_all
 from tallyhouse.plans.dimensions.upkeep import apply_routed_changes, define_tables
-from tallyhouse.schemas import LONG, schema_of, text_schema
+from tallyhouse.schemas import CHANGE_FEED, LONG, schema_of, text_schema
 from tallyhouse.sources.channels import TOPIC_NAME, Channel, ParquetFolder, publish_by_topic
 from tallyhouse.sources.dimensions import DimensionStore
-from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import spread, table_path
 from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, without_copies
 from tallyhouse.streaming.job import Job, Run, new_replay, open_quarantine
 
 DIMENSION_CHANGES = "dimension_changes"
 UNROUTED_CHANGES = "unrouted_changes"
+UNREADABLE_CHANGES = "quarantine_changes"
 
 ROUTED_MESSAGE = schema_of(
     schema_of(seq=LONG), text_schema("table_name", "change_type", "route", "sink_table", "value")
 )
 
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def start_router(
     spark: SparkSession,
@@ -50,30 +50,32 @@ def start_router(
     run: Run,
     dimensions: str | None = None,
     rule_source: Channel | str | None = None,
-    quarantine: str | None = None,
     remember: timedelta | None = RESEND_MEMORY,
 ) -> Job:
     """Send each insert and update of the shop database where its rule says, once.
 
     Facts go whole to the topic that the rule names, and dimension changes, cut to the rule's
     columns, to ``dimension_changes``. Changes with no rule, an unknown sink type or an impossible
-    topic name are kept in ``unrouted_changes``. Unreadable records go to ``quarantine``, by default
-    the output location. Rules come with the changes, or from ``rule_source``.
+    topic name are kept in ``unrouted_changes``, and unreadable records in ``quarantine_changes``.
+    Rules come with the changes, or from ``rule_source``.
 
     Given a ``dimensions`` location, the job also updates the tables there, before it publishes the
     batch's facts. Whoever reads a fact then finds the dimension rows that preceded it.
     """
     job = Job(spark, "router", run)
-    quarantine = quarantine or output
-    records = _read_records(job, source, rule_source, quarantine)
-    store = None if dimensions is None else _open_store(spark, dimensions)
+    store = None if dimensions is None else DimensionStore.create(spark, dimensions)
 
-    def publish(batch_records: DataFrame, batch: str) -> None:
-        with cached(batch_records):
-            routed = _route_batch(job, batch_records, batch, store, quarantine)
-            publish_by_topic(_as_messages(routed), output, batch)
+    def publish(records: DataFrame, batch: str) -> None:
+        with cached(records):
+            rules = _take_up_rules(job, records, batch, store, output)
+            routed = route_changes(written_rows(records), rules)
+            if store is not None:
+                apply_routed_changes(store, routed, batch)
+            messages = union_all([_as_messages(routed), _unusable(records, rules)])
+            publish_by_topic(messages, output, batch)
 
-    return job.write("changes", without_copies(records, remember), publish, "update")
+    records = without_copies(_read_records(job, source, rule_source), remember)
+    return job.write("changes", records, publish, "update")
 
 
 def start_dimension_sync(
@@ -86,92 +88,83 @@ def start_dimension_sync(
 ) -> Job:
     """Create the dimension tables that rules name, and keep them current column by column.
 
-    Upserts can be repeated harmlessly, so this job needs no state to recognize copies.
+    Rules with unsafe names are reported at the ``quarantine`` location. Upserts can be repeated
+    harmlessly, so this job needs no state to recognize copies.
     """
     job = Job(spark, "dimension_sync", run)
-    store = _open_store(spark, dimensions)
+    store = DimensionStore.create(spark, dimensions)
 
-    def apply(batch_records: DataFrame, batch: str) -> None:
-        with cached(batch_records):
-            _route_batch(job, batch_records, batch, store, quarantine)
+    def apply(arrived: DataFrame, batch: str) -> None:
+        with cached(spread(arrived)) as records:
+            rules = _take_up_rules(job, records, batch, store, quarantine)
+            apply_routed_changes(store, route_changes(written_rows(records), rules), batch)
 
-    return job.write("changes", _read_records(job, source, rule_source, quarantine), apply)
+    return job.write("changes", _read_records(job, source, rule_source), apply)
 
 
-def _open_store(spark: SparkSession, location: str) -> DimensionStore:
-    SharedPath(spark, location).make_folder()
-    return DimensionStore(spark, location)
+def _read_records(job: Job, source: Channel | str, rule_source: Channel | str | None) -> DataFrame:
+    """Changes and rule changes as one stream."""
+    if rule_source is None:
+        return records_of(read_changes(job, source), SHOP_DATABASE, RULE_TABLE)
+    changes = records_of(read_changes(job, source), SHOP_DATABASE)
+    return changes.union(records_of(read_changes(job, rule_source), RULE_TABLE))
 
 
-def _read_records(
-    job: Job, source: Channel | str, rule_source: Channel | str | None, quarantine: str
-) -> DataFrame:
-    """Changes and rule changes as one stream. Unreadable ones are also quarantined."""
-    if rule_source is None:
-        records = records_of(read_changes(job, source), SHOP_DATABASE, RULE_TABLE)
-    else:
-        changes = records_of(read_changes(job, source), SHOP_DATABASE)
-        records = changes.union(records_of(read_changes(job, rule_source), RULE_TABLE))
-    image = F.col("image")
-    lacks_rule_key = F.concat(*[image[name] for name in RULE_KEY]).isNull()
-    parsed = evaluate_once(records, image=text_fields(row_image()))
-    unreadable = parsed.where(image.isNull() | (is_from([RULE_TABLE]) & lacks_rule_key))
-    job.quarantine(job.name, unreadable.drop("image"), quarantine)
-    return records
-
-
-def _route_batch(
+def _take_up_rules(
     job: Job, records: DataFrame, batch: str, store: DimensionStore | None, quarantine: str
 ) -> DataFrame:
-    """Take up a batch's rule changes, route its row changes, and update the store, if any."""
+    """Note a batch's rule changes, define the tables they name, and return all rule versions."""
     versions = rule_versions(records)
-    history = KeyedTable(
-        records.sparkSession,
-        f"{job.run.checkpoint}/{job.name}/rules",
-        versions.schema,
-        DataFrame.distinct,
-        max_deltas=0,
-    )
-    with cached(versions):
-        if versions.count():
-            history.upsert(versions, batch)
-            if store is not None:
-                rejected = define_tables(store, versions)
-                open_quarantine(quarantine, "rules").append(rejected, batch)
-    routed = route_changes(written_rows(records), history.read())
-    if store is not None:
-        apply_routed_changes(store, routed, batch)
-    return routed
+    spark, path = records.sparkSession, f"{job.folder}/rules"
+    history = KeyedTable(spark, path, versions.schema, DataFrame.distinct, max_deltas=0)
+    if versions.count():
+        history.upsert(versions, batch)
+        if store is not None:
+            open_quarantine(quarantine, "rules").append(define_tables(store, versions), batch)
+    return history.read()
+
+
+def _whole_record() -> Column:
+    return F.to_json(F.struct(*CHANGE_FEED.names), {"timestampFormat": _EXACT_TIME})
 
 
 def _as_messages(routed: DataFrame) -> DataFrame:
-    route, sink_table = F.col("route"), F.col("sink_table")
+    route, sink_table, is_readable = F.col("route"), F.col("sink_table"), F.isnotnull("value")
     topic = (
-        F.when((route == "fact") & sink_table.rlike(TOPIC_NAME), sink_table)
+        F.when(~is_readable, UNREADABLE_CHANGES)
+        .when((route == "fact") & sink_table.rlike(TOPIC_NAME), sink_table)
         .when(route == "dimension", DIMENSION_CHANGES)
         .otherwise(UNROUTED_CHANGES)
     )
-    messages = routed.withColumns(
+    messages = with_payloads(routed).withColumns(
         {
             "_topic": topic,
+            "route": F.when(is_readable, route),
             "sink_table": F.when(route != "unrouted", sink_table),
-            "value": routed_payload(),
+            "value": F.coalesce("value", _whole_record()),
         }
     )
     return messages.select("_topic", *ROUTED_MESSAGE.names)
 
 
+def _unusable(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Quarantine messages for unknown operations, and for rule records that gave no rule."""
+    suspects = records.where(change_type().isNull() | is_from([RULE_TABLE]))
+    return suspects.join(rules, "seq", "anti").select(
+        F.lit(UNREADABLE_CHANGES).alias("_topic"), "seq", _whole_record().alias("value")
+    )
+
+
 def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stored feed, and read back every change from the topic it went to."""
     output, run = new_replay(spark, "router")
-    topics = ParquetFolder(f"{output}/topics")
+    topics = ParquetFolder(output)
     topics.create(spark)
     source = table_path(data_dir, "cdc_feed")
-    job = start_router(spark, source, topics.path, run, quarantine=output, remember=None)
-    job.await_termination()
+    start_router(spark, source, output, run, remember=None).await_termination()
     payload_keys = F.array_join(F.sort_array(F.json_object_keys("value")), ",")
-    messages = topics.read(spark, ROUTED_MESSAGE)
-    described = messages.withColumns({"payload_keys": payload_keys, "payload": F.col("value")})
+    changes = topics.read(spark, ROUTED_MESSAGE).where(F.col("route").isNotNull())
+    described = changes.withColumns({"payload_keys": payload_keys, "payload": F.col("value")})
     return described.drop("value")
 
 

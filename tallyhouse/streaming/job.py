@@ -53,7 +53,7 @@ class Job:
         self.name = name
         self.run = run
         self.queries: list[StreamingQuery] = []
-        self._folder = f"{run.checkpoint}/{name}"
+        self.folder = f"{run.checkpoint}/{name}"
         self._clocks: dict[str, SharedPath] = {}
 
     def read(self, source: Channel | str, schema: StructType) -> DataFrame:
@@ -65,7 +65,7 @@ class Job:
 
         For operators that answer only once time has passed, which a silent source would stall.
         """
-        clock = SharedPath(self.spark, f"{self._folder}/clock")
+        clock = SharedPath(self.spark, f"{self.folder}/clock")
         clock.make_folder()
         if self.run.final:
             clock.add_file("end", str(END_OF_TIME))
@@ -95,7 +95,7 @@ class Job:
 
         Spark does not let another stateful operator follow one in ``update`` mode directly.
         """
-        folder = ParquetFolder(f"{self._folder}/{step}_rows")
+        folder = ParquetFolder(f"{self.folder}/{step}_rows")
         folder.create(self.spark)
         self.write(step, rows, folder.append, mode)
         return self.read(folder, rows.schema)
@@ -110,7 +110,7 @@ class Job:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{millis(self.run.interval)} milliseconds")
-        writer = writer.option("checkpointLocation", f"{self._folder}/{step}")
+        writer = writer.option("checkpointLocation", f"{self.folder}/{step}")
         self.queries.append(writer.queryName(f"{self.name}.{step}.{uuid.uuid4().hex[:6]}").start())
         return self
 

@@ -32,8 +32,8 @@ def start_log_archive(
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived lines, with their day of receipt."""
-    files = spark.read.schema("line string, dt date").text(archive, lineSep="\n")
-    return files.select("dt", "line")
+    files = spark.read.schema("line string, dt string").text(archive, lineSep="\n")
+    return files.select(F.col("dt").cast("date"), "line")
 
 
 def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.logs import (
     LOG_MESSAGE,
     LOG_TOPICS,
-    is_good,
+    good_lines,
     log_field,
+    may_claim_new,
     parse_lines,
     split_lines,
 )
@@ -33,13 +34,13 @@ def start_log_split(spark: SparkSession, source: Channel | str, output: str, run
     for topic in LOG_TOPICS:
         open_topic(output, topic).create(spark)
     lines = read_log_lines(job, source).select("seq", "line")
-    claims = parse_lines(lines).where(is_good() & (log_field("is_new") == "1"))
+    claims = good_lines(lines.where(may_claim_new())).where(log_field("is_new") == "1")
     first_claims = first_arrivals(claims.select(log_field("mid"), "seq"), ["mid"])
     marks = first_claims.select("seq", F.lit(True).alias("is_first_claim"))
 
     def publish(lines_and_marks: DataFrame, batch: str) -> None:
         is_mark = F.col("is_first_claim").isNotNull()
-        with cached(lines_and_marks) as rows:
+        with cached(lines_and_marks.repartition("seq")) as rows:
             batch_lines = rows.where(~is_mark).select("seq", "line")
             marked = batch_lines.join(rows.where(is_mark).drop("line"), "seq", "left")
             publish_by_topic(split_lines(parse_lines(marked), is_mark), output, batch)

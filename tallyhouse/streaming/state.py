@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import millis
 
+_BUNDLES_PER_TASK = 8
+
 
 def first_arrivals(
     rows: DataFrame, keys: Sequence[str], remember: timedelta | None = None
@@ -25,17 +27,19 @@ def first_arrivals(
     for between one and two times ``remember`` by the wall clock, or else for good.
     """
     # On a stream this is the batch's own time, which stays the same when the batch is redone.
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    stamped = rows.withColumn("_batch_time", F.unix_millis(F.current_timestamp()))
+    batch_time = F.col("_batch_time")
     groups = list(keys)
     is_new = F.col("_first_batch") == F.col("_last_batch")
     if remember is not None:
-        # Each row is noted in two overlapping periods. The older one has seen enough to judge.
+        # Each row is noted in two overlapping periods. The older one has seen enough to decide.
         span = millis(remember)
-        period = F.window("_batch_time", f"{2 * span} milliseconds", f"{span} milliseconds")
-        stamped = stamped.withWatermark("_batch_time", "0 seconds").withColumn("_period", period)
+        period = F.window("_clock", f"{2 * span} milliseconds", f"{span} milliseconds")
+        # The clock ticks once per span, as each move of a watermark costs an extra batch.
+        stamped = stamped.withColumn("_clock", F.timestamp_millis(batch_time - batch_time % span))
+        stamped = stamped.withWatermark("_clock", "0 seconds").withColumn("_period", period)
         groups.append("_period")
         is_new &= F.col("_last_batch") >= F.unix_millis("_period.start") + span
-    batch_time = F.unix_millis("_batch_time")
     seen = stamped.groupBy(*groups).agg(
         F.min(batch_time).alias("_first_batch"),
         F.max(batch_time).alias("_last_batch"),
@@ -48,11 +52,23 @@ def closed_periods(rows: DataFrame, length: timedelta, lookahead: timedelta) ->
     """Hold rows back, and release each ``period`` of event time whole, in a single batch.
 
     A period comes out once the watermark has passed it and its ``lookahead``, and includes the
-    rows of that lookahead. A batch operator can then finish it without any state. Rows must be
-    distinct; each is its own state key, so the state is spread evenly whatever the skew.
+    rows of that lookahead. A batch operator can then finish it without any state.
+
+    Rows wait in bundles, each an eighth of what one task read for the period in one batch. A bundle
+    is thus bounded by the input split whatever the skew, is written once, and costs a single state
+    entry.
     """
     period = F.window(
         "event_time", f"{millis(length + lookahead)} milliseconds", f"{millis(length)} milliseconds"
     )
-    columns = [name for name in rows.columns if name != "event_time"]
-    return rows.groupBy(period.alias("period"), *columns).count().drop("count")
+    numbered = rows.select(
+        "event_time",
+        F.struct(*[name for name in rows.columns if name != "event_time"]).alias("row"),
+        F.unix_millis(F.current_timestamp()).alias("batch"),
+        F.spark_partition_id().alias("task"),
+        F.pmod(F.hash("seq"), F.lit(_BUNDLES_PER_TASK)).alias("bundle"),
+    )
+    bundles = numbered.groupBy(period.alias("period"), "batch", "task", "bundle").agg(
+        F.collect_list("row").alias("rows")
+    )
+    return bundles.select("period", F.inline("rows"))

@@ -24,7 +24,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -39,8 +40,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(zip(*[map(_plain, column.to_pylist()) for column in table.columns]))
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, query: str) -> None:
-    """The frame has the query's columns and, in any order, its rows."""
+def assert_matches_sql(frame: DataFrame, data_dir: str, query: str) -> int:
+    """Check that the frame has the query's columns and rows, in any order. Returns how many."""
     cursor = connect(data_dir).execute(query)
     assert frame.columns == [column[0] for column in cursor.description]
     actual, expected = (
@@ -50,6 +51,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, query: str) -> None:
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
+    return len(actual)
 
 
 def _sorted(rows) -> list[tuple]:
