@@ -37,7 +37,7 @@ def _get(document: Column, path: str, kind: str) -> Column:
     return F.try_variant_get(document, f"{_ROOT}.{path}" if path else _ROOT, kind)
 
 
-def value_at(document: Column, path: str) -> Column:
+def value_at(document: Column, path: str = "") -> Column:
     """The value at a dotted path as a variant; null only if it is absent."""
     return _get(document, path, "variant")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_millis
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import next_value, scan, sum_before
 from tallyhouse.operators.orders import current_sales, timed_facts
 from tallyhouse.operators.rows import top_per_group, union_all
@@ -48,7 +49,7 @@ def recommend_products(
     popularity = materialize(_popularity(bought), "popularity")
     buyers = bought.groupBy("user_id").agg(F.count("*").alias("n_bought"))
 
-    linked = bought.join(_links(bought, min_confidence), "sku_id").select(
+    linked = skew_join(bought, _links(bought, min_confidence), ["sku_id"]).select(
         "user_id", F.col("linked_sku").alias("sku_id"), "confidence"
     )
     ranks = F.explode(F.sequence(F.lit(1), F.col("n_bought") + top)).alias("rank")
@@ -60,10 +61,9 @@ def recommend_products(
         .agg(F.zeroifnull(F.sum("confidence")).cast("double").alias("pull"))
         .join(bought, ["user_id", "sku_id"], "anti")
         .join(popularity, "sku_id")
-        .join(buyers, "user_id")
-        .select("user_id", "sku_id", score.alias("score"))
     )
-    lists = top_per_group(candidates, ["user_id"], [F.desc("score"), "sku_id"], top)
+    scored = skew_join(candidates, buyers, ["user_id"]).withColumn("score", score)
+    lists = top_per_group(scored, ["user_id"], [F.desc("score"), "sku_id"], top)
     return write_table(lists.select("user_id", "place", "sku_id", "score"), path)
 
 
@@ -86,10 +86,10 @@ def _links(bought: DataFrame, min_confidence: float) -> DataFrame:
     followed = scan(bought, ["user_id"], ["ts", "sku_id"], following=next_value(F.col("sku_id")))
     both_ways = F.create_map("sku_id", "following", "following", "sku_id")
     neighbours = followed.dropna().select(F.explode(both_ways).alias("sku_id", "linked_sku"))
-    counts = neighbours.groupBy("sku_id", "linked_sku").count()
+    counts = materialize(neighbours.groupBy("sku_id", "linked_sku").count(), "neighbours")
     totals = counts.groupBy("sku_id").agg(F.sum("count").alias("total"))
     confidence = (F.col("count") / (F.col("total") + _SHRINKAGE)).cast("decimal(8,7)")
-    links = counts.join(totals, "sku_id").withColumn("confidence", confidence)
+    links = skew_join(counts, totals, ["sku_id"]).withColumn("confidence", confidence)
     return links.where(F.col("confidence") >= min_confidence).drop("count", "total")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 
 _STEPS_PER_CUT = 5
@@ -25,13 +26,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(directed.where(node != root).distinct(), "components")
     while not _are_stars(links):
         # Large star: each link skips on to the smallest node that its lower end points to.
-        onward = links.groupBy(node.alias("via")).agg(F.min("root").alias("lowest"))
-        links = links.join(onward, root == F.col("via"), "left").select(
+        onward = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+        links = skew_join(links, onward, ["root"], "left").select(
             "node", F.coalesce("lowest", "root").alias("root")
         )
         # Small star: a node keeps its smallest link, and hands its other links to that node.
         lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-        moved = links.join(lowest, "node").select(
+        moved = skew_join(links, lowest, ["node"]).select(
             F.when(root == F.col("lowest"), node).otherwise(root).alias("node"),
             F.col("lowest").alias("root"),
         )
@@ -57,7 +58,7 @@ def propagate(edges: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     for step in range(1, steps + 1):
         inflow = F.sum(F.col("weight") * F.col("value"))
         values = (
-            edges.join(values, F.col("source") == F.col("node"))
+            skew_join(edges, values.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg((F.max("base") + inflow).alias("value"))
         )

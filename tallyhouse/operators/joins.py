@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.times import millis
 from tallyhouse.operators.ordered import last_before, scan
+from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.sources.scratch import materialize
 
 # A time bucket is this many join ranges wide, so one right row in eight lies in two buckets.
@@ -20,6 +21,20 @@ _RANGES_PER_BUCKET = 8
 _SALTS = 32
 
 
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A plain join on ``keys``, arranged so that Spark can split a hot key of ``rows``.
+
+    Adaptive execution splits only those joins that read two shuffles directly. An aggregate is
+    already partitioned by its key, so it would be joined in place and all rows of a hot key would
+    meet in one task. Passing its keys through a generator makes Spark shuffle it once more.
+    """
+    hidden = other.withColumnsRenamed({key: f"_hidden_{key}" for key in keys})
+    rekeyed = evaluate_once(hidden, **{key: F.col(f"_hidden_{key}") for key in keys})
+    return rows.join(rekeyed.select(*other.columns), list(keys), how)
+
+
 def lookup(
     records: DataFrame,
     dimension: DataFrame,
@@ -42,8 +57,8 @@ def lookup(
     wanted = dimension.select(
         F.col("id").alias("_id"), *[as_column(value).alias(name) for name, value in columns.items()]
     )
-    found = as_column(key).cast("string") == F.col("_id")
-    return records.join(wanted, found, "inner" if drop_misses else "left").drop("_id")
+    keyed = records.withColumn("_id", as_column(key).cast("string"))
+    return skew_join(keyed, wanted, ["_id"], "inner" if drop_misses else "left").drop("_id")
 
 
 def interval_join(
@@ -79,7 +94,7 @@ def interval_join(
     right = right.withColumn("_bucket", F.explode(reachable))
     if hot_keys:
         salts = F.when(F.col(key).isin(*hot_keys), _SALTS).otherwise(1).cast("long")
-        left = left.withColumn("_salt", F.pmod(row_hash, salts))
+        left = left.withColumn("_salt", F.coalesce(F.pmod(row_hash, salts), F.lit(0)))
         right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # Folded into the bucket, so that the layout of a stream's state does not depend on it.
         salted = F.col("_bucket") + F.shiftleft("_salt", 52)

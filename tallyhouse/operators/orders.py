@@ -15,7 +15,7 @@ from tallyhouse.functions.documents import text_fields
 from tallyhouse.functions.numbers import as_integer
 from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour
 from tallyhouse.operators.changes import image_columns
-from tallyhouse.operators.joins import interval_join, lookup
+from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.rows import evaluate_once, latest_per_key
 from tallyhouse.schemas import WIDE_ORDER, WIDE_PAYMENT
 
@@ -130,7 +130,8 @@ def join_order_lines(
 def current_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The newest row of each line, with the newest row of its header, whatever their times."""
     orders = latest_per_key(headers, "id").select(F.col("id").alias("order_id"), *HEADER_COLUMNS)
-    return latest_per_key(lines, "id").select("order_id", *LINE_COLUMNS).join(orders, "order_id")
+    items = latest_per_key(lines, "id").select("order_id", *LINE_COLUMNS)
+    return skew_join(items, orders, ["order_id"])
 
 
 def sku_links() -> dict[str, Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import with_row_ids
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.routing import (
     DIMENSION_SINK,
     FACT_SINK,
@@ -72,7 +73,7 @@ def recover_unrouted(feed: DataFrame, output: str) -> DataFrame:
         *RULE_TARGET,
     )
     missed = route_changes(written_rows(feed), versions).where(F.col("route") == "unrouted")
-    recoverable = missed.drop(*RULE_TARGET).join(today, ["table_name", "change_type"])
+    recoverable = skew_join(missed.drop(*RULE_TARGET), today, ["table_name", "change_type"])
     messages = with_payloads(recoverable).dropna(subset=["value"]).select(*RECOVERED_CHANGE.names)
 
     delivered = ParquetFolder(output)

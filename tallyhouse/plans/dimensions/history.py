@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import parse_time
 from tallyhouse.operators.changes import image_columns, is_delete, keyed_changes, records_of
-from tallyhouse.operators.joins import as_of_join
+from tallyhouse.operators.joins import as_of_join, skew_join
 from tallyhouse.operators.ordered import next_value, previous_value, scan
 from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.schemas import LONG, MONEY, TEXT, TIMESTAMP, schema_of, text_schema
@@ -38,10 +38,11 @@ def update_history(records: DataFrame, path: str, tracked: Sequence[str]) -> Dat
         "captured_at",
         F.when(~is_delete(), F.struct(*image_columns(text_schema(*tracked)))).alias("state"),
     )
+    changes = materialize(changes.distinct(), "history-changes")
 
     newest = latest_per_key(history.read().withColumnRenamed("from_seq", "seq"), "id")
     boundaries = newest.select("id", F.coalesce("to_seq", "seq").alias("boundary"))
-    later = changes.join(boundaries, "id", "left").where(
+    later = skew_join(changes, boundaries, ["id"], "left").where(
         F.col("boundary").isNull() | (F.col("seq") > F.col("boundary"))
     )
     # Each open version that may close takes part as the record that opened it.
@@ -50,7 +51,7 @@ def update_history(records: DataFrame, path: str, tracked: Sequence[str]) -> Dat
         .join(changes.select("id").distinct(), "id", "semi")
         .select("id", "seq", "valid_from", F.struct(*tracked))
     )
-    events = materialize(later.drop("boundary").union(reopened).distinct(), "history-events")
+    events = materialize(later.drop("boundary").union(reopened), "history-events")
 
     compared = scan(events, ["id"], ["seq"], previous=previous_value(F.struct("state")))
     turns = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")

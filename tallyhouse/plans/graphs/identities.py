@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def resolve_identities(page_log: DataFrame) -> DataFrame:
     """
     links = page_log.select("mid", "user_id").dropna().distinct()
     owners = links.groupBy("mid").agg(F.min("user_id").alias("owner"))
-    links = materialize(links.join(owners, "mid"), "sign-ins")
+    links = materialize(skew_join(links, owners, ["mid"]), "sign-ins")
     roots = connected_components(links.select("user_id", "owner").toDF("a", "b"))
     labelled = links.join(roots, F.col("user_id") == F.col("node"), "left").withColumn(
         "identity_id", F.coalesce("root", "user_id")
@@ -26,7 +27,7 @@ def resolve_identities(page_log: DataFrame) -> DataFrame:
         F.count_if(F.col("user_id") == F.col("owner")).alias("n_devices"),
         F.count_distinct("user_id").alias("n_users"),
     )
-    return labelled.join(sizes, "identity_id").select(
+    return skew_join(labelled, sizes, ["identity_id"]).select(
         "mid", "user_id", "identity_id", "n_devices", "n_users"
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import items_at
+from tallyhouse.functions.documents import integer_at, items_at, text_at
+from tallyhouse.functions.numbers import as_integer
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.logs import (
     corrected_flag,
@@ -48,6 +49,40 @@ def load_page_views(lines: DataFrame, path: str) -> DataFrame:
     return replace_partitions(rows, path, "dt")
 
 
+def load_launches(lines: DataFrame, path: str) -> DataFrame:
+    """Store the launch lines as typed columns, replacing the days of receipt that they cover."""
+    record = F.col("record")
+    launches = good_lines(lines).where(is_launch())
+    rows = launches.select(
+        "seq",
+        *map(log_field, ("mid", "is_new", "user_id", "channel", "app_version")),
+        text_at(record, "start.entry").alias("entry"),
+        integer_at(record, "start.load_ms").alias("load_ms"),
+        log_field("ts"),
+        day_of_receipt(),
+    )
+    return replace_partitions(rows, path, "dt")
+
+
+def load_impressions(lines: DataFrame, path: str) -> DataFrame:
+    """Store one typed row per item that a page displayed, replacing the days of receipt covered."""
+    pages = good_lines(lines).where(~is_launch())
+    pages = pages.select(
+        "seq",
+        *map(log_field, ("mid", "page_id", "ts")),
+        day_of_receipt(),
+        items_at(F.col("record"), "displays").alias("items"),
+    )
+    kind, sku, theme = (
+        F.try_variant_get("item", f"$.{key}", "string") for key in ("kind", "sku_id", "theme")
+    )
+    rows = pages.select("*", F.posexplode_outer("items").alias("pos", "item")).withColumns(
+        {"kind": kind, "sku_id": as_integer(sku), "theme": theme}
+    )
+    columns = ("seq", "pos", "mid", "page_id", "kind", "sku_id", "theme", "ts", "dt")
+    return replace_partitions(rows.where(F.col("pos").isNotNull()).select(*columns), path, "dt")
+
+
 def repair_new_flags(lines: DataFrame, keep_first: bool = True) -> DataFrame:
     """Each good line's claimed and corrected flag: a device is new only at its earliest claim.
 
@@ -81,6 +116,18 @@ def page_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_page_views(read_table(spark, data_dir, "ods_base_log"), path)
 
 
+def launch_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw log's launches, read back from a typed table with one folder per day."""
+    path = scratch_folder(spark, "launch-log")
+    return load_launches(read_table(spark, data_dir, "ods_base_log"), path)
+
+
+def display_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw log's impressions, read back from a typed table with one folder per day."""
+    path = scratch_folder(spark, "display-log")
+    return load_impressions(read_table(spark, data_dir, "ods_base_log"), path)
+
+
 def new_visitor_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw log's new-visitor flags, repaired by event time."""
     return repair_new_flags(read_table(spark, data_dir, "ods_base_log"))

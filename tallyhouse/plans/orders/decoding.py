@@ -1,4 +1,4 @@
-"""Typed order headers and lines from their JSON images in the change feed."""
+"""Typed order headers, lines and payments from their JSON images in the change feed."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import WRITE_OPS, records_of
 from tallyhouse.operators.orders import date_and_hour, decode_facts, sound_facts
-from tallyhouse.schemas import ORDER_HEADER, ORDER_LINE
+from tallyhouse.schemas import ORDER_HEADER, ORDER_LINE, PAYMENT
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import read_table
 
@@ -42,3 +42,10 @@ def order_detail_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "cdc_feed")
     quarantine = f"{scratch_folder(spark, 'order-lines')}/quarantine"
     return decode_table(feed, "shop.order_detail", ORDER_LINE, quarantine)
+
+
+def payment_info_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feed's payments and their confirmations as typed rows, with event time."""
+    feed = read_table(spark, data_dir, "cdc_feed")
+    quarantine = f"{scratch_folder(spark, 'payments')}/quarantine"
+    return decode_table(feed, "shop.payment_info", PAYMENT, quarantine)

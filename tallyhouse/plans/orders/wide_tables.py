@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncating_div
 from tallyhouse.functions.times import parse_time, utc_date
 from tallyhouse.operators.changes import keyed_changes, records_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.orders import (
+    LINE_RANGE,
+    date_and_hour,
     enrich_order_lines,
     join_order_lines,
     join_payments,
@@ -27,7 +29,7 @@ from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables, replace_partitions
 
 # The columns whose gaps are filled from older wide rows of the same line.
-_FILLED_COLUMNS = (
+_FILLED_FROM_HEADERS = (
     "order_status",
     "create_time",
     "create_date",
@@ -37,6 +39,8 @@ _FILLED_COLUMNS = (
     "feight_fee",
     "total_amount",
     "user_id",
+)
+_FILLED_FROM_LINES = (
     "sku_id",
     "sku_name",
     "order_price",
@@ -47,11 +51,6 @@ _FILLED_COLUMNS = (
 )
 
 
-def _join_stored(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    hot_orders = hot_values(lines, "order_id")
-    return join_order_lines(timed_facts(headers), timed_facts(lines), hot_orders=hot_orders)
-
-
 def backfill_wide_orders(
     headers: DataFrame,
     lines: DataFrame,
@@ -63,8 +62,9 @@ def backfill_wide_orders(
 
     For long periods this is far cheaper than a replay, as no row passes through streaming state.
     """
-    wide = enrich_order_lines(_join_stored(headers, lines), dimensions, as_of)
-    return replace_partitions(wide, path, "create_date")
+    hot_orders = hot_values(lines, "order_id")
+    joined = join_order_lines(timed_facts(headers), timed_facts(lines), hot_orders=hot_orders)
+    return replace_partitions(enrich_order_lines(joined, dimensions, as_of), path, "create_date")
 
 
 def backfill_wide_payments(payments: DataFrame, wide_orders: DataFrame, path: str) -> DataFrame:
@@ -76,15 +76,35 @@ def backfill_wide_payments(payments: DataFrame, wide_orders: DataFrame, path: st
 
 
 def merge_repeated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One wide row per order line: the newest, with its gaps filled from older ones."""
-    age = F.struct("header_seq", "line_seq")
+    """One wide row per order line: the newest, with its gaps filled from older ones.
+
+    The repeats of a header are merged before the join, so they never multiply those of a line.
+    """
+
+    def newest_known(name: str, *age: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(*age, name)))
+
+    orders = (
+        timed_facts(headers)
+        .select("*", *date_and_hour())
+        .groupBy(F.col("id").alias("order_id"), "event_time")
+        .agg(
+            F.max("seq").alias("header_seq"),
+            F.count("*").alias("n_headers"),
+            F.max_by("province_id", "seq").alias("province_id"),
+            *[newest_known(name, "seq").alias(name) for name in _FILLED_FROM_HEADERS],
+        )
+    )
+    items = timed_facts(lines).select("seq", "id", "order_id", "event_time", *_FILLED_FROM_LINES)
+    age = ("header_seq", "seq")
     return (
-        _join_stored(headers, lines)
-        .groupBy("detail_id")
+        interval_join(items, orders, "order_id", -LINE_RANGE, LINE_RANGE)
+        .groupBy(F.col("id").alias("detail_id"))
         .agg(
-            *[F.max_by(name, age).alias(name) for name in ("order_id", "province_id")],
-            *[F.max_by(c, F.when(F.col(c).isNotNull(), age)).alias(c) for c in _FILLED_COLUMNS],
-            F.count("*").alias("n_versions"),
+            *[F.max_by(name, F.struct(*age)).alias(name) for name in ("order_id", "province_id")],
+            *[F.max(name)[name].alias(name) for name in _FILLED_FROM_HEADERS],
+            *[newest_known(name, *age)[name].alias(name) for name in _FILLED_FROM_LINES],
+            F.sum("n_headers").alias("n_versions"),
         )
     )
 
@@ -139,7 +159,7 @@ def freight_shares(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
     by_weight = truncating_div(F.col("fee") * F.col("weight"), F.col("total_weight"))
     evenly = truncating_div(F.col("fee"), F.col("n_lines"))
-    shares = weighted.join(totals.join(fees, "order_id"), "order_id").select(
+    shares = skew_join(weighted, totals.join(fees, "order_id"), ["order_id"]).select(
         *weighted.columns,
         "fee",
         F.when(F.col("total_weight") > 0, by_weight).otherwise(evenly).alias("share"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import latest_per_key, union_all
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
@@ -35,11 +36,11 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5) -> DataFrame:
 
     products = items.groupBy("sku_id").agg(F.count("*").alias("n"), F.bit_or(bit).alias("aside"))
     frequent = products.where(F.col("n") >= min_orders)
-    members = items.where(bit == 0).join(frequent, "sku_id")
+    members = skew_join(items.where(bit == 0), frequent, ["sku_id"])
     members = members.select("order_id", F.struct("n", "sku_id", "aside").alias("item"))
 
-    # Each basket goes to its members' tasks as lists, and is counted there without more shuffles.
-    with_first = _extend(members, ["order_id"], "first").repartition("first")
+    # Spread by basket and member together, so that neither a large one nor a popular one piles up.
+    with_first = _extend(members, ["order_id"], "first").repartition("order_id", "first")
     seconds = with_first.select("order_id", "first", F.explode("rest").alias("item"))
     pairs = materialize(_frequent(seconds, ["first", "item"], min_orders), "frequent-pairs")
     in_pairs = seconds.join(pairs, ["first", "item"], "semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import count_sum, money_sum
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, skew_join
 from tallyhouse.operators.orders import current_sales, sku_links, timed_facts
 from tallyhouse.operators.rows import latest_per_key, top_per_group
 from tallyhouse.schemas import MONEY_SUM
@@ -27,10 +27,9 @@ def product_days(page_log: DataFrame, lines: DataFrame, payments: DataFrame) ->
         .agg(F.count("*").alias("n_views"), F.count_distinct("mid").alias("n_devices"))
     )
     paid = latest_per_key(payments, "id").select("order_id", F.lit(True).alias("paid")).distinct()
+    sold = timed_facts(latest_per_key(lines, "id")).where(F.col("sku_id").isNotNull())
     ordered = (
-        timed_facts(latest_per_key(lines, "id"))
-        .where(F.col("sku_id").isNotNull())
-        .join(paid, "order_id", "left")
+        skew_join(sold, paid, ["order_id"], "left")
         .groupBy(utc_date(F.col("create_ts")).alias("dt"), "sku_id")
         .agg(
             F.count_distinct("order_id").alias("n_orders"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import count_sum
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import previous_value
 from tallyhouse.operators.visits import VIEW_ORDER, is_entry, timed_views, with_visits
 from tallyhouse.sources.scratch import materialize
@@ -60,7 +61,7 @@ def common_paths(page_log: DataFrame, top: int = 100, long_visit: int = 10_000)
         return paths.orderBy(F.desc("n_visits"), "page_path").limit(top)
 
     if n_visits and longest > long_visit:
-        long = lengths.where(F.col("n_steps") > long_visit)
+        long = materialize(lengths.where(F.col("n_steps") > long_visit), "long-visits")
         leaders = materialize(best(_count_paths(_matching(steps, long, "anti"))), "visit-paths")
         n_leaders, fewest = leaders.agg(F.count("*"), F.min("n_visits")).first()
         needed = fewest if n_leaders == top else 0
@@ -83,7 +84,7 @@ def common_paths(page_log: DataFrame, top: int = 100, long_visit: int = 10_000)
 
 def _matching(steps: DataFrame, visits: DataFrame, how: str) -> DataFrame:
     listed = visits.select(F.struct(*_VISIT).alias("listed"))
-    return steps.join(listed, F.struct(*_VISIT) == F.col("listed"), how)
+    return skew_join(steps.withColumn("listed", F.struct(*_VISIT)), listed, ["listed"], how)
 
 
 def _count_paths(steps: DataFrame) -> DataFrame:

@@ -76,8 +76,7 @@ def bursting_devices(
     views, width = timed_views(page_log), millis(span)
     per_span = views.groupBy("mid", floor_div(F.col("ts"), width)).count()
     candidates = per_span.where(2 * F.col("count") >= min_burst).select("mid").distinct()
-    views = views.select("mid", "ts", "user_id").join(candidates, "mid", "semi")
-    views = materialize(views, "busy-devices")
+    views = views.join(materialize(candidates, "busy-devices"), "mid", "semi")
 
     rise = F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))
     fall = F.struct((F.col("ts") + width).alias("at"), F.lit(-1).alias("change"))

@@ -86,10 +86,11 @@ class ParquetFolder(Channel):
     def append(self, rows: DataFrame, batch: str) -> None:
         folder = SharedPath(rows.sparkSession, self.path)
         with folder.staging() as draft:
-            written = write_table(rows, str(draft))
+            files = draft / "rows"
+            written = write_table(rows, str(files))
             # An empty batch would only wake the readers and litter the folder.
-            if draft.size() > _EMPTY_BATCH_BYTES or not written.isEmpty():
-                draft.publish_as(folder / f"batch={batch}")
+            if files.size() > _EMPTY_BATCH_BYTES or not written.isEmpty():
+                files.publish_as(folder / f"batch={batch}")
 
 
 class Topic(Channel):

@@ -21,6 +21,7 @@ LAST_SEQ = "@seq"
 
 _BEFORE_ANY_CHANGE = -(2**63)
 _DEFINITIONS = "_definitions"
+_LARGE_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,17 @@ def read_dimension(
 
 
 def read_dimensions(
-    spark: SparkSession, location: str, **keys: DataFrame
+    spark: SparkSession, location: str, **needed: DataFrame
 ) -> dict[str, DataFrame]:
-    """All six dimensions by name; those named in ``keys`` are limited to the given ids."""
+    """All six dimensions by name.
+
+    A large one that is named in ``needed`` is cut down to the ids given there. For a small batch of
+    facts it is then only scanned, where a lookup would shuffle all of it.
+    """
+
+    def is_large(name: str) -> bool:
+        places = [SharedPath(spark, p) for p in (table_path(location, name), f"{location}/{name}")]
+        return any(place.exists() and place.size() > _LARGE_BYTES for place in places)
+
+    keys = {name: ids for name, ids in needed.items() if is_large(name)}
     return {name: read_dimension(spark, location, name, keys.get(name)) for name in DIMENSIONS}

@@ -27,13 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(rows) if name in _JSON_TABLES else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, splits: int | None = None) -> DataFrame:
     """Share a scan among all cores before costly parsing, if its files have too few splits.
 
     A table of real size has far more splits than the cluster has cores, and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    splits = rows.rdd.getNumPartitions() if splits is None else splits
+    return rows.repartition(cores) if 2 * splits <= cores else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

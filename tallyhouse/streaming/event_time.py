@@ -43,8 +43,8 @@ def is_ahead_of_time(ms: Column, allowed_delay: timedelta | None) -> Column:
 
 
 def watermark_delay(allowed_delay: timedelta | None) -> str:
-    """An allowed delay in the form that ``withWatermark`` takes."""
-    delay = _UNLIMITED_DELAY if allowed_delay is None else allowed_delay
+    """An allowed delay for ``withWatermark``, which would drop a row that is exactly that late."""
+    delay = _UNLIMITED_DELAY if allowed_delay is None else allowed_delay + timedelta(milliseconds=1)
     return f"{delay.days} days {millis(delay) % DAY_MS} milliseconds"
 
 
@@ -60,11 +60,13 @@ def with_event_time(
     if ticks is None:
         return timed.withWatermark("event_time", delay)
 
-    # The optimizer pushes filters below the watermark unless they mention its column, and joins
-    # add not-null filters of their own. The ticks must survive both until they have been counted.
-    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-    tick_time = F.timestamp_millis(ticks[0] + _SHIFT_MS).alias("event_time")
-    padded = ticks.select(*blanks, tick_time).fillna(0).fillna("")
-    both = timed.withColumn("_is_row", F.lit(True)).union(padded.select("*", F.lit(False)))
+    # A tick is padded with zeros, to pass the not-null filters that joins add. Its columns are as
+    # nullable as a row's, or the state's schema would depend on which of the two a batch holds.
+    zero = F.when(ticks[0].isNotNull(), "0")
+    padding = [zero.try_cast(kind) for _, kind in rows.dtypes]
+    tick_time = F.timestamp_millis(F.coalesce(ticks[0], F.lit(0)) + _SHIFT_MS)
+    padded = ticks.select(*padding, tick_time, F.lit(False))
+    both = timed.withColumn("_is_row", F.lit(True)).union(padded)
+    # A filter that did not mention the watermark's column would be pushed below the watermark.
     never = F.unix_millis("event_time") < 0
     return both.withWatermark("event_time", delay).where(F.col("_is_row") | never).drop("_is_row")

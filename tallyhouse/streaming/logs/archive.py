@@ -32,8 +32,10 @@ def start_log_archive(
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived lines, with their day of receipt."""
-    files = spark.read.schema("line string, dt string").text(archive, lineSep="\n")
-    return files.select(F.col("dt").cast("date"), "line")
+    files = spark.read.text(archive, lineSep="\n")
+    # The day comes from the folder names, of which an empty archive has none.
+    day = F.col("dt") if "dt" in files.columns else F.lit(None)
+    return files.select(day.cast("date").alias("dt"), F.col("value").alias("line"))
 
 
 def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

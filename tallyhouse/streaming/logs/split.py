@@ -17,11 +17,14 @@ from tallyhouse.operators.logs import (
 from tallyhouse.operators.rows import union_all
 from tallyhouse.sources.channels import Channel, open_topic, publish_by_topic
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import spread, table_path
 from tallyhouse.streaming.inputs import read_log_lines
 from tallyhouse.streaming.job import Job, Run, new_replay
 from tallyhouse.streaming.state import first_arrivals
 
+# A mark is one number, so this many make a broadcast of a few dozen megabytes.
+_MAX_BROADCAST = 1_000_000
+
 
 def start_log_split(spark: SparkSession, source: Channel | str, output: str, run: Run) -> Job:
     """Split raw lines into the launch, page, impression and dirty topics at ``output``.
@@ -39,15 +42,23 @@ def start_log_split(spark: SparkSession, source: Channel | str, output: str, run
     marks = first_claims.select("seq", F.lit(True).alias("is_first_claim"))
 
     def publish(lines_and_marks: DataFrame, batch: str) -> None:
-        is_mark = F.col("is_first_claim").isNotNull()
-        with cached(lines_and_marks.repartition("seq")) as rows:
-            batch_lines = rows.where(~is_mark).select("seq", "line")
-            marked = batch_lines.join(rows.where(is_mark).drop("line"), "seq", "left")
-            publish_by_topic(split_lines(parse_lines(marked), is_mark), output, batch)
+        with cached(lines_and_marks):
+            parsed = parse_lines(_marked_lines(lines_and_marks))
+            publish_by_topic(split_lines(parsed, F.isnotnull("is_first_claim")), output, batch)
 
     return job.write("split", union_all([lines, marks]), publish, "update")
 
 
+def _marked_lines(rows: DataFrame) -> DataFrame:
+    """Put a batch's marks on its lines, which are shuffled only if there are very many marks."""
+    is_mark = F.isnotnull("is_first_claim")
+    tasks = rows.select("is_first_claim", F.when(~is_mark, F.spark_partition_id()).alias("task"))
+    n_marks, n_splits = tasks.agg(F.count_if(is_mark), F.approx_count_distinct("task")).first()
+    lines = spread(rows.where(~is_mark).select("seq", "line"), n_splits)
+    marks = rows.where(is_mark).drop("line")
+    return lines.join(F.broadcast(marks) if n_marks <= _MAX_BROADCAST else marks, "seq", "left")
+
+
 def read_log_topics(spark: SparkSession, output: str) -> DataFrame:
     """Every message in the four log topics, with its ``topic`` and its record as ``payload``."""
     messages = union_all(

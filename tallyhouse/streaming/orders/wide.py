@@ -45,9 +45,9 @@ def start_wide_orders(
     """Join headers and lines created within ``line_range``, enrich them, and append them.
 
     The join forgets a row once the watermark rules out further partners. The dimensions are read
-    anew for each batch, the two large ones only for the batch's keys, so updates show without a
-    restart. Ages are taken at ``as_of``, by default when the batch runs. The lines of
-    ``hot_orders`` are spread over many tasks; list an order before its first row arrives.
+    anew for each batch, so updates show without a restart. Ages are taken at ``as_of``, by default
+    when the batch runs. The lines of ``hot_orders`` are spread over many tasks; list an order
+    before its first row arrives.
     """
     job = Job(spark, "wide_orders", run)
     wide = open_records(output, WIDE_ORDERS)
@@ -83,12 +83,12 @@ def start_wide_payments(
     output: str,
     run: Run,
     window: timedelta = PAYMENT_WINDOW,
-    allowed_delay: timedelta | None = ORDER_DELAY + LINE_RANGE,
+    allowed_delay: timedelta | None = ORDER_DELAY + 2 * LINE_RANGE,
     hot_orders: Sequence[int] = (),
 ) -> Job:
     """Join each payment to the wide lines of the order it follows within ``window``.
 
-    A wide row can trail its header by the line range, which the default delay allows for.
+    Wide rows are out of order by the width of their own join, which the default delay allows for.
     """
     job = Job(spark, "wide_payments", run)
     wide = open_records(output, WIDE_PAYMENTS)

@@ -87,7 +87,7 @@ def start_warehouse(
             open_records(output, WIDE_ORDERS),
             output,
             run,
-            allowed_delay=None if allowed_delay is None else allowed_delay + LINE_RANGE,
+            allowed_delay=None if allowed_delay is None else allowed_delay + 2 * LINE_RANGE,
             hot_orders=hot_orders,
         )
     )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import as_of_join, interval_join, lookup
+from tallyhouse.operators.joins import as_of_join, interval_join, lookup, skew_join
 from tallyhouse.operators.orders import enrich_order_lines, join_order_lines, timed_facts
 from tallyhouse.operators.routing import route_changes, rule_versions, written_rows
 from tallyhouse.periods import REPORT_TIME
@@ -62,6 +63,23 @@ def test_as_of_join_equals_searching_all_versions(spark, slicing, records, versi
     assert rows_of(joined.select("seq", F.col("version.seq").alias("found"))) == expected
 
 
+def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
+    session = spark.newSession()
+    for setting, value in {
+        "shuffle.partitions": "32",
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.coalescePartitions.enabled": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    rows = session.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
+    tasks = Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*")))
+    assert sum(tasks.values()) == 90_000
+    assert max(tasks.values()) < 90_000 / 12
+
+
 def test_lookup_matches_decimal_text_and_can_drop_misses(spark):
     records = small_table(spark, [(1,), (1,), (2,), (None,)], schema_of(key=LONG))
     names = small_table(spark, [("1", "one"), ("02", "padded")], text_schema("id", "name"))

@@ -22,7 +22,7 @@ from tallyhouse.streaming.orders.wide import (
 from tallyhouse.streaming.warehouse import FACT_TOPICS, start_warehouse, warehouse_rebuild
 from tests import odd_shop
 from tests.compare import assert_matches_sql, connect, run_sql
-from tests.odd_shop import HOUR, MINUTE, SECOND, T0, fact
+from tests.odd_shop import HOUR, MINUTE, SECOND, T0, fact, moment
 
 HEADERS, LINES, PAYMENTS = FACT_TOPICS
 
@@ -37,8 +37,7 @@ def test_orders_join_across_restarts_and_see_dimension_updates(spark, stage):
         store.upsert(skus, spark.range(1).withColumns(rename))
         stage.deliver(LINES, list(lines))
         sources = (stage.source(HEADERS), stage.source(LINES), stage.dimensions)
-        job = start_wide_orders(spark, *sources, stage.output, stage.run(), hot_orders=[1])
-        return job.await_termination()
+        return start_wide_orders(spark, *sources, stage.output, stage.run()).await_termination()
 
     def line(line_id: int, at: int) -> dict:
         return fact(line_id, line_id, at, order_id=1, sku_id=7)
@@ -55,6 +54,21 @@ def test_orders_join_across_restarts_and_see_dimension_updates(spark, stage):
     assert sum(state.numRowsRemoved for step in progress for state in step.stateOperators) >= 5
 
 
+def test_an_order_can_be_declared_hot_between_runs(spark, stage, odd_dir):
+    def run(*hot: int) -> None:
+        sources = (stage.source(HEADERS), stage.source(LINES), odd_dir)
+        job = start_wide_orders(spark, *sources, stage.output, stage.run(), hot_orders=hot)
+        job.await_termination()
+
+    stage.deliver(HEADERS, [fact(1, 1, T0)])
+    run()
+    stage.deliver(LINES, [fact(n, n, T0, order_id=min(n, 2)) for n in range(1, 100)])
+    run(2)
+    stage.deliver(HEADERS, [fact(2, 2, T0)])
+    run(2)
+    assert stage.written(WIDE_ORDERS, "detail_id long") == [(n,) for n in range(1, 100)]
+
+
 def test_a_payment_finds_an_order_from_before_the_restart(spark, stage, odd_dir):
     stage.deliver(HEADERS, [fact(1, 1, T0, total_amount=Decimal(100))])
     stage.deliver(LINES, [fact(n, n, T0, order_id=1) for n in (1, 2)])
@@ -87,6 +101,22 @@ def test_an_alert_is_raised_once_and_only_after_the_deadline(spark, stage):
     assert run([fact(3, 2, T0), fact(4, 3, T0 + HOUR)], payments) == [(2, T0 + 30 * MINUTE)]
 
 
+def test_a_join_resumes_whichever_of_its_inputs_has_news(spark, stage):
+    def run(final: bool = False):
+        sources = (stage.source(HEADERS), stage.source(PAYMENTS))
+        job = start_unpaid_alerts(spark, *sources, stage.output, stage.run(final=final))
+        return job.await_termination()
+
+    run().advance_clock(moment(T0 - HOUR))
+    run()
+    stage.deliver(HEADERS, [fact(1, 1, T0), fact(2, 2, T0)])
+    run()
+    stage.deliver(PAYMENTS, [fact(1, 1, T0, order_id=1)])
+    run()
+    run(final=True)
+    assert stage.written(UNPAID_ALERTS, "order_id long") == [(2,)]
+
+
 def test_an_hours_sales_count_each_id_once_and_close_with_the_watermark(spark, stage, odd_dir):
     def run(seq: int, order_id: int, line_ids: list[int], at: int) -> list[tuple]:
         stage.deliver(HEADERS, [fact(seq, order_id, at, province_id=1)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import latest_per_key
-from tallyhouse.schemas import LONG, MONEY, TEXT, TIMESTAMP, schema_of, text_schema
+from tallyhouse.schemas import LONG, MONEY, TEXT, TIMESTAMP, WIDE_PAYMENT, schema_of, text_schema
 from tallyhouse.sources import channels
 from tallyhouse.sources.channels import MESSAGE, FolderTopic, KafkaTopic, ParquetFolder
 from tallyhouse.sources.console import Tap
@@ -15,7 +15,7 @@ from tallyhouse.sources.dimensions import Dimension, DimensionStore, read_dimens
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.tables import small_table
+from tallyhouse.sources.tables import empty_table, small_table
 from tests.compare import rows_of
 from tests.odd_shop import T0
 
@@ -32,6 +32,11 @@ def test_a_folder_takes_each_named_batch_once(spark, tmp_path):
     assert rows_of(folder.read(spark, NUMBERS)) == [(0,), (0,), (1,)]
 
 
+def test_an_empty_batch_leaves_nothing_behind(spark, tmp_path):
+    ParquetFolder(str(tmp_path)).append(empty_table(spark, WIDE_PAYMENT), "first")
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_failed_batch_leaves_nothing_behind(spark, tmp_path):
     failing = spark.range(4).where(F.assert_true(F.col("id") < 3, "disk full").isNull())
     with pytest.raises(Exception, match="disk full"):
@@ -126,6 +131,15 @@ def test_dimensions_refuse_unsafe_names_and_wrong_locations(spark, tmp_path):
     assert read_dimension(spark, str(tmp_path), "dim_spu_info").isEmpty()
 
 
+def test_a_dimension_can_be_read_for_some_ids_only(spark, odd_dir, tmp_path):
+    store = DimensionStore(spark, str(tmp_path))
+    families = store.ensure(Dimension("dim_spu_info", ("id", "spu_name")))
+    store.load(families, read_dimension(spark, odd_dir, families.name))
+    ids = small_table(spark, [("1",), ("7",), (None,)], text_schema("spu_id"))
+    for location in (odd_dir, str(tmp_path)):
+        assert rows_of(read_dimension(spark, location, families.name, ids)) == [("1", "kettles")]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     scratch_folder(spark, "probe")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -78,7 +78,7 @@ def test_open_entries_survive_restarts_until_the_watermark_decides_them(stage, r
         view(6, edge + 9999, "stays", False),
         view(7, edge + 10_000, "slow", False),
         view(8, edge + 3000, "again"),
-        view(9, T0 + 72 * SECOND, "other", False),
+        view(9, T0 + 72 * SECOND + 1, "other", False),
     ]
     run(bounces.start_bounces, later)
     assert found() == [(3, "timeout"), (4, "match")]
@@ -106,6 +106,13 @@ def test_copies_are_removed_across_restarts(stage, run):
     assert stage.written("dwd_page_log_clean", "seq long") == [(1,), (3,), (5,)]
 
 
+def test_a_row_that_is_late_by_exactly_the_allowed_delay_is_on_time(stage, run):
+    delay = timedelta(seconds=2)
+    run(start_page_dedup, [view(1, T0)], allowed_delay=delay)
+    run(start_page_dedup, [view(2, T0 - 2000), view(3, T0 - 2001)], allowed_delay=delay)
+    assert stage.written("dwd_page_log_clean", "seq long") == [(1,), (2,)]
+
+
 def test_a_late_view_bridges_two_sessions(stage, run):
     delay = timedelta(hours=2)
     run(sessions.start_device_sessions, [view(1, T0), view(2, T0 + HOUR)], allowed_delay=delay)
