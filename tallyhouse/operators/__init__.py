@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, shared by the batch and the streaming jobs."""
+"""Operations on DataFrames that the batch and the streaming jobs share."""

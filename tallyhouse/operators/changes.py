@@ -1,8 +1,8 @@
 """Captured database changes.
 
 A *record* names its source in ``topic`` (``server.database.table``), its operation in ``op``, and
-holds the row before and after as JSON *images*. Records that share a ``seq`` are copies. All but
-:func:`current_rows` work on batches and streams alike.
+holds the row before and after as JSON *images*. Records that share a ``seq`` are copies.
+Everything here works on batches and streams alike.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.documents import is_object, parse_document, text_at, text_fields
 from tallyhouse.functions.numbers import read_as
-from tallyhouse.operators.rows import evaluate_once, latest_per_key
+from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.schemas import LONG, TEXT, TIMESTAMP, schema_of
 
 # The capture tool's operation codes. A row read for the initial snapshot counts as inserted.
 CHANGE_TYPES = {"c": "insert", "r": "insert", "u": "update", "d": "delete"}
 WRITE_OPS = ("c", "r", "u")
 
-ENVELOPE_MESSAGE = schema_of(seq=LONG, captured_at=TIMESTAMP, value=TEXT)
+CHANGE_MESSAGE = schema_of(seq=LONG, captured_at=TIMESTAMP, value=TEXT)
 
 _TOPIC = r"\A([^.]*)\.([^.]*)\.([^.]*)\z"
 
@@ -102,12 +102,6 @@ def typed_changes(records: DataFrame, columns: StructType, key: str = "id") -> D
     )
 
 
-def current_rows(records: DataFrame, columns: StructType, key: str = "id") -> DataFrame:
-    """One table's rows after all its changes, deletes included."""
-    newest = latest_per_key(typed_changes(records, columns, key), "row_id")
-    return newest.where(~F.col("is_deleted")).select(*columns.names)
-
-
 def retractions(records: DataFrame, columns: StructType, key: str = "id") -> DataFrame:
     """One table's changes as rows to add and rows to retract; an update gives one of each."""
 
@@ -166,14 +160,22 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     )
 
 
-def records_from_envelopes(messages: DataFrame) -> DataFrame:
-    """Envelope messages in the shape of the captured feed, so that any job can read either."""
+def records_from_messages(messages: DataFrame) -> DataFrame:
+    """Change messages in the shape of the captured feed, so that any job can read a topic too.
+
+    A message is an envelope, or a Debezium change event as plain JSON.
+    """
+
+    def field(*paths: str) -> Column:
+        return F.coalesce(*[text_at(F.col("document"), path) for path in paths])
+
     ops = F.map_from_arrays(F.lit(["insert", "update", "delete"]), F.lit(["c", "u", "d"]))
-    return open_envelopes(messages).select(
+    source = [field("database", "source.db"), field("tableName", "source.table")]
+    return evaluate_once(messages, document=parse_document(F.col("value"))).select(
         "seq",
         "captured_at",
-        F.concat_ws(".", F.lit("envelope"), "database_name", "table_name").alias("topic"),
-        ops[F.col("change_type")].alias("op"),
-        F.col("before_json").alias("before_image"),
-        F.col("after_json").alias("after_image"),
+        F.concat_ws(".", F.lit("topic"), *source).alias("topic"),
+        F.coalesce(ops[field("type")], field("op")).alias("op"),
+        field("before").alias("before_image"),
+        field("after").alias("after_image"),
     )

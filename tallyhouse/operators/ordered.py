@@ -123,7 +123,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **steps: St
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame | None:
     """Number the hot keys, and the slices within each. ``None`` if no key is hot."""
-    key = F.struct(*keys) if keys else F.lit(0)
+    # Without keys, a constant that the optimizer cannot fold keeps the join below a hash join.
+    key = F.struct(*keys) if keys else F.hash(position).bitwiseAND(0)
     found = cut_points(rows, key, position, force=not keys)
     if found.num_rows == 0:
         return None

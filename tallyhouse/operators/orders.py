@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.documents import text_fields
 from tallyhouse.functions.numbers import as_integer
-from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour
+from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour, wall_clock
 from tallyhouse.operators.changes import image_columns
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.rows import evaluate_once, latest_per_key
@@ -54,20 +54,25 @@ LINE_COLUMNS = (
 _RESERVED_COLUMNS = ("split_feight_fee", "expire_time", "operate_time")
 
 
-def check_facts(facts: DataFrame) -> DataFrame:
-    """Add ``create_ts`` in epoch milliseconds, and ``problem``: ``bad_time`` if there is none."""
-    timed = evaluate_once(facts, create_ts=parse_time(F.col("create_time")))
+def check_facts(facts: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Add ``create_ts`` in epoch milliseconds, and ``problem``: ``bad_time`` if there is none.
+
+    ``time_zone`` is the one in which the source database writes its times.
+    """
+    timed = evaluate_once(facts, create_ts=parse_time(F.col("create_time"), time_zone))
     return timed.withColumn("problem", F.when(F.col("create_ts").isNull(), "bad_time"))
 
 
-def decode_facts(messages: DataFrame, schema: StructType, column: str = "value") -> DataFrame:
+def decode_facts(
+    messages: DataFrame, schema: StructType, column: str = "value", time_zone: str = "UTC"
+) -> DataFrame:
     """Add the typed columns of a JSON fact, ``create_ts``, and ``problem`` if it is dirty.
 
     Numbers may come quoted. The problem is ``not_object``, ``bad_number`` or ``bad_time``.
     """
     fields = StructType([field for field in schema if field.name != "seq"])
     parsed = evaluate_once(messages, image=text_fields(F.col(column)))
-    typed = check_facts(evaluate_once(parsed, **dict(zip(fields.names, image_columns(fields)))))
+    typed = evaluate_once(parsed, **dict(zip(fields.names, image_columns(fields))))
     misfits = [
         F.col("image")[field.name].isNotNull() & F.col(field.name).isNull()
         for field in fields
@@ -78,7 +83,7 @@ def decode_facts(messages: DataFrame, schema: StructType, column: str = "value")
         .when(reduce(or_, misfits), "bad_number")
         .otherwise(F.col("problem"))
     )
-    return typed.withColumn("problem", problem).drop("image")
+    return check_facts(typed, time_zone).withColumn("problem", problem).drop("image")
 
 
 def sound_facts(checked: DataFrame) -> DataFrame:
@@ -91,9 +96,9 @@ def timed_facts(facts: DataFrame) -> DataFrame:
     return sound_facts(check_facts(facts)).withColumn("event_time", F.timestamp_millis("create_ts"))
 
 
-def date_and_hour() -> list[Column]:
+def date_and_hour(time_zone: str = "UTC") -> list[Column]:
     """``create_date`` and ``create_hour`` as text, from ``create_ts``."""
-    created = F.col("create_ts")
+    created = wall_clock(F.col("create_ts"), time_zone)
     return [
         utc_date(created).cast("string").alias("create_date"),
         F.lpad(utc_hour(created).cast("string"), 2, "0").alias("create_hour"),
@@ -105,6 +110,7 @@ def join_order_lines(
     lines: DataFrame,
     line_range: timedelta = LINE_RANGE,
     hot_orders: Collection[int] = (),
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """One row per header row and line row of an order whose ``event_time`` lie within range."""
     line_side = lines.select(
@@ -124,7 +130,7 @@ def join_order_lines(
     joined = interval_join(
         line_side, header_side, "order_id", -line_range, line_range, hot_keys=hot_orders
     )
-    return joined.select("*", *date_and_hour()).drop("create_ts")
+    return joined.select("*", *date_and_hour(time_zone)).drop("create_ts")
 
 
 def current_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -9,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import (
-    is_object,
-    members_at,
-    parse_document,
-    text_fields,
-    verbatim_fields,
-)
-from tallyhouse.functions.naming import SAFE_NAME, folded_name
+from tallyhouse.functions.documents import is_object, members_at, parse_document, text_fields
 from tallyhouse.operators.changes import (
     WRITE_OPS,
     change_type,
@@ -99,7 +92,7 @@ def route_changes(
     return matched.select(*changes.columns, "rule.*", route.alias("route"))
 
 
-def _listed(fields: Column) -> Column:
+def listed_fields(fields: Column) -> Column:
     """The entries whose key the rule lists. The list is split at commas and not trimmed."""
     return F.map_filter(fields, lambda key, _: F.find_in_set(key, "sink_columns") > 0)
 
@@ -110,42 +103,6 @@ def with_payloads(routed: DataFrame) -> DataFrame:
     It is null where the image is not a JSON object.
     """
     image = F.col("after_image")
-    pruned = F.to_json(_listed(members_at(parse_document(image))))
+    pruned = F.to_json(listed_fields(members_at(parse_document(image))))
     payload = F.when(F.col("sink_type") == DIMENSION_SINK, pruned).when(is_object(image), image)
     return evaluate_once(routed, value=payload)
-
-
-def dimension_cells(routed: DataFrame) -> DataFrame:
-    """The changes routed to dimensions, each with its ``row_key`` and the ``cells`` it sets."""
-    changes = evaluate_once(
-        routed.where(F.col("route") == "dimension"), fields=verbatim_fields(F.col("after_image"))
-    )
-    entries = F.map_entries(_listed(F.col("fields")))
-    listed = changes.withColumns(
-        {"names": F.transform(entries["key"], folded_name), "texts": entries["value"]}
-    )
-    # Stored names are lower case. Of two listed keys that differ only in case, the first counts.
-    names = F.array_distinct("names")
-    texts = F.transform(
-        names, lambda name: F.get("texts", (F.array_position("names", name) - 1).cast("int"))
-    )
-    row_key = F.col("fields")[F.coalesce("primary_key", F.lit("id"))]
-    cells = listed.withColumns({"row_key": row_key, "cells": F.map_from_arrays(names, texts)})
-    return cells.where(F.col("row_key").isNotNull()).select("seq", *RULE_TARGET, "row_key", "cells")
-
-
-def declared_columns() -> Column:
-    """The column names that a rule declares for its table."""
-    return F.transform(F.split("sink_columns", ","), lambda name: F.trim(name))
-
-
-def declares_safe_table() -> Column:
-    """Whether a rule names a table and columns, all of letters, digits and underscores only."""
-    table = F.col("sink_table").rlike(rf"\A{SAFE_NAME}\z")
-    columns = F.col("sink_columns").rlike(rf"\A *{SAFE_NAME} *(?:, *{SAFE_NAME} *)*+\z")
-    return (table & columns).eqNullSafe(True)
-
-
-def dimension_rules(versions: DataFrame) -> DataFrame:
-    """The rule versions that send changes to a dimension."""
-    return versions.where(~F.col("is_deleted") & (F.col("sink_type") == DIMENSION_SINK))

@@ -40,18 +40,16 @@ def update_history(records: DataFrame, path: str, tracked: Sequence[str]) -> Dat
     )
     changes = materialize(changes.distinct(), "history-changes")
 
-    newest = latest_per_key(history.read().withColumnRenamed("from_seq", "seq"), "id")
+    stored = history.read(only=changes.select("id").distinct())
+    newest = latest_per_key(stored.withColumnRenamed("from_seq", "seq"), "id")
     boundaries = newest.select("id", F.coalesce("to_seq", "seq").alias("boundary"))
     later = skew_join(changes, boundaries, ["id"], "left").where(
         F.col("boundary").isNull() | (F.col("seq") > F.col("boundary"))
     )
     # Each open version that may close takes part as the record that opened it.
-    reopened = (
-        newest.where(F.col("to_seq").isNull())
-        .join(changes.select("id").distinct(), "id", "semi")
-        .select("id", "seq", "valid_from", F.struct(*tracked))
-    )
-    events = materialize(later.drop("boundary").union(reopened), "history-events")
+    still_open = newest.where(F.col("to_seq").isNull())
+    openings = still_open.select("id", "seq", "valid_from", F.struct(*tracked))
+    events = materialize(later.drop("boundary").union(openings), "history-events")
 
     compared = scan(events, ["id"], ["seq"], previous=previous_value(F.struct("state")))
     turns = compared.where(~F.col("state").eqNullSafe(F.col("previous.state"))).drop("previous")

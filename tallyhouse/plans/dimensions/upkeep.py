@@ -2,28 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallyhouse.functions.documents import verbatim_fields
-from tallyhouse.functions.naming import folded_name
 from tallyhouse.operators.changes import records_of
-from tallyhouse.operators.routing import (
-    MAX_SMALL_RULES,
-    declared_columns,
-    declares_safe_table,
-    dimension_cells,
-    dimension_rules,
-    rule_versions,
-)
+from tallyhouse.operators.dimension_rules import define_tables
+from tallyhouse.operators.routing import rule_versions
 from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.schemas import DIMENSIONS, INT, TEXT, schema_of
-from tallyhouse.session import run_together
 from tallyhouse.sources.dimensions import LAST_SEQ, Dimension, DimensionStore
-from tallyhouse.sources.scratch import cached, scratch_folder
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, small_table
 
 _COLUMN_DESCRIPTION = schema_of(
@@ -31,42 +21,6 @@ _COLUMN_DESCRIPTION = schema_of(
 )
 
 
-def define_tables(store: DimensionStore, versions: DataFrame) -> DataFrame:
-    """Create or widen the table of each dimension rule, in order. Returns the rejected rules.
-
-    A rule is rejected whole if it lacks a table or columns, or if any name in it is unsafe.
-    """
-    rules = dimension_rules(versions)
-    definitions = (
-        rules.where(declares_safe_table())
-        .groupBy("sink_table", declared_columns().alias("names"), "primary_key", "sink_extend")
-        .agg(F.min("seq").alias("seq"))
-        .orderBy("seq")
-        .take(MAX_SMALL_RULES + 1)
-    )
-    if len(definitions) > MAX_SMALL_RULES:
-        raise ValueError(f"the rules hold over {MAX_SMALL_RULES} different table definitions")
-    for rule in definitions:
-        key = "id" if rule.primary_key is None else rule.primary_key
-        store.ensure(Dimension(rule.sink_table, tuple(rule.names), key, rule.sink_extend))
-    return rules.where(~declares_safe_table()).drop("is_deleted")
-
-
-def apply_routed_changes(store: DimensionStore, routed: DataFrame, batch: str) -> None:
-    """Upsert routed changes into the tables that :func:`define_tables` made for their rules."""
-    accepted = dimension_cells(routed).where(declares_safe_table())
-    table = folded_name(F.col("sink_table")).alias("table")
-    changes = accepted.select(table, "row_key", "seq", "cells")
-
-    def upsert(name: str) -> None:
-        store.upsert(store.definition(name), changes.where(F.col("table") == name), batch)
-
-    with cached(changes):
-        # One name per defined table at most.
-        touched = changes.select("table").distinct().collect()
-        run_together(routed.sparkSession, [partial(upsert, row.table) for row in touched])
-
-
 def merge_changes(store: DimensionStore, dimension: Dimension, records: DataFrame) -> None:
     """Upsert one source table's inserts and updates into a loaded dimension, without rules."""
     writes = records.where(F.col("op").isin("c", "u"))

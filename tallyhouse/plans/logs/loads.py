@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import integer_at, items_at, text_at
 from tallyhouse.functions.numbers import as_integer
-from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.logs import (
     corrected_flag,
+    day_of_receipt,
     good_lines,
     is_good,
     is_launch,
@@ -22,11 +22,6 @@ from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import read_table, replace_partitions
 
 
-def day_of_receipt() -> Column:
-    """The UTC date on which a line was received, as ``dt``."""
-    return utc_date(F.unix_millis("received_at")).alias("dt")
-
-
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store the rejected lines unchanged with their ``reason``, by day, for repair and replay."""
     rejected = parse_lines(lines).where(~is_good())

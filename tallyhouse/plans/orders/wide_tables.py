@@ -128,14 +128,16 @@ def refresh_brand_names(feed: DataFrame, path: str) -> DataFrame:
     compared = lookup(stored(), names, "tm_id", {"new": F.struct("name")}).withColumn(
         "refreshed", F.col("new").isNotNull() & ~F.col("new.name").eqNullSafe(F.col("tm_name"))
     )
-    days = materialize(compared.where("refreshed").select("create_date").distinct(), "stale-days")
+    # One value per folder at most. As a plain filter, they keep the other days from being read.
+    days = compared.where("refreshed").select("create_date").distinct().collect()
+    is_affected = F.col("create_date").isin([day.create_date for day in days])
     name = F.when(F.col("refreshed"), F.col("new.name")).otherwise(F.col("tm_name"))
-    rewritten = compared.join(days, "create_date", "semi").withColumn("tm_name", name).drop("new")
+    rewritten = compared.where(is_affected).withColumn("tm_name", name).drop("new")
     # Written aside first, so that no retry has to read files that are being replaced.
     rewritten = materialize(rewritten, "refreshed-days")
     replace_partitions(rewritten.select(*WIDE_ORDER.names), path, "create_date")
 
-    untouched = stored().join(days, "create_date", "anti").withColumn("refreshed", F.lit(False))
+    untouched = stored().where(~is_affected).withColumn("refreshed", F.lit(False))
     return rewritten.unionByName(untouched)
 
 

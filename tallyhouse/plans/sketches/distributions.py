@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import millis, utc_date
-from tallyhouse.operators.logs import good_lines, log_field
+from tallyhouse.operators.logs import day_of_receipt, good_lines, log_field
 from tallyhouse.operators.visits import BOUNCE_DELAY, UNIQUE_VISIT_DELAY
-from tallyhouse.plans.logs.loads import day_of_receipt
 from tallyhouse.sources.tables import read_table
 
 # With this many counters, a value's count is off by less than 0.05% of the rows.

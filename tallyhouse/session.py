@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _CONCURRENT_ACTIONS = 8
 
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -62,7 +65,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     settings = dict(DEFAULTS)
     if is_local(spark):
         settings.update(LOCAL_DEFAULTS)
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -77,7 +80,24 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """How many state stores a new streaming operator gets: on one machine, one per core at most."""
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value during a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import change_type, is_from, records_of
+from tallyhouse.operators.dimension_rules import apply_routed_changes, define_tables
 from tallyhouse.operators.routing import (
     RULE_TABLE,
     SHOP_DATABASE,
@@ -22,7 +23,6 @@ from tallyhouse.operators.routing import (
     written_rows,
 )
 from tallyhouse.operators.rows import union_all
-from tallyhouse.plans.dimensions.upkeep import apply_routed_changes, define_tables
 from tallyhouse.schemas import CHANGE_FEED, LONG, schema_of, text_schema
 from tallyhouse.sources.channels import TOPIC_NAME, Channel, ParquetFolder, publish_by_topic
 from tallyhouse.sources.dimensions import DimensionStore

@@ -47,10 +47,13 @@ def start_status_totals(spark: SparkSession, source: Channel | str, output: str,
 
     def apply(batch_changes: DataFrame, batch: str) -> None:
         with cached(_newest(batch_changes)) as arrived:
-            before = orders.read(only=arrived.select("row_id"))
-            after = _newest(arrived.unionByName(before))
-            # Totals first: once the orders are stored, the difference can no longer be derived.
-            totals.upsert(_contribution(after, 1).union(_contribution(before, -1)), batch)
+            # Counting fills the cache, which gives the planner the batch's true size.
+            if not arrived.count():
+                return
+            with cached(orders.read(only=arrived.select("row_id"))) as before:
+                after = _newest(arrived.unionByName(before))
+                totals.upsert(_contribution(after, 1).union(_contribution(before, -1)), batch)
+            # Last, because once the orders are stored the difference can no longer be derived.
             orders.upsert(arrived, batch)
 
     return job.write("totals", changes, apply)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.documents import members_at
-from tallyhouse.operators.changes import ENVELOPE_MESSAGE, records_from_envelopes
+from tallyhouse.operators.changes import CHANGE_MESSAGE, records_from_messages
 from tallyhouse.operators.logs import log_field, parse_lines
 from tallyhouse.operators.orders import check_facts, decode_facts
 from tallyhouse.schemas import CHANGE_FEED, PAGE_VIEW, RAW_LOG, TIMESTAMP, schema_of
@@ -35,9 +36,9 @@ def read_log_lines(job: Job, source: Channel | str) -> DataFrame:
 
 
 def read_changes(job: Job, source: Channel | str) -> DataFrame:
-    """Change records, from the captured feed or from a topic of envelopes."""
+    """Change records, from the captured feed or from a topic of change messages."""
     if _is_topic(source):
-        return records_from_envelopes(job.read(source, ENVELOPE_MESSAGE))
+        return records_from_messages(job.read(source, CHANGE_MESSAGE))
     return job.read(source, CHANGE_FEED)
 
 
@@ -71,29 +72,29 @@ def read_page_views(
     return _sound(job, job.name, views.withColumn("problem", problem).drop("record"), quarantine)
 
 
-def read_checked_facts(
-    job: Job, source: Channel | str, schema: StructType, allowed_delay: timedelta | None
-) -> DataFrame:
-    """Order or payment rows with ``create_ts``, and a ``problem`` if they are dirty."""
-    if _is_topic(source):
-        facts = decode_facts(job.read(source, MESSAGE), schema)
-    else:
-        facts = check_facts(job.read(source, schema))
-    future = F.when(is_ahead_of_time(F.col("create_ts"), allowed_delay), "future_time")
-    return facts.withColumn("problem", F.coalesce("problem", future))
-
-
-def read_facts(
-    job: Job,
-    name: str,
-    source: Channel | str,
-    schema: StructType,
-    allowed_delay: timedelta | None,
-    quarantine: str | None = None,
-) -> DataFrame:
-    """Sound order or payment rows with a watermarked ``event_time``; the rest are quarantined."""
-    facts = read_checked_facts(job, source, schema, allowed_delay)
-    return with_event_time(_sound(job, name, facts, quarantine), F.col("create_ts"), allowed_delay)
+@dataclass(frozen=True)
+class FactReader:
+    """Reads a job's order and payment streams, whose times are written in ``time_zone``."""
+
+    job: Job
+    allowed_delay: timedelta | None
+    time_zone: str
+
+    def checked(self, source: Channel | str, schema: StructType) -> DataFrame:
+        """All rows, with ``create_ts``, and a ``problem`` if they are dirty."""
+        if _is_topic(source):
+            facts = decode_facts(self.job.read(source, MESSAGE), schema, time_zone=self.time_zone)
+        else:
+            facts = check_facts(self.job.read(source, schema), self.time_zone)
+        future = F.when(is_ahead_of_time(F.col("create_ts"), self.allowed_delay), "future_time")
+        return facts.withColumn("problem", F.coalesce("problem", future))
+
+    def timed(
+        self, name: str, source: Channel | str, schema: StructType, quarantine: str | None = None
+    ) -> DataFrame:
+        """The sound rows, with a watermarked ``event_time``; the rest go to ``quarantine``."""
+        sound = _sound(self.job, name, self.checked(source, schema), quarantine)
+        return with_event_time(sound, F.col("create_ts"), self.allowed_delay)
 
 
 def _sound(job: Job, name: str, rows: DataFrame, quarantine: str | None) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,7 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import epoch_millis, millis
-from tallyhouse.session import apply_defaults
+from tallyhouse.session import (
+    SHUFFLE_PARTITIONS,
+    apply_defaults,
+    state_partitions,
+    temporary_setting,
+)
 from tallyhouse.sources.channels import Channel, ParquetFolder, open_records, open_source
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import scratch_folder
@@ -22,8 +26,6 @@ from tallyhouse.streaming.event_time import END_OF_TIME, with_event_time
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -85,7 +87,8 @@ class Job:
         def run_batch(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with _adaptive_execution(spark):
+            # Stateful queries switch adaptive execution off, but the joins on their output need it.
+            with temporary_setting(spark, "spark.sql.adaptive.enabled", "true"):
                 handle(batch, f"{query_id}-{number:010d}")
 
         return self.start(step, rows.writeStream.outputMode(mode).foreachBatch(run_batch))
@@ -111,7 +114,9 @@ class Job:
         else:
             writer = writer.trigger(processingTime=f"{millis(self.run.interval)} milliseconds")
         writer = writer.option("checkpointLocation", f"{self.folder}/{step}")
-        self.queries.append(writer.queryName(f"{self.name}.{step}.{uuid.uuid4().hex[:6]}").start())
+        writer = writer.queryName(f"{self.name}.{step}.{uuid.uuid4().hex[:6]}")
+        with temporary_setting(self.spark, SHUFFLE_PARTITIONS, str(state_partitions(self.spark))):
+            self.queries.append(writer.start())
         return self
 
     def include(self, *jobs: Job) -> Job:
@@ -166,14 +171,3 @@ def new_replay(spark: SparkSession, label: str) -> tuple[str, Run]:
     """A fresh output location, and a final run for replaying stored tables into it."""
     folder = scratch_folder(spark, label)
     return f"{folder}/output", Run(f"{folder}/checkpoints", final=True)
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Stateful queries switch adaptive execution off, but the joins on their output need it."""
-    before = spark.conf.get(_ADAPTIVE)
-    spark.conf.set(_ADAPTIVE, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ADAPTIVE, before)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import utc_date
+from tallyhouse.operators.logs import day_of_receipt
 from tallyhouse.sources.channels import Channel, open_topic
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inputs import read_log_lines
@@ -25,7 +25,7 @@ def start_log_archive(
     lines = read_log_lines(job, source).where(F.col("line").isNotNull())
     topic = open_topic(output, RAW_LOG_TOPIC)
     topic.create(spark)
-    by_day = lines.select("line", utc_date(F.unix_millis("received_at")).cast("string").alias("dt"))
+    by_day = lines.select("line", day_of_receipt().cast("string").alias("dt"))
     job.start("files", by_day.writeStream.format("text").partitionBy("dt").option("path", archive))
     return job.write("forward", lines.withColumnRenamed("line", "value"), topic.append)
 

@@ -17,7 +17,7 @@ from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.dimensions import read_dimension
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.event_time import to_real_time
-from tallyhouse.streaming.inputs import RESEND_MEMORY, read_checked_facts
+from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
 from tallyhouse.streaming.orders.wide import largest_orders
 from tallyhouse.streaming.state import first_arrivals
@@ -43,6 +43,7 @@ def start_province_sales(
     allowed_delay: timedelta | None = ORDER_DELAY,
     remember: timedelta | None = RESEND_MEMORY,
     hot_orders: Sequence[int] = (),
+    time_zone: str = "UTC",
 ) -> Job:
     """Append each hour's sales per province to ``dws_province_sales`` when the hour closes.
 
@@ -54,7 +55,7 @@ def start_province_sales(
     hours.create(spark)
 
     def first_rows(step: str, source: Channel | str, schema: StructType, *kept: str) -> DataFrame:
-        facts = read_checked_facts(job, source, schema, allowed_delay)
+        facts = FactReader(job, allowed_delay, time_zone).checked(source, schema)
         sound_time = F.when(F.col("problem").isNull(), F.col("create_ts")).alias("create_ts")
         first = first_arrivals(facts.select("id", "seq", sound_time, *kept), ["id"], remember)
         passed_on = job.hand_over(step, first.where(F.col("create_ts").isNotNull()), "update")

@@ -13,7 +13,7 @@ from tallyhouse.operators.orders import ORDER_DELAY, PAYMENT_WINDOW, sound_facts
 from tallyhouse.schemas import LONG, MONEY, ORDER_HEADER, PAYMENT, schema_of
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.inputs import RESEND_MEMORY, read_checked_facts, without_copies
+from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader, without_copies
 from tallyhouse.streaming.job import Job, Run, new_replay
 from tallyhouse.streaming.state import first_arrivals
 
@@ -30,6 +30,7 @@ def start_unpaid_alerts(
     window: timedelta = PAYMENT_WINDOW,
     allowed_delay: timedelta | None = ORDER_DELAY,
     remember: timedelta | None = RESEND_MEMORY,
+    time_zone: str = "UTC",
 ) -> Job:
     """Append an order to ``dwm_unpaid_order`` once ``window`` has passed without a payment.
 
@@ -40,10 +41,11 @@ def start_unpaid_alerts(
     alerts = open_records(output, UNPAID_ALERTS)
     alerts.create(spark)
 
-    placed = sound_facts(read_checked_facts(job, headers, ORDER_HEADER, allowed_delay)).select(
+    facts = FactReader(job, allowed_delay, time_zone)
+    placed = sound_facts(facts.checked(headers, ORDER_HEADER)).select(
         F.col("id").alias("order_id"), "seq", "user_id", "total_amount", "create_ts"
     )
-    paid = sound_facts(read_checked_facts(job, payments, PAYMENT, allowed_delay)).select(
+    paid = sound_facts(facts.checked(payments, PAYMENT)).select(
         "order_id", F.col("create_ts").alias("paid_ts")
     )
     placed = job.hand_over("headers", first_arrivals(placed, ["order_id"], remember), "update")

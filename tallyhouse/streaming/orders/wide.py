@@ -23,7 +23,7 @@ from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.streaming.inputs import read_facts
+from tallyhouse.streaming.inputs import FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
 
 WIDE_ORDERS = "dwm_order_wide"
@@ -41,6 +41,7 @@ def start_wide_orders(
     allowed_delay: timedelta | None = ORDER_DELAY,
     as_of: datetime | None = None,
     hot_orders: Sequence[int] = (),
+    time_zone: str = "UTC",
 ) -> Job:
     """Join headers and lines created within ``line_range``, enrich them, and append them.
 
@@ -52,11 +53,13 @@ def start_wide_orders(
     job = Job(spark, "wide_orders", run)
     wide = open_records(output, WIDE_ORDERS)
     wide.create(spark)
+    facts = FactReader(job, allowed_delay, time_zone)
     joined = join_order_lines(
-        read_facts(job, "order_headers", headers, ORDER_HEADER, allowed_delay, output),
-        read_facts(job, "order_lines", lines, ORDER_LINE, allowed_delay, output),
+        facts.timed("order_headers", headers, ORDER_HEADER, quarantine=output),
+        facts.timed("order_lines", lines, ORDER_LINE, quarantine=output),
         line_range,
         hot_orders,
+        time_zone,
     )
 
     def enrich(rows: DataFrame, batch: str) -> None:
@@ -85,6 +88,7 @@ def start_wide_payments(
     window: timedelta = PAYMENT_WINDOW,
     allowed_delay: timedelta | None = ORDER_DELAY + 2 * LINE_RANGE,
     hot_orders: Sequence[int] = (),
+    time_zone: str = "UTC",
 ) -> Job:
     """Join each payment to the wide lines of the order it follows within ``window``.
 
@@ -93,9 +97,10 @@ def start_wide_payments(
     job = Job(spark, "wide_payments", run)
     wide = open_records(output, WIDE_PAYMENTS)
     wide.create(spark)
+    facts = FactReader(job, allowed_delay, time_zone)
     joined = join_payments(
-        read_facts(job, "payments", payments, PAYMENT, allowed_delay, output),
-        read_facts(job, "wide_orders", wide_orders, WIDE_ORDER, allowed_delay),
+        facts.timed("payments", payments, PAYMENT, quarantine=output),
+        facts.timed("wide_orders", wide_orders, WIDE_ORDER),
         window,
         hot_orders,
     )

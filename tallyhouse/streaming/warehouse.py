@@ -31,6 +31,7 @@ def start_live_orders(
     remember: timedelta | None = RESEND_MEMORY,
     as_of: datetime | None = None,
     hot_orders: Sequence[int] = (),
+    time_zone: str = "UTC",
 ) -> Job:
     """Route changes, and make wide orders from the routed facts as they come.
 
@@ -53,6 +54,7 @@ def start_live_orders(
             allowed_delay=allowed_delay,
             as_of=as_of,
             hot_orders=hot_orders,
+            time_zone=time_zone,
         )
     )
 
@@ -67,6 +69,7 @@ def start_warehouse(
     remember: timedelta | None = RESEND_MEMORY,
     as_of: datetime | None = None,
     hot_orders: Sequence[int] = (),
+    time_zone: str = "UTC",
 ) -> Job:
     """Run ingest, routing, dimensions, wide orders and wide payments from the captured feed.
 
@@ -75,11 +78,19 @@ def start_warehouse(
     """
     job = Job(spark, "warehouse", run)
     job.include(start_change_ingest(spark, source, output, run, remember=remember))
-    job.include(
-        start_live_orders(
-            spark, source, dimensions, output, run, allowed_delay, remember, as_of, hot_orders
-        )
-    ).catch_up()
+    orders = start_live_orders(
+        spark,
+        source,
+        dimensions,
+        output,
+        run,
+        allowed_delay=allowed_delay,
+        remember=remember,
+        as_of=as_of,
+        hot_orders=hot_orders,
+        time_zone=time_zone,
+    )
+    job.include(orders).catch_up()
     return job.include(
         start_wide_payments(
             spark,
@@ -89,6 +100,7 @@ def start_warehouse(
             run,
             allowed_delay=None if allowed_delay is None else allowed_delay + 2 * LINE_RANGE,
             hot_orders=hot_orders,
+            time_zone=time_zone,
         )
     )
 

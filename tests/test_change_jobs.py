@@ -4,8 +4,9 @@ import json
 from decimal import Decimal
 
 from tallyhouse.schemas import LONG, MONEY, schema_of
-from tallyhouse.sources.channels import open_topic
+from tallyhouse.sources.channels import MESSAGE, open_topic
 from tallyhouse.sources.dimensions import DimensionStore
+from tallyhouse.sources.tables import small_table
 from tallyhouse.statements import statement
 from tallyhouse.streaming.changes.ingest import start_change_bootstrap, start_change_ingest
 from tallyhouse.streaming.changes.router import start_dimension_sync, start_router
@@ -40,6 +41,17 @@ def test_ingest_publishes_each_record_once_and_quarantines_bad_ones(spark, stage
     assert rejected == [("bad_image", '{"id":'), ("unknown_op", None)]
 
 
+def test_ingest_turns_debezium_events_into_envelopes(spark, stage):
+    source = {"db": "shop", "table": "t"}
+    event = json.dumps({"before": None, "after": {"id": 1}, "source": source, "op": "r"})
+    events = open_topic(stage.output, "events")
+    events.append(small_table(spark, [(1, event)], MESSAGE), "first")
+    start_change_ingest(spark, events, stage.output, stage.run()).await_termination()
+    [(envelope,)] = stage.written("ods_base_db", "value string")
+    head = {"database": "shop", "tableName": "t", "type": "insert"}
+    assert json.loads(envelope) == {**head, "before": {}, "after": {"id": 1}}
+
+
 def test_bootstrap_sends_the_snapshot_only_once(spark, stage):
     def run() -> None:
         tables = {"shop.spu_info": stage.source("dim_spu_info")}

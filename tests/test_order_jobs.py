@@ -69,6 +69,16 @@ def test_an_order_can_be_declared_hot_between_runs(spark, stage, odd_dir):
     assert stage.written(WIDE_ORDERS, "detail_id long") == [(n,) for n in range(1, 100)]
 
 
+def test_local_time_texts_meet_epoch_times(spark, stage, odd_dir):
+    stage.deliver(HEADERS, [{"seq": 1, "id": 1, "create_time": "2024-03-10 07:00:00"}])
+    stage.deliver(LINES, [{"seq": 1, "id": 1, "order_id": 1, "create_time": str(T0 - HOUR)}])
+    sources = (stage.source(HEADERS), stage.source(LINES), odd_dir)
+    job = start_wide_orders(spark, *sources, stage.output, stage.run(), time_zone="Asia/Shanghai")
+    job.await_termination()
+    written = stage.written(WIDE_ORDERS, "create_date string, create_hour string")
+    assert written == [("2024-03-10", "07")]
+
+
 def test_a_payment_finds_an_order_from_before_the_restart(spark, stage, odd_dir):
     stage.deliver(HEADERS, [fact(1, 1, T0, total_amount=Decimal(100))])
     stage.deliver(LINES, [fact(n, n, T0, order_id=1) for n in (1, 2)])
