@@ -28,7 +28,6 @@ def results() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         function.__name__: function
         for function in _functions()
         if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation == "DataFrame"
     }
 
 

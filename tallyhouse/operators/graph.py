@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.scratch import materialize
 
-_STEPS_PER_CUT = 5
+# The steps between two cuts of the lineage share one shuffle of the edges.
+_STEPS_PER_CUT = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def propagate(edges: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     ``edges`` has ``source``, ``target``, ``weight`` and the target's ``base``; ``start`` and the
     result have ``node`` and ``value``. A node that no value reaches has no row.
     """
-    edges = materialize(edges, "edges")
+    edges = materialize(edges.select("source", "target", "weight", "base"), "edges")
     values = start
     for step in range(1, steps + 1):
         inflow = F.sum(F.col("weight") * F.col("value"))

@@ -18,7 +18,7 @@ from tallyhouse.sources.scratch import materialize
 _RANGES_PER_BUCKET = 8
 
 # The number of tasks that share the rows of one hot key within one time bucket.
-_SALTS = 32
+_SALTS = 256
 
 
 def skew_join(

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.documents import text_fields
-from tallyhouse.functions.numbers import as_integer
+from tallyhouse.functions.numbers import as_integer, floor_div
 from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour, wall_clock
 from tallyhouse.operators.changes import image_columns
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.rows import evaluate_once, latest_per_key
+from tallyhouse.operators.skew import hot_values
 from tallyhouse.schemas import WIDE_ORDER, WIDE_PAYMENT
 
 # A line belongs to a header created at most this long before or after it.
@@ -105,6 +106,16 @@ def date_and_hour(time_zone: str = "UTC") -> list[Column]:
     ]
 
 
+def crowded_orders(lines: DataFrame) -> list[int]:
+    """The orders with too many lines in one minute for one task, to pass as ``hot_orders``.
+
+    An id that is frequent over a long time is not listed: the joins' time buckets spread it.
+    """
+    minute = floor_div(parse_time(F.col("create_time")), 60_000).alias("minute")
+    crowds = hot_values(lines, F.struct("order_id", minute))
+    return sorted({crowd["order_id"] for crowd in crowds if None not in crowd.values()})
+
+
 def join_order_lines(
     headers: DataFrame,
     lines: DataFrame,

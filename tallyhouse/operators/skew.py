@@ -52,7 +52,6 @@ def cut_points(rows: DataFrame, key: Column, position: Column, force: bool = Fal
     )
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The non-null values of a column that each fill a good part of a task or more."""
-    present = rows.where(F.col(column).isNotNull())
-    return cut_points(present, F.col(column), F.monotonically_increasing_id())["key"].to_pylist()
+def hot_values(rows: DataFrame, key: Column) -> list:
+    """The values of ``key`` that each fill a good part of a task or more."""
+    return cut_points(rows, key, F.monotonically_increasing_id())["key"].to_pylist()

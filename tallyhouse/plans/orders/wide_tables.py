@@ -14,6 +14,7 @@ from tallyhouse.operators.changes import keyed_changes, records_of
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.orders import (
     LINE_RANGE,
+    crowded_orders,
     date_and_hour,
     enrich_order_lines,
     join_order_lines,
@@ -21,7 +22,6 @@ from tallyhouse.operators.orders import (
     timed_facts,
 )
 from tallyhouse.operators.rows import latest_per_key
-from tallyhouse.operators.skew import hot_values
 from tallyhouse.periods import REPORT_TIME
 from tallyhouse.schemas import MONEY, WIDE_ORDER
 from tallyhouse.sources.dimensions import read_dimensions
@@ -62,14 +62,14 @@ def backfill_wide_orders(
 
     For long periods this is far cheaper than a replay, as no row passes through streaming state.
     """
-    hot_orders = hot_values(lines, "order_id")
+    hot_orders = crowded_orders(lines)
     joined = join_order_lines(timed_facts(headers), timed_facts(lines), hot_orders=hot_orders)
     return replace_partitions(enrich_order_lines(joined, dimensions, as_of), path, "create_date")
 
 
 def backfill_wide_payments(payments: DataFrame, wide_orders: DataFrame, path: str) -> DataFrame:
     """Store the rows that the wide payment stream would give, replacing their ``order_date``."""
-    hot_orders = hot_values(wide_orders, "order_id")
+    hot_orders = crowded_orders(wide_orders)
     wide = join_payments(timed_facts(payments), timed_facts(wide_orders), hot_orders=hot_orders)
     order_date = utc_date(parse_time(F.col("order_create_time")))
     return replace_partitions(wide.withColumn("order_date", order_date), path, "order_date")

@@ -33,6 +33,10 @@ DEFAULTS = {
 }
 
 LOCAL_DEFAULTS = {
+    # With a few small partitions, a hot key stays below Spark's usual thresholds for splitting.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # The usual manager starts a shell process for each rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -11,15 +11,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.joins import interval_join, lookup
-from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY
+from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, crowded_orders
 from tallyhouse.schemas import LONG, MONEY_SUM, ORDER_HEADER, ORDER_LINE, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.dimensions import read_dimension
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming.event_time import to_real_time
 from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
-from tallyhouse.streaming.orders.wide import largest_orders
 from tallyhouse.streaming.state import first_arrivals
 
 PROVINCE_SALES = "dws_province_sales"
@@ -101,6 +100,6 @@ def province_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         run,
         allowed_delay=None,
         remember=None,
-        hot_orders=largest_orders(spark, data_dir),
+        hot_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_detail")),
     ).await_termination()
     return open_records(output, PROVINCE_SALES).read(spark, PROVINCE_HOUR)

@@ -12,11 +12,11 @@ from tallyhouse.operators.orders import (
     LINE_RANGE,
     ORDER_DELAY,
     PAYMENT_WINDOW,
+    crowded_orders,
     enrich_order_lines,
     join_order_lines,
     join_payments,
 )
-from tallyhouse.operators.skew import hot_values
 from tallyhouse.periods import REPORT_TIME
 from tallyhouse.schemas import ORDER_HEADER, ORDER_LINE, PAYMENT, WIDE_ORDER, WIDE_PAYMENT
 from tallyhouse.sources.channels import Channel, open_records
@@ -124,22 +124,17 @@ def _replay_wide_orders(
     return open_records(output, WIDE_ORDERS)
 
 
-def largest_orders(spark: SparkSession, data_dir: str) -> list[int]:
-    """The stored orders that have too many lines for one task."""
-    return hot_values(read_table(spark, data_dir, "dwd_order_detail"), "order_id")
-
-
 def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored headers and lines: the 35-column wide order rows."""
     output, run = new_replay(spark, "wide-orders")
-    wide_orders = _replay_wide_orders(spark, data_dir, output, run, largest_orders(spark, data_dir))
-    return wide_orders.read(spark, WIDE_ORDER)
+    hot_orders = crowded_orders(read_table(spark, data_dir, "dwd_order_detail"))
+    return _replay_wide_orders(spark, data_dir, output, run, hot_orders).read(spark, WIDE_ORDER)
 
 
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored orders, then the payments: the 36-column wide payment rows."""
     output, run = new_replay(spark, "wide-payments")
-    hot_orders = largest_orders(spark, data_dir)
+    hot_orders = crowded_orders(read_table(spark, data_dir, "dwd_order_detail"))
     wide_orders = _replay_wide_orders(spark, data_dir, output, run, hot_orders)
     payments = table_path(data_dir, "dwd_payment_info")
     start_wide_payments(

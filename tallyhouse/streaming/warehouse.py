@@ -7,11 +7,12 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY
+from tallyhouse.operators.changes import image_columns, keyed_changes, records_of
+from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, crowded_orders
 from tallyhouse.periods import REPORT_TIME
-from tallyhouse.schemas import WIDE_ORDER
+from tallyhouse.schemas import LONG, TEXT, WIDE_ORDER, schema_of
 from tallyhouse.sources.channels import Channel, open_records, open_topic
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming.changes.ingest import start_change_ingest
 from tallyhouse.streaming.changes.router import start_router
 from tallyhouse.streaming.inputs import RESEND_MEMORY
@@ -109,7 +110,17 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from nothing but the stored feed, and read its wide orders."""
     output, run = new_replay(spark, "warehouse")
     source, dimensions = table_path(data_dir, "cdc_feed"), f"{output}/dimensions"
+    lines = keyed_changes(records_of(read_table(spark, data_dir, "cdc_feed"), "shop.order_detail"))
+    lines = lines.select(*image_columns(schema_of(order_id=LONG, create_time=TEXT)))
     start_warehouse(
-        spark, source, dimensions, output, run, allowed_delay=None, remember=None, as_of=REPORT_TIME
+        spark,
+        source,
+        dimensions,
+        output,
+        run,
+        allowed_delay=None,
+        remember=None,
+        as_of=REPORT_TIME,
+        hot_orders=crowded_orders(lines),
     ).await_termination()
     return open_records(output, WIDE_ORDERS).read(spark, WIDE_ORDER)

@@ -9,13 +9,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import as_of_join, interval_join, lookup, skew_join
-from tallyhouse.operators.orders import enrich_order_lines, join_order_lines, timed_facts
+from tallyhouse.operators.orders import (
+    crowded_orders,
+    enrich_order_lines,
+    join_order_lines,
+    timed_facts,
+)
 from tallyhouse.operators.routing import route_changes, rule_versions, written_rows
 from tallyhouse.periods import REPORT_TIME
 from tallyhouse.schemas import LONG, schema_of, text_schema
 from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.tables import read_table, read_tables, small_table
 from tests.compare import rows_of
+from tests.odd_shop import T0
 
 events = st.lists(
     st.tuples(st.sampled_from([1, 1, 2, None]), st.integers(-60, 60)), min_size=30, max_size=60
@@ -80,6 +86,14 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
     assert max(tasks.values()) < 90_000 / 12
 
 
+def test_only_an_order_that_is_crowded_at_one_moment_needs_salt(spark):
+    lines = spark.range(300_000).selectExpr(
+        "nullif(id % 3, 0) AS order_id",
+        f"string({T0} + if(id % 3 = 2, id * 1000, 0)) AS create_time",
+    )
+    assert crowded_orders(lines) == [1]
+
+
 def test_lookup_matches_decimal_text_and_can_drop_misses(spark):
     records = small_table(spark, [(1,), (1,), (2,), (None,)], schema_of(key=LONG))
     names = small_table(spark, [("1", "one"), ("02", "padded")], text_schema("id", "name"))

@@ -74,6 +74,6 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark):
 
 
 def test_hot_keys_are_found_and_cuts_stay_few(spark):
-    assert hot_values(flood(spark), "key") == [-1]
+    assert hot_values(flood(spark), F.col("key")) == [-1]
     cuts = cut_points(flood(spark), F.lit(0), F.col("seq"))["cuts"].to_pylist()
     assert 0 < sum(map(len, cuts)) <= 16
