@@ -17,8 +17,10 @@ from tallyhouse.sources.scratch import materialize
 # A time bucket is this many join ranges wide, so one right row in eight lies in two buckets.
 _RANGES_PER_BUCKET = 8
 
-# The number of tasks that share the rows of one hot key within one time bucket.
-_SALTS = 256
+# A bucket's number needs no more bits than this, and the salts go into the bits above it. So the
+# layout of a stream's state is the same with and without hot keys.
+_BUCKET_BITS = 47
+_SALT_BITS = 8
 
 
 def skew_join(
@@ -68,7 +70,8 @@ def interval_join(
     earliest: timedelta,
     latest: timedelta,
     how: str = "inner",
-    hot_keys: Collection = (),
+    hot_left: Collection = (),
+    hot_right: Collection = (),
 ) -> DataFrame:
     """Join rows of equal ``key`` whose right ``event_time`` less the left one lies in a range.
 
@@ -77,11 +80,13 @@ def interval_join(
     ``event_time`` is the right side's.
 
     A time bucket is part of the join key, so a key that is frequent on both sides is spread over
-    tasks and its rows meet only their neighbours in time. The left rows of ``hot_keys`` are also
-    salted, for keys with too many rows at a single moment.
+    tasks and its rows meet only their neighbours in time. Keys with too many rows at a single
+    moment, on the one side or the other, are listed in ``hot_left`` or ``hot_right`` and salted.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"an interval join is inner or left, not {how}")
+    if how == "left" and hot_right:
+        raise ValueError("a left join cannot repeat its left rows for salted right ones")
     if earliest > latest:
         raise ValueError("the join range ends before it starts")
     width = _RANGES_PER_BUCKET * max(millis(latest - earliest), 1)
@@ -89,16 +94,10 @@ def interval_join(
     reachable = F.sequence(
         floor_div(at - millis(latest), width), floor_div(at - millis(earliest), width)
     )
-    row_hash = F.xxhash64(*left.columns)
     left = left.withColumn("_bucket", floor_div(at, width))
     right = right.withColumn("_bucket", F.explode(reachable))
-    if hot_keys:
-        salts = F.when(F.col(key).isin(*hot_keys), _SALTS).otherwise(1).cast("long")
-        left = left.withColumn("_salt", F.coalesce(F.pmod(row_hash, salts), F.lit(0)))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        # Folded into the bucket, so that the layout of a stream's state does not depend on it.
-        salted = F.col("_bucket") + F.shiftleft("_salt", 52)
-        left, right = (side.withColumn("_bucket", salted).drop("_salt") for side in (left, right))
+    left, right = _salt(left, right, key, hot_left, _BUCKET_BITS)
+    right, left = _salt(right, left, key, hot_right, _BUCKET_BITS + _SALT_BITS)
 
     left = left.withColumnRenamed("event_time", "_left_time")
     right = right.withColumnsRenamed({key: "_right_key", "_bucket": "_right_bucket"})
@@ -113,6 +112,23 @@ def interval_join(
     return joined.drop("_left_time", "_bucket", "_right_key", "_right_bucket")
 
 
+def _salt(
+    crowded: DataFrame, other: DataFrame, key: str, hot_keys: Collection, shift: int
+) -> tuple[DataFrame, DataFrame]:
+    """Scatter the hot keys' rows of one side over many buckets, and copy the other's to each."""
+    if not hot_keys:
+        return crowded, other
+    last_salt = F.when(F.col(key).isin(*hot_keys), (1 << _SALT_BITS) - 1).otherwise(0).cast("long")
+    # The task's number scatters even rows that are exact copies.
+    one_salt = F.xxhash64(*crowded.columns, F.spark_partition_id()).bitwiseAND(last_salt)
+    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
+    bucket = F.col("_bucket") + F.shiftleft("_salt", shift)
+    return tuple(
+        side.withColumn("_salt", salt).withColumn("_bucket", bucket).drop("_salt")
+        for side, salt in ((crowded, one_salt), (other, every_salt))
+    )
+
+
 def as_of_join(
     records: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, name: str
 ) -> DataFrame:

@@ -106,14 +106,15 @@ def date_and_hour(time_zone: str = "UTC") -> list[Column]:
     ]
 
 
-def crowded_orders(lines: DataFrame) -> list[int]:
-    """The orders with too many lines in one minute for one task, to pass as ``hot_orders``.
+def crowded_orders(facts: DataFrame, column: str = "order_id") -> list[int]:
+    """The orders with too many rows in one minute for one task.
 
-    An id that is frequent over a long time is not listed: the joins' time buckets spread it.
+    Those of the lines are the joins' ``hot_orders``, and those of the headers or payments their
+    ``resent_orders``. An id that is frequent over a long time is spread by time buckets anyway.
     """
     minute = floor_div(parse_time(F.col("create_time")), 60_000).alias("minute")
-    crowds = hot_values(lines, F.struct("order_id", minute))
-    return sorted({crowd["order_id"] for crowd in crowds if None not in crowd.values()})
+    crowds = hot_values(facts, F.struct(column, minute))
+    return sorted({crowd[column] for crowd in crowds if None not in crowd.values()})
 
 
 def join_order_lines(
@@ -121,6 +122,7 @@ def join_order_lines(
     lines: DataFrame,
     line_range: timedelta = LINE_RANGE,
     hot_orders: Collection[int] = (),
+    resent_orders: Collection[int] = (),
     time_zone: str = "UTC",
 ) -> DataFrame:
     """One row per header row and line row of an order whose ``event_time`` lie within range."""
@@ -139,7 +141,13 @@ def join_order_lines(
         "event_time",
     )
     joined = interval_join(
-        line_side, header_side, "order_id", -line_range, line_range, hot_keys=hot_orders
+        line_side,
+        header_side,
+        "order_id",
+        earliest=-line_range,
+        latest=line_range,
+        hot_left=hot_orders,
+        hot_right=resent_orders,
     )
     return joined.select("*", *date_and_hour(time_zone)).drop("create_ts")
 
@@ -206,6 +214,7 @@ def join_payments(
     wide_orders: DataFrame,
     window: timedelta = PAYMENT_WINDOW,
     hot_orders: Collection[int] = (),
+    resent_orders: Collection[int] = (),
 ) -> DataFrame:
     """One row per payment and wide order line that it pays for within ``window``.
 
@@ -227,6 +236,12 @@ def join_payments(
     own = [name for name in WIDE_PAYMENT.names if name not in payment_side.columns]
     order_side = order_side.select("order_id", *own, "event_time")
     joined = interval_join(
-        order_side, payment_side, "order_id", timedelta(0), window, hot_keys=hot_orders
+        order_side,
+        payment_side,
+        "order_id",
+        earliest=timedelta(0),
+        latest=window,
+        hot_left=hot_orders,
+        hot_right=resent_orders,
     )
     return joined.select(*WIDE_PAYMENT.names)

@@ -32,13 +32,13 @@ def update_history(records: DataFrame, path: str, tracked: Sequence[str]) -> Dat
     """
     schema = schema_of(_VALIDITY, text_schema(*tracked))
     history = KeyedTable(records.sparkSession, path, schema, _prefer_closed)
-    changes = keyed_changes(records).select(
+    changes = keyed_changes(records.distinct()).select(
         F.col("row_id").alias("id"),
         "seq",
         "captured_at",
         F.when(~is_delete(), F.struct(*image_columns(text_schema(*tracked)))).alias("state"),
     )
-    changes = materialize(changes.distinct(), "history-changes")
+    changes = materialize(changes, "history-changes")
 
     stored = history.read(only=changes.select("id").distinct())
     newest = latest_per_key(stored.withColumnRenamed("from_seq", "seq"), "id")
@@ -73,7 +73,7 @@ def lines_with_products_then(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """Each order line with the product name, category and list price that held when it was made."""
     name, category, price = image_columns(schema_of(sku_name=TEXT, category3_id=LONG, price=MONEY))
     product = F.struct(F.col("seq").alias("sku_seq"), name, category, price.alias("list_price"))
-    versions = keyed_changes(records_of(feed, SKU_TABLE)).select(
+    versions = keyed_changes(records_of(feed, SKU_TABLE).distinct()).select(
         "row_id", "seq", "captured_at", F.when(~is_delete(), product).alias("product")
     )
     ordered = latest_per_key(lines, "id").select(

@@ -14,7 +14,6 @@ from tallyhouse.operators.changes import keyed_changes, records_of
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.orders import (
     LINE_RANGE,
-    crowded_orders,
     date_and_hour,
     enrich_order_lines,
     join_order_lines,
@@ -61,16 +60,15 @@ def backfill_wide_orders(
     """Store the rows that the wide order stream would give, replacing the days they cover.
 
     For long periods this is far cheaper than a replay, as no row passes through streaming state.
+    It needs no salt either, because adaptive execution splits a crowded order in a batch join.
     """
-    hot_orders = crowded_orders(lines)
-    joined = join_order_lines(timed_facts(headers), timed_facts(lines), hot_orders=hot_orders)
+    joined = join_order_lines(timed_facts(headers), timed_facts(lines))
     return replace_partitions(enrich_order_lines(joined, dimensions, as_of), path, "create_date")
 
 
 def backfill_wide_payments(payments: DataFrame, wide_orders: DataFrame, path: str) -> DataFrame:
     """Store the rows that the wide payment stream would give, replacing their ``order_date``."""
-    hot_orders = crowded_orders(wide_orders)
-    wide = join_payments(timed_facts(payments), timed_facts(wide_orders), hot_orders=hot_orders)
+    wide = join_payments(timed_facts(payments), timed_facts(wide_orders))
     order_date = utc_date(parse_time(F.col("order_create_time")))
     return replace_partitions(wide.withColumn("order_date", order_date), path, "order_date")
 

@@ -47,7 +47,7 @@ views AS (
                 WHEN lead(is_entry) OVER device THEN 'match'
                 ELSE 'stayed' END AS outcome,
            is_entry AND seq = min(seq) FILTER (is_entry) OVER (PARTITION BY mid, dt) AS is_visit,
-           count(*) FILTER (is_entry) OVER device AS visit_no
+           sum(CAST(is_entry AS INT)) OVER device AS visit_no
     FROM page_rows WHERE mid IS NOT NULL AND ts IS NOT NULL
     WINDOW device AS (PARTITION BY mid ORDER BY ts, seq)
 ),

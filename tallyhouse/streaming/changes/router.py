@@ -28,7 +28,7 @@ from tallyhouse.sources.channels import TOPIC_NAME, Channel, ParquetFolder, publ
 from tallyhouse.sources.dimensions import DimensionStore
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import spread, table_path
+from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, without_copies
 from tallyhouse.streaming.job import Job, Run, new_replay, open_quarantine
 
@@ -95,7 +95,8 @@ def start_dimension_sync(
     store = DimensionStore.create(spark, dimensions)
 
     def apply(arrived: DataFrame, batch: str) -> None:
-        with cached(spread(arrived)) as records:
+        # Copies would do no harm, but each would be parsed.
+        with cached(arrived.distinct()) as records:
             rules = _take_up_rules(job, records, batch, store, quarantine)
             apply_routed_changes(store, route_changes(written_rows(records), rules), batch)
 

@@ -68,7 +68,7 @@ def start_province_sales(
         "order_id",
         -LINE_RANGE,
         LINE_RANGE,
-        hot_keys=hot_orders,
+        hot_left=hot_orders,
     )
     per_order = sales.groupBy(F.window("event_time", "1 hour"), "province_id", "order_id").agg(
         F.count("*").alias("n_lines"), F.sum("split_total_amount").alias("revenue")

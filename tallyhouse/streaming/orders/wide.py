@@ -1,4 +1,9 @@
-"""The wide order and wide payment streams."""
+"""The wide order and wide payment streams.
+
+A stream join cannot split a crowded key by itself. Both jobs therefore spread the lines of
+``hot_orders``, and the headers or payments of ``resent_orders``, over many tasks. List an order
+before its first row arrives.
+"""
 
 from __future__ import annotations
 
@@ -41,14 +46,14 @@ def start_wide_orders(
     allowed_delay: timedelta | None = ORDER_DELAY,
     as_of: datetime | None = None,
     hot_orders: Sequence[int] = (),
+    resent_orders: Sequence[int] = (),
     time_zone: str = "UTC",
 ) -> Job:
     """Join headers and lines created within ``line_range``, enrich them, and append them.
 
     The join forgets a row once the watermark rules out further partners. The dimensions are read
     anew for each batch, so updates show without a restart. Ages are taken at ``as_of``, by default
-    when the batch runs. The lines of ``hot_orders`` are spread over many tasks; list an order
-    before its first row arrives.
+    when the batch runs.
     """
     job = Job(spark, "wide_orders", run)
     wide = open_records(output, WIDE_ORDERS)
@@ -59,6 +64,7 @@ def start_wide_orders(
         facts.timed("order_lines", lines, ORDER_LINE, quarantine=output),
         line_range,
         hot_orders,
+        resent_orders,
         time_zone,
     )
 
@@ -88,6 +94,7 @@ def start_wide_payments(
     window: timedelta = PAYMENT_WINDOW,
     allowed_delay: timedelta | None = ORDER_DELAY + 2 * LINE_RANGE,
     hot_orders: Sequence[int] = (),
+    resent_orders: Sequence[int] = (),
     time_zone: str = "UTC",
 ) -> Job:
     """Join each payment to the wide lines of the order it follows within ``window``.
@@ -103,13 +110,12 @@ def start_wide_payments(
         facts.timed("wide_orders", wide_orders, WIDE_ORDER),
         window,
         hot_orders,
+        resent_orders,
     )
     return job.write("join", joined, wide.append)
 
 
-def _replay_wide_orders(
-    spark: SparkSession, data_dir: str, output: str, run: Run, hot_orders: Sequence[int]
-) -> Channel:
+def _replay_wide_orders(spark: SparkSession, data_dir: str, output: str, run: Run) -> Channel:
     start_wide_orders(
         spark,
         table_path(data_dir, "dwd_order_info"),
@@ -119,7 +125,8 @@ def _replay_wide_orders(
         run,
         allowed_delay=None,
         as_of=REPORT_TIME,
-        hot_orders=hot_orders,
+        hot_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_detail")),
+        resent_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_info"), "id"),
     ).await_termination()
     return open_records(output, WIDE_ORDERS)
 
@@ -127,17 +134,21 @@ def _replay_wide_orders(
 def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored headers and lines: the 35-column wide order rows."""
     output, run = new_replay(spark, "wide-orders")
-    hot_orders = crowded_orders(read_table(spark, data_dir, "dwd_order_detail"))
-    return _replay_wide_orders(spark, data_dir, output, run, hot_orders).read(spark, WIDE_ORDER)
+    return _replay_wide_orders(spark, data_dir, output, run).read(spark, WIDE_ORDER)
 
 
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored orders, then the payments: the 36-column wide payment rows."""
     output, run = new_replay(spark, "wide-payments")
-    hot_orders = crowded_orders(read_table(spark, data_dir, "dwd_order_detail"))
-    wide_orders = _replay_wide_orders(spark, data_dir, output, run, hot_orders)
-    payments = table_path(data_dir, "dwd_payment_info")
+    wide_orders = _replay_wide_orders(spark, data_dir, output, run)
     start_wide_payments(
-        spark, payments, wide_orders, output, run, allowed_delay=None, hot_orders=hot_orders
+        spark,
+        table_path(data_dir, "dwd_payment_info"),
+        wide_orders,
+        output,
+        run,
+        allowed_delay=None,
+        hot_orders=crowded_orders(wide_orders.read(spark, WIDE_ORDER)),
+        resent_orders=crowded_orders(read_table(spark, data_dir, "dwd_payment_info")),
     ).await_termination()
     return open_records(output, WIDE_PAYMENTS).read(spark, WIDE_PAYMENT)

@@ -2,7 +2,7 @@
 WITH gaps AS (
     SELECT *, ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) AS gap FROM views
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY mid ORDER BY ts, seq) AS session
+    SELECT *, sum(if(gap > 1800000, 1, 0)) OVER (PARTITION BY mid ORDER BY ts, seq) AS session
     FROM gaps
 )
 SELECT mid, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_views,

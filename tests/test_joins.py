@@ -33,20 +33,22 @@ def table(spark, drawn, position="seq"):
     return small_table(spark, rows, schema_of(**{position: LONG}, key=LONG, at=LONG))
 
 
-@pytest.mark.parametrize("hot_keys", [(), (1,)])
+@pytest.mark.parametrize(
+    "how, hot", [("left", ([], [])), ("left", ([1], [])), ("inner", ([1], [1, 2]))]
+)
 @settings(max_examples=4)
 @given(left=events, right=events)
-def test_interval_join_equals_testing_every_pair(spark, hot_keys, left, right):
+def test_interval_join_equals_testing_every_pair(spark, how, hot, left, right):
     sides = [
         table(spark, rows, name).withColumn("event_time", F.timestamp_millis("at")).drop("at")
         for name, rows in (("a", left), ("b", right))
     ]
     bounds = timedelta(milliseconds=-1), timedelta(milliseconds=3)
-    joined = interval_join(*sides, "key", *bounds, how="left", hot_keys=hot_keys)
+    joined = interval_join(*sides, "key", *bounds, how, *hot)
     expected = []
     for a, (key, at) in enumerate(left):
         partners = [b for b, (k, t) in enumerate(right) if key and k == key and -1 <= t - at <= 3]
-        expected += [(a, b) for b in partners or [None]]
+        expected += [(a, b) for b in partners or [None] * (how == "left")]
     assert rows_of(joined, "a", "b") == expected
 
 
@@ -54,6 +56,8 @@ def test_interval_join_refuses_what_it_cannot_do(spark):
     rows, second = spark.range(1), timedelta(seconds=1)
     with pytest.raises(ValueError, match="inner or left"):
         interval_join(rows, rows, "id", -second, second, how="full")
+    with pytest.raises(ValueError, match="cannot repeat"):
+        interval_join(rows, rows, "id", -second, second, how="left", hot_right=[1])
     with pytest.raises(ValueError, match="ends before"):
         interval_join(rows, rows, "id", second, -second)
 
