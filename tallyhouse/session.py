@@ -21,6 +21,8 @@ _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 DEFAULTS = {
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cached rows live for a single batch, too short to repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # State grows with devices and orders, so it lives on disk and is checkpointed as a changelog.
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
@@ -37,6 +39,8 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # The local file system already keeps a checksum beside each file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     # The usual manager starts a shell process for each rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
