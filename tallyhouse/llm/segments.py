@@ -52,20 +52,8 @@ class Segmenter:
         if not 1 <= self.gram <= self.window <= _STRETCH:
             raise ValueError(f"a window has 1 to {_STRETCH} symbols, and a gram no more than it")
 
-    def shared_places(self, texts: DataFrame, is_shared: Column, space: Workspace) -> DataFrame:
-        """Store one row per segment whose anchor's rows satisfy the aggregate ``is_shared``.
-
-        A row has the columns of ``texts`` other than ``text``; ``start`` and ``length`` in symbols;
-        ``anchor`` and ``digest``; and ``anchor_recurs`` if it holds its anchor more than once.
-        """
-        added = ", ".join(f"{name} {kind}" for name, (kind, _) in _PLACES.items())
-        schema = f"{texts.drop('text').schema.toDDL()}, {added}"
-        with workspace(texts.sparkSession, "segments") as own_space:
-            places = own_space.store(texts.mapInArrow(self._places, schema))
-            anchors = places.groupBy("anchor").agg(is_shared.alias("shared")).where("shared")
-            return space.store(skew_join(places, anchors.select("anchor"), ["anchor"]))
-
-    def _places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each row's ``text`` by one row for each of its segments."""
         for batch in batches:
             rows, cuts = [], []
             for row, text in enumerate(batch["text"].to_pylist()):
@@ -109,6 +97,22 @@ class Segmenter:
         return starts + offset, lengths, anchors, digests, first != lowest[ends - 1]
 
 
+def shared_places(
+    texts: DataFrame, segmenter: Segmenter, is_shared: Column, space: Workspace
+) -> DataFrame:
+    """Store one row per segment whose anchor's rows satisfy the aggregate ``is_shared``.
+
+    A row has the columns of ``texts`` other than ``text``; ``start`` and ``length`` in symbols;
+    ``anchor`` and ``digest``; and ``anchor_recurs`` if it holds its anchor more than once.
+    """
+    added = ", ".join(f"{name} {kind}" for name, (kind, _) in _PLACES.items())
+    schema = f"{texts.drop('text').schema.toDDL()}, {added}"
+    with workspace(texts.sparkSession, "segments") as own_space:
+        places = own_space.store(texts.mapInArrow(segmenter.places, schema))
+        anchors = places.groupBy("anchor").agg(is_shared.alias("shared")).where("shared")
+        return space.store(skew_join(places, anchors.select("anchor"), ["anchor"]))
+
+
 def distinct_segments(places: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per segment, with the ``key``, ``start`` and ``length`` of its first place."""
     first = F.min(F.struct("key", "start", "length")).alias("first")

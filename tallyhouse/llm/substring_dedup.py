@@ -36,6 +36,7 @@ from tallyhouse.llm.segments import (
     Segmenter,
     beside_their_texts,
     distinct_segments,
+    shared_places,
     spans_by_text,
 )
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
@@ -64,7 +65,7 @@ def remove_repeated_passages(
     texts = keyed_texts(documents).where(doc_id.isNotNull())
     segmenter = Segmenter(_word_hashes, window, -(-window // 4))
     with workspace(documents.sparkSession, "suffix-trees") as space:
-        places = segmenter.shared_places(texts, F.min(doc_id) < F.max(doc_id), space)
+        places = shared_places(texts, segmenter, F.min(doc_id) < F.max(doc_id), space)
         segments = space.store(
             distinct_segments(places).withColumns(
                 {"segment": F.monotonically_increasing_id(), "first_doc": doc_id}

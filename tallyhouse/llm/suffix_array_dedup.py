@@ -22,6 +22,7 @@ from tallyhouse.llm.segments import (
     Segmenter,
     beside_their_texts,
     distinct_segments,
+    shared_places,
     spans_by_text,
 )
 from tallyhouse.llm.suffix_sorting import common_prefixes, suffix_array
@@ -61,7 +62,7 @@ def _repeated_spans(
     """``(key, start, end)`` of the repeats in texts that each stand for ``copies`` of themselves."""
     occurrences = F.sum(F.col("copies") + F.col("anchor_recurs").cast("int"))
     segmenter = Segmenter(partial(np.frombuffer, dtype=np.uint8), length, gram)
-    places = segmenter.shared_places(texts, occurrences > 1, space)
+    places = shared_places(texts, segmenter, occurrences > 1, space)
     segments = space.store(distinct_segments(places, F.sum("copies").alias("copies")))
 
     sizes = segments.groupBy("anchor").agg(F.sum("length").alias("bytes"))
