@@ -39,9 +39,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray | float]], targets: np.ndarray, penalty: float
+    columns: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept for targets from 0 to 1, by coordinate descent with an L1 penalty.
+    """Weights and intercept for targets from 0 to 1, by coordinate descent with an L2 penalty.
 
     A column is the rows where a feature is present, and its values there. No weight is negative:
     features are signs of a fault, and padding a text with other material must not hide one.
@@ -55,12 +55,11 @@ def fit_logistic(
         before = sigmoid(log_odds)
         for feature, (rows, values) in enumerate(columns):
             chances = sigmoid(log_odds[rows])
-            slope = (values * (targets[rows] - chances)).sum() - penalty
-            if slope > 0 or weights[feature] > 0:
-                curvature = (values * values * chances * (1 - chances)).sum() + 1e-9
-                step = max(min(slope / curvature, 1), -1, -weights[feature])
-                weights[feature] += step
-                log_odds[rows] += step * values
+            slope = values @ (targets[rows] - chances) - penalty * weights[feature]
+            curvature = values**2 @ (chances * (1 - chances)) + penalty
+            step = max(min(slope / curvature, 1), -1, -weights[feature])
+            weights[feature] += step
+            log_odds[rows] += step * values
         chances = sigmoid(np.append(log_odds, intercept))
         step = np.clip((positives - chances.sum()) / (chances * (1 - chances)).sum(), -1, 1)
         intercept, log_odds = intercept + step, log_odds + step

@@ -1,6 +1,8 @@
 """Words and word stems as features: finding the telling ones, and spotting them in texts.
 
 A *term* is a lower-case word, such as ``idiot``, or the beginning of words, such as ``idiot*``.
+With a ``+`` at its end, it takes two occurrences to count once: abuse comes in bursts, where an
+innocent word with the same stem comes singly.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import log
 
 import ahocorasick
 import numpy as np
@@ -23,8 +26,11 @@ _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _LONGEST_WORD = 40
 _MAX_PENDING_TERMS = 400_000
-# A term must occur in about two positive texts to be considered.
-_MIN_SUPPORT = 1.5
+
+# A term is either neutral or telling: so many are telling, and so many of their texts positive.
+_TELLING_SHARE = 0.001
+_TELLING_PRECISION = 0.9
+_MIN_LOG_ODDS = -2
 
 
 def words_of(text: bytes) -> list[str]:
@@ -32,21 +38,40 @@ def words_of(text: bytes) -> list[str]:
     return _WORD.findall(text.decode(errors="replace").lower())
 
 
+def telling_log_odds(positives, texts, base_rate: float):
+    """The log-odds that a term is telling, if so many of the texts that have it are positive.
+
+    The counts may be arrays or columns. ``base_rate`` is the share of positives among all texts.
+    """
+    neutral = min(max(base_rate, 1e-4), 0.5)
+    for_each_positive = log(_TELLING_PRECISION / neutral)
+    for_each_other = log((1 - _TELLING_PRECISION) / (1 - neutral))
+    return positives * for_each_positive + (texts - positives) * for_each_other + log(_TELLING_SHARE)
+
+
 class TermFinder:
     """Finds any number of terms in one pass over a text."""
 
     def __init__(self, terms: Sequence[str]):
         self._automaton = ahocorasick.Automaton()
         for number, term in enumerate(terms):
-            self._automaton.add_word(f" {term[:-1]}" if term.endswith("*") else f" {term} ", number)
+            needle = f" {term.removesuffix('+')} ".removesuffix("* ")
+            entry = (number, 2 if term.endswith("+") else 1)
+            self._automaton.add_word(needle, (*self._automaton.get(needle, ()), entry))
         self._automaton.make_automaton()
 
-    def count(self, text: bytes) -> Counter[int]:
-        """How often each term occurs, by its number."""
+    def count(self, text: bytes) -> dict[int, int]:
+        """How often each term that occurs does so, by its number."""
         if not len(self._automaton):
-            return Counter()
+            return {}
         spaced = f" {' '.join(words_of(text))} "
-        return Counter(number for _, number in self._automaton.iter(spaced))
+        found = Counter(entries for _, entries in self._automaton.iter(spaced))
+        return {
+            number: times // needed
+            for entries, times in found.items()
+            for number, needed in entries
+            if times >= needed
+        }
 
 
 @dataclass(frozen=True)
@@ -55,10 +80,20 @@ class TermMatrix:
 
     terms: list[str]
     targets: np.ndarray
+    text_bytes: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
 
+    def log_odds(self, among: np.ndarray | bool = True) -> np.ndarray:
+        """For each term, the log-odds that it is telling, judged by the marked texts."""
+        among = np.broadcast_to(among, self.targets.shape)
+        positives, texts = (
+            np.bincount(self.columns, weights[self.rows], len(self.terms))
+            for weights in (among * self.targets, among)
+        )
+        return telling_log_odds(positives, texts, self.targets[among].sum() / max(among.sum(), 1))
+
 
 def without_lookalikes(sample: DataFrame) -> DataFrame:
     """Thin each family of near copies in a bounded sample, whose words would all seem telling.
@@ -83,22 +118,19 @@ def without_lookalikes(sample: DataFrame) -> DataFrame:
 
 
 def telling_terms(sample: DataFrame, limit: int) -> TermMatrix:
-    """The ``limit`` terms most associated with a high ``target``, and the texts that have them.
+    """Up to ``limit`` terms that may tell of a high ``target``, and the texts that have them.
 
     ``sample`` is a bounded table of ``doc_id``, ``text`` and a ``target`` from 0 to 1.
     """
     (base_rate,) = sample.agg(F.zeroifnull(F.avg("target"))).first()
-    texts, positives = F.sum("texts"), F.sum("positives")
-    # A Poisson deviance: how surprising it is that so many of a term's texts are positive.
-    expected = texts * max(base_rate, 1e-9)
-    surprise = F.round(positives * F.log(positives / expected) - positives + expected, 6)
+    log_odds = telling_log_odds(F.sum("positives"), F.sum("texts"), base_rate)
     ranked = (
         sample.select("text", "target")
         .mapInArrow(_tally_terms, "term string, texts bigint, positives double")
         .groupBy("term")
-        .agg(F.when((positives >= _MIN_SUPPORT) & (positives > expected), surprise).alias("rank"))
-        .dropna()
-        .orderBy(F.desc("rank"), F.desc(F.length("term")), "term")
+        .agg(F.round(log_odds, 6).alias("log_odds"))
+        .where(F.col("log_odds") > _MIN_LOG_ODDS)
+        .orderBy(F.desc("log_odds"), "term")
         .limit(limit)
     )
     terms = ranked.toArrow()["term"].to_pylist()
@@ -109,11 +141,20 @@ def telling_terms(sample: DataFrame, limit: int) -> TermMatrix:
         return pa.array(counted, pa.list_(pa.struct({"term": pa.int32(), "n": pa.int32()})))
 
     found = F.arrow_udf(count_terms, "array<struct<term: int, n: int>>")("text").alias("found")
-    table = sample.select("doc_id", "target", found).toArrow().sort_by("doc_id")
+    size = F.octet_length("text").alias("size")
+    table = sample.select("doc_id", "target", size, found).toArrow().sort_by("doc_id")
     lists = table["found"].combine_chunks()
     columns, counts = (field.to_numpy() for field in lists.flatten().flatten())
     rows = lists.value_parent_indices().to_numpy()
-    return TermMatrix(terms, table["target"].to_numpy(), rows, columns, counts)
+    targets, sizes = table["target"].to_numpy(), table["size"].to_numpy()
+    return TermMatrix(terms, targets, sizes, rows, columns, counts)
+
+
+def _terms_of(text: bytes) -> list[str]:
+    counts = Counter(word for word in words_of(text) if len(word) <= _LONGEST_WORD)
+    words = [*counts, *(word for word, times in counts.items() if times > 1)]
+    counts.update([f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n])
+    return [*counts, *(f"{term}+" for term, times in counts.items() if times > 1)]
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +172,7 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, target in zip(batch["text"].to_pylist(), batch["target"].to_pylist()):
-            words = set(words_of(text))
-            terms = {f"{word[:n]}*" for n in _STEM_LENGTHS for word in words if len(word) >= n}
-            terms.update(word for word in words if len(word) <= _LONGEST_WORD)
+            terms = _terms_of(text)
             texts.update(terms)
             if target:
                 positives.update(dict.fromkeys(terms, target))

@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import prepare, text_bytes, with_fields
 from tallyhouse.llm.label_model import LabelModel, fit_label_model
 from tallyhouse.llm.learning import fit_logistic, labelled_sample, sigmoid
-from tallyhouse.llm.terms import TermFinder, telling_terms, without_lookalikes
+from tallyhouse.llm.terms import TermFinder, TermMatrix, telling_terms, without_lookalikes
 from tallyhouse.llm.voters import ENGLISH_VOTERS, Voter, mine_lexicons, votes
 from tallyhouse.llm.workspace import workspace
 
-_PENALTY = 0.25
+_PENALTY = 1.0
+# A term counts in a text at most this often.
+_MAX_COUNT = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each term that a text may hold, and the voters that taught them."""
+    """A linear classifier over the terms of a text and its brevity, and who taught it."""
 
     weights: Mapping[str, float]
+    brevity_weight: float
     intercept: float
     voters: Sequence[Voter]
     label_model: LabelModel
@@ -40,19 +43,26 @@ class ToxicityModel:
         """Add ``toxicity``, from 0 to 1, replacing a column of that name. Nothing is shuffled.
 
         It depends on the whole ``text`` and on nothing else, so repeated rows score alike. A null or
-        empty text gets the lowest score that the model gives.
+        empty text scores like any very short text without a telling term.
         """
-        terms, weights, intercept = list(self.weights), list(self.weights.values()), self.intercept
 
         def of_batch(texts: pa.Array) -> pa.Array:
-            finder = TermFinder(terms)
-            sums = [sum(weights[term] for term in finder.count(text)) for text in texts.to_pylist()]
-            return pa.array(sigmoid(np.array(sums, float) + intercept))
+            return pa.array(self.chances(texts.to_pylist()))
 
         prepare(documents.sparkSession)
         toxicity = F.arrow_udf(of_batch, "double")(text_bytes())
         return with_fields(documents, F.struct(toxicity.alias("toxicity")))
 
+    def chances(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The toxicity of each of a few texts."""
+        finder, weights = TermFinder(list(self.weights)), list(self.weights.values())
+        sums = [
+            sum(weights[term] * min(times, _MAX_COUNT) for term, times in finder.count(text).items())
+            for text in texts
+        ]
+        brevity = _brevity(np.fromiter(map(len, texts), float))
+        return sigmoid(self.intercept + self.brevity_weight * brevity + sums)
+
 
 def fit_toxicity(
     documents: DataFrame,
@@ -76,23 +86,20 @@ def fit_toxicity(
         voters = [*voters, *mine_lexicons(telling_terms(labelled, max_terms), mined_lexicons)]
 
         # A text is named by its hash from here on. The smallest hashes are a uniform sample.
-        texts = texts.withColumn("doc_id", F.xxhash64("text"))
-        ballots = space.store(texts.select("doc_id", votes(voters, "text").alias("votes")).distinct())
-        known_ballots = labelled.select(votes(voters, "text").alias("votes"), "target")
-        label_model = _fit_label_model(voters, ballots, known_ballots)
-
-        drawn = ballots.orderBy("doc_id").limit(max_examples).toArrow()
-        posteriors = label_model.posterior(_unpack(drawn["votes"], voters)).round(2)
+        name, cast = F.xxhash64("text").alias("doc_id"), votes(voters, "text").alias("votes")
+        ballots = space.store(texts.select(name, cast).distinct())
+        known = space.store(labelled.select(name, cast, "target"))
+        label_model = _fit_label_model(voters, ballots, known)
+
+        drawn = ballots.orderBy("doc_id").limit(max_examples)
+        drawn = drawn.join(F.broadcast(known.drop("votes")), "doc_id", "left").toArrow()
+        inferred = pa.array(label_model.posterior(_unpack(drawn["votes"], voters)).round(2))
         targets = documents.sparkSession.createDataFrame(
-            pa.table({"doc_id": drawn["doc_id"], "target": posteriors})
+            pa.table({"doc_id": drawn["doc_id"], "target": drawn["target"].fill_null(inferred)})
         )
-        sample = space.store(texts.join(F.broadcast(targets), "doc_id").dropDuplicates(["doc_id"]))
-        matrix = telling_terms(without_lookalikes(sample), max_terms)
-
-    columns = [(matrix.rows[matrix.columns == term], 1.0) for term in range(len(matrix.terms))]
-    weights, intercept = fit_logistic(columns, matrix.targets, _PENALTY)
-    used = {term: weight for term, weight in zip(matrix.terms, weights.tolist()) if weight}
-    return ToxicityModel(used, intercept, voters, label_model)
+        sample = texts.select(name, "text").join(F.broadcast(targets), "doc_id")
+        sample = without_lookalikes(space.store(sample.dropDuplicates(["doc_id"])))
+        return ToxicityModel(*_fit_classifier(telling_terms(sample, max_terms)), voters, label_model)
 
 
 def _fit_label_model(voters: Sequence[Voter], ballots: DataFrame, known: DataFrame) -> LabelModel:
@@ -111,5 +118,25 @@ def _fit_label_model(voters: Sequence[Voter], ballots: DataFrame, known: DataFra
     return fit_label_model(fired, counts, np.where(is_known, targets, 1 - all_wrong), is_known)
 
 
+def _fit_classifier(matrix: TermMatrix) -> tuple[dict[str, float], float, float]:
+    """The weights of the terms, that of brevity, and the intercept.
+
+    A term's counts are scaled by the chance that it is telling, so a doubtful one pays more for its
+    weight (after Wang and Manning, 2012).
+    """
+    scales, counts = sigmoid(matrix.log_odds()), np.minimum(matrix.counts, _MAX_COUNT)
+    cells = ((matrix.columns == term, scale) for term, scale in enumerate(scales))
+    columns = [(matrix.rows[has_term], scale * counts[has_term]) for has_term, scale in cells]
+    brevity = (np.arange(len(matrix.targets)), _brevity(matrix.text_bytes))
+    weights, intercept = fit_logistic([*columns, brevity], matrix.targets, _PENALTY)
+    by_term = dict(zip(matrix.terms, (weights[:-1] * scales).tolist(), strict=True))
+    return by_term, float(weights[-1]), intercept
+
+
+def _brevity(n_bytes: np.ndarray) -> np.ndarray:
+    """Zero for a text of a page or so. A longer one has more room for a term to occur by chance."""
+    return 3 * (1 - np.log1p(n_bytes / 1000))
+
+
 def _unpack(ballots: pa.ChunkedArray, voters: Sequence[Voter]) -> np.ndarray:
     return ballots.to_numpy()[:, None] >> np.arange(len(voters)) & 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress, cycle
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from tallyhouse.llm.terms import TermFinder, TermMatrix
 MAX_VOTERS = 24
 
 _BAG_SHARE = 0.8
-_MIN_PRECISION = 0.85
-_MIN_GAIN = 4
+# The log-odds from which a term is taken to be surely, or possibly, telling.
+_SURE, _POSSIBLE = 2, -1
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that has one of its ``terms``, or matches its RE2 ``pattern``.
+    """Fires on a text that has ``min_hits`` of its ``terms``, or matches its RE2 ``pattern``.
 
     ``trust`` is a first guess at how often it is right. The label model finds out.
     """
@@ -31,6 +32,7 @@ class Voter:
     name: str
     terms: Sequence[str] = ()
     pattern: str | None = None
+    min_hits: int = 1
     trust: float = 0.8
 
 
@@ -53,14 +55,16 @@ def votes(voters: Sequence[Voter], text: Column | str) -> Column:
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters")
     terms = sorted({term for voter in voters for term in voter.terms})
-    backers = [sum(1 << i for i, v in enumerate(voters) if term in v.terms) for term in terms]
+    lexicons = np.array([np.isin(terms, list(voter.terms)) for voter in voters])
+    min_hits, bits = np.array([voter.min_hits for voter in voters]), 1 << np.arange(len(voters))
     patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
 
     def cast(texts: pa.Array) -> pa.Array:
         finder, ballots = TermFinder(terms), np.zeros(len(texts), np.int64)
         for row, one_text in enumerate(texts.to_pylist()):
-            for term in finder.count(one_text):
-                ballots[row] |= backers[term]
+            if found := finder.count(one_text):
+                hits = lexicons[:, list(found)] @ list(found.values())
+                ballots[row] = bits @ (hits >= min_hits)
         for bit, pattern in patterns.items():
             ballots |= np.asarray(pc.match_substring_regex(texts, pattern), np.int64) << bit
         return pa.array(ballots)
@@ -69,34 +73,20 @@ def votes(voters: Sequence[Voter], text: Column | str) -> Column:
 
 
 def mine_lexicons(labelled: TermMatrix, count: int) -> list[Voter]:
-    """Lexicons that each explain the toxic texts in their own random part of the labelled ones.
+    """Lexicons of the terms that are telling in different random parts of the labelled texts.
 
-    Every third is made of whole words only, so that the voters do not all err alike.
+    So that they do not all err alike, they are of three kinds: one sure term is enough; or it takes
+    any two possible words; or one possible term twice.
     """
-    random = np.random.default_rng(0)
-    is_word = np.array([not term.endswith("*") for term in labelled.terms], bool)
-    lexicons = []
-    for number in range(count):
+    endings = np.array([term[-1] for term in labelled.terms], str)
+    kinds = [
+        ("sure_term", True, _SURE, 1),
+        ("two_words", ~np.isin(endings, ["*", "+"]), _POSSIBLE, 2),
+        ("burst", endings == "+", _POSSIBLE, 1),
+    ]
+    random, lexicons = np.random.default_rng(0), []
+    for number, (name, is_allowed, threshold, min_hits) in zip(range(count), cycle(kinds)):
         in_bag = random.random(len(labelled.targets)) < _BAG_SHARE
-        chosen = _cover(labelled, in_bag, is_word | (number % 3 < 2))
-        lexicons.append(Voter(f"mined_{number}", [labelled.terms[term] for term in chosen]))
+        terms = compress(labelled.terms, is_allowed & (labelled.log_odds(in_bag) > threshold))
+        lexicons.append(Voter(f"{name}_{number}", list(terms), min_hits=min_hits))
     return lexicons
-
-
-def _cover(labelled: TermMatrix, in_bag: np.ndarray, allowed: np.ndarray) -> list[int]:
-    """Keep taking the precise term that explains the most toxic texts not yet explained.
-
-    Abuse comes in bursts and chance words come singly, so a repeated term counts double. Once a
-    text is explained, the innocent words that it happens to hold earn nothing from it.
-    """
-
-    def per_term(by_text: np.ndarray, weights: np.ndarray | int = 1) -> np.ndarray:
-        return np.bincount(labelled.columns, by_text[labelled.rows] * weights, len(labelled.terms))
-
-    unexplained = in_bag & (labelled.targets > 0.5)
-    allowed = allowed & (per_term(unexplained) >= _MIN_PRECISION * per_term(in_bag))
-    bursts, chosen = np.minimum(labelled.counts, 2), []
-    while (gains := per_term(unexplained, bursts) * allowed).max(initial=0) >= _MIN_GAIN:
-        chosen.append(gains.argmax())
-        unexplained[labelled.rows[labelled.columns == chosen[-1]]] = False
-    return chosen
