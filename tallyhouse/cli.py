@@ -1,4 +1,4 @@
-"""The command line: ``stream JOB ...`` runs a streaming job, ``compute NAME ...`` one result.
+"""The command line: ``stream`` runs a job, ``compute`` one result, ``sql`` a query on dimensions.
 
 A job's options are the parameters of its ``start_...`` function, so the two cannot drift apart.
 """
@@ -9,6 +9,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import catalog
 from tallyhouse.session import build_session
+from tallyhouse.sources.dimensions import query_dimensions
 from tallyhouse.streaming.job import Run
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -35,6 +37,7 @@ def _limit(text: str) -> timedelta | None:
 
 # How an option is read, by its parameter's annotation. All others are plain text.
 _READERS = {
+    "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
     "timedelta": {"type": duration},
     "timedelta | None": {"type": _limit},
@@ -81,6 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
         job.add_argument("--interval", type=duration, help="keep running, a batch this often")
         job.add_argument("--batch-size", type=int, help="most files or Kafka messages per batch")
         job.add_argument("--final", action="store_true", help="the input is complete: close all")
+        job.add_argument("--tap", metavar="LABEL", help="also print the records that are written")
+        job.add_argument("--tap-rows", type=int, help="print only so many records of each batch")
 
     compute = modes.add_parser("compute", help="compute one result from a data folder")
     results = compute.add_subparsers(metavar="NAME", required=True)
@@ -88,6 +93,11 @@ def build_parser() -> argparse.ArgumentParser:
         result = _add_command(results, name, function)
         result.add_argument("--data-dir", required=True, help="the folder of NAME.parquet tables")
         result.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
+
+    sql = modes.add_parser("sql", help="query the stored dimensions by their names")
+    sql.add_argument("query")
+    sql.add_argument("--dimensions", required=True, help="where the dimensions are kept")
+    sql.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
     return parser
 
 
@@ -101,12 +111,15 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
             elif option.annotation == "Mapping[str, str]":
                 value = dict(entry.split("=", 1) for entry in value)
             options[option.name] = value
-    run = Run(arguments.checkpoint, arguments.interval, arguments.batch_size, arguments.final)
+    run = Run(**{field.name: getattr(arguments, field.name) for field in fields(Run)})
     arguments.function(spark, run=run, **options).await_termination()
 
 
 def _compute(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.function(spark, arguments.data_dir)
+    if arguments.mode == "sql":
+        result = query_dimensions(spark, arguments.dimensions, arguments.query)
+    else:
+        result = arguments.function(spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -116,5 +129,5 @@ def _compute(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = build_parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session(arguments.function.__name__)
+    spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {arguments.mode}")
     (_stream if arguments.mode == "stream" else _compute)(spark, arguments)

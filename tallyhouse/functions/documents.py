@@ -1,7 +1,8 @@
 """Reading and rewriting schemaless JSON without losing unknown fields or digits.
 
-Text is parsed once into a *document* (a variant), and fields are then read by path. Variants keep
-decimals exact, where ``from_json`` into strings would pass them through a double.
+Text is parsed once into a *document* (a variant), and fields are then read by path. A variant would
+drop the zero of 2.10 and take 1e2 through a double. So every number that is not a plain integer is
+held as a marked string, and is given back exactly as it was spelled.
 """
 
 from __future__ import annotations
@@ -9,28 +10,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import as_integer
+from tallyhouse.functions.numbers import as_integer, plain_number
 
 _ROOT = "$[0]"
 
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+# Two of the code points that Unicode reserves for use inside programs.
+_MARK = "﷐﷯"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?!-0)-?[0-9]{1,38}+(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
+_MARKED_NUMBER = rf'"{_MARK}({_NUMBER})"|\A{_MARK}(?={_NUMBER}\z)'
 
-def parse_document(text: Column) -> Column:
-    """Parse text that is exactly one JSON value; null for anything else.
+
+def parse_structure(text: Column) -> Column:
+    """Parse text that is exactly one JSON value, else give null. Numbers keep only their type.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first item
     of an array, and accepted only if the second item is the hash that was put there.
     """
-    seal = F.xxhash64(text)
+    return _parse_sealed(text, F.xxhash64(text))
+
+
+def parse_document(text: Column) -> Column:
+    """Like :func:`parse_structure`, for reading values with the functions of this module."""
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"{_MARK}$2"')
+    return _parse_sealed(marked, F.xxhash64(text))
+
+
+def _parse_sealed(text: Column, seal: Column) -> Column:
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     sealed = F.filter(F.array(parsed), lambda both: F.try_variant_get(both, "$[1]", "long") == seal)
     return F.get(sealed, 0)
 
 
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
+
+
 def is_object(text: Column) -> Column:
     """Whether text is exactly one JSON object."""
-    return parse_document(text).isNotNull() & text.rlike(r"\A\s*\{")
+    return parse_structure(text).isNotNull() & text.rlike(r"\A\s*\{")
 
 
 def _get(document: Column, path: str, kind: str) -> Column:
@@ -43,13 +64,13 @@ def value_at(document: Column, path: str = "") -> Column:
 
 
 def text_at(document: Column, path: str) -> Column:
-    """The value at a dotted path as text: strings unquoted, numbers as digits, null if absent."""
-    return _get(document, path, "string")
+    """The value at a dotted path as text: strings unquoted, numbers as spelled, null if absent."""
+    return _unmarked(_get(document, path, "string"))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The integer at a dotted path, quoted or not; null for anything else."""
-    return as_integer(text_at(document, path))
+    return as_integer(_get(document, path, "string"))
 
 
 def items_at(document: Column, path: str) -> Column:
@@ -62,47 +83,48 @@ def members_at(document: Column, path: str = "") -> Column:
     return _get(document, path, "map<string,variant>")
 
 
+def member_text(value: Column, path: str) -> Column:
+    """Like :func:`text_at`, within a variant that was taken from a document."""
+    return _unmarked(F.try_variant_get(value, f"$.{path}", "string"))
+
+
+def json_text(value: Column) -> Column:
+    """Write a variant from a document, or a map of such, as JSON with its numbers as they came."""
+    return _unmarked(F.to_json(value))
+
+
 def text_fields(text: Column) -> Column:
     """A JSON object as a map from key to text; null if the text is not one object.
 
-    An explicit null stays in the map, which tells it from an absent key. Numbers lose trailing
-    fractional zeros.
+    An explicit null stays in the map, which tells it from an absent key. 12.50 stays 12.50.
     """
-    return _get(parse_document(text), "", "map<string,string>")
-
-
-def verbatim_fields(text: Column) -> Column:
-    """Like :func:`text_fields`, but numbers are spelled as they were sent: 12.50 stays 12.50."""
-    numbers_quoted = text_fields(F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"'))
-    merged = F.map_zip_with(
-        text_fields(text),
-        numbers_quoted,
-        lambda _, plain, spelled: F.when(plain.rlike(r"\A[\[{]"), plain).otherwise(spelled),
+    return F.transform_values(
+        _get(parse_document(text), "", "map<string,string>"),
+        lambda _, value: F.when(value.contains(_MARK), _unmarked(value)).otherwise(value),
     )
-    may_be_respelled = text.rlike(r":\s*-?([0-9]+[.eE]|[0-9]{39})")
-    return F.when(may_be_respelled, merged).otherwise(text_fields(text))
 
 
 def plain_fields(text: Column) -> Column:
-    """Like :func:`text_fields`, but every number is in plain digits: 1.5e3 becomes 1500."""
+    """Like :func:`text_fields`, but numbers are in plain digits: 1.50e1 becomes 15."""
 
-    def respell(_: Column, value: Column, spelled: Column) -> Column:
-        expanded = F.when(spelled.rlike("[eE]"), spelled.try_cast("decimal(38,18)").cast("string"))
-        digits = F.regexp_replace(
-            F.coalesce(expanded, spelled), r"\.0*\z|(\.[0-9]*[1-9])0*\z", "$1"
-        )
-        is_inexact = F.schema_of_variant(value) == "DOUBLE"
-        return F.when(is_inexact, digits).otherwise(value.try_cast("string"))
+    def respell(_: Column, value: Column) -> Column:
+        number = F.substr(value, F.lit(len(_MARK) + 1))
+        return F.when(value.startswith(_MARK), plain_number(number)).otherwise(_unmarked(value))
 
-    respelled = F.map_zip_with(members_at(parse_document(text)), verbatim_fields(text), respell)
-    may_be_inexact = text.rlike(r":\s*-?([0-9.]+[eE]|[0-9.]{39})")
-    return F.when(may_be_inexact, respelled).otherwise(text_fields(text))
+    return F.transform_values(_get(parse_document(text), "", "map<string,string>"), respell)
 
 
 def canonical_object(text: Column) -> Column:
     """One spelling for all equal objects: keys sorted, nulls left out, numbers by value."""
+
+    def respell(piece: Column, index: Column) -> Column:
+        number = F.substring_index(piece, '"', 1)
+        rest = F.substr(piece, F.length(number) + 2)
+        return F.when(index == 0, piece).otherwise(F.concat(plain_number(number), rest))
+
     members = members_at(parse_document(text))
-    return F.to_json(F.map_filter(members, lambda _, value: ~F.is_variant_null(value)))
+    marked = F.to_json(F.map_filter(members, lambda _, value: ~F.is_variant_null(value)))
+    return F.array_join(F.transform(F.split(marked, f'"{_MARK}'), respell), "")
 
 
 def with_member(members: Column, key: str, value: Column) -> Column:
@@ -112,7 +134,7 @@ def with_member(members: Column, key: str, value: Column) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: object, array, string, boolean, null or number."""
+    """The type of a part of a parsed structure: object, array, string, boolean, null or number."""
     by_first_character = {
         "{": "object",
         "[": "array",

@@ -10,6 +10,8 @@ from tallyhouse.schemas import LONG, MONEY_SUM
 
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]{1,3})?\z"
+_NUMBER_PARTS = r"\A(-?)([0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)\z"
+_MAX_PADDING = 10_000
 
 
 def read_as(text: Column, kind: DataType) -> Column:
@@ -31,6 +33,36 @@ def as_integer(text: Column) -> Column:
     return read_as(text, LONG)
 
 
+def plain_number(text: Column) -> Column:
+    """The one spelling of a JSON number of any length: plain digits without needless zeros.
+
+    Only a number that this would pad with over ten thousand zeros keeps an exponent.
+    """
+    sign, whole, fraction, power = (F.regexp_extract(text, _NUMBER_PARTS, n) for n in (1, 2, 3, 4))
+    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.rtrim(significant, F.lit("0"))
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("int")).cast("long")
+    point = F.length(significant) - F.length(fraction) + exponent
+    places = point.try_cast("int")
+    unsigned = (
+        F.when(F.abs(point) > _MAX_PADDING, F.concat(F.lit("0."), digits, F.lit("e"), point))
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -places), digits))
+        .when(point >= F.length(digits), F.rpad(digits, places, "0"))
+        .otherwise(F.overlay(digits, F.lit("."), places + 1, 0))
+    )
+    return (
+        F.when(text.rlike(r"\A[0-9]+\.[0-9]+\z"), F.regexp_replace(text, r"\.?0*\z", ""))
+        .when(digits == "", "0")
+        .otherwise(F.coalesce(F.concat(sign, unsigned), text))
+    )
+
+
+def difference(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` for 64-bit numbers, or the nearest such number if that overflows."""
+    overflow = F.when(later > earlier, 2**63 - 1).when(later < earlier, -(2**63))
+    return F.coalesce(F.try_subtract(later, earlier), overflow)
+
+
 def truncating_div(value: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, with no detour through floating point."""
     return F.call_function("div", value, F.lit(divisor))

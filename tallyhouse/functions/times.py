@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import floor_div, truncating_div
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 
+_TIMESTAMP_RANGE_MS = 2**63 // 1000 - DAY_MS
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE_TIME = rf"\A{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"
@@ -40,7 +41,7 @@ def parse_time(text: Column, time_zone: str = "UTC") -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC calendar date of a time."""
+    """The UTC calendar date of a time; null if it is millions of years away."""
     return F.date_from_unix_date(floor_div(ms, DAY_MS).try_cast("int"))
 
 
@@ -53,13 +54,10 @@ def wall_clock(ms: Column, time_zone: str) -> Column:
     """Move a time by the zone's offset at that moment, so its UTC fields read as local ones."""
     if time_zone == "UTC":
         return ms
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(within_calendar(ms)), time_zone))
-
-
-def within_calendar(ms: Column) -> Column:
-    """Pull a non-null time into the years 1 to 9999, where timestamps cannot overflow."""
-    earliest, latest = epoch_millis(datetime.min), epoch_millis(datetime.max)
-    return F.least(F.greatest(ms, F.lit(earliest)), F.lit(latest))
+    # Beyond the range of timestamps, the zone's offset is taken to be that at its edge.
+    nearest = F.least(F.greatest(ms, F.lit(-_TIMESTAMP_RANGE_MS)), F.lit(_TIMESTAMP_RANGE_MS))
+    offset = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(nearest), time_zone)) - nearest
+    return F.try_add(ms, offset)
 
 
 def age_at(birthday: Column, as_of: datetime) -> Column:

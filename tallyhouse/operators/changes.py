@@ -13,9 +13,16 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallyhouse.functions.documents import is_object, parse_document, text_at, text_fields
+from pyspark.sql.types import BooleanType, StructType
+
+from tallyhouse.functions.documents import (
+    is_object,
+    member_text,
+    parse_document,
+    text_at,
+    text_fields,
+    value_at,
+)
 from tallyhouse.functions.numbers import read_as
 from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.schemas import LONG, TEXT, TIMESTAMP, schema_of
@@ -24,7 +31,8 @@ from tallyhouse.schemas import LONG, TEXT, TIMESTAMP, schema_of
 CHANGE_TYPES = {"c": "insert", "r": "insert", "u": "update", "d": "delete"}
 WRITE_OPS = ("c", "r", "u")
 
-CHANGE_MESSAGE = schema_of(seq=LONG, captured_at=TIMESTAMP, value=TEXT)
+# An envelope spells a missing image like an empty one, so a header tells them apart.
+CHANGE_MESSAGE = schema_of(seq=LONG, captured_at=TIMESTAMP, lacks_after=BooleanType(), value=TEXT)
 
 _TOPIC = r"\A([^.]*)\.([^.]*)\.([^.]*)\z"
 
@@ -67,6 +75,11 @@ def is_from(sources: Iterable[str]) -> Column:
     return reduce(or_, map(matches, sources), F.lit(False))
 
 
+def is_unreadable_message() -> Column:
+    """Whether the record stands for a message that names no table. ``after_image`` is its text."""
+    return F.col("topic").isNull()
+
+
 def records_of(feed: DataFrame, *sources: str) -> DataFrame:
     """The records of the given databases or tables."""
     return feed.where(is_from(sources))
@@ -117,13 +130,15 @@ def retractions(records: DataFrame, columns: StructType, key: str = "id") -> Dat
 
 
 def record_problem() -> Column:
-    """Why a record cannot become an envelope: ``unknown_op`` or ``bad_image``. Else null."""
+    """Why a record cannot become an envelope; null if it can."""
 
     def is_broken(image: str) -> Column:
         return F.col(image).isNotNull() & ~is_object(F.col(image))
 
-    return F.when(change_type().isNull(), "unknown_op").when(
-        is_broken("before_image") | is_broken("after_image"), "bad_image"
+    return (
+        F.when(is_unreadable_message(), "unreadable_message")
+        .when(change_type().isNull(), "unknown_op")
+        .when(is_broken("before_image") | is_broken("after_image"), "bad_image")
     )
 
 
@@ -163,19 +178,28 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
 def records_from_messages(messages: DataFrame) -> DataFrame:
     """Change messages in the shape of the captured feed, so that any job can read a topic too.
 
-    A message is an envelope, or a Debezium change event as plain JSON.
+    A message is an envelope, or a Debezium change event with or without its schema. Any other text
+    is kept as an unreadable message. The null message that may follow a delete is skipped.
     """
 
     def field(*paths: str) -> Column:
-        return F.coalesce(*[text_at(F.col("document"), path) for path in paths])
+        return F.coalesce(*[member_text(F.col("event"), path) for path in paths])
 
     ops = F.map_from_arrays(F.lit(["insert", "update", "delete"]), F.lit(["c", "u", "d"]))
-    source = [field("database", "source.db"), field("tableName", "source.table")]
-    return evaluate_once(messages, document=parse_document(F.col("value"))).select(
+    database, table = field("database", "source.db"), field("tableName", "source.table")
+    document = F.col("document")
+    parsed = evaluate_once(messages.dropna(subset="value"), document=parse_document(F.col("value")))
+    events = evaluate_once(
+        evaluate_once(parsed, event=F.coalesce(value_at(document, "payload"), value_at(document))),
+        topic=F.concat(F.lit("topic."), database, F.lit("."), table),
+        op=F.coalesce(ops[field("type")], field("op")),
+    )
+    after = F.when(F.col("lacks_after"), None).otherwise(field("after"))
+    return events.select(
         "seq",
         "captured_at",
-        F.concat_ws(".", F.lit("topic"), *source).alias("topic"),
-        F.coalesce(ops[field("type")], field("op")).alias("op"),
+        "topic",
+        F.when(~is_unreadable_message(), F.col("op")).alias("op"),
         field("before").alias("before_image"),
-        field("after").alias("after_image"),
+        F.when(is_unreadable_message(), F.col("value")).otherwise(after).alias("after_image"),
     )

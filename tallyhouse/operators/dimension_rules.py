@@ -1,4 +1,8 @@
-"""Carrying out the rules that send changes to dimensions: defining tables, and filling them."""
+"""Carrying out the rules that send changes to dimensions: defining tables, and filling them.
+
+A rule's column list is matched against a change's keys as it is spelled. The stored names of tables
+and columns are lower case.
+"""
 
 from __future__ import annotations
 
@@ -7,76 +11,96 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import verbatim_fields
+from tallyhouse.functions.documents import text_fields
 from tallyhouse.functions.naming import SAFE_NAME, folded_name
-from tallyhouse.operators.routing import DIMENSION_SINK, MAX_SMALL_RULES, listed_fields
+from tallyhouse.operators.routing import DIMENSION_SINK, listed_fields
 from tallyhouse.operators.rows import evaluate_once
+from tallyhouse.schemas import CHANGE_FEED
 from tallyhouse.session import run_together
+from tallyhouse.sources.channels import Channel
 from tallyhouse.sources.dimensions import Dimension, DimensionStore
 from tallyhouse.sources.scratch import cached
 
 
-def _has_safe_names() -> Column:
-    """Whether a rule names a table and columns, all of letters, digits and underscores only."""
+def _column_names(listed: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(listed, F.lit("")), F.lit(SAFE_NAME), 0)
+
+
+def _has_safe_names(entry: str) -> Column:
     table = F.col("sink_table").rlike(rf"\A{SAFE_NAME}\z")
-    columns = F.col("sink_columns").rlike(rf"\A *{SAFE_NAME} *(?:, *{SAFE_NAME} *)*+\z")
+    columns = F.coalesce("sink_columns", F.lit("")).rlike(rf"\A *+{entry} *(?:, *+{entry} *)*+\z")
     return (table & columns).eqNullSafe(True)
 
 
+def is_complete_definition() -> Column:
+    """Whether a rule's table and each entry of its list are letters, digits and underscores."""
+    return _has_safe_names(SAFE_NAME)
+
+
+def can_take_changes() -> Column:
+    """Whether a rule's names are safe, blank entries aside, and no two would share a column."""
+    listed = F.col("sink_columns")
+    spelled, stored = (F.array_distinct(_column_names(c)) for c in (listed, folded_name(listed)))
+    return _has_safe_names(f"(?:{SAFE_NAME})?") & (F.size(spelled) == F.size(stored))
+
+
 def _key_column() -> Column:
     return F.coalesce("primary_key", F.lit("id"))
 
 
-def define_tables(store: DimensionStore, versions: DataFrame) -> DataFrame:
-    """Create or widen the table of each dimension rule, in order. Returns the rejected rules.
+def define_tables(store: DimensionStore, versions: DataFrame, is_valid: Column) -> DataFrame:
+    """Create or widen the table of each dimension rule that ``is_valid``. Returns the others.
 
-    A rule is rejected whole if it lacks a table or columns, or if any name in it is unsafe.
+    The rules are first folded to one definition per table, with columns in order of first mention.
     """
     rules = versions.where(~F.col("is_deleted") & (F.col("sink_type") == DIMENSION_SINK))
-    definitions = (
-        rules.where(_has_safe_names())
-        .groupBy("sink_table", "sink_columns", _key_column().alias("key"), "sink_extend")
-        .agg(F.min("seq").alias("seq"))
-        .orderBy("seq")
-        .take(MAX_SMALL_RULES + 1)
+    names = _column_names(folded_name(F.col("sink_columns")))
+    mention = F.struct("seq", "place", "name", _key_column().alias("key"), "sink_extend")
+    tables = (
+        rules.where(is_valid)
+        .select("*", F.posexplode_outer(names).alias("place", "name"))
+        .groupBy(folded_name(F.col("sink_table")).alias("table"), "name")
+        .agg(F.min(mention).alias("mention"))
+        .groupBy("table")
+        .agg(F.sort_array(F.collect_list("mention")))
     )
-    if len(definitions) > MAX_SMALL_RULES:
-        raise ValueError(f"the rules hold over {MAX_SMALL_RULES} different table definitions")
-    for rule in definitions:
-        columns = tuple(name.strip() for name in rule.sink_columns.split(","))
-        store.ensure(Dimension(rule.sink_table, columns, rule.key, rule.sink_extend))
-    return rules.where(~_has_safe_names()).drop("is_deleted")
+    for table, mentions in tables.toLocalIterator():
+        columns = tuple(mention.name for mention in mentions if mention.name)
+        store.ensure(Dimension(table, columns, mentions[0].key, mentions[0].sink_extend))
+    return rules.where(~is_valid).drop("is_deleted")
 
 
-def apply_routed_changes(store: DimensionStore, routed: DataFrame, batch: str) -> None:
-    """Upsert routed changes into the tables that :func:`define_tables` made for their rules."""
-    changes = _cell_changes(routed.where((F.col("route") == "dimension") & _has_safe_names()))
+def apply_routed_changes(
+    store: DimensionStore, quarantine: Channel, routed: DataFrame, batch: str
+) -> None:
+    """Upsert the changes routed to dimensions. Those whose rule cannot take them are set aside."""
+    changes = _cell_changes(routed.where(F.col("route") == "dimension"))
 
-    def upsert(name: str) -> None:
-        store.upsert(store.definition(name), changes.where(F.col("table") == name), batch)
+    def write(table: str | None) -> None:
+        rows = changes.where(F.col("table").eqNullSafe(table))
+        if table is None:
+            quarantine.append(rows.select("rejected.*"), batch)
+        else:
+            store.upsert(store.definition(table), rows, batch)
 
     with cached(changes):
         # One name per defined table at most.
         touched = changes.select("table").distinct().collect()
-        run_together(routed.sparkSession, [partial(upsert, row.table) for row in touched])
+        run_together(routed.sparkSession, [partial(write, row.table) for row in touched])
 
 
 def _cell_changes(routed: DataFrame) -> DataFrame:
-    """Each change that has a key, with its ``table``, ``row_key`` and the ``cells`` it sets."""
-    parsed = evaluate_once(routed, fields=verbatim_fields(F.col("after_image")))
-    entries = F.map_entries(listed_fields(F.col("fields")))
-    listed = parsed.withColumns(
-        {"names": F.transform(entries["key"], folded_name), "texts": entries["value"]}
-    )
-    # Stored names are lower case. Of two listed keys that differ only in case, the first counts.
-    names = F.array_distinct("names")
-    texts = F.transform(
-        names, lambda name: F.get("texts", (F.array_position("names", name) - 1).cast("int"))
+    """Each change's ``table``, ``row_key`` and ``cells``, or else its ``rejected`` record."""
+    is_valid = F.col("is_valid")
+    parsed = evaluate_once(
+        routed, fields=text_fields(F.col("after_image")), is_valid=can_take_changes()
     )
-    changes = listed.select(
-        folded_name(F.col("sink_table")).alias("table"),
+    cells = F.transform_keys(listed_fields(F.col("fields")), lambda name, _: folded_name(name))
+    changes = parsed.select(
+        F.when(is_valid, folded_name(F.col("sink_table"))).alias("table"),
         F.col("fields")[_key_column()].alias("row_key"),
         "seq",
-        F.map_from_arrays(names, texts).alias("cells"),
+        F.when(is_valid, cells).alias("cells"),
+        F.when(~is_valid, F.struct(*CHANGE_FEED.names)).alias("rejected"),
     )
-    return changes.where(F.col("row_key").isNotNull())
+    return changes.where(F.col("row_key").isNotNull() | F.col("table").isNull())

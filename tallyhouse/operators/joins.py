@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,6 @@ from tallyhouse.sources.scratch import materialize
 # A time bucket is this many join ranges wide, so one right row in eight lies in two buckets.
 _RANGES_PER_BUCKET = 8
 
-# A bucket's number needs no more bits than this, and the salts go into the bits above it. So the
-# layout of a stream's state is the same with and without hot keys.
-_BUCKET_BITS = 47
-_SALT_BITS = 8
-
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -70,8 +65,7 @@ def interval_join(
     earliest: timedelta,
     latest: timedelta,
     how: str = "inner",
-    hot_left: Collection = (),
-    hot_right: Collection = (),
+    salts: Sequence[int] = (1, 1),
 ) -> DataFrame:
     """Join rows of equal ``key`` whose right ``event_time`` less the left one lies in a range.
 
@@ -80,12 +74,15 @@ def interval_join(
     ``event_time`` is the right side's.
 
     A time bucket is part of the join key, so a key that is frequent on both sides is spread over
-    tasks and its rows meet only their neighbours in time. Keys with too many rows at a single
-    moment, on the one side or the other, are listed in ``hot_left`` or ``hot_right`` and salted.
+    tasks and its rows meet only their neighbours in time. In a batch, Spark itself splits a key
+    that is crowded at a single moment. A stream needs ``salts``: over how many tasks the left and
+    the right rows of every key are scattered. The other side is copied as many times.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"an interval join is inner or left, not {how}")
-    if how == "left" and hot_right:
+    if len(salts) != 2 or min(salts) < 1:
+        raise ValueError("the salts are two positive numbers, one for each side")
+    if how == "left" and salts[1] > 1:
         raise ValueError("a left join cannot repeat its left rows for salted right ones")
     if earliest > latest:
         raise ValueError("the join range ends before it starts")
@@ -96,8 +93,8 @@ def interval_join(
     )
     left = left.withColumn("_bucket", floor_div(at, width))
     right = right.withColumn("_bucket", F.explode(reachable))
-    left, right = _salt(left, right, key, hot_left, _BUCKET_BITS)
-    right, left = _salt(right, left, key, hot_right, _BUCKET_BITS + _SALT_BITS)
+    left, right = _salt(left, right, salts[0])
+    right, left = _salt(right, left, salts[1])
 
     left = left.withColumnRenamed("event_time", "_left_time")
     right = right.withColumnsRenamed({key: "_right_key", "_bucket": "_right_bucket"})
@@ -112,20 +109,17 @@ def interval_join(
     return joined.drop("_left_time", "_bucket", "_right_key", "_right_bucket")
 
 
-def _salt(
-    crowded: DataFrame, other: DataFrame, key: str, hot_keys: Collection, shift: int
-) -> tuple[DataFrame, DataFrame]:
-    """Scatter the hot keys' rows of one side over many buckets, and copy the other's to each."""
-    if not hot_keys:
-        return crowded, other
-    last_salt = F.when(F.col(key).isin(*hot_keys), (1 << _SALT_BITS) - 1).otherwise(0).cast("long")
+def _salt(scattered: DataFrame, copied: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Divide each bucket into ``count``. One side's rows go to one of them, the other's to all."""
+    if count == 1:
+        return scattered, copied
     # The task's number scatters even rows that are exact copies.
-    one_salt = F.xxhash64(*crowded.columns, F.spark_partition_id()).bitwiseAND(last_salt)
-    every_salt = F.explode(F.sequence(F.lit(0), last_salt))
-    bucket = F.col("_bucket") + F.shiftleft("_salt", shift)
+    one_salt = F.pmod(F.xxhash64(*scattered.columns, F.spark_partition_id()), F.lit(count))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    bucket = F.col("_bucket") * count + F.col("_salt")
     return tuple(
         side.withColumn("_salt", salt).withColumn("_bucket", bucket).drop("_salt")
-        for side, salt in ((crowded, one_salt), (other, every_salt))
+        for side, salt in ((scattered, one_salt), (copied, every_salt))
     )
 
 

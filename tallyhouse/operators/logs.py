@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import (
+    json_text,
     members_at,
     parse_document,
     text_at,
@@ -119,15 +120,15 @@ def split_lines(parsed: DataFrame, is_first_claim: Column) -> DataFrame:
     common = with_member(members_at(record, "common"), "is_new", F.lit("0").cast("variant"))
     corrected = with_member(members, "common", F.to_variant_object(common))
     whole = (
-        F.when(F.col("is_new") != claimed, F.to_json(corrected))
-        .when(loses_displays, F.to_json(members))
+        F.when(F.col("is_new") != claimed, json_text(corrected))
+        .when(loses_displays, json_text(members))
         .otherwise(F.col("line"))
     )
     item = F.col("item")
     stamped = with_member(
         item.try_cast("map<string,variant>"), "page_id", F.col("page_id").cast("variant")
     )
-    impression = F.coalesce(F.to_json(stamped), F.to_json(item))
+    impression = F.coalesce(json_text(stamped), json_text(item))
 
     # The line itself takes the place before its first item.
     items = F.when(loses_displays, F.col("displays").try_cast("array<variant>"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tallyhouse.functions.documents import text_fields
-from tallyhouse.functions.numbers import as_integer, floor_div
+from tallyhouse.functions.numbers import as_integer
 from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour, wall_clock
 from tallyhouse.operators.changes import image_columns
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.rows import evaluate_once, latest_per_key
-from tallyhouse.operators.skew import hot_values
 from tallyhouse.schemas import WIDE_ORDER, WIDE_PAYMENT
 
 # A line belongs to a header created at most this long before or after it.
@@ -29,6 +28,10 @@ PAYMENT_WINDOW = timedelta(minutes=30)
 # How far behind the newest event a header, line or payment may arrive in the live jobs.
 ORDER_DELAY = timedelta(seconds=2)
 
+# Nobody knows beforehand which order will be crowded. So a stream join scatters the lines of every
+# order over so many tasks, and its header or payment rows over so many. Each copies the other side.
+STREAM_SALTS = (8, 1)
+
 HEADER_COLUMNS = (
     "province_id",
     "order_status",
@@ -92,9 +95,10 @@ def sound_facts(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNull()).drop("problem")
 
 
-def timed_facts(facts: DataFrame) -> DataFrame:
+def timed_facts(facts: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """The stored facts with a readable time, with it as ``create_ts`` and ``event_time``."""
-    return sound_facts(check_facts(facts)).withColumn("event_time", F.timestamp_millis("create_ts"))
+    sound = sound_facts(check_facts(facts.drop("create_ts"), time_zone))
+    return sound.withColumn("event_time", F.timestamp_millis("create_ts"))
 
 
 def date_and_hour(time_zone: str = "UTC") -> list[Column]:
@@ -106,23 +110,11 @@ def date_and_hour(time_zone: str = "UTC") -> list[Column]:
     ]
 
 
-def crowded_orders(facts: DataFrame, column: str = "order_id") -> list[int]:
-    """The orders with too many rows in one minute for one task.
-
-    Those of the lines are the joins' ``hot_orders``, and those of the headers or payments their
-    ``resent_orders``. An id that is frequent over a long time is spread by time buckets anyway.
-    """
-    minute = floor_div(parse_time(F.col("create_time")), 60_000).alias("minute")
-    crowds = hot_values(facts, F.struct(column, minute))
-    return sorted({crowd[column] for crowd in crowds if None not in crowd.values()})
-
-
 def join_order_lines(
     headers: DataFrame,
     lines: DataFrame,
     line_range: timedelta = LINE_RANGE,
-    hot_orders: Collection[int] = (),
-    resent_orders: Collection[int] = (),
+    salts: Sequence[int] = (1, 1),
     time_zone: str = "UTC",
 ) -> DataFrame:
     """One row per header row and line row of an order whose ``event_time`` lie within range."""
@@ -140,15 +132,7 @@ def join_order_lines(
         "create_ts",
         "event_time",
     )
-    joined = interval_join(
-        line_side,
-        header_side,
-        "order_id",
-        earliest=-line_range,
-        latest=line_range,
-        hot_left=hot_orders,
-        hot_right=resent_orders,
-    )
+    joined = interval_join(line_side, header_side, "order_id", -line_range, line_range, salts=salts)
     return joined.select("*", *date_and_hour(time_zone)).drop("create_ts")
 
 
@@ -213,13 +197,14 @@ def join_payments(
     payments: DataFrame,
     wide_orders: DataFrame,
     window: timedelta = PAYMENT_WINDOW,
-    hot_orders: Collection[int] = (),
-    resent_orders: Collection[int] = (),
+    salts: Sequence[int] = (1, 1),
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """One row per payment and wide order line that it pays for within ``window``.
 
     ``user_id`` and ``total_amount`` are the payment's. The amount repeats on each line of an
-    order, so sums of revenue must use ``split_total_amount``.
+    order, so sums of revenue must use ``split_total_amount``. ``also`` names further columns of
+    the payments to keep.
     """
     order_side = wide_orders.withColumnRenamed("create_time", "order_create_time")
     payment_side = payments.select(
@@ -232,16 +217,9 @@ def join_payments(
         "user_id",
         "total_amount",
         "event_time",
+        *also,
     )
-    own = [name for name in WIDE_PAYMENT.names if name not in payment_side.columns]
+    own = [n for n in order_side.drop(*payment_side.columns).columns if n in WIDE_PAYMENT.names]
     order_side = order_side.select("order_id", *own, "event_time")
-    joined = interval_join(
-        order_side,
-        payment_side,
-        "order_id",
-        earliest=timedelta(0),
-        latest=window,
-        hot_left=hot_orders,
-        hot_right=resent_orders,
-    )
-    return joined.select(*WIDE_PAYMENT.names)
+    joined = interval_join(order_side, payment_side, "order_id", timedelta(0), window, salts=salts)
+    return joined.select(*[name for name in WIDE_PAYMENT.names if name in joined.columns], *also)

@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import is_object, members_at, parse_document, text_fields
+from tallyhouse.functions.documents import (
+    is_object,
+    json_text,
+    members_at,
+    parse_document,
+    text_fields,
+)
 from tallyhouse.operators.changes import (
     WRITE_OPS,
     change_type,
@@ -33,7 +39,7 @@ RULE_TARGET = ("sink_type", "sink_table", "sink_columns", "primary_key", "sink_e
 FACT_SINK = "kafka"
 DIMENSION_SINK = "hbase"
 
-# The most rule versions that are broadcast, or fetched to define tables.
+# The most rule versions that are broadcast.
 MAX_SMALL_RULES = 10_000
 
 
@@ -50,6 +56,11 @@ def rules_in_force(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, *RULE_KEY).where(~F.col("is_deleted")).drop("is_deleted")
 
 
+def in_force_throughout(versions: DataFrame) -> DataFrame:
+    """The newest version of each rule, made to hold for changes at any position."""
+    return latest_per_key(versions, *RULE_KEY).withColumn("seq", F.lit(-(2**63)))
+
+
 def written_rows(feed: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     """A database's inserts and updates, with their ``table_name`` and ``change_type``.
 
@@ -103,6 +114,6 @@ def with_payloads(routed: DataFrame) -> DataFrame:
     It is null where the image is not a JSON object.
     """
     image = F.col("after_image")
-    pruned = F.to_json(listed_fields(members_at(parse_document(image))))
+    pruned = json_text(listed_fields(members_at(parse_document(image))))
     payload = F.when(F.col("sink_type") == DIMENSION_SINK, pruned).when(is_object(image), image)
     return evaluate_once(routed, value=payload)

@@ -50,8 +50,3 @@ def cut_points(rows: DataFrame, key: Column, position: Column, force: bool = Fal
         .withColumn("number", F.monotonically_increasing_id())
         .toArrow()
     )
-
-
-def hot_values(rows: DataFrame, key: Column) -> list:
-    """The values of ``key`` that each fill a good part of a task or more."""
-    return cut_points(rows, key, F.monotonically_increasing_id())["key"].to_pylist()

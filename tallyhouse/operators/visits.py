@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import items_at, text_at
+from tallyhouse.functions.documents import items_at, member_text, text_at
+from tallyhouse.functions.numbers import difference
 from tallyhouse.functions.times import millis
 from tallyhouse.operators.logs import good_lines, is_launch, log_field
 from tallyhouse.operators.ordered import Step, last_before, next_value, scan
@@ -48,7 +49,7 @@ def entry_outcome(following: Column, window: timedelta = BOUNCE_WINDOW) -> Colum
     ``timeout``: nothing followed within the window. ``match``: a new visit began within it. Both
     are bounces. ``stayed``: the visit went on.
     """
-    timed_out = following.isNull() | (following["ts"] - F.col("ts") >= millis(window))
+    timed_out = following.isNull() | (difference(following["ts"], F.col("ts")) >= millis(window))
     outcome = F.when(timed_out, "timeout").when(following["is_entry"], "match").otherwise("stayed")
     return F.when(is_entry(), outcome)
 
@@ -84,8 +85,7 @@ def impressions(lines: DataFrame, click_window: timedelta = SESSION_GAP) -> Data
     record = F.col("record")
 
     def shown_item(item: Column) -> Column:
-        names = ("kind", "sku_id")
-        return F.struct(*[F.try_variant_get(item, f"$.{n}", "string").alias(n) for n in names])
+        return F.struct(*[member_text(item, name).alias(name) for name in ("kind", "sku_id")])
 
     views = (
         good_lines(lines)
@@ -101,7 +101,7 @@ def impressions(lines: DataFrame, click_window: timedelta = SESSION_GAP) -> Data
     followed = scan(views, ["mid"], VIEW_ORDER, following=next_value(F.struct("ts", "opened")))
     items = followed.select("*", F.posexplode("shown").alias("pos", "item"))
     clicked = (F.col("following.opened") == F.col("item.sku_id")) & (
-        F.col("following.ts") - F.col("ts") <= millis(click_window)
+        difference(F.col("following.ts"), F.col("ts")) <= millis(click_window)
     )
     return items.where(F.col("item.sku_id").isNotNull()).select(
         "seq",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallyhouse.functions.documents import verbatim_fields
+from tallyhouse.functions.documents import text_fields
 from tallyhouse.operators.changes import records_of
-from tallyhouse.operators.dimension_rules import define_tables
+from tallyhouse.operators.dimension_rules import define_tables, is_complete_definition
 from tallyhouse.operators.routing import rule_versions
 from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.schemas import DIMENSIONS, INT, TEXT, schema_of
@@ -24,7 +24,7 @@ _COLUMN_DESCRIPTION = schema_of(
 def merge_changes(store: DimensionStore, dimension: Dimension, records: DataFrame) -> None:
     """Upsert one source table's inserts and updates into a loaded dimension, without rules."""
     writes = records.where(F.col("op").isin("c", "u"))
-    parsed = evaluate_once(writes, cells=verbatim_fields(F.col("after_image")))
+    parsed = evaluate_once(writes, cells=text_fields(F.col("after_image")))
     changes = parsed.withColumn("row_key", F.col("cells")[dimension.key])
     store.upsert(dimension, changes.where(F.col("row_key").isNotNull()))
 
@@ -33,10 +33,10 @@ def describe_tables(spark: SparkSession, store: DimensionStore) -> DataFrame:
     """One row per table and column of the store."""
     rows = []
     for table in store.definitions():
-        fields = store.read(table).select(*table.stored_columns).schema
+        fields = store.read(table).select(*table.columns).schema
         for ordinal, field in enumerate(fields, start=1):
             kind, is_key = field.dataType.simpleString(), field.name == table.key.lower()
-            rows.append((table.name.lower(), field.name, ordinal, kind, is_key))
+            rows.append((table.name, field.name, ordinal, kind, is_key))
     return small_table(spark, rows, _COLUMN_DESCRIPTION)
 
 
@@ -44,7 +44,8 @@ def dim_create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the tables that the stored feed's rules call for, and describe their columns."""
     folder = scratch_folder(spark, "dimension-tables")
     store = DimensionStore(spark, f"{folder}/dimensions")
-    rejected = define_tables(store, rule_versions(read_table(spark, data_dir, "cdc_feed")))
+    versions = rule_versions(read_table(spark, data_dir, "cdc_feed"))
+    rejected = define_tables(store, versions, is_complete_definition())
     rejected.distinct().write.json(f"{folder}/rejected_rules")
     return describe_tables(spark, store)
 
@@ -58,4 +59,4 @@ def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     users = store.ensure(users.widened(("user_level",)))
     feed = read_table(spark, data_dir, "cdc_feed")
     merge_changes(store, users, records_of(feed, "shop.user_info"))
-    return store.read(users).select(*users.stored_columns, F.col(LAST_SEQ).alias("last_seq"))
+    return store.read(users).select(*users.columns, F.col(LAST_SEQ).alias("last_seq"))

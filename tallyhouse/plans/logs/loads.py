@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import integer_at, items_at, text_at
+from tallyhouse.functions.documents import integer_at, items_at, member_text, text_at
 from tallyhouse.functions.numbers import as_integer
 from tallyhouse.operators.logs import (
     corrected_flag,
@@ -28,7 +28,7 @@ def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     rows = rejected.select(
         "seq", "received_at", rejection_reason().alias("reason"), "line", day_of_receipt()
     )
-    return replace_partitions(rows, path, "dt").drop("dt")
+    return _replace_days(rows, lines, path).drop("dt")
 
 
 def load_page_views(lines: DataFrame, path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def load_page_views(lines: DataFrame, path: str) -> DataFrame:
         F.coalesce(displays, F.lit(0)).alias("n_displays"),
         day_of_receipt(),
     )
-    return replace_partitions(rows, path, "dt")
+    return _replace_days(rows, lines, path)
 
 
 def load_launches(lines: DataFrame, path: str) -> DataFrame:
@@ -56,7 +56,7 @@ def load_launches(lines: DataFrame, path: str) -> DataFrame:
         log_field("ts"),
         day_of_receipt(),
     )
-    return replace_partitions(rows, path, "dt")
+    return _replace_days(rows, lines, path)
 
 
 def load_impressions(lines: DataFrame, path: str) -> DataFrame:
@@ -68,14 +68,16 @@ def load_impressions(lines: DataFrame, path: str) -> DataFrame:
         day_of_receipt(),
         items_at(F.col("record"), "displays").alias("items"),
     )
-    kind, sku, theme = (
-        F.try_variant_get("item", f"$.{key}", "string") for key in ("kind", "sku_id", "theme")
-    )
+    kind, sku, theme = (member_text(F.col("item"), key) for key in ("kind", "sku_id", "theme"))
     rows = pages.select("*", F.posexplode_outer("items").alias("pos", "item")).withColumns(
         {"kind": kind, "sku_id": as_integer(sku), "theme": theme}
     )
     columns = ("seq", "pos", "mid", "page_id", "kind", "sku_id", "theme", "ts", "dt")
-    return replace_partitions(rows.where(F.col("pos").isNotNull()).select(*columns), path, "dt")
+    return _replace_days(rows.where(F.col("pos").isNotNull()).select(*columns), lines, path)
+
+
+def _replace_days(rows: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    return replace_partitions(rows, path, "dt", covering=lines.select(day_of_receipt()))
 
 
 def repair_new_flags(lines: DataFrame, keep_first: bool = True) -> DataFrame:

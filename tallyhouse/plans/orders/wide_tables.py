@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import truncating_div
-from tallyhouse.functions.times import parse_time, utc_date
+from tallyhouse.functions.times import parse_time, utc_date, wall_clock
 from tallyhouse.operators.changes import keyed_changes, records_of
 from tallyhouse.operators.joins import interval_join, lookup, skew_join
 from tallyhouse.operators.orders import (
     LINE_RANGE,
+    check_facts,
     date_and_hour,
     enrich_order_lines,
     join_order_lines,
@@ -25,7 +26,7 @@ from tallyhouse.periods import REPORT_TIME
 from tallyhouse.schemas import MONEY, WIDE_ORDER
 from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.scratch import materialize, scratch_folder
-from tallyhouse.sources.tables import read_table, read_tables, replace_partitions
+from tallyhouse.sources.tables import read_partitions, read_table, read_tables, replace_partitions
 
 # The columns whose gaps are filled from older wide rows of the same line.
 _FILLED_FROM_HEADERS = (
@@ -55,22 +56,52 @@ def backfill_wide_orders(
     lines: DataFrame,
     dimensions: Mapping[str, DataFrame],
     path: str,
-    as_of: datetime = REPORT_TIME,
+    as_of: datetime | None = None,
+    time_zone: str = "UTC",
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Store the rows that the wide order stream would give, replacing the days they cover.
+    """Store the rows that the wide order stream would give, replacing the days of the headers.
 
     For long periods this is far cheaper than a replay, as no row passes through streaming state.
     It needs no salt either, because adaptive execution splits a crowded order in a batch join.
+    Ages are taken at ``as_of``, by default now. Rows without a readable time are added to the
+    tables ``order_headers`` and ``order_lines`` in the folder ``quarantine``.
     """
-    joined = join_order_lines(timed_facts(headers), timed_facts(lines))
-    return replace_partitions(enrich_order_lines(joined, dimensions, as_of), path, "create_date")
+    _set_aside(quarantine, time_zone, order_headers=headers, order_lines=lines)
+    headers, lines = timed_facts(headers, time_zone), timed_facts(lines, time_zone)
+    joined = join_order_lines(headers, lines, time_zone=time_zone)
+    wide = enrich_order_lines(joined, dimensions, as_of or datetime.now(timezone.utc))
+    day, _ = date_and_hour(time_zone)
+    return replace_partitions(wide, path, "create_date", headers.select(day))
 
 
-def backfill_wide_payments(payments: DataFrame, wide_orders: DataFrame, path: str) -> DataFrame:
-    """Store the rows that the wide payment stream would give, replacing their ``order_date``."""
-    wide = join_payments(timed_facts(payments), timed_facts(wide_orders))
-    order_date = utc_date(parse_time(F.col("order_create_time")))
-    return replace_partitions(wide.withColumn("order_date", order_date), path, "order_date")
+def backfill_wide_payments(
+    payments: DataFrame,
+    wide_orders: DataFrame,
+    path: str,
+    time_zone: str = "UTC",
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Store the rows that the wide payment stream would give, replacing the orders' days.
+
+    Payments without a readable time are added to the table ``payments`` in ``quarantine``.
+    """
+
+    def local_date(name: str) -> Column:
+        return utc_date(wall_clock(parse_time(F.col(name), time_zone), time_zone))
+
+    _set_aside(quarantine, time_zone, payments=payments)
+    wide = join_payments(timed_facts(payments, time_zone), timed_facts(wide_orders, time_zone))
+    dated = wide.withColumn("order_date", local_date("order_create_time"))
+    days = wide_orders.select(local_date("create_time"))
+    return replace_partitions(dated, path, "order_date", days)
+
+
+def _set_aside(quarantine: str | None, time_zone: str, **tables: DataFrame) -> None:
+    if quarantine is not None:
+        for name, facts in tables.items():
+            dirty = check_facts(facts, time_zone).where(F.col("problem").isNotNull())
+            dirty.drop("create_ts").write.mode("append").parquet(f"{quarantine}/{name}")
 
 
 def merge_repeated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -121,7 +152,7 @@ def refresh_brand_names(feed: DataFrame, path: str) -> DataFrame:
     names = materialize(latest_per_key(renames, "id"), "brand-names")
 
     def stored() -> DataFrame:
-        return spark.read.schema(WIDE_ORDER).parquet(path)
+        return read_partitions(spark, path, WIDE_ORDER, "create_date")
 
     compared = lookup(stored(), names, "tm_id", {"new": F.struct("name")}).withColumn(
         "refreshed", F.col("new").isNotNull() & ~F.col("new.name").eqNullSafe(F.col("tm_name"))
@@ -135,8 +166,10 @@ def refresh_brand_names(feed: DataFrame, path: str) -> DataFrame:
     rewritten = materialize(rewritten, "refreshed-days")
     replace_partitions(rewritten.select(*WIDE_ORDER.names), path, "create_date")
 
-    untouched = stored().where(~is_affected).withColumn("refreshed", F.lit(False))
-    return rewritten.unionByName(untouched)
+    line = F.struct("create_date", "order_id", "detail_id", "tm_id").alias("line")
+    renamed = rewritten.where("refreshed").select(line, "refreshed").distinct()
+    read_back = skew_join(stored().select("*", line), renamed, ["line"], "left")
+    return read_back.drop("line").fillna({"refreshed": False})
 
 
 def freight_shares(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -181,7 +214,7 @@ def _stored_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def order_wide_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows of the stored orders, read back from a table with one folder per day."""
     dimensions, path = read_dimensions(spark, data_dir), scratch_folder(spark, "wide-orders")
-    return backfill_wide_orders(*_stored_orders(spark, data_dir), dimensions, path)
+    return backfill_wide_orders(*_stored_orders(spark, data_dir), dimensions, path, REPORT_TIME)
 
 
 def payment_wide_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +232,7 @@ def order_wide_coalesce(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_wide_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide orders, then carry the stored feed's brand renames into them."""
     dimensions, path = read_dimensions(spark, data_dir), scratch_folder(spark, "wide-orders")
-    backfill_wide_orders(*_stored_orders(spark, data_dir), dimensions, path)
+    backfill_wide_orders(*_stored_orders(spark, data_dir), dimensions, path, REPORT_TIME)
     rows = refresh_brand_names(read_table(spark, data_dir, "cdc_feed"), path)
     return rows.select("detail_id", "order_id", "create_date", "tm_id", "tm_name", "refreshed")
 

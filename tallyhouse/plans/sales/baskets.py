@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import latest_per_key, union_all
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
@@ -18,7 +19,7 @@ from tallyhouse.sources.tables import read_table
 _MAX_SET_ASIDE = 63
 
 
-def frequent_sets(lines: DataFrame, min_orders: int = 5) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_orders: int = 5, block: int = 256) -> DataFrame:
     """The pairs and triples of products in at least ``min_orders`` orders, with their lift.
 
     Three exact shortcuts keep large orders and popular products cheap. Rare products are removed
@@ -39,13 +40,10 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     members = skew_join(items.where(bit == 0), frequent, ["sku_id"])
     members = members.select("order_id", F.struct("n", "sku_id", "aside").alias("item"))
 
-    # Spread by basket and member together, so that neither a large one nor a popular one piles up.
-    with_first = _extend(members, ["order_id"], "first").repartition("order_id", "first")
-    seconds = with_first.select("order_id", "first", F.explode("rest").alias("item"))
+    seconds = _pair_up(members, ["order_id"], "first", block)
     pairs = materialize(_frequent(seconds, ["first", "item"], min_orders), "frequent-pairs")
     in_pairs = seconds.join(pairs, ["first", "item"], "semi")
-    with_second = _extend(in_pairs, ["order_id", "first"], "second")
-    thirds = with_second.select("first", "second", F.explode("rest").alias("item"))
+    thirds = _pair_up(in_pairs, ["order_id", "first"], "second", block)
     triples = _frequent(thirds, ["first", "second", "item"], min_orders)
 
     n_baskets = sizes.count()
@@ -58,12 +56,23 @@ def frequent_sets(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     )
 
 
-def _extend(members: DataFrame, basket: list[str], name: str) -> DataFrame:
-    """Each ``item`` of a basket as ``name``, with the basket's more frequent items as ``rest``."""
-    lists = members.groupBy(*basket).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    picked = lists.select("*", F.posexplode("items").alias("index", name))
-    rest = F.slice("items", F.col("index") + 2, F.size("items")).alias("rest")
-    return picked.where(F.col("index") + 1 < F.size("items")).select(*basket, name, rest)
+def _pair_up(members: DataFrame, basket: list[str], name: str, block: int) -> DataFrame:
+    """Each item of a basket as ``name``, with each more frequent ``item`` of that basket.
+
+    A basket is dealt into blocks of about ``block`` items, and every two blocks meet under a key of
+    their own. A usual basket is one block, and a huge one is shared among many tasks.
+    """
+    members = materialize(members, "basket-members")
+    blocks = members.groupBy(*basket).agg(F.ceil(F.count("*") / block).alias("blocks"))
+    sized = skew_join(members, blocks, basket)
+    own = F.pmod(F.xxhash64("item.sku_id"), F.col("blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = sized.select(*basket, own.alias("row"), every.alias("column"), F.col("item").alias(name))
+    right = sized.select(*basket, every.alias("row"), own.alias("column"), "item")
+    # Spark would size the tasks by their small input, not by the pairs that they make.
+    tile, tasks = [*basket, "row", "column"], shuffle_partitions(members.sparkSession)
+    paired = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
+    return paired.where(F.col(name) < F.col("item")).drop("row", "column")
 
 
 def _frequent(occurrences: DataFrame, names: list[str], min_orders: int) -> DataFrame:

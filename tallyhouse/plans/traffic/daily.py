@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date, wall_clock
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import union_all
 from tallyhouse.operators.visits import (
     BOUNCE_WINDOW,
@@ -64,15 +65,16 @@ def backfill_unique_visits(page_log: DataFrame, path: str, time_zone: str = "UTC
     )
     entry = [f"entry.{name}" for name in ("seq", "ts", "page_id", "channel", "user_id")]
     rows = visits.select("mid", "visit_date", *entry, "n_entries")
-    return replace_partitions(rows, path, "visit_date")
+    return replace_partitions(rows, path, "visit_date", timed_views(page_log).select(visit_date))
 
 
 def backfill_bounces(
     page_log: DataFrame, path: str, window: timedelta = BOUNCE_WINDOW
 ) -> DataFrame:
-    """Store the bounces among all stored views, late ones included, replacing their UTC days."""
-    bounced = bounces(timed_views(page_log), window)
-    return replace_partitions(bounced.withColumn("dt", utc_date(F.col("ts"))), path, "dt")
+    """Store the bounces among all stored views, late ones included, replacing the views' days."""
+    views, day = timed_views(page_log), utc_date(F.col("ts")).alias("dt")
+    bounced = bounces(views, window).select("*", day)
+    return replace_partitions(bounced, path, "dt", views.select(day))
 
 
 def funnel_by_day(page_log: DataFrame, stages: Sequence[str] = PURCHASE_STAGES) -> DataFrame:
@@ -90,7 +92,8 @@ def funnel_by_day(page_log: DataFrame, stages: Sequence[str] = PURCHASE_STAGES)
     for number, page in enumerate(stages, start=1):
         chances = views.where(F.col("page_id") == page)
         if reached is not None:
-            chances = chances.join(reached, ["mid", "dt"]).where(F.col("position") > F.col("since"))
+            chances = skew_join(chances, reached, ["mid", "dt"])
+            chances = chances.where(F.col("position") > F.col("since"))
         reached = chances.groupBy("mid", "dt").agg(F.min("position").alias("since"))
         arrivals.append(reached.select("dt", F.lit(number).alias("stage_no"), "since"))
     counts = union_all(arrivals).groupBy("dt", "stage_no").agg(F.count("since").alias("n_devices"))

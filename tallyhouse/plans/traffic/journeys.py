@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import count_sum
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.ordered import previous_value
+from tallyhouse.operators.ordered import previous_value, scan, sum_before
 from tallyhouse.operators.visits import VIEW_ORDER, is_entry, timed_views, with_visits
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
@@ -48,7 +50,8 @@ def common_paths(page_log: DataFrame, top: int = 100, long_visit: int = 10_000)
 
     A crawler's visit can be too long to hold in one task. Equal paths have equal lengths, so a
     visit of over ``long_visit`` steps is spelled out only if enough visits share its length for it
-    to make the list.
+    to make the list. Even then its steps are put in order in pieces of that size, by many tasks,
+    and only the finished text of its path comes together.
     """
     views = timed_views(page_log).withColumn("page", F.coalesce("page_id", F.lit("?")))
     visited = with_visits(views, page_before=previous_value(F.col("page")))
@@ -67,7 +70,8 @@ def common_paths(page_log: DataFrame, top: int = 100, long_visit: int = 10_000)
         needed = fewest if n_leaders == top else 0
         shared_lengths = long.groupBy("n_steps").count().where(F.col("count") >= needed)
         contenders = long.join(shared_lengths, "n_steps", "semi")
-        paths = leaders.union(_count_paths(_matching(steps, contenders, "semi")))
+        pieces = _in_pieces(_matching(steps, contenders, "semi"), long_visit)
+        paths = leaders.union(_count_paths(pieces, ["piece"]))
     else:
         paths = _count_paths(steps)
 
@@ -87,9 +91,20 @@ def _matching(steps: DataFrame, visits: DataFrame, how: str) -> DataFrame:
     return skew_join(steps.withColumn("listed", F.struct(*_VISIT)), listed, ["listed"], how)
 
 
-def _count_paths(steps: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*VIEW_ORDER, "page")))
-    paths = steps.groupBy(*_VISIT).agg(F.array_join(in_order["page"], ">").alias("page_path"))
+def _in_pieces(steps: DataFrame, size: int) -> DataFrame:
+    """Each numbered ``piece`` of so many steps of a visit, spelled out as if it were one page."""
+    steps = materialize(steps, "long-visit-steps")
+    numbered = scan(steps, _VISIT, VIEW_ORDER, number=sum_before(F.lit(1)))
+    piece = F.floor(F.col("number") / size).alias("piece")
+    return numbered.groupBy(*_VISIT, piece).agg(_spelled(VIEW_ORDER).alias("page"))
+
+
+def _spelled(order: Sequence[str]) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "page")))["page"], ">")
+
+
+def _count_paths(steps: DataFrame, order: Sequence[str] = VIEW_ORDER) -> DataFrame:
+    paths = steps.groupBy(*_VISIT).agg(_spelled(order).alias("page_path"))
     return paths.groupBy("page_path").agg(F.count("*").alias("n_visits"))
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import floor_div
+from tallyhouse.functions.numbers import difference, floor_div
 from tallyhouse.functions.times import millis
 from tallyhouse.operators.ordered import first_after, max_before, next_value, scan, sum_before
 from tallyhouse.operators.visits import (
@@ -26,7 +26,7 @@ from tallyhouse.sources.tables import read_table
 def _with_lateness(views: DataFrame) -> DataFrame:
     """Add ``behind_ms``: how far a view's time trails the newest one that arrived before it."""
     progressed = scan(views, [], ["seq"], newest_ts=max_before(F.col("ts")))
-    behind = F.coalesce("newest_ts", "ts") - F.col("ts")
+    behind = difference(F.coalesce("newest_ts", "ts"), F.col("ts"))
     return progressed.withColumn("behind_ms", behind).drop("newest_ts")
 
 
@@ -79,9 +79,10 @@ def bursting_devices(
     views = views.join(materialize(candidates, "busy-devices"), "mid", "semi")
 
     rise = F.struct(F.col("ts").alias("at"), F.lit(1).alias("change"))
-    fall = F.struct((F.col("ts") + width).alias("at"), F.lit(-1).alias("change"))
+    fall = F.struct(F.try_add("ts", F.lit(width)).alias("at"), F.lit(-1).alias("change"))
     changes = (
         views.select("mid", F.inline(F.array(rise, fall)))
+        .dropna()
         .groupBy("mid", "at")
         .agg(F.sum("change").alias("change"))
     )

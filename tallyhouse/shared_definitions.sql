@@ -106,6 +106,24 @@ routed AS (
       ON r.source_table = c.table_name AND r.operate_type = c.change_type AND c.seq >= r.seq
 ),
 
+-- The upserts of valid rules, and the newest value of each cell that they write.
+upserts AS (
+    SELECT seq, new, sink_columns, lower(sink_table) AS sink_table,
+           new ->> coalesce(primary_key, 'id') AS row_key
+    FROM (SELECT *, [trim(name) FOR name IN coalesce(sink_columns, []) IF trim(name) <> ''] AS names
+          FROM routed)
+    WHERE route = 'dimension' AND row_key IS NOT NULL AND regexp_full_match(sink_table, '\w+')
+      AND len([name FOR name IN names IF NOT regexp_full_match(name, '\w+')]) = 0
+      AND list_unique(names) = list_unique([lower(name) FOR name IN names])
+),
+cells AS (
+    SELECT sink_table, row_key, lower(name) AS column_name,
+           arg_max_null(new ->> name, seq) AS cell_value
+    FROM (SELECT *, unnest(json_keys(new)) AS name FROM upserts)
+    WHERE list_contains(sink_columns, name)
+    GROUP BY ALL
+),
+
 -- Every readable time text in the tables, in epoch milliseconds.
 readable_times AS (
     SELECT create_time,

@@ -2,40 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from tallyhouse.sources.channels import encode_messages
 
-from tallyhouse.sources.channels import Channel, encode_messages
-from tallyhouse.sources.scratch import cached
 
+def print_batch(rows: DataFrame, label: str, batch: str, limit: int | None = None) -> None:
+    """Print a batch's size and each of its records as JSON, or only the first ``limit`` of them.
 
-@dataclass(frozen=True)
-class Tap(Channel):
-    """A channel that passes everything on, and prints each batch's size and first records.
-
-    Spark's console sink gathers whole batches in one process. This fetches only what it prints.
+    Spark's console sink gathers whole batches in one process. This holds one partition at a time.
     """
-
-    channel: Channel
-    label: str
-    shown_rows: int = 20
-
-    def create(self, spark: SparkSession) -> None:
-        self.channel.create(spark)
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return self.channel.read(spark, schema)
-
-    def stream(
-        self, spark: SparkSession, schema: StructType, batch_size: int | None = None
-    ) -> DataFrame:
-        return self.channel.stream(spark, schema, batch_size)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            self.channel.append(rows, batch)
-            print(f"{self.label}> batch {batch}: {rows.count()} records")
-            for message in encode_messages(rows).take(self.shown_rows):
-                print(f"{self.label}> {message.value}")
+    print(f"{label}> batch {batch}: {rows.count()} records")
+    messages = encode_messages(rows).select("value")
+    for message in messages.toLocalIterator() if limit is None else messages.take(limit):
+        print(f"{label}> {message.value}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -28,7 +29,7 @@ _LARGE_BYTES = 10 << 20
 class Dimension:
     """A dimension's definition. Every column holds text.
 
-    Names are stored in lower case; here they keep the spelling they were first given in.
+    The names of table and columns are put in lower case, and a repeated column counts once.
     ``extend`` holds the configuration's storage options, which are recorded but never executed.
     """
 
@@ -41,17 +42,13 @@ class Dimension:
         unsafe = [name for name in (self.name, *self.columns) if not is_safe_name(name)]
         if unsafe:
             raise ValueError(f"unsafe table or column names: {unsafe}")
+        columns = tuple(dict.fromkeys(map(str.lower, self.columns)))
+        object.__setattr__(self, "name", self.name.lower())
+        object.__setattr__(self, "columns", columns)
 
-    def widened(self, columns: tuple[str, ...] = ()) -> Dimension:
-        """This definition with the columns it lacks appended, and none twice."""
-        spellings: dict[str, str] = {}
-        for column in (*self.columns, *columns):
-            spellings.setdefault(column.lower(), column)
-        return replace(self, columns=tuple(spellings.values()))
-
-    @property
-    def stored_columns(self) -> list[str]:
-        return [column.lower() for column in self.columns]
+    def widened(self, columns: Sequence[str]) -> Dimension:
+        """This definition with the columns it lacks appended."""
+        return replace(self, columns=(*self.columns, *columns))
 
 
 class DimensionStore:
@@ -93,14 +90,14 @@ class DimensionStore:
         current = self.definition(wanted.name)
         updated = (current or wanted).widened(wanted.columns)
         if updated != current:
-            folder = self._root / f"{updated.name.lower()}/{_DEFINITIONS}"
+            folder = self._root / f"{updated.name}/{_DEFINITIONS}"
             folder.add_file(f"{len(updated.columns):06d}.json", json.dumps(asdict(updated)))
         return updated
 
     def load(self, dimension: Dimension, rows: DataFrame) -> None:
         """Store a table's starting rows, once. Any change takes precedence over them."""
         stored = [F.col(dimension.key).alias(ROW_KEY), F.lit(None).cast(LONG).alias(LAST_SEQ)]
-        for column in dimension.stored_columns:
+        for column in dimension.columns:
             stored += [F.col(column), F.lit(_BEFORE_ANY_CHANGE).alias(_seq_of(column))]
         self._table(dimension).upsert(rows.select(*stored), "starting-rows")
 
@@ -110,7 +107,7 @@ class DimensionStore:
         A column absent from ``cells`` keeps its value; one mapped to null is cleared.
         """
         stored = [F.col("row_key").alias(ROW_KEY), F.col("seq").alias(LAST_SEQ)]
-        for column in dimension.stored_columns:
+        for column in dimension.columns:
             set_at = F.when(F.map_contains_key("cells", column), F.col("seq"))
             stored += [F.col("cells")[column].alias(column), set_at.alias(_seq_of(column))]
         self._table(dimension).upsert(changes.select(*stored), batch)
@@ -118,26 +115,35 @@ class DimensionStore:
     def read(self, dimension: Dimension, keys: DataFrame | None = None) -> DataFrame:
         """The current rows with :data:`ROW_KEY` and :data:`LAST_SEQ`; only ``keys``, if given."""
         rows = self._table(dimension).read(None if keys is None else keys.toDF(ROW_KEY))
-        return rows.select(*dimension.stored_columns, ROW_KEY, LAST_SEQ)
+        return rows.select(*dimension.columns, ROW_KEY, LAST_SEQ)
 
     def cells(self) -> DataFrame:
         """Every non-null cell of every table."""
         names = ("sink_table", "row_key", "column_name", "cell_value")
         cells = empty_table(self._spark, text_schema(*names))
-        for dimension in self.definitions():
-            row = F.map_from_arrays(
-                F.lit(list(dimension.columns)), F.array(*dimension.stored_columns)
-            )
+        for dimension in filter(lambda table: table.columns, self.definitions()):
+            row = F.map_from_arrays(F.lit(list(dimension.columns)), F.array(*dimension.columns))
             table = self.read(dimension).select(F.lit(dimension.name), ROW_KEY, F.explode(row))
             cells = cells.union(table)
         return cells.where(F.col("cell_value").isNotNull())
 
+    def offer_views(self, expected: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Make each table, as it stands now, a view of its name with its columns and ``@key``.
+
+        The ``expected`` tables and columns read as empty until a rule creates them.
+        """
+        tables = {dimension.name: dimension for dimension in self.definitions()}
+        for name, columns in (expected or {}).items():
+            tables[name.lower()] = tables.get(name.lower(), Dimension(name, ())).widened(columns)
+        for name, dimension in tables.items():
+            self.read(dimension).drop(LAST_SEQ).createOrReplaceTempView(f"`{name}`")
+
     def _table(self, dimension: Dimension) -> KeyedTable:
-        columns = dimension.stored_columns
+        columns = dimension.columns
         bookkeeping = {ROW_KEY: TEXT, LAST_SEQ: LONG, **{_seq_of(c): LONG for c in columns}}
         return KeyedTable(
             self._spark,
-            f"{self._root}/{dimension.name.lower()}",
+            f"{self._root}/{dimension.name}",
             schema_of(text_schema(*columns), **bookkeeping),
             partial(_newest_cells, columns=columns),
         )
@@ -147,7 +153,7 @@ def _seq_of(column: str) -> str:
     return column + LAST_SEQ
 
 
-def _newest_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
+def _newest_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     newest = [F.max(LAST_SEQ).alias(LAST_SEQ)]
     for column in columns:
         set_at = _seq_of(column)
@@ -155,6 +161,19 @@ def _newest_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.groupBy(ROW_KEY).agg(*newest)
 
 
+def query_dimensions(
+    spark: SparkSession,
+    location: str,
+    query: str,
+    expected: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Run SQL over the dimensions in a store, each under its own name and as it stands now."""
+    if not SharedPath(spark, location).exists():
+        raise FileNotFoundError(f"no dimensions at {location}")
+    DimensionStore(spark, location).offer_views(expected)
+    return spark.sql(query)
+
+
 def read_dimension(
     spark: SparkSession, location: str, name: str, keys: DataFrame | None = None
 ) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import apply_defaults
+from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.scratch import materialize
 
 _JSON_TABLES = ("ods_base_log", "cdc_feed")
 
@@ -59,12 +61,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+def replace_partitions(
+    rows: DataFrame, path: str, column: str, covering: DataFrame | None = None
+) -> DataFrame:
     """Replace the folders of the ``column`` values in ``rows``, and return the table's scan.
 
-    Other folders stay as they are. Rebalancing gives each folder a few full files, and spreads a
-    value that holds much of the table over many writers.
+    ``covering`` lists the values that were computed. Spark replaces only folders that it writes to,
+    so a stored one among them that now has no rows gets a single row of nulls, which
+    :func:`read_partitions` skips. Other folders stay as they are. Rebalancing gives each folder a
+    few full files, and spreads a value that holds much of the table over many writers.
     """
+    spark, schema = rows.sparkSession, rows.schema
+    if covering is not None and SharedPath(spark, path).names():
+        rows = materialize(rows, "replacement")
+        stored = read_partitions(spark, path, schema, column).select(column)
+        emptied = stored.intersect(covering).subtract(rows.select(column))
+        rows = rows.unionByName(materialize(emptied, "emptied"), allowMissingColumns=True)
     (
         rows.hint("rebalance", column)
         .write.mode("overwrite")
@@ -72,4 +84,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
         .partitionBy(column)
         .parquet(path)
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_partitions(spark, path, schema, column)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str) -> DataFrame:
+    """Scan a table that :func:`replace_partitions` keeps."""
+    stored = spark.read.schema(schema).parquet(path).select(*schema.names)
+    return stored.dropna(how="all", subset=stored.drop(column).columns)

@@ -1,10 +1,2 @@
--- The newest non-null value of every dimension cell. Rules with unsafe names write nothing.
-WITH cells AS (
-    SELECT *, new ->> coalesce(primary_key, 'id') AS row_key, unnest(json_keys(new)) AS column_name
-    FROM routed
-    WHERE route = 'dimension' AND regexp_full_match(sink_table, '\w+')
-      AND list_bool_and([regexp_full_match(trim(name), '\w+') FOR name IN sink_columns])
-)
-SELECT sink_table, row_key, column_name, arg_max_null(new ->> column_name, seq) AS cell_value
-FROM cells WHERE row_key IS NOT NULL AND list_contains(sink_columns, column_name)
-GROUP BY ALL HAVING cell_value IS NOT NULL
+-- Every dimension cell whose newest value is not null.
+SELECT * FROM cells WHERE cell_value IS NOT NULL

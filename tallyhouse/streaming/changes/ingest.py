@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tallyhouse.operators.changes import (
     change_type,
     database_name,
     envelope,
+    is_from,
+    is_unreadable_message,
     keyed_changes,
     open_envelopes,
     record_problem,
@@ -21,12 +24,12 @@ from tallyhouse.operators.changes import (
 )
 from tallyhouse.operators.routing import SHOP_DATABASE
 from tallyhouse.operators.rows import union_all
-from tallyhouse.schemas import CHANGE_FEED, LONG, TEXT, TIMESTAMP, schema_of
+from tallyhouse.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.channels import MESSAGE, Channel, open_topic
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, without_copies
+from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, write_changes
 from tallyhouse.streaming.job import Job, Run, new_replay, open_quarantine
 
 CHANGE_TOPIC = "ods_base_db"
@@ -43,20 +46,22 @@ def start_change_ingest(
     """Publish each change of the listed ``databases`` once, as an envelope, to ``ods_base_db``.
 
     An entry of the list may also name a single ``database.table``. Records with an unknown
-    operation or a broken image are quarantined unchanged.
+    operation or a broken image, and messages that cannot be read, are quarantined unchanged.
     """
     job = Job(spark, "change_ingest", run)
     topic, quarantine = open_topic(output, CHANGE_TOPIC), open_quarantine(output, job.name)
     topic.create(spark)
+    quarantine.create(spark)
+    append = job.tapped(CHANGE_TOPIC, topic.append)
 
     def publish(records: DataFrame, batch: str) -> None:
         with cached(records.withColumn("problem", record_problem())) as checked:
             sound = checked.where(F.col("problem").isNull())
-            topic.append(_envelopes(sound, F.col("before_image"), F.col("after_image")), batch)
+            append(_envelopes(sound, F.col("before_image"), F.col("after_image")), batch)
             quarantine.append(checked.where(F.col("problem").isNotNull()), batch)
 
-    records = records_of(read_changes(job, source), *databases)
-    return job.write("envelopes", without_copies(records, remember), publish, "update")
+    records = read_changes(job, source).where(is_from(databases) | is_unreadable_message())
+    return write_changes(job, "envelopes", records, remember, publish)
 
 
 def start_change_bootstrap(
@@ -73,26 +78,30 @@ def start_change_bootstrap(
     inserts at position 0 and before any change; the feed's own snapshot records are skipped.
     """
     job = Job(spark, "change_bootstrap", run)
-    topic = open_topic(output, CHANGE_TOPIC)
+    append = job.tapped(CHANGE_TOPIC, open_topic(output, CHANGE_TOPIC).append)
     progress = SharedPath(spark, job.folder)
     if not (progress / "snapshot-sent").exists():
         existing = [_snapshot(name, spark.read.parquet(path)) for name, path in snapshots.items()]
-        topic.append(union_all(existing), "-".join(["snapshot", *sorted(snapshots)])[:200])
+        tables = sha256(repr(sorted(snapshots)).encode()).hexdigest()
+        append(union_all(existing), f"snapshot-{tables}")
         progress.add_file("snapshot-sent", "")
 
     def readable(image: str) -> Column:
         return F.when(is_object(F.col(image)), F.col(image))
 
+    def publish(records: DataFrame, batch: str) -> None:
+        changes = keyed_changes(records)
+        messages = _envelopes(changes, readable("before_image"), readable("after_image"))
+        append(messages.withColumn("phase", F.lit("change")), batch)
+
     records = records_of(read_changes(job, source), *snapshots).where(F.col("op") != "r")
-    changes = without_copies(keyed_changes(records).select(*CHANGE_FEED.names), remember)
-    messages = _envelopes(changes, readable("before_image"), readable("after_image"))
-    messages = messages.withColumn("phase", F.lit("change"))
-    return job.write("changes", messages, topic.append, "update")
+    return write_changes(job, "changes", records, remember, publish)
 
 
 def _envelopes(records: DataFrame, before: Column, after: Column) -> DataFrame:
     value = envelope(database_name(), table_name(), change_type(), before, after)
-    return records.select("seq", "captured_at", value.alias("value"))
+    lacks_after = after.isNull().alias("lacks_after")
+    return records.select("seq", "captured_at", lacks_after, value.alias("value"))
 
 
 def _snapshot(source_table: str, rows: DataFrame) -> DataFrame:

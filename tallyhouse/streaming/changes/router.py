@@ -3,20 +3,37 @@
 Every version of every rule is kept in a small table beside the checkpoint. A batch adds its own
 rule changes to it first, so each change meets the rule in force at its own position, however the
 feed is cut into batches.
+
+Positions in a separate ``rule_source`` say nothing about those of the changes, so its rules apply
+from the batch in which they arrive. If both streams are numbered by one log, say so with
+``shared_positions``.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.changes import change_type, is_from, records_of
-from tallyhouse.operators.dimension_rules import apply_routed_changes, define_tables
+from tallyhouse.functions.documents import is_object
+from tallyhouse.operators.changes import (
+    WRITE_OPS,
+    change_type,
+    is_from,
+    is_unreadable_message,
+    records_of,
+)
+from tallyhouse.operators.dimension_rules import (
+    apply_routed_changes,
+    can_take_changes,
+    define_tables,
+)
 from tallyhouse.operators.routing import (
     RULE_TABLE,
     SHOP_DATABASE,
+    in_force_throughout,
     route_changes,
     rule_versions,
     with_payloads,
@@ -24,12 +41,12 @@ from tallyhouse.operators.routing import (
 )
 from tallyhouse.operators.rows import union_all
 from tallyhouse.schemas import CHANGE_FEED, LONG, schema_of, text_schema
-from tallyhouse.sources.channels import TOPIC_NAME, Channel, ParquetFolder, publish_by_topic
-from tallyhouse.sources.dimensions import DimensionStore
+from tallyhouse.sources.channels import TOPIC_NAME, Channel, ParquetFolder
+from tallyhouse.sources.dimensions import DimensionStore, query_dimensions
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, without_copies
+from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, write_changes
 from tallyhouse.streaming.job import Job, Run, new_replay, open_quarantine
 
 DIMENSION_CHANGES = "dimension_changes"
@@ -42,6 +59,21 @@ ROUTED_MESSAGE = schema_of(
 
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_PRODUCT_LIST = """
+    SELECT sku.`@key` AS sku_id, sku.sku_name, sku.spu_id, family.spu_name, sku.tm_id,
+           brand.tm_name, brand.logo_url, sku.category3_id, category.name AS category3_name
+    FROM dim_sku_info sku
+    LEFT JOIN dim_spu_info family ON family.`@key` = sku.spu_id
+    LEFT JOIN dim_base_trademark brand ON brand.`@key` = sku.tm_id
+    LEFT JOIN dim_base_category3 category ON category.`@key` = sku.category3_id
+"""
+_PRODUCT_COLUMNS = {
+    "dim_sku_info": ("sku_name", "spu_id", "tm_id", "category3_id"),
+    "dim_spu_info": ("spu_name",),
+    "dim_base_trademark": ("tm_name", "logo_url"),
+    "dim_base_category3": ("name",),
+}
+
 
 def start_router(
     spark: SparkSession,
@@ -51,31 +83,38 @@ def start_router(
     dimensions: str | None = None,
     rule_source: Channel | str | None = None,
     remember: timedelta | None = RESEND_MEMORY,
+    shared_positions: bool = False,
+    salvage_from: Channel | str | None = None,
 ) -> Job:
     """Send each insert and update of the shop database where its rule says, once.
 
     Facts go whole to the topic that the rule names, and dimension changes, cut to the rule's
     columns, to ``dimension_changes``. Changes with no rule, an unknown sink type or an impossible
     topic name are kept in ``unrouted_changes``, and unreadable records in ``quarantine_changes``.
-    Rules come with the changes, or from ``rule_source``.
+    Rules come with the changes, or from ``rule_source``. ``salvage_from`` is the quarantine of the
+    ingest: routing needs no old image, so a record that is there only for that is routed too.
 
     Given a ``dimensions`` location, the job also updates the tables there, before it publishes the
     batch's facts. Whoever reads a fact then finds the dimension rows that preceded it.
     """
     job = Job(spark, "router", run)
     store = None if dimensions is None else DimensionStore.create(spark, dimensions)
+    by_position, send = rule_source is None or shared_positions, job.topics(output)
 
     def publish(records: DataFrame, batch: str) -> None:
         with cached(records):
             rules = _take_up_rules(job, records, batch, store, output)
-            routed = route_changes(written_rows(records), rules)
+            routed = _route(records, rules, by_position)
             if store is not None:
-                apply_routed_changes(store, routed, batch)
-            messages = union_all([_as_messages(routed), _unusable(records, rules)])
-            publish_by_topic(messages, output, batch)
+                rejects = open_quarantine(output, DIMENSION_CHANGES)
+                apply_routed_changes(store, rejects, routed, batch)
+            send(union_all([_as_messages(routed), _unusable(records, rules)]), batch)
 
-    records = without_copies(_read_records(job, source, rule_source), remember)
-    return job.write("changes", records, publish, "update")
+    records = _read_records(job, source, rule_source)
+    if salvage_from is not None:
+        is_routable = F.col("op").isin(*WRITE_OPS) & is_object(F.col("after_image"))
+        records = records.union(job.read(salvage_from, CHANGE_FEED).where(is_routable))
+    return write_changes(job, "changes", records, remember, publish)
 
 
 def start_dimension_sync(
@@ -85,30 +124,49 @@ def start_dimension_sync(
     quarantine: str,
     run: Run,
     rule_source: Channel | str | None = None,
+    shared_positions: bool = False,
 ) -> Job:
     """Create the dimension tables that rules name, and keep them current column by column.
 
-    Rules with unsafe names are reported at the ``quarantine`` location. Upserts can be repeated
-    harmlessly, so this job needs no state to recognize copies.
+    Each is a view of its name in this session, renewed after every batch. Invalid rules and their
+    changes are kept at the ``quarantine`` location. Upserts can be repeated harmlessly, so this job
+    needs no state to recognize copies.
     """
     job = Job(spark, "dimension_sync", run)
     store = DimensionStore.create(spark, dimensions)
+    rejects = open_quarantine(quarantine, DIMENSION_CHANGES)
+    upsert = job.tapped(DIMENSION_CHANGES, partial(apply_routed_changes, store, rejects))
 
-    def apply(arrived: DataFrame, batch: str) -> None:
+    def apply(records: DataFrame, batch: str) -> None:
+        with cached(records_of(records, RULE_TABLE).distinct()) as rule_records:
+            rules = _take_up_rules(job, rule_records, batch, store, quarantine)
+        routed = _route(records, rules, rule_source is None or shared_positions)
         # Copies would do no harm, but each would be parsed.
-        with cached(arrived.distinct()) as records:
-            rules = _take_up_rules(job, records, batch, store, quarantine)
-            apply_routed_changes(store, route_changes(written_rows(records), rules), batch)
+        upsert(routed.where(F.col("route") == "dimension").distinct(), batch)
+        store.offer_views()
 
+    store.offer_views()
     return job.write("changes", _read_records(job, source, rule_source), apply)
 
 
+def destination_topic() -> Column:
+    """The topic that a routed change belongs in."""
+    route, sink_table = F.col("route"), F.col("sink_table")
+    return (
+        F.when((route == "fact") & sink_table.rlike(TOPIC_NAME), sink_table)
+        .when(route == "dimension", DIMENSION_CHANGES)
+        .otherwise(UNROUTED_CHANGES)
+    )
+
+
 def _read_records(job: Job, source: Channel | str, rule_source: Channel | str | None) -> DataFrame:
-    """Changes and rule changes as one stream."""
+    """Changes and rule changes as one stream. Rules are never held back by the batch size."""
+    records = read_changes(job, source)
+    is_change = is_from([SHOP_DATABASE]) | is_unreadable_message()
     if rule_source is None:
-        return records_of(read_changes(job, source), SHOP_DATABASE, RULE_TABLE)
-    changes = records_of(read_changes(job, source), SHOP_DATABASE)
-    return changes.union(records_of(read_changes(job, rule_source), RULE_TABLE))
+        return records.where(is_change | is_from([RULE_TABLE]))
+    rules = records_of(read_changes(job, rule_source, paced=False), RULE_TABLE)
+    return records.where(is_change).union(rules)
 
 
 def _take_up_rules(
@@ -121,27 +179,27 @@ def _take_up_rules(
     if versions.count():
         history.upsert(versions, batch)
         if store is not None:
-            open_quarantine(quarantine, "rules").append(define_tables(store, versions), batch)
+            invalid = define_tables(store, versions, can_take_changes())
+            open_quarantine(quarantine, "rules").append(invalid, batch)
     return history.read()
 
 
+def _route(records: DataFrame, rules: DataFrame, by_position: bool) -> DataFrame:
+    versions = rules if by_position else in_force_throughout(rules)
+    return route_changes(written_rows(records), versions)
+
+
 def _whole_record() -> Column:
     return F.to_json(F.struct(*CHANGE_FEED.names), {"timestampFormat": _EXACT_TIME})
 
 
 def _as_messages(routed: DataFrame) -> DataFrame:
-    route, sink_table, is_readable = F.col("route"), F.col("sink_table"), F.isnotnull("value")
-    topic = (
-        F.when(~is_readable, UNREADABLE_CHANGES)
-        .when((route == "fact") & sink_table.rlike(TOPIC_NAME), sink_table)
-        .when(route == "dimension", DIMENSION_CHANGES)
-        .otherwise(UNROUTED_CHANGES)
-    )
+    route, is_readable = F.col("route"), F.isnotnull("value")
     messages = with_payloads(routed).withColumns(
         {
-            "_topic": topic,
+            "_topic": F.when(is_readable, destination_topic()).otherwise(UNREADABLE_CHANGES),
             "route": F.when(is_readable, route),
-            "sink_table": F.when(route != "unrouted", sink_table),
+            "sink_table": F.when(route != "unrouted", F.col("sink_table")),
             "value": F.coalesce("value", _whole_record()),
         }
     )
@@ -150,8 +208,10 @@ def _as_messages(routed: DataFrame) -> DataFrame:
 
 def _unusable(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Quarantine messages for unknown operations, and for rule records that gave no rule."""
-    suspects = records.where(change_type().isNull() | is_from([RULE_TABLE]))
-    return suspects.join(rules, "seq", "anti").select(
+    is_rule = is_from([RULE_TABLE])
+    suspects = records.where(change_type().isNull() | is_rule).withColumn("is_rule", is_rule)
+    understood = rules.select("seq", F.lit(True).alias("is_rule"))
+    return suspects.join(understood, ["seq", "is_rule"], "anti").select(
         F.lit(UNREADABLE_CHANGES).alias("_topic"), "seq", _whole_record().alias("value")
     )
 
@@ -169,9 +229,19 @@ def cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.drop("value")
 
 
-def cdc_dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the dimensions from the stored feed, and read back every non-null cell."""
+def _replay_dimensions(spark: SparkSession, data_dir: str) -> str:
     output, run = new_replay(spark, "dimension-sync")
     source, dimensions = table_path(data_dir, "cdc_feed"), f"{output}/dimensions"
     start_dimension_sync(spark, source, dimensions, output, run).await_termination()
-    return DimensionStore(spark, dimensions).cells()
+    return dimensions
+
+
+def cdc_dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dimensions from the stored feed, and read back every non-null cell."""
+    return DimensionStore(spark, _replay_dimensions(spark, data_dir)).cells()
+
+
+def dim_sql_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dimensions from the stored feed, and list all products by one SQL query on them."""
+    dimensions = _replay_dimensions(spark, data_dir)
+    return query_dimensions(spark, dimensions, _PRODUCT_LIST, expected=_PRODUCT_COLUMNS)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from operator import itemgetter
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.changes import records_of, typed_changes
 from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.schemas import LONG, MONEY, MONEY_SUM, TEXT, schema_of
-from tallyhouse.sources.channels import Channel
+from tallyhouse.sources.channels import Channel, ParquetFolder
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inputs import read_changes
 from tallyhouse.streaming.job import Job, Run, new_replay
 
 _GROUP = schema_of(order_status=TEXT, province_id=LONG)
+_COUNTED = schema_of(_GROUP, total_amount=MONEY)
 
 
 def status_totals_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -36,38 +41,45 @@ def start_status_totals(spark: SparkSession, source: Channel | str, output: str,
     """Keep ``dws_order_status_totals`` current from the changes of the order table.
 
     A batch takes back what its orders contributed so far and adds what they contribute now. The
-    old values come from the job's own copy of each order, not from the records' old images, so
-    lost, repeated and reordered records cannot make the totals drift.
+    old values come from the job's state, not from the records' old images, so lost, repeated and
+    reordered records cannot make the totals drift, and a batch touches only its own orders. Each
+    batch is first reduced to one change per order, so a busy order is never one large group.
     """
     job = Job(spark, "status_totals", run)
     records = records_of(read_changes(job, source), "shop.order_info")
-    changes = typed_changes(records, schema_of(_GROUP, total_amount=MONEY))
-    totals = status_totals_table(spark, output)
-    orders = KeyedTable(spark, f"{output}/counted_orders", changes.schema, _newest)
+    counted = F.when(~F.col("is_deleted"), F.to_json(F.struct(*_COUNTED.names))).alias("counted")
+    changes = typed_changes(records, _COUNTED).select("row_id", "seq", counted)
+    newest = ParquetFolder(f"{job.folder}/newest_rows")
+    newest.create(spark)
 
-    def apply(batch_changes: DataFrame, batch: str) -> None:
-        with cached(_newest(batch_changes)) as arrived:
-            # Counting fills the cache, which gives the planner the batch's true size.
-            if not arrived.count():
-                return
-            with cached(orders.read(only=arrived.select("row_id"))) as before:
-                after = _newest(arrived.unionByName(before))
-                totals.upsert(_contribution(after, 1).union(_contribution(before, -1)), batch)
-            # Last, because once the orders are stored the difference can no longer be derived.
-            orders.upsert(arrived, batch)
+    def reduce(arrived: DataFrame, batch: str) -> None:
+        newest.append(latest_per_key(arrived, "row_id"), batch)
 
-    return job.write("totals", changes, apply)
+    job.write("newest", changes, reduce).catch_up()
+    differences = _differences(job.read(newest, changes.schema, paced=False))
+    upsert = job.tapped(job.name, status_totals_table(spark, output).upsert)
+    return job.write("totals", differences, upsert)
 
 
-def _newest(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, "row_id")
+def _differences(changes: DataFrame) -> DataFrame:
+    """What each change takes from the totals and adds to them, if it is its order's newest."""
 
+    def revise(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
+        arrived = (pair for frame in frames for pair in zip(frame["seq"], frame["counted"]))
+        seq, counted = max(arrived, key=itemgetter(0))
+        last_seq, last_counted = state.getOption or (None, None)
+        if last_seq is None or seq > last_seq:
+            state.update((seq, counted))
+            yield pd.DataFrame({"counted": [last_counted, counted], "sign": [-1, 1]})
 
-def _contribution(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.where(~F.col("is_deleted")).select(
-        *_GROUP.names,
-        F.lit(sign).cast(LONG).alias("n_orders"),
-        (F.col("total_amount") * sign).cast(MONEY_SUM).alias("total_amount"),
+    signed = changes.groupBy("row_id").applyInPandasWithState(
+        revise, "counted string, sign long", "seq long, counted string", "append", "NoTimeout"
+    )
+    orders = signed.dropna().withColumn("order", F.from_json("counted", _COUNTED))
+    return orders.select(
+        *[f"order.{name}" for name in _GROUP.names],
+        F.col("sign").alias("n_orders"),
+        (F.col("order.total_amount") * F.col("sign")).cast(MONEY_SUM).alias("total_amount"),
     )
 
 

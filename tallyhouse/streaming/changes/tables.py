@@ -14,7 +14,7 @@ from tallyhouse.schemas import CHANGE_FEED, LONG, TEXT, schema_of, text_schema
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, without_copies
+from tallyhouse.streaming.inputs import RESEND_MEMORY, read_changes, write_changes
 from tallyhouse.streaming.job import Job, Run, new_replay
 
 BRAND_TABLE = "shop.base_trademark"
@@ -56,7 +56,7 @@ def start_current_table(
     records = records_of(read_changes(job, source), table)
     keyless = with_row_ids(records, key).where(F.col("row_id").isNull())
     job.quarantine(job.name, keyless.select(*CHANGE_FEED.names), output)
-    return job.write("rows", typed_changes(records, columns, key), apply)
+    return job.write("rows", typed_changes(records, columns, key), job.tapped(view, apply))
 
 
 def query_current_table(
@@ -83,10 +83,13 @@ def start_retractions(
     Consumers apply them by ``seq``, a retraction before the add of the same position.
     """
     job = Job(spark, f"retractions_{table.partition('.')[2]}", run)
-    target = open_records(output, job.name)
-    target.create(spark)
-    rows = retractions(records_of(read_changes(job, source), table), columns, key)
-    return job.write("rows", without_copies(rows, remember), target.append, "update")
+    append = job.sink(output, job.name)
+
+    def publish(records: DataFrame, batch: str) -> None:
+        append(retractions(records, columns, key), batch)
+
+    records = records_of(read_changes(job, source), table)
+    return write_changes(job, "rows", records, remember, publish)
 
 
 def cdc_sql_table(spark: SparkSession, data_dir: str) -> DataFrame:

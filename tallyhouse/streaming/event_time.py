@@ -1,33 +1,48 @@
 """Event time and watermarks.
 
-An *allowed delay* says how far behind the newest event a row may arrive. ``None`` sets no limit:
-no row is ever late and no state is forgotten, which suits replays of stored tables.
+An *allowed delay* says how far behind the stream's progress a row may arrive. ``None`` sets no
+limit: no row is ever late and no state is forgotten, which suits replays of stored tables.
+
+A row's own time never moves the watermark, or a single fast clock would make all honest rows late.
+Progress comes from *ticks*, rows that hold nothing but a time in the column :data:`TICK`.
 
 Spark's watermark starts at 1970, so it drops anything earlier as late, and reset clocks report
-just such times. ``event_time`` therefore runs exactly 2,000 years ahead of the real time. Dates,
-weekdays and windows fall the same way, and a watermark in the year 4024 reads as 2024.
+just such times. ``event_time`` therefore runs exactly 144,000 years ahead of the real time, in the
+middle of the range that is left. Dates, weekdays and windows fall the same way.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from itertools import accumulate
+from operator import sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY_MS, millis, within_calendar
+from tallyhouse.functions.times import DAY_MS, epoch_millis, millis, wall_clock
+
+TICK = "_tick"
+
+_400_YEARS_MS = 146_097 * DAY_MS
+_SHIFT_MS = 360 * _400_YEARS_MS
+
+# The last time that a row may have, and a tick that moves the watermark past it.
+LATEST_TIME = _SHIFT_MS - _400_YEARS_MS
+END_OF_TIME = _SHIFT_MS
+
+# Stateful operators apply the watermark to the column that carries this mark.
+_WATERMARKED = "spark.watermarkDelayMs"
 
-_DAYS_IN_400_YEARS = 146_097
-_SHIFT_MS = 5 * _DAYS_IN_400_YEARS * DAY_MS
-_UNLIMITED_DELAY = timedelta(days=30 * _DAYS_IN_400_YEARS)
 
-# A time, in epoch milliseconds, that moves the watermark past every row at any allowed delay.
-END_OF_TIME = 2 * millis(_UNLIMITED_DELAY)
+def is_possible_time(ms: Column) -> Column:
+    """Whether a time has an ``event_time``. That of a clock which counts microseconds does."""
+    return ms.between(-LATEST_TIME, LATEST_TIME)
 
 
 def to_event_time(ms: Column) -> Column:
-    """The ``event_time`` of a non-null real time."""
-    return F.timestamp_millis(within_calendar(ms) + _SHIFT_MS)
+    """The ``event_time`` of a possible real time."""
+    return F.timestamp_millis(ms + _SHIFT_MS)
 
 
 def to_real_time(event_time: Column) -> Column:
@@ -35,38 +50,42 @@ def to_real_time(event_time: Column) -> Column:
     return F.timestamp_millis(F.unix_millis(event_time) - _SHIFT_MS)
 
 
-def is_ahead_of_time(ms: Column, allowed_delay: timedelta | None) -> Column:
-    """Whether a time would push the watermark past the present, making all honest rows late."""
-    if allowed_delay is None:
-        return F.lit(False)
-    return ms > F.unix_millis(F.current_timestamp()) + millis(allowed_delay)
-
-
-def watermark_delay(allowed_delay: timedelta | None) -> str:
-    """An allowed delay for ``withWatermark``, which would drop a row that is exactly that late."""
-    delay = _UNLIMITED_DELAY if allowed_delay is None else allowed_delay + timedelta(milliseconds=1)
-    return f"{delay.days} days {millis(delay) % DAY_MS} milliseconds"
+def with_watermark(rows: DataFrame, ms: Column, progress: Column, delay: timedelta) -> DataFrame:
+    """Add ``event_time`` from ``ms``, under a watermark that follows ``progress``; drop ticks."""
+    # Spark would drop a row that is exactly as late as the delay.
+    delay_ms = millis(delay) + 1
+    standstill = F.timestamp_millis(F.lit(0))
+    clocked = rows.withColumn("_clock", F.coalesce(to_event_time(progress), standstill))
+    days, rest = divmod(delay_ms, DAY_MS)
+    clocked = clocked.withWatermark("_clock", f"{days} days {rest} milliseconds")
+    if TICK in rows.columns:
+        # Later filters would be pushed below the watermark and take the ticks away too early. The
+        # optimizer moves none of them past a condition that depends on the task.
+        clocked = clocked.where((F.col("_clock") == standstill) | (F.spark_partition_id() < 0))
+    event_time = to_event_time(ms).alias("event_time", metadata={_WATERMARKED: delay_ms})
+    return clocked.drop("_clock", TICK).select("*", event_time)
 
 
 def with_event_time(
-    rows: DataFrame, ms: Column, allowed_delay: timedelta | None, ticks: DataFrame | None = None
+    ticking: DataFrame, time: str, allowed_delay: timedelta | None, time_zone: str = "UTC"
 ) -> DataFrame:
-    """Add a watermarked ``event_time``, from a non-null time in epoch milliseconds.
+    """The rows of a stream with ticks, with a watermarked ``event_time`` by a zone's wall clock."""
+    ms, progress = (wall_clock(F.col(name), time_zone) for name in (time, TICK))
+    return with_watermark(ticking, ms, progress, allowed_delay or timedelta(0))
+
+
+def lossless_delay(stored: DataFrame, ms: Column) -> timedelta | None:
+    """An allowed delay at which a table's files, oldest first, have no late row.
 
-    ``ticks`` is a stream of such times that move the watermark without being rows themselves.
+    It is ``None`` if it would hold back over half of the table's time span anyway, or if the table
+    has times in the future, which a job with a limited delay sets aside.
     """
-    timed = rows.withColumn("event_time", to_event_time(ms))
-    delay = watermark_delay(allowed_delay)
-    if ticks is None:
-        return timed.withWatermark("event_time", delay)
-
-    # A tick is padded with zeros, to pass the not-null filters that joins add. Its columns are as
-    # nullable as a row's, or the state's schema would depend on which of the two a batch holds.
-    zero = F.when(ticks[0].isNotNull(), "0")
-    padding = [zero.try_cast(kind) for _, kind in rows.dtypes]
-    tick_time = F.timestamp_millis(F.coalesce(ticks[0], F.lit(0)) + _SHIFT_MS)
-    padded = ticks.select(*padding, tick_time, F.lit(False))
-    both = timed.withColumn("_is_row", F.lit(True)).union(padded)
-    # A filter that did not mention the watermark's column would be pushed below the watermark.
-    never = F.unix_millis("event_time") < 0
-    return both.withWatermark("event_time", delay).where(F.col("_is_row") | never).drop("_is_row")
+    files = stored.where(is_possible_time(ms)).groupBy("_metadata.file_modification_time")
+    spans = [span[1:] for span in sorted(files.agg(F.min(ms), F.max(ms)).collect())]
+    if not spans:
+        return None
+    firsts, lasts = zip(*spans, strict=True)
+    delay = max(map(sub, accumulate(lasts, max), firsts))
+    is_past = max(lasts) <= epoch_millis(datetime.now(timezone.utc))
+    is_useful = is_past and 2 * delay < min(max(lasts) - min(firsts), _400_YEARS_MS)
+    return timedelta(milliseconds=delay) if is_useful else None

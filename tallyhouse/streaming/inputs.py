@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.documents import members_at
+from tallyhouse.functions.times import DAY_MS
 from tallyhouse.operators.changes import CHANGE_MESSAGE, records_from_messages
 from tallyhouse.operators.logs import log_field, parse_lines
 from tallyhouse.operators.orders import check_facts, decode_facts
-from tallyhouse.schemas import CHANGE_FEED, PAGE_VIEW, RAW_LOG, TIMESTAMP, schema_of
+from tallyhouse.schemas import CHANGE_FEED, LONG, PAGE_VIEW, RAW_LOG, TIMESTAMP, schema_of
 from tallyhouse.sources.channels import MESSAGE, Channel, Topic, open_source
-from tallyhouse.streaming.event_time import is_ahead_of_time, with_event_time
-from tallyhouse.streaming.job import Job
-from tallyhouse.streaming.state import first_arrivals
+from tallyhouse.sources.scratch import cached
+from tallyhouse.streaming.event_time import TICK, is_possible_time, with_event_time
+from tallyhouse.streaming.hand_over import HandOver
+from tallyhouse.streaming.job import BatchHandler, Job, open_quarantine
 
-# How long ids and positions are remembered in order to recognize rows that are sent again.
+# How far back, by the data's own time, rows that are sent again are recognized.
 RESEND_MEMORY = timedelta(days=3)
 
 
@@ -35,33 +38,41 @@ def read_log_lines(job: Job, source: Channel | str) -> DataFrame:
     return messages.withColumnRenamed("value", "line").select(*RAW_LOG.names)
 
 
-def read_changes(job: Job, source: Channel | str) -> DataFrame:
+def read_changes(job: Job, source: Channel | str, paced: bool = True) -> DataFrame:
     """Change records, from the captured feed or from a topic of change messages."""
     if _is_topic(source):
-        return records_from_messages(job.read(source, CHANGE_MESSAGE))
-    return job.read(source, CHANGE_FEED)
+        return records_from_messages(job.read(source, CHANGE_MESSAGE, paced))
+    return job.read(source, CHANGE_FEED, paced)
 
 
-def without_copies(rows: DataFrame, remember: timedelta | None) -> DataFrame:
-    """Each distinct row once, whichever batches its copies come in. Write it in ``update`` mode."""
-    return first_arrivals(rows, rows.columns, remember)
+def write_changes(
+    job: Job, step: str, records: DataFrame, remember: timedelta | None, handle: BatchHandler
+) -> Job:
+    """Hand each change record to ``handle`` once, whichever batches its copies come in."""
+    captured = F.unix_millis("captured_at")
+    return job.write_once(step, records, ["topic", "seq"], captured, remember, handle)
 
 
 def read_page_views(
     job: Job,
-    source: Channel | str,
+    source: Channel | str | DataFrame,
     allowed_delay: timedelta | None,
     quarantine: str | None = None,
     needs_device: bool = True,
+    is_shared: bool = False,
 ) -> DataFrame:
-    """Page views with a device and a usable time; the rest go to the ``quarantine`` location.
+    """Page views with a device and a usable time, and ticks; the rest go to ``quarantine``.
 
-    Views from a topic carry their whole record in ``value``, so unknown fields are passed on.
+    Views from a topic carry their whole record in ``value``, so unknown fields are passed on. The
+    result of a read that ``is_shared`` serves other jobs as their source, and is not checked again.
     """
+    if isinstance(source, DataFrame):
+        return source
     problem = (
         F.when(F.col("mid").isNull() & F.lit(needs_device), "no_device")
         .when(F.col("ts").isNull(), "no_time")
-        .when(is_ahead_of_time(F.col("ts"), allowed_delay), "future_time")
+        .when(~is_possible_time(F.col("ts")), "impossible_time")
+        .when(_is_yet_to_come(F.col("ts"), allowed_delay), "future_time")
     )
     if _is_topic(source):
         fields = [log_field(name) for name in PAGE_VIEW.names if name != "seq"]
@@ -69,7 +80,13 @@ def read_page_views(
         problem = problem.when(members_at(F.col("record"), "page").isNull(), "no_page")
     else:
         views = job.read(source, PAGE_VIEW)
-    return _sound(job, job.name, views.withColumn("problem", problem).drop("record"), quarantine)
+    checked = views.withColumn("problem", problem).drop("record")
+    is_direct = allowed_delay is None and not is_shared
+    hand_over = None if is_direct else HandOver(job, job.name, "ts", "mid", allowed_delay)
+    sound = _screen(job, job.name, checked, quarantine, hand_over)
+    if hand_over:
+        job.catch_up()
+    return sound
 
 
 @dataclass(frozen=True)
@@ -86,18 +103,65 @@ class FactReader:
             facts = decode_facts(self.job.read(source, MESSAGE), schema, time_zone=self.time_zone)
         else:
             facts = check_facts(self.job.read(source, schema), self.time_zone)
-        future = F.when(is_ahead_of_time(F.col("create_ts"), self.allowed_delay), "future_time")
+        future = F.when(_is_yet_to_come(F.col("create_ts"), self.allowed_delay), "future_time")
         return facts.withColumn("problem", F.coalesce("problem", future))
 
     def timed(
         self, name: str, source: Channel | str, schema: StructType, quarantine: str | None = None
     ) -> DataFrame:
         """The sound rows, with a watermarked ``event_time``; the rest go to ``quarantine``."""
-        sound = _sound(self.job, name, self.checked(source, schema), quarantine)
-        return with_event_time(sound, F.col("create_ts"), self.allowed_delay)
+        hand_over = None if self.allowed_delay is None else self._hand_over(name, schema)
+        sound = _screen(self.job, name, self.checked(source, schema), quarantine, hand_over)
+        if hand_over:
+            self.job.catch_up()
+        return with_event_time(sound, "create_ts", self.allowed_delay)
+
+    def first_rows(
+        self, name: str, checked: DataFrame, keys: Sequence[str], remember: timedelta | None
+    ) -> DataFrame:
+        """The first row to arrive with each key, unless it has a ``problem``, and ticks.
+
+        They are handed over, as Spark lets no stateful operator follow the one that finds them.
+        """
+        hand_over = self._hand_over(name, checked.schema)
+
+        def pass_on(first: DataFrame, batch: str) -> None:
+            hand_over.append(_sound(first), batch)
+
+        self.job.write_once(name, checked, keys, F.col("create_ts"), remember, pass_on)
+        return hand_over.stream(_sound(checked).schema)
+
+    def _hand_over(self, name: str, schema: StructType) -> HandOver:
+        order = "order_id" if "order_id" in schema.names else "id"
+        return HandOver(self.job, name, "create_ts", order, self.allowed_delay)
 
 
-def _sound(job: Job, name: str, rows: DataFrame, quarantine: str | None) -> DataFrame:
-    if quarantine is not None:
-        job.quarantine(name, rows.where(F.col("problem").isNotNull()), quarantine)
+def _is_yet_to_come(ms: Column, allowed_delay: timedelta | None) -> Column:
+    """Whether a live job would have to hold a row for over a day before its time even comes."""
+    is_live = F.lit(allowed_delay is not None)
+    return is_live & (ms > F.unix_millis(F.current_timestamp()) + DAY_MS)
+
+
+def _sound(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("problem").isNull()).drop("problem")
+
+
+def _screen(
+    job: Job, name: str, rows: DataFrame, quarantine: str | None, hand_over: HandOver | None
+) -> DataFrame:
+    """Set aside the rows that have a ``problem``, and return the others with a column for ticks."""
+    job.pin(f"{name}_has_limited_delay", hand_over is not None)
+    is_dirty = F.col("problem").isNotNull()
+    if hand_over is None:
+        if quarantine is not None:
+            job.quarantine(name, rows.where(is_dirty), quarantine)
+        return _sound(rows).withColumn(TICK, F.lit(None).cast(LONG))
+
+    def sort_out(arrived: DataFrame, batch: str) -> None:
+        with cached(arrived):
+            if quarantine is not None:
+                open_quarantine(quarantine, name).append(arrived.where(is_dirty), batch)
+            hand_over.append(_sound(arrived), batch)
+
+    job.write(f"screen_{name}", rows, sort_out)
+    return hand_over.stream(_sound(rows).schema)

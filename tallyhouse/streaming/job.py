@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import epoch_millis, millis
+from tallyhouse.operators.rows import union_all
 from tallyhouse.session import (
     SHUFFLE_PARTITIONS,
     apply_defaults,
     state_partitions,
     temporary_setting,
 )
-from tallyhouse.sources.channels import Channel, ParquetFolder, open_records, open_source
+from tallyhouse.sources.channels import Channel, open_records, open_source, publish_by_topic
+from tallyhouse.sources.console import print_batch
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.streaming.event_time import END_OF_TIME, with_event_time
+from tallyhouse.sources.scratch import cached, scratch_folder
+from tallyhouse.streaming.event_time import END_OF_TIME, TICK, with_event_time
+from tallyhouse.streaming.state import with_repeat_marks, without_repeats
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -33,18 +37,21 @@ class Run:
 
     Without an ``interval`` the job takes the input that has arrived and stops; with one it keeps
     running at that pace. ``batch_size`` limits a batch to so many files or Kafka messages.
-    ``final`` declares the input complete: the rest is taken in one batch and everything still open
-    is closed, after which the job treats any further row as late.
+    ``final`` declares the input complete: once it is taken, everything still open is closed, and
+    the job treats any further row as late. With a ``tap`` label, the records that the job writes
+    are also printed under it: all of them, or the first ``tap_rows`` of each batch.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     batch_size: int | None = None
     final: bool = False
+    tap: str | None = None
+    tap_rows: int | None = None
 
     def __post_init__(self) -> None:
-        if self.final and (self.interval is not None or self.batch_size is not None):
-            raise ValueError("a final run takes all remaining input at once")
+        if self.final and self.interval is not None:
+            raise ValueError("a final run stops when it has taken its input")
 
 
 class Job:
@@ -57,51 +64,100 @@ class Job:
         self.queries: list[StreamingQuery] = []
         self.folder = f"{run.checkpoint}/{name}"
         self._clocks: dict[str, SharedPath] = {}
+        self._late_notes = SharedPath(spark, f"{run.checkpoint}/late_rows")
 
-    def read(self, source: Channel | str, schema: StructType) -> DataFrame:
-        """A source as a stream, at this run's batch size."""
-        return open_source(source).stream(self.spark, schema, self.run.batch_size)
+    def pin(self, name: str, value) -> None:
+        """Note a setting that the layout of the state depends on, and refuse any other later."""
+        folder, wanted = SharedPath(self.spark, f"{self.folder}/settings"), json.dumps(value)
+        folder.add_file(name, wanted)
+        if (noted := (folder / name).read_text()) != wanted:
+            self.stop()
+            raise ValueError(f"{self.folder} was started with {name} = {noted}, not {wanted}")
+
+    def read(self, source: Channel | str, schema: StructType, paced: bool = True) -> DataFrame:
+        """A source as a stream, if ``paced`` at this run's batch size."""
+        batch_size = self.run.batch_size if paced else None
+        return open_source(source).stream(self.spark, schema, batch_size)
 
-    def clocked(self, rows: DataFrame, time: str, allowed_delay: timedelta | None) -> DataFrame:
+    def clocked(self, ticking: DataFrame, time: str, allowed_delay: timedelta | None) -> DataFrame:
         """Add a watermarked ``event_time`` that :meth:`advance_clock` and a final run also move.
 
         For operators that answer only once time has passed, which a silent source would stall.
+        The query that reads the result must be the next one started.
         """
         clock = SharedPath(self.spark, f"{self.folder}/clock")
         clock.make_folder()
-        if self.run.final:
-            clock.add_file("end", str(END_OF_TIME))
         self._clocks[self.name] = clock
         ticks = self.spark.readStream.option("maxFileAge", "36500d").text(str(clock))
-        ticks = ticks.select(F.col("value").cast("long"))
-        return with_event_time(rows, F.col(time), allowed_delay, ticks)
+        ticks = ticks.select(F.col("value").cast("long").alias(TICK))
+        if allowed_delay is None:
+            ticks = ticks.where(F.col(TICK) == END_OF_TIME)
+        return with_event_time(union_all([ticking, ticks]), time, allowed_delay)
 
     def advance_clock(self, moment: datetime) -> None:
         """Move event time on as if a row of that moment had arrived."""
         for clock in self._clocks.values():
             clock.add_file(uuid.uuid4().hex, str(epoch_millis(moment)))
 
+    def sink(self, location: str, name: str) -> BatchHandler:
+        """Open the named output of typed rows, and return what appends a batch to it."""
+        channel = open_records(location, name)
+        channel.create(self.spark)
+        return self.tapped(name, channel.append)
+
+    def topics(self, location: str) -> BatchHandler:
+        """What sends each message of a batch to the topic named in its ``_topic``."""
+        return self.tapped(self.name, lambda rows, batch: publish_by_topic(rows, location, batch))
+
+    def tapped(self, name: str, handle: BatchHandler) -> BatchHandler:
+        """Make a writer also print what it has written, if this run has a tap."""
+
+        def write_and_print(rows: DataFrame, batch: str) -> None:
+            with cached(rows):
+                handle(rows, batch)
+                print_batch(rows, f"{self.run.tap} {name}", batch, self.run.tap_rows)
+
+        return handle if self.run.tap is None else write_and_print
+
     def write(self, step: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> Job:
         """Start a query that hands each batch to ``handle``, with a name that a redo keeps."""
 
         def run_batch(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self._note_late_rows(self.spark.streams.get(query_id))
             # Stateful queries switch adaptive execution off, but the joins on their output need it.
             with temporary_setting(spark, "spark.sql.adaptive.enabled", "true"):
                 handle(batch, f"{query_id}-{number:010d}")
 
-        return self.start(step, rows.writeStream.outputMode(mode).foreachBatch(run_batch))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch)
+        if self.run.final and self.name in self._clocks:
+            if self.run.batch_size:
+                self.start(step, writer).catch_up()
+            self._clocks[self.name].add_file("end", str(END_OF_TIME))
+        return self.start(step, writer)
+
+    def write_once(
+        self,
+        step: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        ms: Column,
+        remember: timedelta | None,
+        handle: BatchHandler,
+    ) -> Job:
+        """Like :meth:`write`, but hand over only the first row to arrive with each key.
+
+        Keys are remembered for at least ``remember`` by the rows' own time ``ms``, so the result
+        does not depend on when the job runs. Zero says that the source has no repeats.
+        """
+        if remember == timedelta(0):
+            return self.write(step, rows, handle)
 
-    def hand_over(self, step: str, rows: DataFrame, mode: str) -> DataFrame:
-        """Start a query that stores rows beside the checkpoint, and return them as a new stream.
+        def handle_new(marked: DataFrame, batch: str) -> None:
+            handle(without_repeats(marked, keys), batch)
 
-        Spark does not let another stateful operator follow one in ``update`` mode directly.
-        """
-        folder = ParquetFolder(f"{self.folder}/{step}_rows")
-        folder.create(self.spark)
-        self.write(step, rows, folder.append, mode)
-        return self.read(folder, rows.schema)
+        return self.write(step, with_repeat_marks(rows, keys, ms, remember), handle_new, "update")
 
     def quarantine(self, name: str, rows: DataFrame, output: str) -> Job:
         """Start a query that sets rejected rows aside, in ``quarantine_NAME`` at ``output``."""
@@ -151,15 +207,22 @@ class Job:
         """Stop all queries. A batch under way is redone when the job is started again."""
         for query in self.queries:
             query.stop()
+            self._note_late_rows(query)
 
     def late_rows(self) -> int:
-        """How many rows (or pre-aggregated groups) recent batches dropped as too late."""
-        return sum(
-            operator.numRowsDroppedByWatermark
-            for query in self.queries
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
+        """How many rows (or pre-aggregated groups) were dropped as too late, over all runs."""
+        for query in self.queries:
+            self._note_late_rows(query)
+        own = tuple(str(query.id) for query in self.queries)
+        notes = [name for name in self._late_notes.names() if name.startswith(own)]
+        return sum(int((self._late_notes / name).read_text()) for name in notes)
+
+    def _note_late_rows(self, query: StreamingQuery | None) -> None:
+        """Record what a query's last finished batch dropped. Spark itself soon forgets it."""
+        progress = query and query.lastProgress
+        operators = progress.stateOperators if progress else []
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            self._late_notes.add_file(f"{query.id}-{progress.batchId}", str(dropped))
 
 
 def open_quarantine(output: str, name: str) -> Channel:

@@ -13,6 +13,9 @@ from tallyhouse.streaming.job import Job, Run, new_replay
 
 RAW_LOG_TOPIC = "ods_base_log"
 
+# A new file is begun after so many lines, so that each can be read in one piece.
+_LINES_PER_FILE = 50_000
+
 
 def start_log_archive(
     spark: SparkSession, source: Channel | str, archive: str, output: str, run: Run
@@ -26,16 +29,20 @@ def start_log_archive(
     topic = open_topic(output, RAW_LOG_TOPIC)
     topic.create(spark)
     by_day = lines.select("line", day_of_receipt().cast("string").alias("dt"))
-    job.start("files", by_day.writeStream.format("text").partitionBy("dt").option("path", archive))
-    return job.write("forward", lines.withColumnRenamed("line", "value"), topic.append)
+    files = by_day.writeStream.format("text").partitionBy("dt")
+    job.start("files", files.options(path=archive, maxRecordsPerFile=_LINES_PER_FILE))
+    forward = job.tapped(RAW_LOG_TOPIC, topic.append)
+    return job.write("forward", lines.withColumnRenamed("line", "value"), forward)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived lines, with their day of receipt."""
-    files = spark.read.text(archive, lineSep="\n")
+    # Spark's line reader would strip a byte-order mark from the first line of each file.
+    files = spark.read.text(archive, wholetext=True)
     # The day comes from the folder names, of which an empty archive has none.
     day = F.col("dt") if "dt" in files.columns else F.lit(None)
-    return files.select(day.cast("date").alias("dt"), F.col("value").alias("line"))
+    lines = F.regexp_extract_all("value", F.lit(r"([^\n]*+)\n"), 1)
+    return files.select(day.cast("date").alias("dt"), F.explode(lines).alias("line"))
 
 
 def raw_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:

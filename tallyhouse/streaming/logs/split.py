@@ -15,7 +15,7 @@ from tallyhouse.operators.logs import (
     split_lines,
 )
 from tallyhouse.operators.rows import union_all
-from tallyhouse.sources.channels import Channel, open_topic, publish_by_topic
+from tallyhouse.sources.channels import Channel, open_topic
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import spread, table_path
 from tallyhouse.streaming.inputs import read_log_lines
@@ -36,6 +36,7 @@ def start_log_split(spark: SparkSession, source: Channel | str, output: str, run
     job = Job(spark, "log_split", run)
     for topic in LOG_TOPICS:
         open_topic(output, topic).create(spark)
+    send = job.topics(output)
     lines = read_log_lines(job, source).select("seq", "line")
     claims = good_lines(lines.where(may_claim_new())).where(log_field("is_new") == "1")
     first_claims = first_arrivals(claims.select(log_field("mid"), "seq"), ["mid"])
@@ -44,7 +45,7 @@ def start_log_split(spark: SparkSession, source: Channel | str, output: str, run
     def publish(lines_and_marks: DataFrame, batch: str) -> None:
         with cached(lines_and_marks):
             parsed = parse_lines(_marked_lines(lines_and_marks))
-            publish_by_topic(split_lines(parsed, F.isnotnull("is_first_claim")), output, batch)
+            send(split_lines(parsed, F.isnotnull("is_first_claim")), batch)
 
     return job.write("split", union_all([lines, marks]), publish, "update")
 

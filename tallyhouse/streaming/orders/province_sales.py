@@ -11,15 +11,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.numbers import money_sum
 from tallyhouse.operators.joins import interval_join, lookup
-from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, crowded_orders
+from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, STREAM_SALTS
 from tallyhouse.schemas import LONG, MONEY_SUM, ORDER_HEADER, ORDER_LINE, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.dimensions import read_dimension
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.event_time import to_real_time
 from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
-from tallyhouse.streaming.state import first_arrivals
 
 PROVINCE_SALES = "dws_province_sales"
 PROVINCE_HOUR = schema_of(
@@ -41,7 +40,7 @@ def start_province_sales(
     run: Run,
     allowed_delay: timedelta | None = ORDER_DELAY,
     remember: timedelta | None = RESEND_MEMORY,
-    hot_orders: Sequence[int] = (),
+    salts: Sequence[int] = STREAM_SALTS,
     time_zone: str = "UTC",
 ) -> Job:
     """Append each hour's sales per province to ``dws_province_sales`` when the hour closes.
@@ -50,25 +49,24 @@ def start_province_sales(
     nothing. The state sums each order apart, which makes the count of distinct orders exact.
     """
     job = Job(spark, "province_sales", run)
-    hours = open_records(output, PROVINCE_SALES)
-    hours.create(spark)
+    job.pin("salts", salts)
+    append = job.sink(output, PROVINCE_SALES)
+    facts = FactReader(job, allowed_delay, time_zone)
 
     def first_rows(step: str, source: Channel | str, schema: StructType, *kept: str) -> DataFrame:
-        facts = FactReader(job, allowed_delay, time_zone).checked(source, schema)
-        sound_time = F.when(F.col("problem").isNull(), F.col("create_ts")).alias("create_ts")
-        first = first_arrivals(facts.select("id", "seq", sound_time, *kept), ["id"], remember)
-        passed_on = job.hand_over(step, first.where(F.col("create_ts").isNotNull()), "update")
-        return job.clocked(passed_on, "create_ts", allowed_delay)
+        checked = facts.checked(source, schema).select("id", "seq", "create_ts", "problem", *kept)
+        return facts.first_rows(step, checked, ["id"], remember)
 
     orders = first_rows("headers", headers, ORDER_HEADER, "province_id")
     items = first_rows("lines", lines, ORDER_LINE, "order_id", "split_total_amount")
+    orders, items = (job.clocked(rows, "create_ts", allowed_delay) for rows in (orders, items))
     sales = interval_join(
         items.drop("create_ts"),
         orders.select(F.col("id").alias("order_id"), "province_id", "event_time"),
         "order_id",
         -LINE_RANGE,
         LINE_RANGE,
-        hot_left=hot_orders,
+        salts=salts,
     )
     per_order = sales.groupBy(F.window("event_time", "1 hour"), "province_id", "order_id").agg(
         F.count("*").alias("n_lines"), F.sum("split_total_amount").alias("revenue")
@@ -83,7 +81,7 @@ def start_province_sales(
         )
         provinces = read_dimension(closed.sparkSession, dimensions, "dim_base_province")
         named = lookup(totals, provinces, "province_id", {"province_name": "name"})
-        hours.append(named.select(*PROVINCE_HOUR.names), batch)
+        append(named.select(*PROVINCE_HOUR.names), batch)
 
     return job.catch_up().write("hours", per_order, publish)
 
@@ -100,6 +98,5 @@ def province_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         run,
         allowed_delay=None,
         remember=None,
-        hot_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_detail")),
     ).await_termination()
     return open_records(output, PROVINCE_SALES).read(spark, PROVINCE_HOUR)

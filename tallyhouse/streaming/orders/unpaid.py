@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import millis
 from tallyhouse.operators.joins import interval_join
-from tallyhouse.operators.orders import ORDER_DELAY, PAYMENT_WINDOW, sound_facts
+from tallyhouse.operators.orders import ORDER_DELAY, PAYMENT_WINDOW
 from tallyhouse.schemas import LONG, MONEY, ORDER_HEADER, PAYMENT, schema_of
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.tables import table_path
-from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader, without_copies
+from tallyhouse.streaming.inputs import RESEND_MEMORY, FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
-from tallyhouse.streaming.state import first_arrivals
 
 UNPAID_ALERTS = "dwm_unpaid_order"
 UNPAID_ALERT = schema_of(order_id=LONG, user_id=LONG, total_amount=MONEY, deadline_ts=LONG)
@@ -38,29 +38,23 @@ def start_unpaid_alerts(
     flood of copies is reduced in parallel instead of piling up under one key of the join's state.
     """
     job = Job(spark, "unpaid_alerts", run)
-    alerts = open_records(output, UNPAID_ALERTS)
-    alerts.create(spark)
-
+    append = job.sink(output, UNPAID_ALERTS)
     facts = FactReader(job, allowed_delay, time_zone)
-    placed = sound_facts(facts.checked(headers, ORDER_HEADER)).select(
-        F.col("id").alias("order_id"), "seq", "user_id", "total_amount", "create_ts"
-    )
-    paid = sound_facts(facts.checked(payments, PAYMENT)).select(
-        "order_id", F.col("create_ts").alias("paid_ts")
-    )
-    placed = job.hand_over("headers", first_arrivals(placed, ["order_id"], remember), "update")
-    paid = job.hand_over("payments", without_copies(paid, remember), "update")
-    joined = interval_join(
-        job.clocked(placed, "create_ts", allowed_delay),
-        job.clocked(paid, "paid_ts", allowed_delay),
-        "order_id",
-        timedelta(0),
-        window,
-        how="left",
-    )
+
+    def sound(source: Channel | str, schema: StructType, *kept: Column | str) -> DataFrame:
+        checked = facts.checked(source, schema).where(F.col("problem").isNull())
+        return checked.select("seq", "create_ts", "problem", *kept)
+
+    placed = sound(headers, ORDER_HEADER, F.col("id").alias("order_id"), "user_id", "total_amount")
+    paid = sound(payments, PAYMENT, "order_id")
+    placed = facts.first_rows("headers", placed, ["order_id"], remember)
+    paid = facts.first_rows("payments", paid, ["order_id", "create_ts"], remember)
+    placed, paid = (job.clocked(rows, "create_ts", allowed_delay) for rows in (placed, paid))
+    paid = paid.select("order_id", F.col("create_ts").alias("paid_ts"), "event_time")
+    joined = interval_join(placed, paid, "order_id", timedelta(0), window, how="left")
     unpaid = joined.where(F.col("paid_ts").isNull())
     due = unpaid.withColumn("deadline_ts", F.col("create_ts") + millis(window))
-    return job.catch_up().write("alerts", due.select(*UNPAID_ALERT.names), alerts.append)
+    return job.catch_up().write("alerts", due.select(*UNPAID_ALERT.names), append)
 
 
 def unpaid_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The wide order and wide payment streams.
 
-A stream join cannot split a crowded key by itself. Both jobs therefore spread the lines of
-``hot_orders``, and the headers or payments of ``resent_orders``, over many tasks. List an order
-before its first row arrives.
+A stream join cannot split a crowded key by itself. Both jobs therefore scatter every order's rows:
+``salts`` says over how many tasks its lines go, and over how many its headers or payments. The
+numbers decide where rows lie in the state, so a checkpoint accepts only those of its first run.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tallyhouse.operators.orders import (
     LINE_RANGE,
     ORDER_DELAY,
     PAYMENT_WINDOW,
-    crowded_orders,
+    STREAM_SALTS,
     enrich_order_lines,
     join_order_lines,
     join_payments,
@@ -27,7 +27,7 @@ from tallyhouse.schemas import ORDER_HEADER, ORDER_LINE, PAYMENT, WIDE_ORDER, WI
 from tallyhouse.sources.channels import Channel, open_records
 from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.inputs import FactReader
 from tallyhouse.streaming.job import Job, Run, new_replay
 
@@ -45,8 +45,7 @@ def start_wide_orders(
     line_range: timedelta = LINE_RANGE,
     allowed_delay: timedelta | None = ORDER_DELAY,
     as_of: datetime | None = None,
-    hot_orders: Sequence[int] = (),
-    resent_orders: Sequence[int] = (),
+    salts: Sequence[int] = STREAM_SALTS,
     time_zone: str = "UTC",
 ) -> Job:
     """Join headers and lines created within ``line_range``, enrich them, and append them.
@@ -56,15 +55,14 @@ def start_wide_orders(
     when the batch runs.
     """
     job = Job(spark, "wide_orders", run)
-    wide = open_records(output, WIDE_ORDERS)
-    wide.create(spark)
+    job.pin("salts", salts)
+    append = job.sink(output, WIDE_ORDERS)
     facts = FactReader(job, allowed_delay, time_zone)
     joined = join_order_lines(
         facts.timed("order_headers", headers, ORDER_HEADER, quarantine=output),
         facts.timed("order_lines", lines, ORDER_LINE, quarantine=output),
         line_range,
-        hot_orders,
-        resent_orders,
+        salts,
         time_zone,
     )
 
@@ -80,7 +78,7 @@ def start_wide_orders(
                 dim_sku_info=rows.select(F.col("sku_id").cast("string")).distinct(),
             )
             moment = as_of or datetime.now(timezone.utc)
-            wide.append(enrich_order_lines(rows, current, moment), batch)
+            append(enrich_order_lines(rows, current, moment), batch)
 
     return job.write("join", joined, enrich)
 
@@ -93,8 +91,7 @@ def start_wide_payments(
     run: Run,
     window: timedelta = PAYMENT_WINDOW,
     allowed_delay: timedelta | None = ORDER_DELAY + 2 * LINE_RANGE,
-    hot_orders: Sequence[int] = (),
-    resent_orders: Sequence[int] = (),
+    salts: Sequence[int] = STREAM_SALTS,
     time_zone: str = "UTC",
 ) -> Job:
     """Join each payment to the wide lines of the order it follows within ``window``.
@@ -102,17 +99,16 @@ def start_wide_payments(
     Wide rows are out of order by the width of their own join, which the default delay allows for.
     """
     job = Job(spark, "wide_payments", run)
-    wide = open_records(output, WIDE_PAYMENTS)
-    wide.create(spark)
+    job.pin("salts", salts)
+    append = job.sink(output, WIDE_PAYMENTS)
     facts = FactReader(job, allowed_delay, time_zone)
     joined = join_payments(
         facts.timed("payments", payments, PAYMENT, quarantine=output),
         facts.timed("wide_orders", wide_orders, WIDE_ORDER),
         window,
-        hot_orders,
-        resent_orders,
+        salts,
     )
-    return job.write("join", joined, wide.append)
+    return job.write("join", joined, append)
 
 
 def _replay_wide_orders(spark: SparkSession, data_dir: str, output: str, run: Run) -> Channel:
@@ -125,8 +121,6 @@ def _replay_wide_orders(spark: SparkSession, data_dir: str, output: str, run: Ru
         run,
         allowed_delay=None,
         as_of=REPORT_TIME,
-        hot_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_detail")),
-        resent_orders=crowded_orders(read_table(spark, data_dir, "dwd_order_info"), "id"),
     ).await_termination()
     return open_records(output, WIDE_ORDERS)
 
@@ -141,14 +135,7 @@ def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored orders, then the payments: the 36-column wide payment rows."""
     output, run = new_replay(spark, "wide-payments")
     wide_orders = _replay_wide_orders(spark, data_dir, output, run)
-    start_wide_payments(
-        spark,
-        table_path(data_dir, "dwd_payment_info"),
-        wide_orders,
-        output,
-        run,
-        allowed_delay=None,
-        hot_orders=crowded_orders(wide_orders.read(spark, WIDE_ORDER)),
-        resent_orders=crowded_orders(read_table(spark, data_dir, "dwd_payment_info")),
-    ).await_termination()
+    payments = table_path(data_dir, "dwd_payment_info")
+    job = start_wide_payments(spark, payments, wide_orders, output, run, allowed_delay=None)
+    job.await_termination()
     return open_records(output, WIDE_PAYMENTS).read(spark, WIDE_PAYMENT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,7 +17,6 @@ from tallyhouse.sources.channels import (
     open_source,
     open_topic,
 )
-from tallyhouse.sources.console import Tap
 from tallyhouse.sources.tables import table_path
 from tallyhouse.streaming.job import Job, Run, new_replay
 
@@ -26,17 +27,12 @@ def start_relay(
     target: Channel | str,
     schema: StructType,
     run: Run,
-    label: str | None = None,
 ) -> Job:
-    """Append every record of ``source`` to ``target``; a topic takes each as one JSON object.
-
-    With a ``label``, each batch's size and first records are also printed under it.
-    """
+    """Append every record of ``source`` to ``target``; a topic takes each as one JSON object."""
     job = Job(spark, "relay", run)
     target = open_source(target)
     target.create(spark)
-    sink = target if label is None else Tap(target, label)
-    return job.write("records", job.read(source, schema), sink.append)
+    return job.write("records", job.read(source, schema), job.tapped(job.name, target.append))
 
 
 def start_consumer(
@@ -74,5 +70,5 @@ def console_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the stored page views past the console, and return what was written: all of them."""
     output, run = new_replay(spark, "console-tap")
     source, copy = table_path(data_dir, "dwd_page_log"), open_records(output, "page_views")
-    start_relay(spark, source, copy, PAGE_VIEW, run, label="page views").await_termination()
+    start_relay(spark, source, copy, PAGE_VIEW, replace(run, tap="page views")).await_termination()
     return copy.read(spark, PAGE_VIEW)

@@ -9,43 +9,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import millis
+from tallyhouse.operators.rows import union_all
+from tallyhouse.streaming.event_time import LATEST_TIME, is_possible_time, with_watermark
 
 _BUNDLES_PER_TASK = 8
+_IS_REPEAT = "_is_repeat"
 
 
-def first_arrivals(
-    rows: DataFrame, keys: Sequence[str], remember: timedelta | None = None
-) -> DataFrame:
+def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row, emitted at once and only once. Write it in ``update`` mode.
 
     Within a batch the lowest ``seq`` wins, where ``dropDuplicates`` would keep any row. A key is
-    forgotten when the watermark passes a time among ``keys``. If there is no such time, it is kept
-    for between one and two times ``remember`` by the wall clock, or else for good.
+    forgotten when the watermark passes a time among ``keys``, and otherwise kept for good.
     """
-    # On a stream this is the batch's own time, which stays the same when the batch is redone.
-    stamped = rows.withColumn("_batch_time", F.unix_millis(F.current_timestamp()))
-    batch_time = F.col("_batch_time")
-    groups = list(keys)
-    is_new = F.col("_first_batch") == F.col("_last_batch")
+    firsts = [F.min_by(name, "seq").alias(name) for name in rows.columns if name not in keys]
+    return _sightings(rows, keys, *firsts).where(~F.col(_IS_REPEAT)).select(*rows.columns)
+
+
+def with_repeat_marks(
+    rows: DataFrame, keys: Sequence[str], ms: Column, remember: timedelta | None
+) -> DataFrame:
+    """The rows, and a mark for each key that an earlier batch had too. Write it in ``update`` mode.
+
+    The state holds only keys; the rows go around it. A key is kept until the rows' own time ``ms``
+    has moved on by one to two times ``remember``, or for good if either is null. A row that is
+    older than that gets no mark, so it may be doubled but is never lost.
+    """
+    sighted, groups = rows.select(*keys, ms.alias("_ms")), list(keys)
     if remember is not None:
-        # Each row is noted in two overlapping periods. The older one has seen enough to decide.
-        span = millis(remember)
-        period = F.window("_clock", f"{2 * span} milliseconds", f"{span} milliseconds")
+        span, own = millis(remember), F.when(is_possible_time(F.col("_ms")), F.col("_ms"))
         # The clock ticks once per span, as each move of a watermark costs an extra batch.
-        stamped = stamped.withColumn("_clock", F.timestamp_millis(batch_time - batch_time % span))
-        stamped = stamped.withWatermark("_clock", "0 seconds").withColumn("_period", period)
-        groups.append("_period")
-        is_new &= F.col("_last_batch") >= F.unix_millis("_period.start") + span
-    seen = stamped.groupBy(*groups).agg(
-        F.min(batch_time).alias("_first_batch"),
-        F.max(batch_time).alias("_last_batch"),
-        *[F.min_by(name, "seq").alias(name) for name in rows.columns if name not in keys],
-    )
-    return seen.where(is_new).select(*rows.columns)
+        clock = F.when(own <= F.unix_millis(F.current_timestamp()), own - F.pmod(own, F.lit(span)))
+        sighted = with_watermark(sighted, F.coalesce(own, F.lit(LATEST_TIME)), clock, timedelta(0))
+        # Two rows that lie within a span of each other share one of these overlapping periods.
+        groups.append(F.window("event_time", f"{2 * span} milliseconds", f"{span} milliseconds"))
+    marks = _sightings(sighted, groups).where(_IS_REPEAT).select(*keys, _IS_REPEAT)
+    return union_all([rows, marks])
+
+
+def without_repeats(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From a batch of :func:`with_repeat_marks`, each new key's row with the lowest ``seq``."""
+    columns = marked.drop(_IS_REPEAT).columns
+    firsts = [F.min_by(name, "seq").alias(name) for name in columns if name not in keys]
+    by_key = marked.groupBy(*keys).agg(F.count(_IS_REPEAT).alias("_marks"), *firsts)
+    return by_key.where(F.col("_marks") == 0).select(*columns)
+
+
+def _sightings(rows: DataFrame, groups: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    # On a stream this is the batch's own time, which stays the same when the batch is redone.
+    stamped = rows.withColumn("_batch_time", F.unix_millis(F.current_timestamp()))
+    is_repeat = F.min("_batch_time") != F.max("_batch_time")
+    return stamped.groupBy(*groups).agg(is_repeat.alias(_IS_REPEAT), *aggregates)
 
 
 def closed_periods(rows: DataFrame, length: timedelta, lookahead: timedelta) -> DataFrame:

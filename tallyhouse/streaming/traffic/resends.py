@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.schemas import PAGE_VIEW
 from tallyhouse.sources.channels import Channel, open_records
@@ -30,13 +29,12 @@ def start_page_dedup(
     Copies agree in every column but ``seq``. Whole values are compared, never hashes of them.
     """
     job = Job(spark, "page_dedup", run)
-    clean = open_records(output, CLEAN_PAGE_VIEWS)
-    clean.create(spark)
+    append = job.sink(output, CLEAN_PAGE_VIEWS)
     views = read_page_views(job, source, allowed_delay, quarantine=output)
     content = [name for name in PAGE_VIEW.names if name != "seq"]
-    timed = with_event_time(views, F.col("ts"), allowed_delay)
+    timed = with_event_time(views, "ts", allowed_delay)
     first = first_arrivals(timed, [*content, "event_time"]).drop("event_time")
-    return job.write("first_copies", first, clean.append, "update")
+    return job.write("first_copies", first, append, "update")
 
 
 def page_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

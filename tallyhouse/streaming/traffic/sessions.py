@@ -33,10 +33,9 @@ def start_device_sessions(
     few rows per task instead of all its views.
     """
     job = Job(spark, "device_sessions", run)
-    finished = open_records(output, SESSIONS)
-    finished.create(spark)
+    append = job.sink(output, SESSIONS)
     views = read_page_views(job, source, allowed_delay, quarantine=output)
-    views = job.clocked(views.select("mid", "ts", "last_page_id"), "ts", allowed_delay)
+    views = job.clocked(views, "ts", allowed_delay)
     session = F.session_window("event_time", f"{millis(gap)} milliseconds")
     sessions = views.groupBy("mid", session).agg(
         F.min("ts").alias("start_ts"),
@@ -44,7 +43,7 @@ def start_device_sessions(
         F.count("*").alias("n_views"),
         F.count_if(is_entry()).alias("n_entries"),
     )
-    return job.write("sessions", sessions.select(*SESSION.names), finished.append)
+    return job.write("sessions", sessions.select(*SESSION.names), append)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,20 +36,19 @@ def start_trending_skus(
     All counts of a window close in the same batch, so its ranking is final when it is written.
     """
     job = Job(spark, "trending_skus", run)
-    rankings = open_records(output, RANKINGS)
-    rankings.create(spark)
-    views = read_page_views(job, source, allowed_delay, needs_device=False)
+    append = job.sink(output, RANKINGS)
+    views = read_page_views(job, source, allowed_delay, quarantine=output, needs_device=False)
+    views = job.clocked(views, "ts", allowed_delay)
     products = views.where((F.col("page_id") == "product") & F.col("sku_id").isNotNull())
-    timed = job.clocked(products.select("sku_id", "ts"), "ts", allowed_delay)
     spans = [f"{millis(span)} milliseconds" for span in (length, slide)]
-    counts = timed.groupBy(F.window("event_time", *spans), "sku_id").agg(
+    counts = products.groupBy(F.window("event_time", *spans), "sku_id").agg(
         F.count("*").alias("n_views")
     )
 
     def publish(closed: DataFrame, batch: str) -> None:
         closed = closed.withColumn("window_start", to_real_time(F.col("window.start")))
         ranked = top_per_group(closed, ["window_start"], [F.desc("n_views"), "sku_id"], top)
-        rankings.append(ranked.select(*RANKING.names), batch)
+        append(ranked.select(*RANKING.names), batch)
 
     return job.write("rankings", counts, publish)
 

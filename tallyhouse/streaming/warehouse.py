@@ -7,17 +7,21 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.changes import image_columns, keyed_changes, records_of
-from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, crowded_orders
+from tallyhouse.operators.orders import LINE_RANGE, ORDER_DELAY, STREAM_SALTS
 from tallyhouse.periods import REPORT_TIME
-from tallyhouse.schemas import LONG, TEXT, WIDE_ORDER, schema_of
-from tallyhouse.sources.channels import Channel, open_records, open_topic
-from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.streaming.changes.ingest import start_change_ingest
+from tallyhouse.schemas import WIDE_ORDER, WIDE_PAYMENT
+from tallyhouse.sources.channels import Channel, FolderTopic, open_records, open_topic
+from tallyhouse.sources.tables import table_path
+from tallyhouse.streaming.changes.ingest import CHANGE_TOPIC, start_change_ingest
 from tallyhouse.streaming.changes.router import start_router
 from tallyhouse.streaming.inputs import RESEND_MEMORY
-from tallyhouse.streaming.job import Job, Run, new_replay
-from tallyhouse.streaming.orders.wide import WIDE_ORDERS, start_wide_orders, start_wide_payments
+from tallyhouse.streaming.job import Job, Run, new_replay, open_quarantine
+from tallyhouse.streaming.orders.wide import (
+    WIDE_ORDERS,
+    WIDE_PAYMENTS,
+    start_wide_orders,
+    start_wide_payments,
+)
 
 FACT_TOPICS = ("dwd_order_info", "dwd_order_detail", "dwd_payment_info")
 
@@ -31,7 +35,7 @@ def start_live_orders(
     allowed_delay: timedelta | None = ORDER_DELAY,
     remember: timedelta | None = RESEND_MEMORY,
     as_of: datetime | None = None,
-    hot_orders: Sequence[int] = (),
+    salts: Sequence[int] = STREAM_SALTS,
     time_zone: str = "UTC",
 ) -> Job:
     """Route changes, and make wide orders from the routed facts as they come.
@@ -40,23 +44,11 @@ def start_live_orders(
     every dimension change that preceded it, and perhaps a few that followed.
     """
     job = Job(spark, "live_orders", run)
-    headers, lines, _ = topics = [open_topic(output, name) for name in FACT_TOPICS]
-    for topic in topics:
-        topic.create(spark)
+    headers, lines, _ = _fact_topics(spark, output)
+    joining = {"allowed_delay": allowed_delay, "salts": salts, "time_zone": time_zone}
     job.include(start_router(spark, source, output, run, dimensions, remember=remember)).catch_up()
     return job.include(
-        start_wide_orders(
-            spark,
-            headers,
-            lines,
-            dimensions,
-            output,
-            run,
-            allowed_delay=allowed_delay,
-            as_of=as_of,
-            hot_orders=hot_orders,
-            time_zone=time_zone,
-        )
+        start_wide_orders(spark, headers, lines, dimensions, output, run, as_of=as_of, **joining)
     )
 
 
@@ -69,58 +61,68 @@ def start_warehouse(
     allowed_delay: timedelta | None = ORDER_DELAY,
     remember: timedelta | None = RESEND_MEMORY,
     as_of: datetime | None = None,
-    hot_orders: Sequence[int] = (),
+    salts: Sequence[int] = STREAM_SALTS,
     time_zone: str = "UTC",
 ) -> Job:
-    """Run ingest, routing, dimensions, wide orders and wide payments from the captured feed.
+    """Run ingest, routing, dimensions, wide orders and wide payments, each feeding the next.
 
-    In a run that stops, each stage finishes before the next reads its output, which makes this a
-    rebuild. Every stage has its own checkpoint, so an interrupted one carries on where it was.
+    The router takes only its rules from the feed itself. In a run that stops, each stage finishes
+    before the next reads its output, which makes this a rebuild. Every stage has its own
+    checkpoint, so an interrupted one carries on where it was.
     """
     job = Job(spark, "warehouse", run)
-    job.include(start_change_ingest(spark, source, output, run, remember=remember))
-    orders = start_live_orders(
+    changes = open_topic(output, CHANGE_TOPIC)
+    headers, lines, payments = _fact_topics(spark, output)
+    joining = {"allowed_delay": allowed_delay, "salts": salts, "time_zone": time_zone}
+
+    ingest = start_change_ingest(spark, source, output, run, remember=remember)
+    job.include(ingest).catch_up()
+    router = start_router(
         spark,
-        source,
-        dimensions,
+        changes,
         output,
         run,
-        allowed_delay=allowed_delay,
-        remember=remember,
-        as_of=as_of,
-        hot_orders=hot_orders,
-        time_zone=time_zone,
-    )
-    job.include(orders).catch_up()
-    return job.include(
-        start_wide_payments(
-            spark,
-            open_topic(output, FACT_TOPICS[-1]),
-            open_records(output, WIDE_ORDERS),
-            output,
-            run,
-            allowed_delay=None if allowed_delay is None else allowed_delay + 2 * LINE_RANGE,
-            hot_orders=hot_orders,
-            time_zone=time_zone,
-        )
+        dimensions,
+        rule_source=source,
+        # The ingest has removed the copies, and a folder adds none.
+        remember=timedelta(0) if isinstance(changes, FolderTopic) else remember,
+        shared_positions=True,
+        salvage_from=open_quarantine(output, ingest.name),
     )
+    job.include(router).catch_up()
+    job.include(
+        start_wide_orders(spark, headers, lines, dimensions, output, run, as_of=as_of, **joining)
+    ).catch_up()
+
+    if allowed_delay is not None:
+        joining["allowed_delay"] += 2 * LINE_RANGE
+    wide_orders = open_records(output, WIDE_ORDERS)
+    return job.include(start_wide_payments(spark, payments, wide_orders, output, run, **joining))
+
+
+def _fact_topics(spark: SparkSession, output: str) -> list[Channel]:
+    topics = [open_topic(output, name) for name in FACT_TOPICS]
+    for topic in topics:
+        topic.create(spark)
+    return topics
+
+
+def rebuild_in_scratch(spark: SparkSession, feed_path: str) -> str:
+    """Rebuild the warehouse from nothing but a stored feed, and return where it was written."""
+    output, run = new_replay(spark, "warehouse")
+    lossless = {"allowed_delay": None, "remember": None, "as_of": REPORT_TIME}
+    job = start_warehouse(spark, feed_path, f"{output}/dimensions", output, run, **lossless)
+    job.await_termination()
+    return output
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the warehouse from nothing but the stored feed, and read its wide orders."""
-    output, run = new_replay(spark, "warehouse")
-    source, dimensions = table_path(data_dir, "cdc_feed"), f"{output}/dimensions"
-    lines = keyed_changes(records_of(read_table(spark, data_dir, "cdc_feed"), "shop.order_detail"))
-    lines = lines.select(*image_columns(schema_of(order_id=LONG, create_time=TEXT)))
-    start_warehouse(
-        spark,
-        source,
-        dimensions,
-        output,
-        run,
-        allowed_delay=None,
-        remember=None,
-        as_of=REPORT_TIME,
-        hot_orders=crowded_orders(lines),
-    ).await_termination()
+    output = rebuild_in_scratch(spark, table_path(data_dir, "cdc_feed"))
     return open_records(output, WIDE_ORDERS).read(spark, WIDE_ORDER)
+
+
+def warehouse_rebuild_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse from nothing but the stored feed, and read its wide payments."""
+    output = rebuild_in_scratch(spark, table_path(data_dir, "cdc_feed"))
+    return open_records(output, WIDE_PAYMENTS).read(spark, WIDE_PAYMENT)

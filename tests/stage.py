@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,16 +48,11 @@ class Stage:
         return Run(str(self._checkpoint), **options)
 
     def fail_before_commit(self) -> None:
-        """Carry on from a copy of the checkpoint in which no query's last batch was committed."""
-
-        def last_commit(folder: str, names: list[str]) -> list[str]:
-            if Path(folder).name != "commits":
-                return []
-            last = max((int(name) for name in names if name.isdigit()), default=0)
-            return [str(last), f".{last}.crc"]
-
-        copy = self._checkpoint.with_name(f"{self._checkpoint.name}-failed")
-        self._checkpoint = shutil.copytree(self._checkpoint, copy, ignore=last_commit)
+        """Leave the checkpoint as if no query's last batch had been committed."""
+        for commits in self._checkpoint.rglob("commits"):
+            last = max((int(path.name) for path in commits.glob("[0-9]*")), default=0)
+            for name in (str(last), f".{last}.crc"):
+                (commits / name).unlink(missing_ok=True)
 
     def written(self, name: str, columns: str) -> list[tuple]:
         """The sorted rows of an output, given the wanted columns as DDL."""

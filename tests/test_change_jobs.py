@@ -3,15 +3,18 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+from tallyhouse.operators.dimension_rules import define_tables, is_complete_definition
+from tallyhouse.operators.routing import rule_versions
 from tallyhouse.schemas import LONG, MONEY, schema_of
-from tallyhouse.sources.channels import MESSAGE, open_topic
-from tallyhouse.sources.dimensions import DimensionStore
+from tallyhouse.sources.channels import MESSAGE, open_records, open_topic
+from tallyhouse.sources.dimensions import Dimension, DimensionStore, query_dimensions
 from tallyhouse.sources.tables import small_table
 from tallyhouse.statements import statement
 from tallyhouse.streaming.changes.ingest import start_change_bootstrap, start_change_ingest
 from tallyhouse.streaming.changes.router import start_dimension_sync, start_router
 from tallyhouse.streaming.changes.status_totals import start_status_totals, status_totals_table
 from tallyhouse.streaming.changes.tables import start_current_table, start_retractions
+from tallyhouse.streaming.job import Run
 from tests import odd_shop
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_shop import change, rule
@@ -41,15 +44,31 @@ def test_ingest_publishes_each_record_once_and_quarantines_bad_ones(spark, stage
     assert rejected == [("bad_image", '{"id":'), ("unknown_op", None)]
 
 
-def test_ingest_turns_debezium_events_into_envelopes(spark, stage):
-    source = {"db": "shop", "table": "t"}
-    event = json.dumps({"before": None, "after": {"id": 1}, "source": source, "op": "r"})
+def test_ingest_reads_debezium_events_and_quarantines_other_messages(spark, stage):
+    event = {"before": None, "after": {"id": 1}, "source": {"db": "shop", "table": "t"}, "op": "r"}
+    plain, wrapped = json.dumps(event), json.dumps({"schema": {}, "payload": event})
     events = open_topic(stage.output, "events")
-    events.append(small_table(spark, [(1, event)], MESSAGE), "first")
-    start_change_ingest(spark, events, stage.output, stage.run()).await_termination()
-    [(envelope,)] = stage.written("ods_base_db", "value string")
+    # The cut message is made up for the test.
+    messages = enumerate([plain, wrapped, plain[:30], None])
+    events.append(small_table(spark, messages, MESSAGE), "first")
+    job = start_change_ingest(spark, events, stage.output, stage.run()).await_termination()
+    envelopes = [json.loads(value) for (value,) in stage.written("ods_base_db", "value string")]
     head = {"database": "shop", "tableName": "t", "type": "insert"}
-    assert json.loads(envelope) == {**head, "before": {}, "after": {"id": 1}}
+    assert envelopes == [{**head, "before": {}, "after": {"id": 1}}] * 2
+    rejected = stage.written("quarantine_change_ingest", "problem string, after_image string")
+    assert rejected == [("unreadable_message", plain[:30])]
+    state = spark.read.load(f"{job.folder}/envelopes", "statestore")
+    assert "image" not in state.schema.simpleString()
+
+
+def test_snapshots_of_long_table_lists_do_not_collide(spark, stage, tmp_path):
+    stage.deliver("dim_spu_info", [{"id": "1"}])
+    for ending in "ab":
+        tables = {f"shop.{'t' * 300}{ending}": stage.source("dim_spu_info")}
+        run = Run(str(tmp_path / ending))
+        job = start_change_bootstrap(spark, stage.source(FEED), tables, stage.output, run)
+        job.await_termination()
+    assert stage.written("ods_base_db", "phase string") == [("snapshot",)] * 2
 
 
 def test_bootstrap_sends_the_snapshot_only_once(spark, stage):
@@ -106,6 +125,53 @@ def test_the_router_reads_envelopes_and_a_separate_rule_feed(spark, stage):
     assert stage.written("quarantine_rules", "sink_table string") == [("x y",)]
 
 
+def test_rules_numbered_on_their_own_apply_from_their_arrival(spark, stage):
+    rules = open_records(stage.output, "rules")
+    rules.append(odd_shop.as_frame(spark, [rule(20, "t", "insert", "kafka", "facts")], FEED), "one")
+    stage.deliver(FEED, [change(seq, "t", "c", {"id": seq}) for seq in range(30)])
+    job = start_router(spark, stage.source(FEED), stage.output, stage.run(), rule_source=rules)
+    job.await_termination()
+    assert stage.written("facts", "seq long") == [(seq,) for seq in range(30)]
+
+
+def test_dimensions_have_lower_case_names_in_sql_and_invalid_rules_lose_nothing(spark, stage):
+    def run(*records: dict) -> None:
+        stage.deliver(FEED, list(records))
+        places = (stage.source(FEED), stage.dimensions, stage.output)
+        start_dimension_sync(spark, *places, stage.run()).await_termination()
+
+    row = {"id": 1, "name": "small", "Name": "capital", "price": 2}
+    run(
+        rule(1, "a", "insert", "hbase", "DIM_X", "id,Name,"),
+        rule(2, "b", "insert", "hbase", "dim_x", "id,name,Name"),
+        rule(3, "c", "insert", "hbase", "dim_empty", "id"),
+        change(4, "a", "c", row),
+        change(5, "b", "c", row),
+    )
+    assert rows_of(spark.sql("SELECT id, name FROM Dim_X")) == [("1", "capital")]
+    refused = stage.written("quarantine_dimension_changes", "seq long, after_image string")
+    assert refused == [(5, json.dumps(row))]
+
+    run(rule(6, "b", "insert", "hbase", "dim_x", "name,price", op="u"), change(7, "b", "c", row))
+    query = "SELECT name, price FROM dim_x LEFT JOIN dim_empty USING (`@key`)"
+    found = query_dimensions(spark.newSession(), stage.dimensions, query)
+    assert rows_of(found) == [("small", "2")]
+
+
+def test_any_number_of_definitions_is_folded_into_its_tables(spark, stage):
+    rules = [
+        rule(n, "t", "insert", "hbase", f"dim_{n % 2}", f"c{n % 6},id", sink_extend=str(n))
+        for n in range(10_001)
+    ]
+    store = DimensionStore(spark, stage.dimensions)
+    versions = rule_versions(odd_shop.as_frame(spark, rules, FEED))
+    assert define_tables(store, versions, is_complete_definition()).isEmpty()
+    assert store.definitions() == [
+        Dimension("dim_0", ("c0", "id", "c2", "c4"), extend="0"),
+        Dimension("dim_1", ("c1", "id", "c3", "c5"), extend="1"),
+    ]
+
+
 def test_dimensions_do_not_depend_on_batch_size_or_replays(spark, stage, odd_dir):
     stage.deliver_in_parts(FEED, odd_shop.change_feed(), 2)
     stage.deliver(FEED, odd_shop.change_feed()[:300])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
 from tallyhouse.functions.naming import camel_case, is_safe_name
-from tallyhouse.functions.numbers import as_integer, read_as
+from tallyhouse.functions.numbers import as_integer, difference, plain_number, read_as
 from tallyhouse.functions.times import age_at, parse_time, utc_date, utc_hour, wall_clock
 from tallyhouse.schemas import LONG, MONEY, TEXT, schema_of
 from tallyhouse.sources.tables import small_table
@@ -46,6 +46,13 @@ def test_wall_clock_follows_daylight_saving(check):
     check(lambda ms: wall_clock(ms, "America/New_York"), cases, LONG)
 
 
+def test_far_times_are_neither_moved_nor_fatal(check):
+    cases = {ms: ms + 8 * HOUR for ms in (1000 * T0, 10**6 * T0)} | {2**63 - 1: None, None: None}
+    check(lambda ms: wall_clock(ms, "Asia/Shanghai"), cases, LONG)
+    check(lambda ms: difference(ms, F.lit(5)), {-(2**63): -(2**63), 7: 2, None: None}, LONG)
+    check(lambda ms: difference(ms, F.lit(-5)), {2**63 - 1: 2**63 - 1}, LONG)
+
+
 def test_age_counts_years_of_365_days_toward_zero(check):
     cases = {"2000-01-01": 20, "2000-01-01 00:00:01": 19, "2020-06-01": 0, "2021-06-01": -1}
     cases.update(dict.fromkeys(["2000-02-30", "unknown", None]))
@@ -59,18 +66,25 @@ def test_numbers_are_read_strictly(check):
     check(lambda text: read_as(text, MONEY), amounts)
 
 
+def test_a_number_of_any_length_has_one_plain_spelling(check):
+    cases = {"1e2": "100", "100.0": "100", "-2.50": "-2.5", "-0.0e7": "0", "0.00": "0"}
+    cases |= {"0.0120e+2": "1.2", "1.234567890123456789e16": "12345678901234567.89", None: None}
+    check(plain_number, cases | {"5E-3": "0.005", "1e50": "1" + "0" * 50, "10e99999": "0.1e100001"})
+
+
 def test_a_document_is_exactly_one_object(check):
     # The broken texts are made up for the test.
     broken = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1}}', '{"a":1', "{'a':1}", "[{}]", "", None]
+    broken += ["{1.5:2}", '{"a":01.5}', '{"a":1.}', '{"a":+1.5}', '{"a":1.5.2}', '{"a":1.5"b"}']
     broken += ['{"a":1},"b":2', '{"a":1}},{"b":2', '{"a":1}}] x']
     check(documents.is_object, {' {"a":1}\n': True, "{}": True, **dict.fromkeys(broken, False)})
 
 
 def test_fields_keep_every_digit_and_explicit_nulls(check):
-    text = '{"a":12345678901234567.80,"b":null,"c":"1.50 \\"x\\"","d":1.5e3,"e":{"f":2}}'
-    same = {"b": None, "c": '1.50 "x"', "e": '{"f":2}'}
+    text = '{"a":12345678901234567.80,"b":null,"c":"1.50 \\"x\\"","d":1.5e3,"e":{"f":[2.0]}}'
+    same = {"b": None, "c": '1.50 "x"', "e": '{"f":[2.0]}'}
     check(documents.plain_fields, {text: {"a": "12345678901234567.8", "d": "1500", **same}})
-    check(documents.verbatim_fields, {text: {"a": "12345678901234567.80", "d": "1.5e3", **same}})
+    check(documents.text_fields, {text: {"a": "12345678901234567.80", "d": "1.5e3", **same}})
     huge = "1" * 45 + "0"
     check(documents.plain_fields, {f'{{"a":{huge}}}': {"a": huge}, "[1.5e3]": None})
 
@@ -78,11 +92,11 @@ def test_fields_keep_every_digit_and_explicit_nulls(check):
 def test_long_texts_are_read_whole(check):
     body = 'a\\"' * 50_000
     cases = {f'{{"n":1.50,"body":"{body}"}}': {"n": "1.50", "body": 'a"' * 50_000}}
-    check(documents.verbatim_fields, cases)
+    check(documents.text_fields, cases)
 
 
 def test_equal_objects_share_one_spelling(check):
-    spellings = ['{"b":1.50,"a":"x"}', '{"a":"\\u0078","c":null,"b":1.5}']
+    spellings = ['{"b":1.50,"a":"x"}', '{"a":"\\u0078","c":null,"b":15e-1}']
     check(documents.canonical_object, dict.fromkeys(spellings, '{"a":"x","b":1.5}'))
 
 

@@ -84,8 +84,8 @@ def test_conversion_chance_equals_plain_iteration(spark, odd_dir):
     }
 
 
-@pytest.mark.parametrize("min_orders", [1, 3])
-def test_frequent_sets_include_those_that_lean_on_the_largest_baskets(spark, min_orders):
+@pytest.mark.parametrize("min_orders, block", [(1, 4), (3, 256)])
+def test_frequent_sets_include_those_that_lean_on_the_largest_baskets(spark, min_orders, block):
     random = Random(6)
     baskets = [random.sample(range(25), size) for size in [25, 24, 20] + [1, 2, 3, 5] * 10]
     items = [(order, sku) for order, basket in enumerate(baskets) for sku in basket * 2]
@@ -97,7 +97,7 @@ def test_frequent_sets_include_those_that_lean_on_the_largest_baskets(spark, min
         for size in (2, 3)
         for chosen in combinations(sorted(basket), size)
     )
-    found = rows_of(frequent_sets(as_frame(spark, lines, "dwd_order_detail"), min_orders))
+    found = rows_of(frequent_sets(as_frame(spark, lines, "dwd_order_detail"), min_orders, block))
     frequent = {chosen: n for chosen, n in counts.items() if n >= min_orders}
     assert {row[:3]: row[3] for row in found} == frequent
 

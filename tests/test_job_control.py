@@ -1,25 +1,25 @@
 from __future__ import annotations
 
-import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyhouse import catalog, cli
+from tallyhouse.functions.times import parse_time
 from tallyhouse.schemas import PAYMENT
 from tallyhouse.sources.channels import open_records, open_topic
 from tallyhouse.streaming.job import Job, Run
 from tallyhouse.streaming.relay import start_consumer, start_relay
-from tallyhouse.streaming.state import first_arrivals
-from tests.odd_shop import T0, fact, view
+from tests.odd_shop import DAY, T0, fact, view
 
 PAYMENTS = "dwd_payment_info"
 
 
-def test_a_final_run_cannot_be_paced():
+def test_a_final_run_cannot_keep_running():
     with pytest.raises(ValueError, match="final run"):
-        Run("checkpoint", batch_size=1, final=True)
+        Run("checkpoint", interval=timedelta(seconds=1), final=True)
 
 
 def test_one_failing_step_stops_the_whole_job(spark, stage):
@@ -50,27 +50,29 @@ def test_each_consumer_keeps_its_own_position(spark, stage):
     assert consume("tardy") == consume("eager") == [(1, 3), (2, 3)]
 
 
-def test_keys_without_a_time_are_forgotten_by_the_wall_clock(spark, stage):
-    def run(seq: int) -> list[tuple]:
-        stage.deliver(PAYMENTS, [fact(seq, 1, T0), fact(seq + 1, 1, T0)])
+def test_keys_are_forgotten_by_the_rows_own_time_and_no_row_is_lost(spark, stage):
+    def run(*payments: dict) -> list[int]:
+        stage.deliver(PAYMENTS, list(payments))
         job = Job(spark, "first", stage.run())
-        rows = job.read(stage.source(PAYMENTS), PAYMENT)
-        first = first_arrivals(rows, ["id"], remember=timedelta(milliseconds=200))
-        job.write("rows", first, open_records(stage.output, "first").append, "update")
+        rows, ms = job.read(stage.source(PAYMENTS), PAYMENT), parse_time(F.col("create_time"))
+        briefly = timedelta(milliseconds=200)
+        job.write_once("rows", rows, ["id"], ms, briefly, job.sink(stage.output, "first"))
         job.await_termination()
-        return stage.written("first", "seq long")
+        return [seq for (seq,) in stage.written("first", "seq long")]
 
-    assert run(1) == [(1,)]
-    time.sleep(0.4)
-    assert run(3) == [(1,), (3,)]
+    assert run(fact(2, 1, T0), fact(1, 1, T0), {"seq": 3, "id": 2}) == [1, 3]
+    assert run(fact(4, 1, T0), fact(5, 3, T0 + DAY)) == [1, 3, 5]
+    forgotten, never_seen, timeless = fact(6, 1, T0), fact(7, 4, T0 - DAY), {"seq": 8, "id": 2}
+    assert run(forgotten, never_seen, timeless, fact(9, 3, T0 + DAY)) == [1, 3, 5, 6, 7]
 
 
-def test_the_command_line_runs_a_job(spark, stage):
+def test_the_command_line_runs_and_taps_a_job(spark, stage, capsys):
     stage.deliver("dwd_page_log", [view(1, T0), view(2, T0 + 5000, entry=False)])
     locations = ["--source", stage.source("dwd_page_log"), "--output", stage.output]
-    options = ["--window", "5s", "--allowed-delay", "unlimited", "--final"]
+    options = ["--window", "5s", "--allowed-delay", "unlimited", "--final", "--tap", "seen"]
     cli.main(["stream", "bounces", *locations, *options, "--checkpoint", stage.run().checkpoint])
     assert stage.written("dwm_user_jump_detail", "seq long, reason string") == [(1, "timeout")]
+    assert 'seen dwm_user_jump_detail> {"seq":1,' in capsys.readouterr().out
 
 
 def test_the_command_line_computes_a_result(spark, stage, odd_dir):

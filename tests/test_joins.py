@@ -9,15 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import as_of_join, interval_join, lookup, skew_join
-from tallyhouse.operators.orders import (
-    crowded_orders,
-    enrich_order_lines,
-    join_order_lines,
-    timed_facts,
-)
+from tallyhouse.operators.orders import enrich_order_lines, join_order_lines, timed_facts
 from tallyhouse.operators.routing import route_changes, rule_versions, written_rows
 from tallyhouse.periods import REPORT_TIME
+from tallyhouse.plans.sales.baskets import _pair_up
+from tallyhouse.plans.traffic.daily import funnel_by_day
 from tallyhouse.schemas import LONG, schema_of, text_schema
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.tables import read_table, read_tables, small_table
 from tests.compare import rows_of
@@ -33,18 +31,16 @@ def table(spark, drawn, position="seq"):
     return small_table(spark, rows, schema_of(**{position: LONG}, key=LONG, at=LONG))
 
 
-@pytest.mark.parametrize(
-    "how, hot", [("left", ([], [])), ("left", ([1], [])), ("inner", ([1], [1, 2]))]
-)
+@pytest.mark.parametrize("how, salts", [("left", (1, 1)), ("left", (8, 1)), ("inner", (3, 2))])
 @settings(max_examples=4)
 @given(left=events, right=events)
-def test_interval_join_equals_testing_every_pair(spark, how, hot, left, right):
+def test_interval_join_equals_testing_every_pair(spark, how, salts, left, right):
     sides = [
         table(spark, rows, name).withColumn("event_time", F.timestamp_millis("at")).drop("at")
         for name, rows in (("a", left), ("b", right))
     ]
     bounds = timedelta(milliseconds=-1), timedelta(milliseconds=3)
-    joined = interval_join(*sides, "key", *bounds, how, *hot)
+    joined = interval_join(*sides, "key", *bounds, how, salts)
     expected = []
     for a, (key, at) in enumerate(left):
         partners = [b for b, (k, t) in enumerate(right) if key and k == key and -1 <= t - at <= 3]
@@ -57,7 +53,7 @@ def test_interval_join_refuses_what_it_cannot_do(spark):
     with pytest.raises(ValueError, match="inner or left"):
         interval_join(rows, rows, "id", -second, second, how="full")
     with pytest.raises(ValueError, match="cannot repeat"):
-        interval_join(rows, rows, "id", -second, second, how="left", hot_right=[1])
+        interval_join(rows, rows, "id", -second, second, how="left", salts=(1, 2))
     with pytest.raises(ValueError, match="ends before"):
         interval_join(rows, rows, "id", second, -second)
 
@@ -73,7 +69,9 @@ def test_as_of_join_equals_searching_all_versions(spark, slicing, records, versi
     assert rows_of(joined.select("seq", F.col("version.seq").alias("found"))) == expected
 
 
-def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
+@pytest.fixture
+def session(spark):
+    """A session in which nothing is broadcast, and even a small partition can count as skewed."""
     session = spark.newSession()
     for setting, value in {
         "shuffle.partitions": "32",
@@ -83,6 +81,10 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     }.items():
         session.conf.set(f"spark.sql.{setting}", value)
+    return apply_defaults(session)
+
+
+def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(session):
     rows = session.range(0, 90_000, 1, 16).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     joined = skew_join(rows, rows.groupBy("key").count(), ["key"])
     tasks = Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*")))
@@ -90,12 +92,24 @@ def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark):
     assert max(tasks.values()) < 90_000 / 12
 
 
-def test_only_an_order_that_is_crowded_at_one_moment_needs_salt(spark):
-    lines = spark.range(300_000).selectExpr(
-        "nullif(id % 3, 0) AS order_id",
-        f"string({T0} + if(id % 3 = 2, id * 1000, 0)) AS create_time",
+def test_every_join_of_the_funnel_splits_a_hot_device(session):
+    views = session.range(0, 120_000, 1, 16).selectExpr(
+        "id AS seq",
+        f"{T0} + id AS ts",
+        "if(id % 3 = 0, 'hot', string(id div 8)) AS mid",
+        "array('product', 'cart', 'checkout', 'payment')[id % 4] AS page_id",
     )
-    assert crowded_orders(lines) == [1]
+    funnel = funnel_by_day(views)
+    funnel.collect()
+    plan = funnel._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Join") == plan.count("Join(skew=true)") >= 3
+
+
+def test_the_pairs_of_one_huge_basket_are_made_by_many_tasks(session):
+    members = session.range(600).selectExpr("1 AS order_id", "struct(id AS sku_id) AS item")
+    pairs = _pair_up(members, ["order_id"], "first", block=50)
+    tasks = dict(pairs.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 600 * 599 / 2 > 8 * max(tasks.values())
 
 
 def test_lookup_matches_decimal_text_and_can_drop_misses(spark):

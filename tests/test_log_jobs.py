@@ -32,15 +32,15 @@ def test_archive_and_topic_hold_every_line_once_across_a_failure(spark, stage):
     stage.deliver(LOG, [log_line(1, " {bad "), log_line(2, ""), log_line(3, None)])
     run()
     stage.fail_before_commit()
-    stage.deliver(LOG, [log_line(4, " {bad ", T0 + DAY)])
+    stage.deliver(LOG, [log_line(4, "\ufeff{bad\r", T0 + DAY)])
     run()
     first, second = date(2024, 3, 10), date(2024, 3, 11)
-    archived = [(first, ""), (first, " {bad "), (second, " {bad ")]
+    archived = [(first, ""), (first, " {bad "), (second, "\ufeff{bad\r")]
     assert rows_of(read_archive(spark, archive)) == archived
 
     topic = open_topic(stage.output, LOG)
     start_log_split(spark, topic, stage.output, stage.run()).await_termination()
-    dirty = [(1, " {bad "), (2, ""), (4, " {bad ")]
+    dirty = [(1, " {bad "), (2, ""), (4, "\ufeff{bad\r")]
     assert stage.written("dirty_log", "seq long, value string") == dirty
 
 

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.orders import decode_facts, sound_facts
 from tallyhouse.periods import REPORT_TIME
+from tallyhouse.plans.changes.accounting import audit_records
 from tallyhouse.schemas import DIMENSIONS, TABLES, WIDE_ORDER, WIDE_PAYMENT
 from tallyhouse.sources.channels import MESSAGE, open_records
 from tallyhouse.sources.dimensions import Dimension, DimensionStore
@@ -19,10 +22,16 @@ from tallyhouse.streaming.orders.wide import (
     start_wide_orders,
     start_wide_payments,
 )
-from tallyhouse.streaming.warehouse import FACT_TOPICS, start_warehouse, warehouse_rebuild
+from tallyhouse.streaming.warehouse import (
+    FACT_TOPICS,
+    start_live_orders,
+    start_warehouse,
+    warehouse_rebuild,
+    warehouse_rebuild_payments,
+)
 from tests import odd_shop
-from tests.compare import assert_matches_sql, connect, run_sql
-from tests.odd_shop import HOUR, MINUTE, SECOND, T0, fact, moment
+from tests.compare import assert_matches_sql, connect, rows_of, run_sql
+from tests.odd_shop import HOUR, MINUTE, SECOND, T0, as_frame, change, fact, moment, rule
 
 HEADERS, LINES, PAYMENTS = FACT_TOPICS
 
@@ -54,19 +63,46 @@ def test_orders_join_across_restarts_and_see_dimension_updates(spark, stage):
     assert sum(state.numRowsRemoved for step in progress for state in step.stateOperators) >= 5
 
 
-def test_an_order_can_be_declared_hot_between_runs(spark, stage, odd_dir):
-    def run(*hot: int) -> None:
+def test_a_crowd_of_lines_after_a_restart_meets_its_header_in_many_tasks(spark, stage, odd_dir):
+    def run(**options):
         sources = (stage.source(HEADERS), stage.source(LINES), odd_dir)
-        job = start_wide_orders(spark, *sources, stage.output, stage.run(), hot_orders=hot)
-        job.await_termination()
+        job = start_wide_orders(spark, *sources, stage.output, stage.run(), **options)
+        return job.await_termination()
 
     stage.deliver(HEADERS, [fact(1, 1, T0)])
     run()
-    stage.deliver(LINES, [fact(n, n, T0, order_id=min(n, 2)) for n in range(1, 100)])
-    run(2)
-    stage.deliver(HEADERS, [fact(2, 2, T0)])
-    run(2)
-    assert stage.written(WIDE_ORDERS, "detail_id long") == [(n,) for n in range(1, 100)]
+    stage.deliver(LINES, [fact(n, n, T0, order_id=1) for n in range(1000)])
+    job = run()
+    assert stage.written(WIDE_ORDERS, "detail_id long") == [(n,) for n in range(1000)]
+    state = spark.read.load(f"{job.folder}/join", "statestore", joinSide="left")
+    assert max(lines for _, lines in state.groupBy("partition_id").count().collect()) < 1000
+    with pytest.raises(ValueError, match="salts"):
+        run(salts=(2, 1))
+
+
+def test_each_live_line_sees_the_dimensions_of_its_time(spark, stage):
+    def sale(order: int, sku_name: str) -> list[dict]:
+        images = {
+            "sku_info": {"id": 7, "sku_name": sku_name},
+            "order_info": {"id": order, "create_time": T0},
+            "order_detail": {"id": order, "order_id": order, "sku_id": 7, "create_time": T0},
+        }
+        return [change(10 * order + n, name, "c", images[name]) for n, name in enumerate(images)]
+
+    rules = [
+        rule(1, "sku_info", "insert", "hbase", "dim_sku_info", "id,sku_name"),
+        rule(2, "order_info", "insert", "kafka", HEADERS),
+        rule(3, "order_detail", "insert", "kafka", LINES),
+    ]
+    live = stage.run(interval=timedelta(milliseconds=100))
+    job = start_live_orders(spark, stage.source("cdc_feed"), stage.dimensions, stage.output, live)
+    try:
+        for records in (rules + sale(1, "old"), sale(2, "new")):
+            stage.deliver("cdc_feed", records)
+            job.process_available()
+    finally:
+        job.stop()
+    assert stage.written(WIDE_ORDERS, "order_id long, sku_name string") == [(1, "old"), (2, "new")]
 
 
 def test_local_time_texts_meet_epoch_times(spark, stage, odd_dir):
@@ -157,10 +193,14 @@ def tables_from_feed(spark, data_dir: str, folder) -> str:
     return odd_shop.write_tables(folder, **tables)
 
 
-def test_the_rebuild_equals_the_jobs_run_one_by_one(spark, data_root, tmp_path):
+@pytest.mark.parametrize(
+    "rebuild, name",
+    [(warehouse_rebuild, "order_wide"), (warehouse_rebuild_payments, "payment_wide")],
+)
+def test_the_rebuild_equals_the_jobs_run_one_by_one(spark, data_root, tmp_path, rebuild, name):
     data_dir = f"{data_root}/sf0.001"
     expected = tables_from_feed(spark, data_dir, tmp_path)
-    assert assert_matches_sql(warehouse_rebuild(spark, data_dir), expected, statement("order_wide"))
+    assert assert_matches_sql(rebuild(spark, data_dir), expected, statement(name))
 
 
 def test_an_interrupted_rebuild_doubles_nothing(spark, stage, odd_dir, tmp_path):
@@ -177,3 +217,35 @@ def test_an_interrupted_rebuild_doubles_nothing(spark, stage, odd_dir, tmp_path)
     assert assert_matches_sql(orders, expected, statement("order_wide"))
     payments = open_records(stage.output, WIDE_PAYMENTS).read(spark, WIDE_PAYMENT)
     assert assert_matches_sql(payments, expected, statement("payment_wide"))
+
+
+def test_the_audit_gives_each_record_its_fate_and_finds_the_lost_ones(spark, stage, tmp_path):
+    def sale(seq: int, table: str, order: int, **more) -> dict:
+        return change(seq, table, "c", {"id": order, "order_id": order, "create_time": T0}, **more)
+
+    tables = ("order_info", "order_detail", "payment_info")
+    rules = [rule(n, table, "insert", "kafka", f"dwd_{table}") for n, table in enumerate(tables)]
+    # The cut images are made up for the test.
+    fates = {
+        "ignored": rules,
+        "joined": [sale(10 + n, table, 1, before='{"id') for n, table in enumerate(tables)],
+        "unmatched": [sale(20, "order_info", 2)],
+        "dirty": [change(21, "order_info", "c", {})],
+        "dropped": [change(22, "order_info", "c"), change(23, "cart", "d", before={"id": 1})],
+        "quarantined": [change(24, "order_info", "c", '{"id')],
+        "unrouted": [change(25, "cart", "c", {"id": 1})],
+    }
+    feed = [record for records in fates.values() for record in records]
+    stage.deliver("cdc_feed", feed)
+    places = (stage.source("cdc_feed"), stage.dimensions, stage.output)
+    start_warehouse(spark, *places, stage.run()).await_termination()
+
+    def audit(records: list[dict], name: str) -> list[tuple]:
+        captured = as_frame(spark, records, "cdc_feed")
+        found = audit_records(captured, stage.output, f"{tmp_path}/{name}")
+        return rows_of(found.groupBy("fate").sum("n_records", "n_repeats"))
+
+    assert audit(feed * 2, "none") == sorted((f, len(r), len(r)) for f, r in fates.items())
+    # The line never reached the warehouse, so its header is missing from the wide table too.
+    assert ("lost", 2, 0) in audit([*feed, sale(30, "order_detail", 2)], "lost")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lost"), "seq") == [(20,), (30,)]

@@ -10,7 +10,7 @@ from tallyhouse.operators.rows import latest_per_key
 from tallyhouse.schemas import LONG, MONEY, TEXT, TIMESTAMP, WIDE_PAYMENT, schema_of, text_schema
 from tallyhouse.sources import channels
 from tallyhouse.sources.channels import MESSAGE, FolderTopic, KafkaTopic, ParquetFolder
-from tallyhouse.sources.console import Tap
+from tallyhouse.sources.console import print_batch
 from tallyhouse.sources.dimensions import Dimension, DimensionStore, read_dimension
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -83,12 +83,11 @@ def test_kafka_records_keep_headers_or_fall_back_on_the_brokers_position(spark):
     assert rows_of(decoded.select("seq", F.unix_millis("received_at"))) == [(2 * 65536 + 3, 0)]
 
 
-def test_a_tap_prints_a_few_records_and_passes_on_all(spark, tmp_path, capsys):
-    tap = Tap(ParquetFolder(str(tmp_path)), "ids", shown_rows=2)
-    tap.append(spark.range(5), "first")
-    printed = capsys.readouterr().out.splitlines()
-    assert printed == ["ids> batch first: 5 records", 'ids> {"id":0}', 'ids> {"id":1}']
-    assert tap.read(spark, NUMBERS).count() == 5
+@pytest.mark.parametrize("limit, shown", [(None, 500), (2, 2)])
+def test_every_record_is_printed_unless_a_limit_is_asked_for(spark, capsys, limit, shown):
+    print_batch(spark.range(500), "ids", "first", limit)
+    records = [f'ids> {{"id":{n}}}' for n in range(shown)]
+    assert capsys.readouterr().out.splitlines() == ["ids> batch first: 500 records", *records]
 
 
 def test_a_keyed_table_is_the_same_before_and_after_folding(spark, tmp_path):

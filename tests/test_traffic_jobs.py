@@ -2,11 +2,15 @@ from __future__ import annotations
 
 import time
 from datetime import date, timedelta
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.channels import open_records
 from tallyhouse.statements import statement
+from tallyhouse.streaming.event_time import lossless_delay
+from tallyhouse.streaming.hand_over import agreed_time
 from tallyhouse.streaming.traffic import bounces, sessions, trending
 from tallyhouse.streaming.traffic.resends import start_page_dedup
 from tallyhouse.streaming.traffic.unique_visits import start_unique_visits
@@ -46,6 +50,7 @@ def test_a_visit_is_the_first_entry_to_arrive_and_past_days_are_forgotten(stage,
     progress = [step for query in job.queries for step in query.recentProgress]
     assert sum(state.numRowsRemoved for step in progress for state in step.stateOperators) == 2
     assert run(start_unique_visits, [view(8, T0, "late")]).late_rows() == 1
+    assert run(start_unique_visits, [view(9, T0, "later")]).late_rows() == 2
     assert visits() == [2, 4, 6]
 
 
@@ -65,6 +70,50 @@ def test_a_clock_far_ahead_does_not_make_everyone_late(stage, run):
     assert rejected == [(1, "future_time"), (2, "no_time"), (3, "no_device")]
 
 
+def test_progress_is_what_most_of_the_latest_senders_agree_on():
+    assert agreed_time([T0]) == agreed_time([T0, T0 + 8 * DAY]) == T0
+    assert agreed_time([0, *range(T0, T0 + 13), T0 + HOUR, T0 + HOUR]) == T0 + 12
+
+
+@pytest.mark.parametrize(
+    "start, output",
+    [
+        (start_unique_visits, "dwm_unique_visit"),
+        (bounces.start_bounces, bounces.BOUNCES),
+        (sessions.start_device_sessions, sessions.SESSIONS),
+    ],
+    ids=["visits", "bounces", "sessions"],
+)
+def test_fast_clocks_in_a_catch_up_cost_no_row(stage, run, start, output):
+    views = [view(n, T0 + n * MINUTE, f"device {n}") for n in range(80)]
+    for fast, lead in ((3, 365 * DAY), (19, 2 * DAY), (39, 8 * HOUR)):
+        views[fast]["ts"] += lead
+    stage.deliver_in_parts(VIEWS, views, 4)
+    assert run(start, batch_size=1, final=True).late_rows() == 0
+    assert stage.written(output, "mid string") == sorted((row["mid"],) for row in views)
+
+
+def test_microsecond_times_stay_apart_and_impossible_ones_are_set_aside(stage, run):
+    views = [view(1, 1000 * T0), view(2, 1000 * (T0 + DAY)), view(3, 2**63 - 1), view(4, -(2**63))]
+    run(start_unique_visits, views, final=True, allowed_delay=None)
+    run(sessions.start_device_sessions, final=True, allowed_delay=None)
+    assert stage.written("dwm_unique_visit", "seq long") == [(1,), (2,)]
+    assert stage.written(sessions.SESSIONS, "start_ts long") == [(v["ts"],) for v in views[:2]]
+    rejected = stage.written("quarantine_device_sessions", "seq long, problem string")
+    assert rejected == [(3, "impossible_time"), (4, "impossible_time")]
+
+
+def test_files_in_time_order_are_replayed_with_a_part_of_them_in_state(spark, stage, run):
+    views = [view(n, T0 + (n + n % 3 * 2) * MINUTE, f"device {n}") for n in range(240)]
+    stage.deliver_in_parts(VIEWS, views, 8)
+    delay = lossless_delay(spark.read.parquet(stage.source(VIEWS)), F.col("ts"))
+    job = run(bounces.start_bounces, batch_size=1, final=True, allowed_delay=delay)
+    assert len(stage.written(bounces.BOUNCES, "seq long")) == 240
+    states = [s for query in job.queries for p in query.recentProgress for s in p.stateOperators]
+    held = accumulate(state.numRowsUpdated - state.numRowsRemoved for state in states)
+    assert max(held) < sum(state.numRowsUpdated for state in states) / 3
+
+
 def test_open_entries_survive_restarts_until_the_watermark_decides_them(stage, run):
     def found() -> list[tuple]:
         return stage.written(bounces.BOUNCES, "seq long, reason string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -13,13 +15,18 @@ from tallyhouse.plans.dimensions.erasure import DETAIL_TABLES, USERS, purge_dele
 from tallyhouse.plans.dimensions.history import SKU_TABLE, SKU_TRACKED, update_history
 from tallyhouse.plans.logs.loads import repair_new_flags
 from tallyhouse.plans.orders.decoding import decode_table
-from tallyhouse.plans.orders.wide_tables import refresh_brand_names
-from tallyhouse.plans.traffic.daily import backfill_unique_visits
+from tallyhouse.plans.orders.wide_tables import (
+    backfill_wide_orders,
+    backfill_wide_payments,
+    refresh_brand_names,
+)
+from tallyhouse.plans.traffic.daily import backfill_bounces, backfill_unique_visits
 from tallyhouse.schemas import ORDER_HEADER, WIDE_ORDER
+from tallyhouse.sources.dimensions import read_dimensions
 from tallyhouse.sources.tables import read_table, replace_partitions
 from tallyhouse.statements import statement
 from tests.compare import assert_matches_sql, rows_of
-from tests.odd_shop import DAY, T0, as_arrow, as_frame, change, log_line, view
+from tests.odd_shop import DAY, HOUR, T0, as_arrow, as_frame, change, log_line, view
 
 
 @pytest.fixture
@@ -36,6 +43,31 @@ def test_a_backfill_replaces_its_own_days_only(spark, tmp_path):
     assert backfill(view(3, T0 + DAY)) == [(1,), (3,)]
 
 
+def test_a_rerun_takes_back_a_days_only_bounce(spark, tmp_path):
+    def backfill(*views: dict) -> list[tuple]:
+        page_log = as_frame(spark, list(views), "dwd_page_log")
+        return rows_of(backfill_bounces(page_log, str(tmp_path)), "seq")
+
+    assert backfill(view(1, T0), view(2, T0 + DAY)) == [(1,), (2,)]
+    assert backfill(view(1, T0), view(3, T0 + 1, entry=False)) == [(2,)]
+    assert backfill(view(4, T0)) == [(2,), (4,)]
+
+
+def test_wide_backfills_read_local_times_and_set_dirty_rows_aside(spark, odd_dir, tmp_path):
+    def table(name: str, time: str):
+        row = {"seq": 1, "id": 1, "order_id": 1, "create_time": time}
+        return as_frame(spark, [row, {**row, "seq": 2, "create_time": "?"}], name)
+
+    options = {"time_zone": "Asia/Shanghai", "quarantine": f"{tmp_path}/dirty"}
+    headers = table("dwd_order_info", "2024-03-10 07:00:00")
+    lines, payments = (table(n, str(T0 - HOUR)) for n in ("dwd_order_detail", "dwd_payment_info"))
+    dimensions = read_dimensions(spark, odd_dir)
+    orders = backfill_wide_orders(headers, lines, dimensions, f"{tmp_path}/orders", **options)
+    paid = backfill_wide_payments(payments, orders, f"{tmp_path}/payments", **options)
+    assert rows_of(paid, "order_date") == [(date(2024, 3, 10),)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/dirty/*"), "create_time") == [("?",)] * 3
+
+
 def test_history_is_the_same_built_in_steps_and_replayed(feed, odd_dir, tmp_path):
     records = records_of(feed, SKU_TABLE)
     for part in ("seq < 1500", "seq BETWEEN 1000 AND 3000", "seq > 2000", "true"):
