@@ -2,7 +2,7 @@
 
 In the log, an ``assistant`` turn may hold any number of blocks such as::
 
-    <tool_call>{"id": "b", "name": "book", "arguments": {"seat": 4}, "depends_on": ["a"]}</tool_call>
+    <tool_call>{"id": "b", "name": "book", "arguments": {"row": 4}, "depends_on": ["a"]}</tool_call>
 
 and the text of a ``tool`` turn is a result, ``{"call_id": "b", "content": ...}``. Calls are listed
 in any order, and results arrive in any order. In the output, each call comes after the calls that
@@ -58,7 +58,7 @@ def format_conversations(
     ``messages_per_part`` messages; then it continues in further parts, numbered from 0.
 
     Nothing is dropped for being wrong. A block or result that cannot be read stays as text; an id
-    belongs to its first call and that call's first result; all else keeps its place and is reported.
+    belongs to its first call and its first result; all else keeps its place and is reported.
     Repeated rows count once. Turns with equal numbers are ordered by a hash of their content, null
     numbers come first, and null ``conv_id`` is one conversation. A null text is empty, and a null
     role is an unknown one.
@@ -81,12 +81,12 @@ def format_conversations(
 
     # Numbering cuts a huge conversation into slices, and no part gathers more than its share.
     numbered = scan(linked, ["conv_id"], ["place", "is_linked"], number=sum_before(F.lit(1)))
-    in_order = F.sort_array(F.collect_list(F.struct("number", "json")))["json"]
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("number", "json")))["json"], ",")
     part = F.floor(F.col("number") / messages_per_part).alias("part")
     return (
         numbered.groupBy("conv_id", part)
         .agg(
-            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+            F.concat(F.lit('{"messages":['), in_order, F.lit("]}")).alias("json"),
             F.count("*").alias("n_messages"),
             F.count_if(F.col("kind") == "call").alias("n_calls"),
             F.count_if("is_linked").alias("n_linked"),

@@ -52,8 +52,9 @@ def scan_licenses(
     if templates is None:
         templates = small_table(spark, TEMPLATES, StructType.fromDDL("license string, text string"))
     key = F.struct("path", F.xxhash64(whole_text()).alias("content"))
+    texts = files.select(key.alias("key"), whole_text().alias("text"))
     with workspace(spark, "licenses") as space:
-        passages = space.store(_passages(files.select(key.alias("key"), whole_text().alias("text"))))
+        passages = space.store(_passages(texts))
         matches = _best_matches(passages.drop("key").distinct(), templates, min_similarity, space)
         best = skew_join(passages.drop("text"), matches, ["passage"]).groupBy("key").agg(_best())
         declared = store_result(

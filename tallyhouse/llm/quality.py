@@ -61,9 +61,9 @@ def score_quality(
     expressions such as :func:`url_host` and :func:`url_section`, and null is the empty name.
 
     Adds ``text_score``, ``host_prior``, ``path_prior``, their combination ``quality_score``, and
-    ``keep``, replacing columns of those names. A text without words, null included, scores 0. Copies
-    of a text count once in a site, and never towards their own prior. Ids serve only to find labels
-    and may be null or repeated. With no labels there is no evidence, and all other texts are kept.
+    ``keep``, replacing columns of those names. A text without words, null included, scores 0.
+    Copies of a text count once in a path, and not towards their own prior there. Ids serve only to
+    find labels and may be null or repeated. With no labels, every text that has words is kept.
     """
     host, path = (F.coalesce(level.cast("string"), F.lit("")) for level in (host, path))
     key = row_key(host, path)
@@ -101,7 +101,7 @@ def score_quality(
 
 
 def _junk_signals(texts: pa.Array) -> pa.Array:
-    """Shares that are low in prose of any language, and high in spam, menus and stuck generators."""
+    """Shares that are low in any prose, and high in spam, menus and stuck generators."""
     rows = []
     for text in texts.to_pylist():
         words, lines = text.split(), list(filter(None, text.splitlines()))

@@ -84,7 +84,8 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality. Documents have no URL: a source is a host, and a language a path."""
-    documents, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    documents = read_documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels")
     return score_quality(documents, labels, F.col("source"), F.col("lang")).select(
         "doc_id", "text_score", "host_prior", "path_prior", "quality_score", "keep"
     )

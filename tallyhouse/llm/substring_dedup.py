@@ -110,7 +110,7 @@ def _preceded_windows(
             .sortWithinPartitions("prefix")
             .mapInArrow(partial(_search_subtrees, depths), "segment bigint, offset int")
         )
-        # A prefix that is still crowded at full length is one deep node, which counting has settled.
+        # A prefix still crowded at full length is one deep node, which counting has settled.
         in_crowds = leaves.where(F.col("crowd_first_doc") < F.col("first_doc"))
         preceded = in_subtrees.union(in_crowds.select("segment", "offset"))
         offsets = F.collect_list("offset").alias("offsets")

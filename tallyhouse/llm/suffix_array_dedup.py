@@ -40,7 +40,7 @@ def remove_repeated_bytes(
 
     Every occurrence goes, the first one too. The other one may be in the same document and may
     overlap, but no string crosses documents. Ids play no part, so they may be null or repeated,
-    and a repeated row is a second occurrence of its text. A null, empty or short text loses nothing.
+    and a repeated row is a second occurrence. A null, empty or short text loses nothing.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal runs as byte offsets, ends excluded)
     and ``kept_bytes``, replacing columns of those names. ``text`` becomes what is kept, with U+FFFD
@@ -59,7 +59,7 @@ def remove_repeated_bytes(
 def _repeated_spans(
     texts: DataFrame, length: int, gram: int, max_group_bytes: int, space: Workspace
 ) -> DataFrame:
-    """``(key, start, end)`` of the repeats in texts that each stand for ``copies`` of themselves."""
+    """``(key, start, end)`` of the repeats in texts that each occur ``copies`` times."""
     occurrences = F.sum(F.col("copies") + F.col("anchor_recurs").cast("int"))
     segmenter = Segmenter(partial(np.frombuffer, dtype=np.uint8), length, gram)
     places = shared_places(texts, segmenter, occurrences > 1, space)

@@ -46,7 +46,8 @@ def telling_log_odds(positives, texts, base_rate: float):
     neutral = min(max(base_rate, 1e-4), 0.5)
     for_each_positive = log(_TELLING_PRECISION / neutral)
     for_each_other = log((1 - _TELLING_PRECISION) / (1 - neutral))
-    return positives * for_each_positive + (texts - positives) * for_each_other + log(_TELLING_SHARE)
+    evidence = positives * for_each_positive + (texts - positives) * for_each_other
+    return evidence + log(_TELLING_SHARE)
 
 
 class TermFinder:

@@ -42,8 +42,8 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1, replacing a column of that name. Nothing is shuffled.
 
-        It depends on the whole ``text`` and on nothing else, so repeated rows score alike. A null or
-        empty text scores like any very short text without a telling term.
+        It depends on the whole ``text`` and on nothing else, so repeated rows score alike. A null
+        or empty text scores like any very short text without a telling term.
         """
 
         def of_batch(texts: pa.Array) -> pa.Array:
@@ -57,7 +57,7 @@ class ToxicityModel:
         """The toxicity of each of a few texts."""
         finder, weights = TermFinder(list(self.weights)), list(self.weights.values())
         sums = [
-            sum(weights[term] * min(times, _MAX_COUNT) for term, times in finder.count(text).items())
+            sum(weights[term] * min(n, _MAX_COUNT) for term, n in finder.count(text).items())
             for text in texts
         ]
         brevity = _brevity(np.fromiter(map(len, texts), float))
@@ -74,7 +74,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn to score toxicity from a corpus and any, possibly no, ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic``; null and contradictory ones are ignored. The label model
+    ``labels`` has ``doc_id`` and ``toxic``; null and conflicting ones are ignored. The label model
     counts the votes on all documents. Lexicons are mined from at most ``max_examples`` labelled
     texts, and the classifier is fitted on at most as many texts of the corpus, using at most
     ``max_terms`` terms. Ids serve only to find labels, and may be null or repeated.
@@ -99,7 +99,8 @@ def fit_toxicity(
         )
         sample = texts.select(name, "text").join(F.broadcast(targets), "doc_id")
         sample = without_lookalikes(space.store(sample.dropDuplicates(["doc_id"])))
-        return ToxicityModel(*_fit_classifier(telling_terms(sample, max_terms)), voters, label_model)
+        matrix = telling_terms(sample, max_terms)
+    return ToxicityModel(*_fit_classifier(matrix), voters, label_model)
 
 
 def _fit_label_model(voters: Sequence[Voter], ballots: DataFrame, known: DataFrame) -> LabelModel:

@@ -44,7 +44,8 @@ def formatted(spark, rows: list[tuple], **options) -> dict:
 
 def test_equal_values_have_one_spelling_and_keep_their_digits():
     spelled = '{"a":[1.5,100,0,1e+30,12345678901234567890.123],"b":"é\\n","c":null}'
-    other = '{ "c": null, "b": "\\u00e9\\u000a", "a": [1.50, 1e2, -0.0, 10e29, 12345678901234567890.1230] }'
+    other = '{ "c": null, "b": "\\u00e9\\u000a",'
+    other += ' "a": [1.50, 1e2, -0.0, 10e29, 12345678901234567890.1230] }'
     assert canonical(parse(other)) == canonical(parse(spelled)) == spelled
 
 
@@ -60,7 +61,8 @@ def test_what_cannot_be_written_again_is_not_read(text):
         ('{"row": 3.0, "side": 1.0, "codes": null}', []),
         ('{"row": true, "side": true}', ["$.row: type", "$.side: enum"]),
         ('{"row": 31, "pets": 1}', ["$.row: maximum", "$.pets: not allowed"]),
-        ('{"codes": ["A", "b", "C"]}', ["$.row: required", "$.codes: maxItems", "$.codes[1]: pattern"]),
+        ('{"row": 1, "codes": ["A", "b", "C"]}', ["$.codes: maxItems", "$.codes[1]: pattern"]),
+        ("{}", ["$.row: required"]),
         ("[]", ["$: type"]),
     ],
 )
@@ -70,7 +72,8 @@ def test_arguments_are_checked_against_their_schema(arguments, expected):
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     booking = call("b", "a", name="book", arguments='{"row": 4.0}')
-    turns = [("user", "Hi"), ("assistant", f"On it. {booking}{call('a')}"), result("b"), result("a", 7)]
+    turns = [("user", "Hi"), ("assistant", f"On it. {booking}{call('a')}")]
+    turns += [result("b"), result("a", 7)]
     [row] = formatted(spark, [(1, n, *turn) for n, turn in enumerate(turns)][::-1]).values()
     assert row.json == (
         '{"messages":[{"content":"Hi","role":"user"},{"content":"On it.","role":"assistant"},'
@@ -111,7 +114,8 @@ def test_a_huge_conversation_is_ordered_across_its_parts(spark, slicing):
     for step in range(30):
         ids = [f"{step}-{n}" for n in range(6)]
         calls = [call(name, *random.sample(ids[:n], min(n, 2))) for n, name in enumerate(ids)]
-        turns += [("assistant", "".join(random.sample(calls, 6))), *map(result, random.sample(ids, 6))]
+        turns.append(("assistant", "".join(random.sample(calls, 6))))
+        turns += map(result, random.sample(ids, 6))
     parts = formatted(spark, [(1, n, *turn) for n, turn in enumerate(turns)], messages_per_part=50)
     assert [parts[1, n].n_messages for n in range(8)] == [50] * 7 + [10]
     messages = [m for n in range(8) for m in json.loads(parts[1, n].json)["messages"]]

@@ -55,7 +55,7 @@ def test_every_template_is_told_from_its_relatives(spark):
 
 
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
-    templates = [("A", "licence to use use it"), ("B", "licence to sell"), ("C", "no rights at all")]
+    templates = [("A", "licence to use use it"), ("B", "licence to sell"), ("C", "rights at all")]
     texts = ["licence to use and to sell", "a licence at all times", "rights rights to use it"]
 
     def terms(text: str) -> Counter:
@@ -72,7 +72,8 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
     def cosine(left: str, right: str) -> float:
         return sum(weight * unit(right).get(term, 0) for term, weight in unit(left).items())
 
-    table = small_table(spark, templates + [(None, "x"), ("D", None)], text_schema("license", "text"))
+    incomplete = [(None, "x"), ("D", None)]
+    table = small_table(spark, templates + incomplete, text_schema("license", "text"))
     result = scan(spark, [("f", text) for text in texts], templates=table, min_similarity=0)
     for row in result.collect():
         similarity, name = max((cosine(row.text, text), name) for name, text in templates)
@@ -81,7 +82,8 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
 
 def test_nulls_ties_repeats_and_very_long_texts(spark):
     files = [(None, MIT, "MIT"), (None, None, None), ("a/x", None, "MIT"), ("a/x", GPL, "GPL-3.0")]
-    files += [("a/LICENSE", MIT, "MIT")] * 50 + [("a/COPYING", None, "MIT"), ("a/LICENCE", MIT, "MIT")]
+    files += [("a/LICENSE", MIT, "MIT")] * 50
+    files += [("a/COPYING", None, "MIT"), ("a/LICENCE", MIT, "MIT")]
     files += [("long", f"{prose(1, 100_000)}\n{GPL}", "GPL-3.0"), ("", "", None)]
     result = scan(spark, [row[:2] for row in files])
     assert bag(result, "path", "text", "license") == as_bag(files)

@@ -28,8 +28,8 @@ def score(spark, pages: list[tuple], labels: list[tuple]):
 @pytest.fixture(scope="module")
 def web(spark) -> dict:
     """Scores by id. Texts with ten marks are labelled both ways, and so are doubtful."""
-    sections = {"good.example/a": 0, "fine.example/a": 0, "farm.example/a": 60, "junk.example/a": 60}
-    sections |= {"mixed.example/news": 0, "mixed.example/ads": 60}
+    sections = {"good.example/a": 0, "fine.example/a": 0, "mixed.example/news": 0}
+    sections |= {"farm.example/a": 60, "junk.example/a": 60, "mixed.example/ads": 60}
     pages, labels = [], []
     for site, marks in sections.items():
         for n in range(len(pages), len(pages) + 50):

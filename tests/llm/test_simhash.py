@@ -40,7 +40,8 @@ def test_correlated_bits_share_a_partition():
 
 
 @pytest.mark.parametrize(
-    "distance, partition_count, max_bucket", [(2, None, 2048), (2, 2, 2048), (2, 3, 60), (4, 3, 200)]
+    "distance, partition_count, max_bucket",
+    [(2, None, 2048), (2, 2, 2048), (2, 3, 60), (4, 3, 200)],
 )
 def test_links_connect_what_comparing_all_pairs_would(spark, distance, partition_count, max_bucket):
     random = Random(distance)
@@ -82,7 +83,8 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
     frame = with_clashes(documents(spark, odd_rows))
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
-    leader_of = {int(value, 16): leader for _, value, leader in brute_force.near_duplicates(odd_rows)}
+    grouped = brute_force.near_duplicates(odd_rows)
+    leader_of = {int(value, 16): leader for _, value, leader in grouped}
     leaders = [[leader_of[min(group)]] for group in brute_force.hamming_groups(leader_of, 2)]
     assert bag(kept, "doc_id") == as_bag(leaders)
 

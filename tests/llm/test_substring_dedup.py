@@ -61,7 +61,8 @@ def test_prefixes_grow_only_where_a_group_would_not_fit(spark):
         "if(id < 1000, 100, 101 + id) AS long",
     )
     with workspace(spark, "prefixes") as space:
-        groups = bag(_with_prefixes(leaves, ["short", "long"], 50, space), "prefix", "crowd_first_doc")
+        divided = _with_prefixes(leaves, ["short", "long"], 50, space)
+        groups = bag(divided, "prefix", "crowd_first_doc")
     assert groups.pop((100, 0)) == 1000
     assert Counter(groups.values()) == {1: 1000, 50: 20}
 

@@ -19,7 +19,8 @@ RESULTS = ("kept_bytes", "n_bytes", "removed_spans")
 
 
 def check(spark, rows, length=200, **options):
-    result = remove_repeated_bytes(with_clashes(documents(spark, rows), *RESULTS), length, **options)
+    frame = with_clashes(documents(spark, rows), *RESULTS)
+    result = remove_repeated_bytes(frame, length, **options)
     assert bag(result, "doc_id", *RESULTS) == as_bag(brute_force.repeated_bytes(rows, length))
     return result
 
