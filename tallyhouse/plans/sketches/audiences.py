@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import sku_links
 from tallyhouse.operators.visits import timed_views
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_table, read_tables, replace_partitions
 
@@ -18,9 +21,6 @@ _HLL_BITS = 15
 # 2**14 retained hashes: exact up to that many devices, then a standard error of 0.8%.
 _THETA_BITS = 14
 
-# The overlap matrix is computed in this many tiles along each side.
-_TILES = 4
-
 
 def store_daily_summaries(page_log: DataFrame, path: str) -> DataFrame:
     """Store a view count and a device sketch per UTC day and channel; return all days stored."""
@@ -63,14 +63,17 @@ def category_overlaps(page_log: DataFrame, skus: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.theta_sketch_agg(F.xxhash64("mid"), _THETA_BITS).alias("devices"))
     )
+    # The matrix is cut into a few tiles for each task, however small the sketches themselves are.
+    tasks = shuffle_partitions(page_log.sparkSession)
+    tiles = 2 * isqrt(tasks)
 
     def side(suffix: str, own_axis: str, other_axis: str) -> DataFrame:
         return audiences.select(
             F.col("category").alias(f"category_{suffix}"),
             F.col("devices").alias(f"devices_{suffix}"),
-            F.pmod(F.hash("category"), F.lit(_TILES)).alias(own_axis),
-            F.explode(F.lit(list(range(_TILES)))).alias(other_axis),
-        )
+            F.pmod(F.hash("category"), F.lit(tiles)).alias(own_axis),
+            F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias(other_axis),
+        ).repartition(tasks, "row", "column")
 
     cells = side("a", "row", "column").join(side("b", "column", "row"), ["row", "column"])
     either = F.theta_sketch_estimate(F.theta_union("devices_a", "devices_b", _THETA_BITS))

@@ -13,16 +13,18 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.tables import empty_table
 
-_PART = re.compile(r"(?P<number>[0-9]{10})-(?P<kind>base|delta)-(?P<batch>.+)")
+# A part holds the upserts from ``first`` to its own ``number``.
+_PART = re.compile(r"(?P<number>[0-9]{10})-(?P<first>[0-9]{10})-(?P<batch>.+)")
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The current rows are ``merge`` applied to the newest base and the deltas written after it.
+    """The current rows are ``merge`` applied to a base and the deltas written after it.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. After
-    ``max_deltas`` of them the table is folded into a new base. ``merge`` must reduce rows to one
-    per key, and give the same result however its input is grouped into steps. Any number of
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Beyond
+    ``max_deltas``, the newest parts are folded into one, and an older part joins in only if those
+    after it are as large: small batches never rewrite a large base. ``merge`` must reduce rows
+    to one per key, and give the same result however its input is grouped into steps. Any number of
     readers may run beside the one writer.
     """
 
@@ -48,12 +50,14 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         live = _live(parts)
-        is_base = not live or len(live) > self.max_deltas
-        if live and is_base:
-            rows = rows.unionByName(self._scan(live))
-        number = int(parts[-1]["number"]) + 1 if parts else 0
-        name = f"{number:010d}-{'base' if is_base else 'delta'}-{batch or uuid.uuid4().hex}"
         folder = SharedPath(self.spark, self.path)
+        first = number = f"{int(parts[-1]['number']) + 1 if parts else 0:010d}"
+        if len(live) > self.max_deltas:
+            sizes = [(folder / part.string).size() for part in live]
+            outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+            folded = live[next(outgrown, -1) :]
+            rows, first = rows.unionByName(self._scan(folded)), folded[0]["first"]
+        name = f"{number}-{first}-{batch or uuid.uuid4().hex}"
         with folder.staging() as draft:
             self._merged(rows).write.parquet(str(draft))
             draft.publish_as(folder / name)
@@ -61,7 +65,8 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer need. Retiring them is left to the table's owner."""
         parts = self._parts()
-        return [f"{self.path}/{part.string}" for part in parts[: len(parts) - len(_live(parts))]]
+        live = _live(parts)
+        return [f"{self.path}/{part.string}" for part in parts if part not in live]
 
     def _parts(self) -> list[re.Match]:
         names = SharedPath(self.spark, self.path).names()
@@ -79,6 +84,9 @@ class KeyedTable:
 
 
 def _live(parts: Sequence[re.Match]) -> Sequence[re.Match]:
-    """The newest base and the deltas after it."""
-    bases = [index for index, part in enumerate(parts) if part["kind"] == "base"]
-    return parts[bases[-1] :] if bases else []
+    """The parts that no later one has taken in, oldest first."""
+    live = []
+    for part in reversed(parts):
+        if not live or part["number"] < live[0]["first"]:
+            live.insert(0, part)
+    return live

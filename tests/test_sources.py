@@ -4,6 +4,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.rows import latest_per_key
@@ -103,6 +104,16 @@ def test_a_keyed_table_is_the_same_before_and_after_folding(spark, tmp_path):
     assert rows_of(table.read(only=small_table(spark, [("b",)], text_schema("key")))) == [("b", 7)]
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), NUMBERS, DataFrame.distinct, max_deltas=2)
+    table.upsert(spark.range(10_000), "base")
+    for number in range(1, 6):
+        table.upsert(spark.range(-number, 1))
+    superseded = table.superseded_folders()
+    assert len(superseded) >= 3 and not any(name.endswith("base") for name in superseded)
+    assert table.read().count() == 10_005
+
+
 def test_dimension_cells_are_merged_singly_in_any_order(spark, tmp_path):
     store = DimensionStore(spark, str(tmp_path))
     brands = store.ensure(Dimension("Brands", ("id", "a", "A", "b"), extend="BUCKETS=8"))
