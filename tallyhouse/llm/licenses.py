@@ -12,14 +12,12 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.llm.corpus import attach, prepare, whole_text
 from tallyhouse.llm.license_templates import TEMPLATES
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import evaluate_once
-from tallyhouse.sources.tables import small_table
 
 UNRECOGNISED = "NOASSERTION"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -50,7 +48,8 @@ def scan_licenses(
     """
     spark = prepare(files.sparkSession)
     if templates is None:
-        templates = small_table(spark, TEMPLATES, StructType.fromDDL("license string, text string"))
+        names, wordings = (F.lit(list(column)) for column in zip(*TEMPLATES, strict=True))
+        templates = spark.tvf.inline(F.arrays_zip(names, wordings)).toDF("license", "text")
     key = F.struct("path", F.xxhash64(whole_text()).alias("content"))
     texts = files.select(key.alias("key"), whole_text().alias("text"))
     with workspace(spark, "licenses") as space:
