@@ -14,12 +14,17 @@ from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import write_table
 
-# Once a table is written nothing reads the shuffles behind it again, and one may hold the corpus.
 _DISCARD_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def store_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table, and free the shuffles behind it at once: one may hold the whole corpus."""
+    with temporary_setting(rows.sparkSession, _DISCARD_SHUFFLES, "true"):
+        return write_table(rows, path)
+
+
 class Workspace:
     """A folder of tables. Writing one cuts the lineage, so a lost executor redoes only one step."""
 
@@ -28,8 +33,7 @@ class Workspace:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return their scan."""
-        with temporary_setting(rows.sparkSession, _DISCARD_SHUFFLES, "true"):
-            return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return store_at(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager
