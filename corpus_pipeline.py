@@ -16,8 +16,8 @@ from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.reports import default_tokenizer_file
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
+from tallyhouse.llm.workspace import store_at
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import write_table
 
 # What every stage but the last returns. Any further input columns are left behind.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -87,5 +87,5 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_documents(spark, sf_dir)
     output_dir = output_dir or scratch_folder(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        docs = store_at(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
