@@ -6,9 +6,9 @@ column replaces an input column of the same name. A null text counts as an empty
 always read whole, and an empty table gives an empty result.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import tallyhouse
+
 # Task functions travel with their tasks, so executors need not have this library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(tallyhouse)

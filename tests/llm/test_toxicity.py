@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from random import Random
@@ -10,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.label_model import fit_label_model
 from tallyhouse.llm.reports import toxicity_report
 from tallyhouse.llm.terms import TermFinder
-from tallyhouse.llm.toxicity import fit_toxicity
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyhouse.llm.voters import ENGLISH_VOTERS, votes
 from tallyhouse.sources.tables import small_table
 from tests.llm.texts import LABEL, assert_clashes_resolved, bag, documents, prose, with_clashes
@@ -86,6 +89,13 @@ def test_empty_tables(spark):
     assert model.chances([b"anything"]) == 0.5
 
 
+def test_a_model_works_on_an_executor_that_lacks_the_library():
+    model = ToxicityModel({"zorkle": 20.0}, 0.0, -10.0, ENGLISH_VOTERS, None)
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).chances([b'Zorkle!']) > 0.9)"
+    shown = subprocess.check_output([sys.executable, "-Ic", script], input=cloudpickle.dumps(model))
+    assert b"True" in shown
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
