@@ -48,7 +48,7 @@ def test_every_shared_window_is_found_with_items_of_any_length(spark, max_broadc
         return " ".join(random.choices(words, k=length))
 
     items = [(n, text(n, "abcdefgh"[: max(9 - n, 2)])) for n in range(1, 16)] + [(20, "a " * 30)]
-    rows = [(n, text(random.randrange(80), random.choice(["ab", "abc", "abcdefgh"]))) for n in range(90)]
+    rows = [(n, text(n, random.choice(["ab", "abc", "abcdefgh"]))) for n in range(90)]
     check(spark, rows + [(99, "a " * 99)], items, max_broadcast_rows=max_broadcast_rows)
 
 
@@ -59,6 +59,10 @@ def test_nulls_repeats_and_very_long_texts(spark):
     check(spark, rows + [(4, f"{prose(3, 100_000)} {quote}")], items)
 
 
+def test_just_the_ascii_characters_that_are_no_letters_or_digits_separate_words(spark):
+    check(spark, [(code, f"a{chr(code)}B") for code in [*range(260), 0x1F600]], [(1, "A b")])
+
+
 def test_empty_tables(spark):
     check(spark, [(1, "a b")], [])
     check(spark, [], [(1, "a b")])
