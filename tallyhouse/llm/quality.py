@@ -89,7 +89,7 @@ def score_quality(
         prior = F.greatest(F.least("path_prior", F.lit(_SUREST_PRIOR)), F.lit(1 - _SUREST_PRIOR))
         posterior = F.round(_sigmoid(F.col("evidence") + F.log(prior / (1 - prior))), 9)
         score = F.when(F.col("has_words"), posterior).otherwise(0.0)
-        verdicts = _with_priors(pages, paths).select(
+        scores = _with_priors(pages, paths).select(
             "key",
             "text_score",
             "host_prior",
@@ -97,7 +97,7 @@ def score_quality(
             score.alias("quality_score"),
             (score >= threshold).alias("keep"),
         )
-        return attach(documents, store_result(verdicts, "quality"), key)
+        return attach(documents, store_result(scores, "quality"), key)
 
 
 def _junk_signals(texts: pa.Array) -> pa.Array:

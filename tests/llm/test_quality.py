@@ -67,9 +67,9 @@ def test_nulls_repeats_and_very_long_texts(spark):
     odd = [(90, None, ""), (91, " \n", "::"), (92, "Hi.", None), (92, "Hi.", None)]
     odd += [(92, spam(1), None), (None, prose(2, 50), None), (93, prose(3, 100_000), None)]
     scored = score(spark, pages + odd, labels)
-    verdicts = {(90, False): 1, (91, False): 1, (92, True): 2, (92, False): 1}
-    verdicts |= {(None, True): 1, (93, True): 1}
-    assert bag(scored.where("coalesce(doc_id, 99) >= 90"), "doc_id", "keep") == verdicts
+    expected = {(90, False): 1, (91, False): 1, (92, True): 2, (92, False): 1}
+    expected |= {(None, True): 1, (93, True): 1}
+    assert bag(scored.where("coalesce(doc_id, 99) >= 90"), "doc_id", "keep") == expected
     assert_clashes_resolved(scored)
 
 
@@ -85,6 +85,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     assert outcomes[1, True] + outcomes[0, False] >= 0.99 * outcomes.total()
 
 
-def test_the_report_has_a_verdict_for_every_document(spark, sample, sample_dir):
+def test_the_report_has_a_score_for_every_document(spark, sample, sample_dir):
     report = quality_report(spark, sample_dir).dropna()
     assert sorted(bag(report, "doc_id").elements()) == sorted(sample("documents", "doc_id"))
