@@ -114,6 +114,17 @@ def test_files_in_time_order_are_replayed_with_a_part_of_them_in_state(spark, st
     assert max(held) < sum(state.numRowsUpdated for state in states) / 3
 
 
+def test_a_replay_in_batches_finds_the_same_bounces(spark, stage, tmp_path):
+    views = [view(n, T0 + (n + n % 5) * 4000, f"device {n % 2}", n % 3 == 0) for n in range(300)]
+    stage.deliver_in_parts(VIEWS, views, 5)
+    data_dir = odd_shop.write_tables(tmp_path, dwd_page_log=views)
+    in_parts = tmp_path / "in_parts"
+    in_parts.mkdir()
+    (in_parts / f"{VIEWS}.parquet").symlink_to(stage.source(VIEWS))
+    replayed = bounces.bounce_detect(spark, str(in_parts))
+    assert assert_matches_sql(replayed, data_dir, statement("bounce_detect"))
+
+
 def test_open_entries_survive_restarts_until_the_watermark_decides_them(stage, run):
     def found() -> list[tuple]:
         return stage.written(bounces.BOUNCES, "seq long, reason string")
