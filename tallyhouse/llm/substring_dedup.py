@@ -41,7 +41,10 @@ from tallyhouse.llm.segments import (
 )
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.session import shuffle_partitions
 
+_SUBTREES_PER_TASK = 4
+_SMALL_SUBTREE = 1 << 13
 _LEAVES_PER_BLOCK = 1 << 15
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _RESULT = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS}"
@@ -81,8 +84,8 @@ def remove_repeated_passages(
         lost = F.when(doc_id > F.col("first_doc"), F.array(span(start, F.col("length")))).otherwise(
             F.transform("offsets", lambda offset: span(start + offset, window))
         )
-        verdicts = segments.join(preceded, "segment", "left")
-        judged = skew_join(places, verdicts.select(*SEGMENT, "first_doc", "offsets"), SEGMENT)
+        findings = segments.join(preceded, "segment", "left")
+        judged = skew_join(places, findings.select(*SEGMENT, "first_doc", "offsets"), SEGMENT)
         found = store_result(spans_by_text(judged.select("key", F.inline(lost))), "passages")
     cut = F.arrow_udf(_cut_out, _RESULT)(text_bytes(), "removed_spans")
     return with_fields(attach(documents, found, row_key()), cut)
@@ -90,7 +93,7 @@ def remove_repeated_passages(
 
 def _depths(window: int) -> list[int]:
     """The depths, in words, at which paths are compared. Most part ways early."""
-    return [*(3**power for power in range(window) if 3**power < window), window]
+    return [*(3**power for power in range(window.bit_length()) if 3**power < window), window]
 
 
 def _preceded_windows(
@@ -100,9 +103,13 @@ def _preceded_windows(
     path = [f"path_{depth}" for depth in depths]
     inner_steps = "".join(f"{name} int, " for name in path[:-1])
     schema = f"segment bigint, first_doc bigint, offset int, {inner_steps}{path[-1]} bigint"
-    with workspace(sources.sparkSession, "leaves") as own_space:
+    spark = sources.sparkSession
+    with workspace(spark, "leaves") as own_space:
         leaves = own_space.store(sources.mapInArrow(partial(_leaves, depths), schema))
-        leaves = _with_prefixes(leaves, path, max_leaves, own_space)
+        # Tasks are evenly loaded only if each gets several subtrees.
+        fair_size = leaves.count() // (_SUBTREES_PER_TASK * shuffle_partitions(spark))
+        largest = min(max_leaves, max(fair_size, _SMALL_SUBTREE))
+        leaves = _with_prefixes(leaves, path, largest, own_space)
         in_subtrees = (
             leaves.where(F.col("crowd_first_doc").isNull())
             .drop("crowd_first_doc")
