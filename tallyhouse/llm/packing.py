@@ -10,6 +10,7 @@ Token ids are kept as ``ids``, a binary column of little-endian unsigned 32-bit
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -54,7 +55,7 @@ def cut_into_pieces(
             encoder = encoder or Encoder(definition)
             pieces = []
             for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ids = np.append(tokens, end_id).astype("<u4")
+                ids = np.asarray(array("I", [*tokens, end_id]), "<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(end - capacity, 0)
@@ -91,8 +92,8 @@ def pack_pieces(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("serial", "ascending")])
         openers, offsets = best_fit(shard["length"].to_pylist(), capacity)
-        serials = shard["serial"]
-        return pa.table({"serial": serials, "sequence_id": serials.take(openers), "offset": offsets})
+        sequences = shard["serial"].take(openers)
+        return pa.table({"serial": shard["serial"], "sequence_id": sequences, "offset": offsets})
 
     places = (
         numbered.select("serial", "row.length", F.pmod(F.xxhash64("serial"), shards).alias("shard"))

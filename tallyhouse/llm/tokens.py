@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What the faster library is not trusted with: very long runs, which it merges in quadratic time,
-# and characters so new that the Unicode tables of the two libraries may differ.
-_UNUSUAL = r"[^ ]{500}|[\s\pZ\pC]{500}|[^\pL\pM\pN\pP\pS\pZ\pC]"
+# and characters so new that the Unicode tables of the two libraries may differ. Joined into one
+# pattern, these would outgrow the regex engine's automaton and cost more than the encoding.
+_UNUSUAL = (r"[^ ]{500}", r"[\s\v\x85\pZ]{200}", r"[^\pL\pM\pN\pP\pS\pZ\pC]")
 
 
 class Encoder:
@@ -33,17 +34,17 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         added = [token["content"] for token in settings["added_tokens"]]
-        self._unusual = "|".join([_UNUSUAL, *map(re.escape, added)])
+        self._unusual = [*_UNUSUAL, *map(re.escape, added)]
         self._merger = _merger(settings, added) if _is_plain_byte_bpe(settings) else None
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[list[int]]:
         """The ids of each text, without special tokens added."""
-        unusual = pc.match_substring_regex(texts, self._unusual).to_pylist()
-        for text, is_unusual in zip(texts.to_pylist(), unusual, strict=True):
+        matches = [pc.match_substring_regex(texts, pattern) for pattern in self._unusual]
+        for text, is_unusual in zip(texts.to_pylist(), np.any(matches, axis=0), strict=True):
             if is_unusual or self._merger is None:
-                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "u4")
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids
             else:
-                yield self._merger.encode_to_numpy(text, disallowed_special=())
+                yield self._merger.encode_ordinary(text)
 
 
 def _is_plain_byte_bpe(settings: dict) -> bool:

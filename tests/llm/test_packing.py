@@ -40,8 +40,8 @@ def pieces_of(tokenizer: Tokenizer, rows: list[tuple], capacity: int):
 
 
 def count_gapless_sequences(packed, capacity: int) -> int:
-    filled = defaultdict(int)
-    for sequence, offset, length in sorted(bag(packed, "sequence_id", "offset", "length").elements()):
+    filled, places = defaultdict(int), bag(packed, "sequence_id", "offset", "length")
+    for sequence, offset, length in sorted(places.elements()):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity
@@ -53,7 +53,7 @@ def count_gapless_sequences(packed, capacity: int) -> int:
 def test_the_encoder_equals_the_tokenizer(encoders, parts):
     encoder, plain = encoders
     [ids] = encoder.encode(pa.array(["".join(parts)]))
-    assert ids.tolist() == plain.encode("".join(parts), add_special_tokens=False).ids
+    assert ids == plain.encode("".join(parts), add_special_tokens=False).ids
 
 
 @settings(max_examples=300)
@@ -78,9 +78,9 @@ def test_odd_documents_come_back_out_of_the_sequences(spark, tokenizer):
     assert_clashes_resolved(packed)
     count_gapless_sequences(packed, 64)
     unpacked = [
-        (doc_id, ids.tobytes())
+        (doc_id, row.ids[4 * start : 4 * end])
         for row in assemble_sequences(packed).collect()
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], row.length])
     ]
     assert as_bag(unpacked) == as_bag((piece[0], piece[-1]) for piece in expected)
 
