@@ -31,7 +31,9 @@ _CELL_BITS = 11
 # Shuffling one probe costs about as much as verifying this many candidates.
 _PROBE_COST = 16
 _ROWS_PER_BLOCK = 1 << 14
+_LINKS_PER_BLOCK = 1 << 18
 _ENTRIES = "bucket bigint, fingerprint bigint, indexed boolean, probing boolean"
+_LINKS = "a bigint, b bigint"
 
 
 @dataclass(frozen=True)
@@ -78,14 +80,16 @@ def hamming_links(
         raise ValueError(f"the distance must be from 0 to {BITS - 1} bits")
     size = max(fingerprints.count(), 1)
     count = partition_count or _cheapest_partition_count(size, distance)
-    partitions = _survey(fingerprints, size, count, distance)
+    partitions = _choose_partitions(fingerprints, size, count, distance)
     entries = fingerprints.mapInArrow(partial(_entries, partitions, size, distance), _ENTRIES)
-    return (
+    links = space.store(
         _split_crowded(entries, distance, max_bucket, space)
         .repartition("bucket")
         .sortWithinPartitions("bucket", F.desc("indexed"))
-        .mapInArrow(partial(_verify, distance), "a bigint, b bigint")
+        .mapInArrow(partial(_verify, distance), _LINKS)
     )
+    # Links are far fewer than entries, so a task can merge the stars that many others found.
+    return links.coalesce(links.count() // _LINKS_PER_BLOCK + 1).mapInArrow(_merge_stars, _LINKS)
 
 
 def group_correlated_bits(correlations: np.ndarray, count: int) -> list[list[int]]:
@@ -132,8 +136,10 @@ def _cheapest_partition_count(size: int, distance: int) -> int:
     return min(range(1, distance + 2), key=cost)
 
 
-def _survey(fingerprints: DataFrame, size: int, count: int, distance: int) -> list[Partition]:
-    """Choose the partitions, and count their cells, over all fingerprints."""
+def _choose_partitions(
+    fingerprints: DataFrame, size: int, count: int, distance: int
+) -> list[Partition]:
+    """Group the bits, and count the groups' cells, over all fingerprints."""
 
     def pair_counts(bits: np.ndarray) -> np.ndarray:
         return (bits.T.astype(float) @ bits).ravel()
@@ -282,6 +288,16 @@ def _verify(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield _stars(np.concatenate(links, axis=1).astype(np.int64))
 
 
+def _merge_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.empty((2, 0), np.int64)
+    for batch in batches:
+        links = np.hstack([links, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        if links.shape[1] >= _LINKS_PER_BLOCK:
+            yield _stars(links)
+            links = links[:, :0]
+    yield _stars(links)
+
+
 def _stars(links: np.ndarray) -> pa.RecordBatch:
     """Replace links by one from each node to the smallest node that they connect it with."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)

@@ -38,9 +38,7 @@ def simhash(text: Column, shingle: int = 3) -> Column:
     return F.arrow_udf(of_batch, "bigint")(text.cast("binary"))
 
 
-def group_near_duplicates(
-    documents: DataFrame, shingle: int = 3, distance: int = 2
-) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group the documents that are connected by fingerprints at most ``distance`` bits apart.
 
     Adds ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id in the group, and
@@ -72,7 +70,7 @@ def _groups(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
         hashed = keyed_texts(documents).withColumn("fingerprint", simhash(F.col("text"), shingle))
         members = space.store(hashed.select("key", "fingerprint").distinct())
         distinct = space.store(members.select("fingerprint").distinct())
-        roots = connected_components(space.store(hamming_links(distinct, distance, space)))
+        roots = connected_components(hamming_links(distinct, distance, space))
 
         rooted = members.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
