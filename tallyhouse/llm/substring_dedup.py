@@ -41,6 +41,7 @@ from tallyhouse.llm.segments import (
 )
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.rows import union_all
 from tallyhouse.session import shuffle_partitions
 
 _SUBTREES_PER_TASK = 4
@@ -131,25 +132,24 @@ def _with_prefixes(
 
     Where even the whole path has more, ``crowd_first_doc`` is the first document among them.
     """
-    is_crowded = F.col("crowd_first_doc").isNotNull()
-    leaves = leaves.withColumns({"prefix": F.lit(0), "crowd_first_doc": F.lit(0)})
+    settled = []
     for step in path:
         # Each step of a path hashes all the words up to it, so it names the whole prefix.
-        lengthened = F.when(is_crowded, F.col(step)).otherwise(F.col("prefix"))
-        leaves = leaves.withColumn("prefix", lengthened.cast("long"))
+        leaves = leaves.withColumn("prefix", F.col(step).cast("long")).drop("crowd_first_doc")
         crowded = space.store(
-            leaves.where(is_crowded)
-            .groupBy("prefix")
+            leaves.groupBy("prefix")
             .agg(F.count("*").alias("leaves"), F.min("first_doc").alias("crowd_first_doc"))
             .where(F.col("leaves") > max_leaves)
             .drop("leaves")
         )
         count = crowded.count()
         if not count:
-            return leaves.withColumn("crowd_first_doc", F.lit(None).cast("long"))
-        leaves = leaves.drop("crowd_first_doc")
-        leaves = leaves.join(broadcast_if_few(crowded, count), "prefix", "left")
-    return leaves
+            leaves = leaves.withColumn("crowd_first_doc", F.lit(None).cast("long"))
+            break
+        crowded = broadcast_if_few(crowded, count)
+        settled.append(leaves.join(crowded, "prefix", "left_anti"))
+        leaves = space.store(leaves.join(crowded, "prefix"))
+    return union_all([*settled, leaves])
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
