@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.rows import evaluate_once
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.tables import table_path
@@ -47,8 +48,9 @@ def text_bytes(name: str = "text") -> Column:
 
 def row_key(*context: Column) -> Column:
     """What tells documents apart even where ids are null or repeated: id and hashed content."""
-    content = F.xxhash64(whole_text(), *context)
-    return F.struct(F.col("doc_id").cast("long").alias("id"), content.alias("content"))
+    # With the very type that a stored key has, a join on it leaves the rows partitioned by it.
+    key = F.struct("doc_id", F.xxhash64(whole_text(), *context))
+    return key.cast("struct<id: bigint, content: bigint>")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -66,9 +68,9 @@ def attach(rows: DataFrame, facts: DataFrame, key: Column, how: str = "left") ->
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    """Add each field of a struct as a column. The struct may read the columns that it replaces."""
+    """Compute a struct once and add its fields as columns. It may read those that it replaces."""
     name = _unused_name(rows)
-    holding = rows.select("*", record.alias(name))
+    holding = evaluate_once(rows, **{name: record})
     fields = holding.schema[name].dataType.names
     return holding.drop(*fields).select("*", f"{name}.*").drop(name)
 
