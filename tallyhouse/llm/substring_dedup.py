@@ -6,8 +6,8 @@ independently. An internal node at least one window deep is a repeat, with its o
 leaves; the windows of consecutive leaves join up into the maximal repeated passages.
 
 Only suffixes in shared :mod:`~tallyhouse.llm.segments` can lie under such a node, and one leaf
-stands for all copies of its segment. A leaf travels as its *path*, the hashes of its first 1, 3,
-9, ... words up to the window, which takes a tenth of the room of the words themselves.
+stands for all copies of its segment. A leaf travels as its *path*, the hashes of its first 3, 9,
+27, ... words up to the window, which takes under a tenth of the room of the words themselves.
 """
 
 from __future__ import annotations
@@ -93,8 +93,11 @@ def remove_repeated_passages(
 
 
 def _depths(window: int) -> list[int]:
-    """The depths, in words, at which paths are compared. Most part ways early."""
-    return [*(3**power for power in range(window.bit_length()) if 3**power < window), window]
+    """The depths, in words, at which paths are compared.
+
+    Most part ways early, though not after one word: in a large corpus nearly all those are crowded.
+    """
+    return [*(3**power for power in range(1, window.bit_length()) if 3**power < window), window]
 
 
 def _preceded_windows(
