@@ -37,7 +37,7 @@ def scan_licenses(
     Every line and paragraph that uses a legal word is compared, wherever it stands, and a licence
     file (``LICENSE``, ``COPYING.txt`` and the like) also as a whole. ``templates`` has ``license``
     and ``text``, and defaults to common licences. Term weights come from the templates, so a file's
-    verdict does not depend on other files. The closest match wins, then the first by name, except
+    match does not depend on other files. The closest match wins, then the first by name, except
     that a grant beats "all rights reserved", which often just precedes one.
 
     Adds ``declared_license`` with its ``similarity``; ``inherited_license`` with its
@@ -54,7 +54,7 @@ def scan_licenses(
     texts = files.select(key.alias("key"), whole_text().alias("text"))
     with workspace(spark, "licenses") as space:
         passages = space.store(_passages(texts))
-        matches = _best_matches(passages.drop("key").distinct(), templates, min_similarity, space)
+        matches = _best_matches(passages, templates, min_similarity, space)
         best = skew_join(passages.drop("text"), matches, ["passage"]).groupBy("key").agg(_best())
         declared = store_result(
             best.select("key", F.col("best.license").alias("declared_license"), "best.similarity"),
@@ -117,19 +117,21 @@ def _best_matches(
 ) -> DataFrame:
     """The ``license`` and ``similarity`` of each passage that is close enough to a template."""
     index = space.store(_template_index(templates))
-    own_weight = F.col("tf") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_WEIGHT))
-    vectors = (
-        _term_frequencies(passages, "passage")
-        .join(broadcast_if_few(index, index.count()), "term", "left")
-        .select("passage", own_weight.alias("own"), "postings")
-    )
-    norms = vectors.groupBy("passage").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("norm"))
+    own, product = F.col("tf") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_WEIGHT)), F.col("product")
+    # A passage's product with itself, filed under no template, is the square of its length.
+    unnamed = [F.lit(None).alias(name) for name in ("template", "license")]
+    itself = F.struct(*unnamed, own.alias("weight"))
+    postings = F.concat(F.array(itself), F.coalesce("postings", F.array()))
+    square = F.max(F.when(F.col("template").isNull(), product)).over(Window.partitionBy("passage"))
+    # Removing copies partitions the passages, and no later step has to move their terms.
     return (
-        vectors.select("passage", "own", F.inline("postings"))
+        _term_frequencies(passages.drop("key").dropDuplicates(["passage"]), "passage")
+        .join(broadcast_if_few(index, index.count()), "term", "left")
+        .select("passage", own.alias("own"), F.inline(postings))
         .groupBy("passage", "template", "license")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("product"))
-        .join(norms, "passage")
-        .withColumn("similarity", F.round(F.col("product") / F.col("norm"), 6))
+        .withColumn("similarity", F.round(product / F.sqrt(square), 6))
+        .dropna(subset="template")
         .where(F.col("similarity") >= min_similarity)
         .groupBy("passage")
         .agg(_best())
@@ -157,11 +159,11 @@ def _directory(path: Column) -> Column:
 def _inherit(paths: DataFrame, declared: DataFrame) -> DataFrame:
     """For each directory ``key`` with a licence file at or above it, the nearest one."""
     path = F.col("path")
-    verdicts = declared.select("key.path", F.col("declared_license").alias("license"), "similarity")
+    notices = declared.select("key.path", F.col("declared_license").alias("license"), "similarity")
     licensed = (
         paths.where(path.rlike(_LICENSE_FILE))
         .distinct()
-        .join(verdicts, "path", "left")
+        .join(notices, "path", "left")
         .groupBy(_directory(path).alias("ancestor"))
         .agg(_best("path"))
     )
