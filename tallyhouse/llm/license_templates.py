@@ -1,9 +1,12 @@
 """The standard notices and grants of common licences, by SPDX identifier.
 
-These are the licences' own public wordings. A licence may have several templates: the one-line
-notice that heads a file, and the longer text of a licence file.
+These are the licences' own public wordings. A licence may have several templates: its SPDX tag, the
+one-line notice that heads a file, and the longer text of a licence file.
 """
 
+UNRECOGNISED = "NOASSERTION"
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _BSD_CONDITIONS = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the
@@ -16,6 +19,17 @@ _BSD_ENDORSEMENT = """
     endorse or promote products derived from this software without specific prior written
     permission."""
 
+_BSD_DISCLAIMER = """
+    This software is provided by the copyright holders and contributors "as is" and any express or
+    implied warranties, including, but not limited to, the implied warranties of merchantability and
+    fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
+    contributors be liable for any direct, indirect, incidental, special, exemplary, or
+    consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or
+    otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage."""
+
 _GNU_NOTICE = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     {name} as published by the Free Software Foundation, either version {version} of the License, or
@@ -38,7 +52,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_WORDINGS = (
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "This software is released under the MIT License."),
     (
@@ -58,8 +72,10 @@ TEMPLATES = (
     ),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", _BSD_CONDITIONS),
+    ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
@@ -85,5 +101,19 @@ TEMPLATES = (
     ),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+)
+
+_TAG = "SPDX-License-Identifier:"
+
+TEMPLATES = (
+    *_WORDINGS,
+    *((license_id, f"{_TAG} {license_id}") for license_id in dict(_WORDINGS)),
+    *(
+        (license_id, f"{_TAG} {license_id}-{versions}")
+        for license_id in _GNU_LICENSES
+        for versions in ("only", "or-later")
+    ),
+    # The bare tag is closest to one that names some other licence.
+    (UNRECOGNISED, _TAG),
+    (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )

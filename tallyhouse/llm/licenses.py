@@ -14,15 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import attach, prepare, whole_text
-from tallyhouse.llm.license_templates import TEMPLATES
+from tallyhouse.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.rows import evaluate_once
 
-UNRECOGNISED = "NOASSERTION"
-ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
-
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+)?(\.(md|rst|txt))?$"
+# Consecutive comment lines. The repeat is possessive, so that Java needs no stack for a long run.
+_COMMENT_BLOCK = r"(?dm)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?+)++"
 # A notice has at least one of these.
 _LEGAL_WORDS = ("licen", "rights", "permission", "redistribut", "public domain")
 # Names and years are unknown to the templates. They count like a word that all templates have.
@@ -34,9 +33,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licence of each row of ``path`` and ``text``.
 
-    Every line and paragraph that uses a legal word is compared, wherever it stands, and a licence
-    file (``LICENSE``, ``COPYING.txt`` and the like) also as a whole. ``templates`` has ``license``
-    and ``text``, and defaults to common licences. Term weights come from the templates, so a file's
+    Every line, paragraph and block of comments that uses a legal word is compared, wherever it
+    stands, and a licence file (``LICENSE``, ``COPYING.txt`` and the like) also as a whole.
+    ``templates`` has ``license`` and ``text``, and defaults to common licences and their SPDX tags,
+    with ``NOASSERTION`` for a tag unlike these. Term weights come from the templates, so a file's
     match does not depend on other files. The closest match wins, then the first by name, except
     that a grant beats "all rights reserved", which often just precedes one.
 
@@ -73,7 +73,9 @@ def _passages(files: DataFrame) -> DataFrame:
 
     lowered, is_license_file = F.col("lowered"), F.col("key.path").rlike(_LICENSE_FILE)
     # A line without letters or digits, such as an empty comment, ends a paragraph.
-    parts = F.concat(F.split(lowered, r"\n"), F.split(lowered, r"\n[^\p{L}\p{N}\n]*\n"))
+    paragraphs = F.split(lowered, r"\n[^\p{L}\p{N}\n]*\n")
+    comments = F.regexp_extract_all(lowered, F.lit(_COMMENT_BLOCK), 0)
+    parts = F.concat(F.split(lowered, r"\n"), paragraphs, comments)
     whole = F.when(is_license_file, F.array(lowered)).otherwise(F.array())
     return (
         evaluate_once(files, lowered=F.lower("text"))

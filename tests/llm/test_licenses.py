@@ -24,6 +24,29 @@ APACHE_HEADER = """/*
  * You may obtain a copy of the License at
  */
 int main() {}"""
+BSD_PARAGRAPHS = """Copyright (c) 2031 Example Makers. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or
+other materials provided with the distribution.
+
+3. Neither the name of Example Makers nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific
+prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE AUTHORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY.""".split("\n\n")
 
 
 def scan(spark, files: list[tuple], **options):
@@ -54,6 +77,30 @@ def test_every_template_is_told_from_its_relatives(spark):
     assert set(bag(result.selectExpr("path = license", "similarity"), "*")) == {(True, 1.0)}
 
 
+def test_a_tag_overrules_the_tree_even_if_its_licence_is_unknown(spark):
+    files = [
+        ("LICENSE", MIT, "MIT"),
+        ("a.c", "/* SPDX-License-Identifier: GPL-2.0-only */\nint a;", "GPL-2.0"),
+        ("b.py", "# (c) Example\n# SPDX-License-Identifier: LGPL-3.0-or-later\nb = 1", "LGPL-3.0"),
+        ("c.rs", "// SPDX-License-Identifier: Apache-2.0\r\nfn c() {}", "Apache-2.0"),
+        ("d.c", "// SPDX-License-Identifier: Zlib\nint d;", "NOASSERTION"),
+        ("e.java", "// SPDX-License-Identifier: EPL-2.0\nclass E {}", "NOASSERTION"),
+    ]
+    assert bag(scan(spark, [row[:2] for row in files]), "path", "text", "license") == as_bag(files)
+
+
+def test_a_header_of_several_paragraphs_is_compared_as_a_whole(spark):
+    def source(mark: str, paragraphs: list[str]) -> str:
+        header = "".join(f"{mark} {line}\n" for line in "\n\n".join(paragraphs).splitlines())
+        return header + prose(1, 2000)
+
+    clauses = {"BSD-3-Clause": BSD_PARAGRAPHS}
+    clauses["BSD-2-Clause"] = [text for text in BSD_PARAGRAPHS if not text.startswith("3.")]
+    files = [(name, source(mark, clauses[name])) for name in clauses for mark in ("#", "//", " *")]
+    files.append(("MIT", "# x\n" * 50_000 + f"# {MIT}"))
+    assert bag(scan(spark, files), "path", "license") == as_bag((name, name) for name, _ in files)
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark):
     templates = [("A", "licence to use use it"), ("B", "licence to sell"), ("C", "rights at all")]
     texts = ["licence to use and to sell", "a licence at all times", "rights rights to use it"]
