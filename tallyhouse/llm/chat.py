@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.corpus import prepare, whole_text
-from tallyhouse.llm.tool_json import canonical, parse, violations
+from tallyhouse.llm.tool_json import canonical, parse
+from tallyhouse.llm.tool_schemas import require_checkable, violations
 from tallyhouse.llm.workspace import store_result, workspace
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.ordered import scan, sum_before
@@ -61,9 +62,11 @@ def format_conversations(
     belongs to its first call and its first result; all else keeps its place and is reported.
     Repeated rows count once. Turns with equal numbers are ordered by a hash of their content, null
     numbers come first, and null ``conv_id`` is one conversation. A null text is empty, and a null
-    role is an unknown one.
+    role is an unknown one. A schema that cannot be checked in full raises ``ValueError`` at once.
     """
     schemas = parse(json.dumps(tools))
+    for schema in schemas.values():
+        require_checkable(schema)
 
     def read_turns(roles: pa.Array, texts: pa.Array) -> pa.Array:
         pairs = zip(roles.to_pylist(), texts.to_pylist(), strict=True)

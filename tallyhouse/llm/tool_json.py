@@ -1,28 +1,12 @@
-"""The JSON of tool calls: reading it exactly, checking it against a schema, and one spelling."""
+"""The JSON of tool calls: reading it exactly, and writing it in one spelling."""
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Mapping
 from decimal import Decimal
 
 _MAX_DEPTH = 100
 
-_TYPES = {
-    "null": type(None),
-    "boolean": bool,
-    "number": Decimal,
-    "string": str,
-    "array": list,
-    "object": dict,
-}
-_LIMITS = {
-    Decimal: ("minimum", "maximum"),
-    str: ("minLength", "maxLength"),
-    list: ("minItems", "maxItems"),
-}
-
 
 def parse(text: str):
     """The JSON value with numbers as decimals.
@@ -68,44 +52,3 @@ def _canonical_number(number: Decimal) -> str:
         return "0"
     digits, mark, power = format(number, "f" if -7 < number.adjusted() < 21 else "e").partition("e")
     return (digits.rstrip("0").rstrip(".") if "." in digits else digits) + mark + power
-
-
-def violations(value, schema: Mapping | bool, at: str = "$") -> Iterator[str]:
-    """Each ``place: keyword`` at which a parsed value breaks a parsed JSON schema.
-
-    The keywords checked are ``type``, ``enum``, ``required``, ``properties``,
-    ``additionalProperties``, ``items``, ``pattern``, and the inclusive limits of size and value.
-    """
-    if isinstance(schema, bool):
-        if not schema:
-            yield f"{at}: not allowed"
-        return
-    kinds = schema.get("type", list(_TYPES))
-    if not any(_has_type(value, kind) for kind in ([kinds] if isinstance(kinds, str) else kinds)):
-        yield f"{at}: type"
-        return
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        yield f"{at}: enum"
-    if type(value) in _LIMITS:
-        lower, upper = _LIMITS[type(value)]
-        size = value if isinstance(value, Decimal) else len(value)
-        if size < schema.get(lower, size):
-            yield f"{at}: {lower}"
-        if size > schema.get(upper, size):
-            yield f"{at}: {upper}"
-    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{at}: pattern"
-    if isinstance(value, list):
-        for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{at}[{index}]")
-    if isinstance(value, dict):
-        yield from (f"{at}.{k}: required" for k in schema.get("required", ()) if k not in value)
-        named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
-        for name, item in value.items():
-            yield from violations(item, named.get(name, others), f"{at}.{name}")
-
-
-def _has_type(value, kind: str) -> bool:
-    if kind == "integer":
-        return isinstance(value, Decimal) and value == value.to_integral_value()
-    return isinstance(value, _TYPES[kind])

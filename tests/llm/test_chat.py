@@ -8,7 +8,8 @@ from random import Random
 import pytest
 
 from tallyhouse.llm.chat import format_conversations
-from tallyhouse.llm.tool_json import canonical, parse, violations
+from tallyhouse.llm.tool_json import canonical, parse
+from tallyhouse.llm.tool_schemas import violations
 from tallyhouse.schemas import LONG, TEXT, schema_of
 from tallyhouse.sources.tables import small_table
 from tests.llm.texts import prose, with_clashes
@@ -25,7 +26,24 @@ SEAT = {
     "required": ["row"],
     "additionalProperties": False,
 }
-TOOLS = {"book": SEAT, "any": {}}
+ROUTE = {
+    "$defs": {
+        "stop": {
+            "type": "object",
+            "properties": {"then": {"anyOf": [{"$ref": "#/$defs/stop"}, {"type": "null"}]}},
+            "required": ["town"],
+        }
+    },
+    "properties": {
+        "from": {"$ref": "#/$defs/stop"},
+        "fare": {"exclusiveMinimum": 0, "exclusiveMaximum": 100},
+        "days": {"uniqueItems": True},
+        "seats": {"oneOf": [{"type": "integer"}, {"minimum": 2}]},
+        "if": {"allOf": [{"type": "string"}, {"not": {"const": "late"}}]},
+    },
+    "minProperties": 1,
+}
+TOOLS = {"book": SEAT, "plan": ROUTE, "any": {}}
 
 
 def call(call_id: str, *needs: str, name: str = "any", **more) -> str:
@@ -70,6 +88,43 @@ def test_arguments_are_checked_against_their_schema(arguments, expected):
     assert list(violations(parse(arguments), parse(json.dumps(SEAT)))) == expected
 
 
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [
+        ('{"from": {"town": 1, "then": {"town": 2, "then": null}}, "seats": 1, "if": "dry"}', []),
+        ('{"from": {"then": {"then": null}}}', ["$.from.town: required", "$.from.then: anyOf"]),
+        ('{"fare": 0, "days": [1, 1.0]}', ["$.fare: exclusiveMinimum", "$.days: uniqueItems"]),
+        ('{"fare": 100, "days": [1, true]}', ["$.fare: exclusiveMaximum"]),
+        ('{"seats": 2, "if": "late"}', ["$.seats: oneOf", "$.if: not"]),
+        ('{"seats": 1.5, "if": 1}', ["$.seats: oneOf", "$.if: type"]),
+        ("{}", ["$: minProperties"]),
+    ],
+)
+def test_schemas_may_combine_and_refer_to_others(arguments, expected):
+    assert list(violations(parse(arguments), parse(json.dumps(ROUTE)))) == expected
+
+
+@pytest.mark.parametrize(
+    "schema",
+    [
+        {"properties": {"fare": {"multipleOf": 5}}},
+        {"anyOf": [{"type": "float"}]},
+        {"items": [{"type": "string"}]},
+        {"pattern": "("},
+        {"$ref": "#/$defs/missing"},
+        {"$ref": "other.json"},
+        {"$ref": "#/$defs/a", "$defs": {"a": {"contains": True}}},
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema):
+    with pytest.raises(ValueError):
+        format_conversations(small_table(spark, [], TURN), {"odd": schema})
+
+
+def test_a_schema_that_refers_only_to_itself_fails_no_task():
+    assert list(violations({}, {"$ref": "#"})) == ["$: too deep to check"]
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     booking = call("b", "a", name="book", arguments='{"row": 4.0}')
     turns = [("user", "Hi"), ("assistant", f"On it. {booking}{call('a')}")]
@@ -98,6 +153,7 @@ def test_each_fault_is_reported_and_nothing_is_dropped(spark):
         ("dependency_cycle a",): [("assistant", call("a", "a")), answered],
         ("unknown_tool a",): [("assistant", call("a", name="rm")), answered],
         ("bad_argument a $.row: required",): [("assistant", call("a", name="book")), answered],
+        ("bad_argument a $: minProperties",): [("assistant", call("a", name="plan")), answered],
         ("malformed_call", "malformed_result"): [("assistant", call("a")[:-1]), ("tool", "{")],
         ("unknown_role",): [(None, call("a"))],
     }
