@@ -107,10 +107,14 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length`` and ``ids``, and where each document begins."""
+    """One row per ``sequence_id``: its ``length`` and ``ids``, and where each document begins.
+
+    Pieces that got no place are part of no sequence.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
-        packed.groupBy("sequence_id")
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), in_order)
         .select(
             "sequence_id",

@@ -91,6 +91,12 @@ def test_impossible_lengths_get_no_place(spark):
     assert set(bag(pack_pieces(lengths, 4), "length", "offset")) == placed
 
 
+def test_pieces_without_a_place_make_no_sequence(spark):
+    rows = [(1, " a"), *[(n, " a" * 9) for n in range(2, 9)]]
+    pieces = cut_into_pieces(documents(spark, rows), default_tokenizer_file())
+    assert bag(assemble_sequences(pack_pieces(pieces, 4)), "length", "doc_ids") == {(2, (1,)): 1}
+
+
 def test_an_empty_table(spark):
     pieces = cut_into_pieces(documents(spark, []), default_tokenizer_file())
     assert assemble_sequences(pack_pieces(pieces)).collect() == []
