@@ -6,6 +6,9 @@ so a stage's work is never repeated, and what each one decided can be inspected.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from tallyhouse.llm.reports import default_tokenizer_file
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.substring_dedup import remove_repeated_passages
 from tallyhouse.llm.workspace import store_at
+from tallyhouse.session import build_session
+from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.scratch import scratch_folder
 
 # What every stage but the last returns. Any further input columns are left behind.
@@ -78,14 +83,47 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
 
     Each stage's table goes into a new folder of its name in ``output_dir``, by default in scratch
-    space that lasts until the application exits.
+    space that lasts until the application exits. A folder appears only once its table is whole.
+    With ``resume``, an interrupted run over the same data goes on after the last such folder;
+    without it, finding one is an error. No table is ever replaced.
     """
-    docs = read_documents(spark, sf_dir)
-    output_dir = output_dir or scratch_folder(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = store_at(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+    output = SharedPath(spark, output_dir or scratch_folder(spark, "corpus-pipeline"))
+    finished = [n for n, (name, _) in enumerate(STAGES) if (output / name).exists()]
+    if finished and not resume:
+        raise FileExistsError(f"{output} holds an earlier run: resume it, or name another folder")
+
+    docs, remaining = read_documents(spark, sf_dir), STAGES
+    if finished:
+        (name, _), *remaining = STAGES[finished[-1] :]
+        docs = spark.read.parquet(str(output / name))
+    for name, stage in remaining:
+        with output.staging() as draft:
+            schema = store_at(stage(spark, docs, sf_dir), str(draft / name)).schema
+            (draft / name).publish_as(output / name)
+        docs = spark.read.schema(schema).parquet(str(output / name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where each stage's table is written")
+    parser.add_argument("--resume", action="store_true", help="go on after the last whole stage")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    run(spark, options.data_dir, options.output_dir, options.resume)
+    for name, _ in STAGES:
+        table = SharedPath(spark, options.output_dir) / name
+        if table.exists():
+            print(f"{name}: {spark.read.parquet(str(table)).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
