@@ -73,6 +73,35 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, data_dir, name, ids
     assert bag(result, "doc_id") == as_bag([n] for n in ids)
 
 
+def test_an_interrupted_run_goes_on_after_its_last_whole_stage(
+    spark, data_dir, monkeypatch, capsys
+):
+    started = []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    stored(spark, [(n, "text") for n in range(9)]).write.parquet(f"{data_dir}/documents.parquet")
+    output, failing = f"{data_dir}/stages", "doc_id < 8 OR raise_error('interrupted') IS NULL"
+    stages = [("first", keeping("doc_id > 0")), ("second", keeping(failing))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, data_dir, output)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, output)
+
+    stages[1] = ("second", keeping("doc_id > 6"))
+    corpus_pipeline.main([data_dir, output, "--resume"])
+    assert capsys.readouterr().out.splitlines()[-2:] == ["first: 8 rows", "second: 2 rows"]
+    again = corpus_pipeline.run(spark, data_dir, output, resume=True)
+    assert bag(again, "doc_id") == as_bag([[7], [8]])
+    assert started == ["doc_id > 0", failing, "doc_id > 6"]
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, data_dir):
     stored(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
