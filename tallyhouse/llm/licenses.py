@@ -7,9 +7,6 @@ and a header that a million files share is scored once. All of it is built-in ex
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +19,14 @@ from tallyhouse.operators.rows import evaluate_once
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+)?(\.(md|rst|txt))?$"
 # Consecutive comment lines. The repeat is possessive, so that Java needs no stack for a long run.
 _COMMENT_BLOCK = r"(?dm)(?:^[ \t]*+(?:#|//|/?\*|--|;)[^\n]*+\n?+)++"
-# A notice has at least one of these.
-_LEGAL_WORDS = ("licen", "rights", "permission", "redistribut", "public domain")
+_WORD = r"[\p{L}\p{N}]+(\.\p{N}+)?"
 # Names and years are unknown to the templates. They count like a word that all templates have.
 _UNKNOWN_TERM_WEIGHT = 1.0
+_SIMILARITY_DIGITS = 6
+# This share of the files shows which words are common. It affects the speed, never the result.
+_PROBED_SHARE = 0.01
+# With more key words than a plan should hold, every passage is scored.
+_MAX_KEY_WORDS = 50_000
 
 
 def scan_licenses(
@@ -33,8 +34,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licence of each row of ``path`` and ``text``.
 
-    Every line, paragraph and block of comments that uses a legal word is compared, wherever it
-    stands, and a licence file (``LICENSE``, ``COPYING.txt`` and the like) also as a whole.
+    Every line, paragraph and block of comments that can reach ``min_similarity`` is compared,
+    wherever it stands, and a licence file (``LICENSE``, ``COPYING.txt`` and so on) also as a whole.
     ``templates`` has ``license`` and ``text``, and defaults to common licences and their SPDX tags,
     with ``NOASSERTION`` for a tag unlike these. Term weights come from the templates, so a file's
     match does not depend on other files. The closest match wins, then the first by name, except
@@ -53,8 +54,9 @@ def scan_licenses(
     key = F.struct("path", F.xxhash64(whole_text()).alias("content"))
     texts = files.select(key.alias("key"), whole_text().alias("text"))
     with workspace(spark, "licenses") as space:
-        passages = space.store(_passages(texts))
-        matches = _best_matches(passages, templates, min_similarity, space)
+        index = space.store(_template_index(templates))
+        passages = space.store(_passages(texts, _key_words(index, texts, min_similarity)))
+        matches = _best_matches(passages, index, min_similarity)
         best = skew_join(passages.drop("text"), matches, ["passage"]).groupBy("key").agg(_best())
         declared = store_result(
             best.select("key", F.col("best.license").alias("declared_license"), "best.similarity"),
@@ -65,11 +67,38 @@ def scan_licenses(
     return judged.withColumn("license", F.coalesce("declared_license", "inherited_license"))
 
 
-def _passages(files: DataFrame) -> DataFrame:
+def _key_words(index: DataFrame, files: DataFrame, min_similarity: float) -> DataFrame:
+    """A table of ``word``. Every passage that is close enough to a template has one of them.
+
+    A cosine is at most the length of that part of the template's unit vector whose terms the
+    passage has (Cauchy-Schwarz). A word's *reach* is the length of the part that is made of it and
+    of commoner words. So the rarest word that a passage shares with a template has a reach of at
+    least their cosine. That holds for any order of the words; this one spares the most passages.
+    """
+    members = index.select("term", F.explode(F.split("term", " ")).alias("word"))
+    probed = files.sample(_PROBED_SHARE, seed=0)
+    seen = probed.select(F.explode(_words(F.lower("text"))).alias("word")).groupBy("word").count()
+    rarity = F.struct(-F.zeroifnull("count"), F.length("word"), "word")
+    rarest = members.join(seen, "word", "left").groupBy("term").agg(F.max(rarity).alias("rarest"))
+    weight, commoner = F.col("weight"), Window.partitionBy("template").orderBy("rarest")
+    return (
+        index.join(rarest, "term")
+        .select("rarest", F.inline("postings"))
+        .withColumn("reach", F.sqrt(F.sum(weight * weight).over(commoner)))
+        .where(F.col("reach") >= min_similarity - 10**-_SIMILARITY_DIGITS)
+        .select("rarest.word")
+        .distinct()
+    )
+
+
+def _passages(files: DataFrame, key_words: DataFrame) -> DataFrame:
     """The lower-case ``text`` of each possible notice, named by its hash ``passage``."""
+    wanted = [row.word for row in key_words.take(_MAX_KEY_WORDS + 1)]
 
-    def is_legal(text: Column) -> Column:
-        return reduce(or_, map(text.contains, _LEGAL_WORDS))
+    def may_match(text: Column) -> Column:
+        if len(wanted) > _MAX_KEY_WORDS:
+            return F.lit(True)
+        return F.exists(_words(text), lambda word: word.isin(wanted))
 
     lowered, is_license_file = F.col("lowered"), F.col("key.path").rlike(_LICENSE_FILE)
     # A line without letters or digits, such as an empty comment, ends a paragraph.
@@ -79,19 +108,22 @@ def _passages(files: DataFrame) -> DataFrame:
     whole = F.when(is_license_file, F.array(lowered)).otherwise(F.array())
     return (
         evaluate_once(files, lowered=F.lower("text"))
-        .where(is_license_file | is_legal(lowered))
-        .select("key", F.explode(F.array_union(F.filter(parts, is_legal), whole)).alias("text"))
+        .where(may_match(lowered))
+        .select("key", F.explode(F.array_union(F.filter(parts, may_match), whole)).alias("text"))
         .withColumn("passage", F.unhex(F.md5("text")))
     )
 
 
+def _words(lowered: Column) -> Column:
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
+
 def _term_frequencies(texts: DataFrame, *ids: str) -> DataFrame:
     """The damped count ``tf`` of each word, and each pair of neighbouring words, in each text."""
     words = F.col("words")
     pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+(\.\p{N}+)?"), 0)
     return (
-        evaluate_once(texts, words=found)
+        evaluate_once(texts, words=_words(F.lower("text")))
         .select(*ids, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
         .groupBy(*ids, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
@@ -114,11 +146,8 @@ def _template_index(templates: DataFrame) -> DataFrame:
     )
 
 
-def _best_matches(
-    passages: DataFrame, templates: DataFrame, min_similarity: float, space: Workspace
-) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` of each passage that is close enough to a template."""
-    index = space.store(_template_index(templates))
     own, product = F.col("tf") * F.coalesce("idf", F.lit(_UNKNOWN_TERM_WEIGHT)), F.col("product")
     # A passage's product with itself, filed under no template, is the square of its length.
     unnamed = [F.lit(None).alias(name) for name in ("template", "license")]
@@ -132,7 +161,7 @@ def _best_matches(
         .select("passage", own.alias("own"), F.inline(postings))
         .groupBy("passage", "template", "license")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("product"))
-        .withColumn("similarity", F.round(product / F.sqrt(square), 6))
+        .withColumn("similarity", F.round(product / F.sqrt(square), _SIMILARITY_DIGITS))
         .dropna(subset="template")
         .where(F.col("similarity") >= min_similarity)
         .groupBy("passage")

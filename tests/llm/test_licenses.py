@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
+from tallyhouse.llm import licenses
 from tallyhouse.llm.license_templates import TEMPLATES
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.schemas import text_schema
@@ -127,6 +129,40 @@ def test_similarity_is_the_cosine_of_dense_vectors(spark):
         assert (row.license, row.similarity) == (name, pytest.approx(similarity, abs=1e-6))
 
 
+def test_a_notice_needs_no_legal_word(spark):
+    notices = [
+        ("This work is available under CC BY-SA 4.0.", "CC-BY-SA-4.0", 0.92),
+        ("CC BY-NC 4.0", "CC-BY-NC-4.0", 0.84),
+        ("This software is released under MIT.", "MIT", 0.84),
+        ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0", 0.77),
+    ]
+    files = [
+        (f"{before}{notice}\n{prose(2, 30)}", *match)
+        for notice, *match in notices
+        for before in ("# ", f"{prose(1, 3000)}\n")
+    ]
+    result = scan(spark, [("LICENSE", GPL), *(("a.txt", row[0]) for row in files)])
+    found = result.where("path = 'a.txt'").selectExpr("text", "license", "round(similarity, 2)")
+    assert bag(found, "*") == as_bag(files)
+
+
+@pytest.mark.parametrize("min_similarity", [0.4, 0.7, 1.0])
+def test_key_words_lose_no_match_with_templates_of_ones_own(spark, monkeypatch, min_similarity):
+    templates = [("A", "frei für alle"), ("B", "nur für uns uns"), ("C", "alle")]
+    table = small_table(spark, templates, text_schema("license", "text"))
+    words = ["Frei", "FÜR", "alle", "nur", "uns", "x"]
+    files = [("f", " ".join(some)) for n in range(1, 5) for some in product(words, repeat=n)]
+
+    def matches() -> Counter:
+        result = scan(spark, files, templates=table, min_similarity=min_similarity)
+        return bag(result.dropna(subset="license"), "text", "license", "similarity")
+
+    filtered = matches()
+    monkeypatch.setattr(licenses, "_MAX_KEY_WORDS", 0)
+    assert filtered == matches()
+    assert {name for _, name, _ in filtered} == {"A", "B", "C"}
+
+
 def test_nulls_ties_repeats_and_very_long_texts(spark):
     files = [(None, MIT, "MIT"), (None, None, None), ("a/x", None, "MIT"), ("a/x", GPL, "GPL-3.0")]
     files += [("a/LICENSE", MIT, "MIT")] * 50
