@@ -1,9 +1,12 @@
 """The standard notices and grants of common licences, by SPDX identifier.
 
 These are the licences' own public wordings. A licence may have several templates: its SPDX tag, the
-one-line notice that heads a file, and the longer text of a licence file.
+one-line notice that heads a file, and the longer text of a licence file. Full texts are kept
+verbatim in the folder ``license_texts``, each in a file named after its licence.
 """
 
+from importlib import resources
+
 UNRECOGNISED = "NOASSERTION"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -117,3 +120,9 @@ TEMPLATES = (
     (UNRECOGNISED, _TAG),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The identifier and the text of each licence in ``license_texts``."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files)

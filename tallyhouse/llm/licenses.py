@@ -7,14 +7,21 @@ and a header that a million files share is scored once. All of it is built-in ex
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import attach, prepare, whole_text
-from tallyhouse.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
+from tallyhouse.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    TEMPLATES,
+    UNRECOGNISED,
+    full_texts,
+)
 from tallyhouse.llm.workspace import Workspace, broadcast_if_few, store_result, workspace
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.rows import evaluate_once
+from tallyhouse.operators.rows import evaluate_once, union_all
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+)?(\.(md|rst|txt))?$"
 # Consecutive comment lines. The repeat is possessive, so that Java needs no stack for a long run.
@@ -36,10 +43,10 @@ def scan_licenses(
 
     Every line, paragraph and block of comments that can reach ``min_similarity`` is compared,
     wherever it stands, and a licence file (``LICENSE``, ``COPYING.txt`` and so on) also as a whole.
-    ``templates`` has ``license`` and ``text``, and defaults to common licences and their SPDX tags,
-    with ``NOASSERTION`` for a tag unlike these. Term weights come from the templates, so a file's
-    match does not depend on other files. The closest match wins, then the first by name, except
-    that a grant beats "all rights reserved", which often just precedes one.
+    ``templates`` has ``license`` and ``text``, and defaults to the notices, full texts and SPDX
+    tags of common licences, with ``NOASSERTION`` for a tag unlike these. Term weights come from the
+    templates, so a file's match does not depend on other files. The closest match wins, then the
+    first by name, except that a grant beats "all rights reserved", which often just precedes one.
 
     Adds ``declared_license`` with its ``similarity``; ``inherited_license`` with its
     ``license_file``, the nearest in the file's directory or above; and ``license``, the first of
@@ -48,15 +55,17 @@ def scan_licenses(
     inherits nothing, and rows with a repeated path are each judged by their own text.
     """
     spark = prepare(files.sparkSession)
+    tables = [templates]
     if templates is None:
-        names, wordings = (F.lit(list(column)) for column in zip(*TEMPLATES, strict=True))
-        templates = spark.tvf.inline(F.arrays_zip(names, wordings)).toDF("license", "text")
+        # Indexed together, the many everyday words of the full texts would weigh against notices.
+        tables = [_template_table(spark, rows) for rows in (TEMPLATES, full_texts())]
     key = F.struct("path", F.xxhash64(whole_text()).alias("content"))
     texts = files.select(key.alias("key"), whole_text().alias("text"))
     with workspace(spark, "licenses") as space:
-        index = space.store(_template_index(templates))
-        passages = space.store(_passages(texts, _key_words(index, texts, min_similarity)))
-        matches = _best_matches(passages, index, min_similarity)
+        indexes = [space.store(_template_index(table)) for table in tables]
+        key_words = _key_words(union_all(indexes), texts, min_similarity)
+        passages = space.store(_passages(texts, key_words))
+        matches = union_all(_best_matches(passages, index, min_similarity) for index in indexes)
         best = skew_join(passages.drop("text"), matches, ["passage"]).groupBy("key").agg(_best())
         declared = store_result(
             best.select("key", F.col("best.license").alias("declared_license"), "best.similarity"),
@@ -67,6 +76,11 @@ def scan_licenses(
     return judged.withColumn("license", F.coalesce("declared_license", "inherited_license"))
 
 
+def _template_table(spark: SparkSession, rows: Sequence[tuple[str, str]]) -> DataFrame:
+    names, wordings = (F.lit(list(column)) for column in zip(*rows, strict=True))
+    return spark.tvf.inline(F.arrays_zip(names, wordings)).toDF("license", "text")
+
+
 def _key_words(index: DataFrame, files: DataFrame, min_similarity: float) -> DataFrame:
     """A table of ``word``. Every passage that is close enough to a template has one of them.
 

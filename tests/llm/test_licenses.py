@@ -10,7 +10,7 @@ from itertools import product
 import pytest
 
 from tallyhouse.llm import licenses
-from tallyhouse.llm.license_templates import TEMPLATES
+from tallyhouse.llm.license_templates import TEMPLATES, full_texts
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.schemas import text_schema
 from tallyhouse.sources.tables import small_table
@@ -79,6 +79,22 @@ def test_every_template_is_told_from_its_relatives(spark):
     assert set(bag(result.selectExpr("path = license", "similarity"), "*")) == {(True, 1.0)}
 
 
+def test_a_tree_takes_the_licence_whose_full_text_heads_it(spark):
+    texts = dict(full_texts())
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    files = []
+    for name, text in texts.items():
+        terms = text.split("END OF TERMS AND CONDITIONS")[0]
+        reflowed = " ".join(["Copyright 2031 Example Makers", *terms.split()])
+        for folder, wording in ((f"{name}/verbatim", text), (f"{name}/reflowed", reflowed)):
+            files += [(f"{folder}/LICENSE", wording), (f"{folder}/src/a.c", "int a;")]
+    result = scan(spark, files).collect()
+    assert len(result) == len(files)
+    for row in result:
+        assert row.license == row.path.split("/")[0]
+        assert row.similarity == 1 or not row.path.endswith("verbatim/LICENSE")
+
+
 def test_a_tag_overrules_the_tree_even_if_its_licence_is_unknown(spark):
     files = [
         ("LICENSE", MIT, "MIT"),
