@@ -39,30 +39,40 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]], targets: np.ndarray, penalty: float
+    columns: Sequence[tuple[np.ndarray, np.ndarray]],
+    targets: np.ndarray,
+    penalty: float,
+    masses: np.ndarray | None = None,
+    offsets: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept for targets from 0 to 1, by coordinate descent with an L2 penalty.
 
     A column is the rows where a feature is present, and its values there. No weight is negative:
     features are signs of a fault, and padding a text with other material must not hide one.
+    A row counts ``masses`` times, by default once. ``offsets`` are the rows' log-odds by an earlier
+    model, to which this one only adds: its intercept is then zero.
     """
+    masses = np.ones(len(targets)) if masses is None else masses
     weights = np.zeros(len(columns))
     # Half an example of each class keeps the intercept finite if the sample lacks one of them.
-    positives, examples = targets.sum() + 0.5, len(targets) + 1
-    intercept = np.log(positives / (examples - positives))
-    log_odds = np.full(len(targets), intercept)
+    positives, examples = (masses * targets).sum() + 0.5, masses.sum() + 1
+    intercept = np.log(positives / (examples - positives)) if offsets is None else 0.0
+    log_odds = np.full(len(targets), intercept) if offsets is None else offsets.copy()
+    weighted = [values * masses[rows] for rows, values in columns]
     for _ in range(_MAX_EPOCHS):
         before = sigmoid(log_odds)
         for feature, (rows, values) in enumerate(columns):
             chances = sigmoid(log_odds[rows])
-            slope = values @ (targets[rows] - chances) - penalty * weights[feature]
-            curvature = values**2 @ (chances * (1 - chances)) + penalty
+            slope = weighted[feature] @ (targets[rows] - chances) - penalty * weights[feature]
+            curvature = (weighted[feature] * values) @ (chances * (1 - chances)) + penalty
             step = max(min(slope / curvature, 1), -1, -weights[feature])
             weights[feature] += step
             log_odds[rows] += step * values
-        chances = sigmoid(np.append(log_odds, intercept))
-        step = np.clip((positives - chances.sum()) / (chances * (1 - chances)).sum(), -1, 1)
-        intercept, log_odds = intercept + step, log_odds + step
+        if offsets is None:
+            chances = sigmoid(np.append(log_odds, intercept))
+            expected = np.append(masses, 1) * chances
+            step = np.clip((positives - expected.sum()) / (expected * (1 - chances)).sum(), -1, 1)
+            intercept, log_odds = intercept + step, log_odds + step
         if np.abs(sigmoid(log_odds) - before).max(initial=0) < _SETTLED:
             break
     return weights, float(intercept)

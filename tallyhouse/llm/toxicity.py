@@ -5,6 +5,7 @@
 3. The :mod:`~tallyhouse.llm.label_model` learns their accuracies and correlations from the counts.
 4. Its posteriors label a sample of the corpus, on which a linear classifier over terms is trained.
    That also picks up terms which no voter knows, but which keep company with those they do.
+5. The votes themselves are weighted for what the terms miss, such as a rare word or a pattern.
 """
 
 from __future__ import annotations
@@ -21,23 +22,26 @@ from tallyhouse.llm.corpus import prepare, text_bytes, with_fields
 from tallyhouse.llm.label_model import LabelModel, fit_label_model
 from tallyhouse.llm.learning import fit_logistic, labelled_sample, sigmoid
 from tallyhouse.llm.terms import TermFinder, TermMatrix, telling_terms, without_lookalikes
-from tallyhouse.llm.voters import ENGLISH_VOTERS, Voter, mine_lexicons, votes
+from tallyhouse.llm.voters import ENGLISH_VOTERS, Panel, Voter, mine_lexicons, votes
 from tallyhouse.llm.workspace import workspace
 
 _PENALTY = 1.0
 # A term counts in a text at most this often.
 _MAX_COUNT = 2
+# A vote is no chance find, as a term may be, so even a single example can pay for its weight.
+_VOTE_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the terms of a text and its brevity, and who taught it."""
+    """A linear classifier over a text's terms, brevity and votes, and who taught it."""
 
     weights: Mapping[str, float]
     brevity_weight: float
     intercept: float
     voters: Sequence[Voter]
     label_model: LabelModel
+    vote_weights: Sequence[float] = ()
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1, replacing a column of that name. Nothing is shuffled.
@@ -55,13 +59,16 @@ class ToxicityModel:
 
     def chances(self, texts: Sequence[bytes]) -> np.ndarray:
         """The toxicity of each of a few texts."""
-        finder, weights = TermFinder(list(self.weights)), list(self.weights.values())
+        panel = Panel(self.voters, self.weights)
+        weights = [self.weights.get(term, 0.0) for term in panel.terms]
+        counts = list(map(TermFinder(panel.terms).count, texts))
         sums = [
-            sum(weights[term] * min(n, _MAX_COUNT) for term, n in finder.count(text).items())
-            for text in texts
+            sum(weights[term] * min(n, _MAX_COUNT) for term, n in found.items()) for found in counts
         ]
+        ballots = panel.ballots(pa.array(texts, pa.large_binary()), counts)
+        voted = sum(weight * (ballots >> bit & 1) for bit, weight in enumerate(self.vote_weights))
         brevity = _brevity(np.fromiter(map(len, texts), float))
-        return sigmoid(self.intercept + self.brevity_weight * brevity + sums)
+        return sigmoid(self.intercept + self.brevity_weight * brevity + sums + voted)
 
 
 def fit_toxicity(
@@ -76,8 +83,9 @@ def fit_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic``; null and conflicting ones are ignored. The label model
     counts the votes on all documents. Lexicons are mined from at most ``max_examples`` labelled
-    texts, and the classifier is fitted on at most as many texts of the corpus, using at most
-    ``max_terms`` terms. Ids serve only to find labels, and may be null or repeated.
+    texts, and the classifier is fitted on these and at most as many more, drawn from the corpus by
+    their combination of votes. It uses all voters and at most ``max_terms`` terms. Ids serve only
+    to find labels, and may be null or repeated.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     with workspace(prepare(documents.sparkSession), "toxicity") as space:
@@ -91,16 +99,43 @@ def fit_toxicity(
         known = space.store(labelled.select(name, cast, "target"))
         label_model = _fit_label_model(voters, ballots, known)
 
-        drawn = ballots.orderBy("doc_id").limit(max_examples)
-        drawn = drawn.join(F.broadcast(known.drop("votes")), "doc_id", "left").toArrow()
-        inferred = pa.array(label_model.posterior(_unpack(drawn["votes"], voters)).round(2))
+        examples = _draw(ballots, known, max_examples)
+        inferred = pa.array(label_model.posterior(_unpack(examples["votes"], voters)).round(2))
+        target = examples["target"].fill_null(inferred)
         targets = documents.sparkSession.createDataFrame(
-            pa.table({"doc_id": drawn["doc_id"], "target": drawn["target"].fill_null(inferred)})
+            pa.table({"doc_id": examples["doc_id"], "target": target})
         )
         sample = texts.select(name, "text").join(F.broadcast(targets), "doc_id")
         sample = without_lookalikes(space.store(sample.dropDuplicates(["doc_id"])))
         matrix = telling_terms(sample, max_terms)
-    return ToxicityModel(*_fit_classifier(matrix), voters, label_model)
+        kept = examples.join(sample.select("doc_id").toArrow(), "doc_id", join_type="left semi")
+    return _fit_classifier(matrix, kept.sort_by("doc_id"), voters, label_model)
+
+
+def _draw(ballots: DataFrame, known: DataFrame, limit: int) -> pa.Table:
+    """The labelled texts and ``limit`` drawn ones: ``doc_id``, ``votes``, ``target`` and ``mass``.
+
+    Common combinations of votes are drawn in proportion, and each rare one as if it were of average
+    size. ``mass`` undoes that: it is 1 for a labelled text, and on average for the drawn ones.
+    """
+    sizes = ballots.groupBy("votes").count().toArrow().sort_by("votes")
+    counts = sizes["count"].to_numpy()
+    crowd = F.least("count", F.lit(float(counts.sum()) / max(len(counts), 1)))
+    turn = (F.col("doc_id") / 2.0**64 + 0.5) * crowd
+    sized = ballots.join(F.broadcast(ballots.sparkSession.createDataFrame(sizes)), "votes")
+    examples = (
+        sized.orderBy(turn, "doc_id")
+        .limit(limit)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("doc_id", "votes")
+        .agg(F.avg("target").alias("target"), F.count("count").alias("drawn"))
+        .toArrow()
+    )
+    kinds = np.searchsorted(sizes["votes"].to_numpy(), examples["votes"].to_numpy())
+    drawn = np.bincount(kinds, examples["drawn"].to_numpy(), len(counts))
+    masses = counts / np.maximum(drawn, 1) * drawn.sum() / max(counts.sum(), 1)
+    is_known = ~np.isnan(examples["target"].to_numpy())
+    return examples.append_column("mass", pa.array(np.where(is_known, 1.0, masses[kinds])))
 
 
 def _fit_label_model(voters: Sequence[Voter], ballots: DataFrame, known: DataFrame) -> LabelModel:
@@ -119,19 +154,32 @@ def _fit_label_model(voters: Sequence[Voter], ballots: DataFrame, known: DataFra
     return fit_label_model(fired, counts, np.where(is_known, targets, 1 - all_wrong), is_known)
 
 
-def _fit_classifier(matrix: TermMatrix) -> tuple[dict[str, float], float, float]:
-    """The weights of the terms, that of brevity, and the intercept.
+def _fit_classifier(
+    matrix: TermMatrix, examples: pa.Table, voters: Sequence[Voter], label_model: LabelModel
+) -> ToxicityModel:
+    """Weigh the terms and brevity, and then the votes. ``examples`` are the rows of the matrix.
 
     A term's counts are scaled by the chance that it is telling, so a doubtful one pays more for its
-    weight (after Wang and Manning, 2012).
+    weight (after Wang and Manning, 2012). The votes come second because they made the targets, and
+    would leave the terms nothing to learn. They need no masses, as the draw went by them alone.
     """
     scales, counts = sigmoid(matrix.log_odds()), np.minimum(matrix.counts, _MAX_COUNT)
     cells = ((matrix.columns == term, scale) for term, scale in enumerate(scales))
     columns = [(matrix.rows[has_term], scale * counts[has_term]) for has_term, scale in cells]
     brevity = (np.arange(len(matrix.targets)), _brevity(matrix.text_bytes))
-    weights, intercept = fit_logistic([*columns, brevity], matrix.targets, _PENALTY)
+    columns, masses = [*columns, brevity], examples["mass"].to_numpy()
+    weights, intercept = fit_logistic(columns, matrix.targets, _PENALTY, masses)
     by_term = dict(zip(matrix.terms, (weights[:-1] * scales).tolist(), strict=True))
-    return by_term, float(weights[-1]), intercept
+
+    log_odds = np.full(len(masses), intercept)
+    for weight, (rows, values) in zip(weights, columns, strict=True):
+        log_odds[rows] += weight * values
+    fired = map(np.flatnonzero, _unpack(examples["votes"], voters).T)
+    bits = [(rows, np.ones(len(rows))) for rows in fired]
+    by_vote, _ = fit_logistic(bits, matrix.targets, _VOTE_PENALTY, offsets=log_odds)
+    return ToxicityModel(
+        by_term, float(weights[-1]), intercept, voters, label_model, by_vote.tolist()
+    )
 
 
 def _brevity(n_bytes: np.ndarray) -> np.ndarray:

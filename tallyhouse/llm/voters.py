@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import compress, cycle
 
@@ -50,24 +50,35 @@ ENGLISH_VOTERS = (
 )
 
 
+class Panel:
+    """Voters, and the ``terms`` to look for: theirs, and any others wanted from the same pass."""
+
+    def __init__(self, voters: Sequence[Voter], other_terms: Iterable[str] = ()):
+        self.terms = sorted({term for voter in voters for term in voter.terms}.union(other_terms))
+        self._lexicons = np.array([np.isin(self.terms, list(voter.terms)) for voter in voters])
+        self._min_hits = np.array([voter.min_hits for voter in voters])
+        self._patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
+
+    def ballots(self, texts: pa.Array, counts: Iterable[Mapping[int, int]]) -> np.ndarray:
+        """The :func:`votes` on texts, given how often each has each of the ``terms``."""
+        ballots, bits = np.zeros(len(texts), np.int64), 1 << np.arange(len(self._min_hits))
+        for row, found in enumerate(counts):
+            if found:
+                hits = self._lexicons[:, list(found)] @ list(found.values())
+                ballots[row] = bits @ (hits >= self._min_hits)
+        for bit, pattern in self._patterns.items():
+            ballots |= np.asarray(pc.match_substring_regex(texts, pattern), np.int64) << bit
+        return ballots
+
+
 def votes(voters: Sequence[Voter], text: Column | str) -> Column:
     """A number whose bit ``i`` is set if voter ``i`` fires on the bytes of a text."""
     if not 1 <= len(voters) <= MAX_VOTERS:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters")
-    terms = sorted({term for voter in voters for term in voter.terms})
-    lexicons = np.array([np.isin(terms, list(voter.terms)) for voter in voters])
-    min_hits, bits = np.array([voter.min_hits for voter in voters]), 1 << np.arange(len(voters))
-    patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
+    panel = Panel(voters)
 
     def cast(texts: pa.Array) -> pa.Array:
-        finder, ballots = TermFinder(terms), np.zeros(len(texts), np.int64)
-        for row, one_text in enumerate(texts.to_pylist()):
-            if found := finder.count(one_text):
-                hits = lexicons[:, list(found)] @ list(found.values())
-                ballots[row] = bits @ (hits >= min_hits)
-        for bit, pattern in patterns.items():
-            ballots |= np.asarray(pc.match_substring_regex(texts, pattern), np.int64) << bit
-        return pa.array(ballots)
+        return pa.array(panel.ballots(texts, map(TermFinder(panel.terms).count, texts.to_pylist())))
 
     return F.arrow_udf(cast, "bigint")(text)
 

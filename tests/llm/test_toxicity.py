@@ -83,6 +83,17 @@ def test_unknown_abuse_is_learned_from_labels_despite_odd_rows(spark):
     assert_clashes_resolved(scored)
 
 
+def test_rare_abuse_is_found_in_a_corpus_far_larger_than_the_sample(spark):
+    rare = ["I will hurt you", "wanker", "snivx"]
+    abuse = [rare[n % 3] for n in range(18)] + ["stupid idiot" * (n % 9 == 0) for n in range(6000)]
+    rows = documents(spark, [(n, f"{prose(n, 40)} {words}") for n, words in enumerate(abuse)])
+    labels = small_table(spark, [(n, None, int(bool(abuse[n]))) for n in range(300)], LABEL)
+    model = fit_toxicity(rows, labels, max_examples=300)
+    unseen = [f"{prose(-1, 40)} {words}".encode() for words in [*rare, "stupid idiot", ""]]
+    *abusive, clean = model.chances(unseen)
+    assert min(abusive) > 0.7 and clean < 0.1
+
+
 def test_empty_tables(spark):
     model = fit_toxicity(documents(spark, []), small_table(spark, [], LABEL))
     assert model.score(documents(spark, [])).collect() == []
