@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.channels import encode_messages
 
+# A batch of at most so many records is fetched, and shown where the job was started.
+_FETCHED_RECORDS = 1000
+
+# The tasks of an executor share one pipe, which keeps a write of this size in one piece.
+_WHOLE_WRITE_BYTES = 4096
+
 
 def print_batch(rows: DataFrame, label: str, batch: str, limit: int | None = None) -> None:
     """Print a batch's size and each of its records as JSON, or only the first ``limit`` of them.
 
-    Spark's console sink gathers whole batches in one process. This holds one partition at a time.
+    Spark's console sink gathers whole batches in one process. Here the tasks that hold a large
+    batch print it: on a cluster into the executors' logs, on one machine to standard error.
     """
-    print(f"{label}> batch {batch}: {rows.count()} records")
-    messages = encode_messages(rows).select("value")
-    for message in messages.toLocalIterator() if limit is None else messages.take(limit):
-        print(f"{label}> {message.value}")
+
+    # Defined here so that it is sent whole, and the executors do not need this package.
+    def print_lines(partition: Iterable[Row]) -> None:
+        with open(sys.stdout.fileno(), "wb", _WHOLE_WRITE_BYTES, closefd=False) as console:
+            console.writelines(f"{line}\n".encode() for (line,) in partition)
+
+    count = rows.count()
+    lines = encode_messages(rows).select(F.concat(F.lit(f"{label}> "), "value"))
+    if limit is None and count > _FETCHED_RECORDS:
+        print(f"{label}> batch {batch}: {count} records, printed by the executors", flush=True)
+        lines.foreachPartition(print_lines)
+        return
+    print(f"{label}> batch {batch}: {count} records")
+    for (line,) in lines.take(count if limit is None else limit):
+        print(line)

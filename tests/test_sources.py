@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -91,6 +94,29 @@ def test_every_record_is_printed_unless_a_limit_is_asked_for(spark, capsys, limi
     assert capsys.readouterr().out.splitlines() == ["ids> batch first: 500 records", *records]
 
 
+def test_a_large_batch_is_printed_whole_by_its_tasks(tmp_path):
+    # A process of its own, as the tasks print to the standard error that Spark was started with.
+    script = """if True:
+        import sys
+        sys.path.insert(0, sys.argv[1])
+        from tallyhouse.session import build_session
+        from tallyhouse.sources.console import print_batch
+        rows = build_session("tap", "local[4]").range(50_000).selectExpr("id", "chr(233) AS e")
+        print_batch(rows, "ids", "first")
+    """
+    ran = subprocess.run(
+        [sys.executable, "-c", script, str(Path(__file__).parents[1])],
+        cwd=tmp_path,
+        capture_output=True,
+        encoding="utf-8",
+        check=True,
+        timeout=300,
+    )
+    assert ran.stdout.splitlines() == ["ids> batch first: 50000 records, printed by the executors"]
+    printed = [line for line in ran.stderr.splitlines() if line.startswith("ids> ")]
+    assert sorted(printed) == sorted(f'ids> {{"id":{n},"e":"é"}}' for n in range(50_000))
+
+
 def test_a_keyed_table_is_the_same_before_and_after_folding(spark, tmp_path):
     schema = schema_of(key=TEXT, seq=LONG)
     table = KeyedTable(spark, str(tmp_path), schema, lambda r: latest_per_key(r, "key"), 2)
