@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 from itertools import groupby
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -73,6 +74,22 @@ def test_a_key_with_a_third_of_the_rows_is_shared_among_tasks(spark):
     assert max(tasks.values()) < 300_000 / 12
 
 
+@pytest.mark.parametrize("keys", [[], ["key"], ["seq"]])
+@pytest.mark.parametrize("total", [60_000, 300_000])
+def test_a_task_sorts_no_more_rows_as_the_input_grows(spark, keys, total):
+    session = spark.newSession()
+    session.conf.set("spark.tallyhouse.taskRows", "5000")
+    session.conf.set("spark.tallyhouse.minSliceRows", "1000")
+    table = flood(session).toDF("seq", "key", "at").where(F.col("seq") < total)
+    scanned = ordered.scan(table, keys, ["at", "seq"], place=ordered.sum_before(F.lit(1)))
+    tasks = rows_of(scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("place")))
+    _, sizes, places = zip(*tasks)
+    assert sum(sizes) == total
+    assert max(sizes) < 4 * 5000
+    groups = table.groupBy(*keys).count()
+    assert sum(places) == groups.selectExpr("sum(count * (count - 1) div 2)").first()[0]
+
+
 def test_hot_keys_are_found_and_cuts_stay_few(spark):
     assert hot_values(flood(spark), F.col("key")) == [-1]
     cuts = cut_points(flood(spark), F.lit(0), F.col("seq"))["cuts"].to_pylist()
