@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
@@ -28,7 +28,7 @@ PAYMENT_WINDOW = timedelta(minutes=30)
 # How far behind the newest event a header, line or payment may arrive in the live jobs.
 ORDER_DELAY = timedelta(seconds=2)
 
-# Nobody knows beforehand which order will be crowded. So a stream join scatters the lines of every
+# Nobody knows beforehand which order will be crowded. So a live join scatters the lines of every
 # order over so many tasks, and its header or payment rows over so many. Each copies the other side.
 STREAM_SALTS = (8, 1)
 
@@ -116,6 +116,7 @@ def join_order_lines(
     line_range: timedelta = LINE_RANGE,
     salts: Sequence[int] = (1, 1),
     time_zone: str = "UTC",
+    crowded: Collection[int] | None = None,
 ) -> DataFrame:
     """One row per header row and line row of an order whose ``event_time`` lie within range."""
     line_side = lines.select(
@@ -132,7 +133,9 @@ def join_order_lines(
         "create_ts",
         "event_time",
     )
-    joined = interval_join(line_side, header_side, "order_id", -line_range, line_range, salts=salts)
+    joined = interval_join(
+        line_side, header_side, "order_id", -line_range, line_range, salts=salts, crowded=crowded
+    )
     return joined.select("*", *date_and_hour(time_zone)).drop("create_ts")
 
 
@@ -199,6 +202,7 @@ def join_payments(
     window: timedelta = PAYMENT_WINDOW,
     salts: Sequence[int] = (1, 1),
     also: Sequence[str] = (),
+    crowded: Collection[int] | None = None,
 ) -> DataFrame:
     """One row per payment and wide order line that it pays for within ``window``.
 
@@ -221,5 +225,7 @@ def join_payments(
     )
     own = [n for n in order_side.drop(*payment_side.columns).columns if n in WIDE_PAYMENT.names]
     order_side = order_side.select("order_id", *own, "event_time")
-    joined = interval_join(order_side, payment_side, "order_id", timedelta(0), window, salts=salts)
+    joined = interval_join(
+        order_side, payment_side, "order_id", timedelta(0), window, salts=salts, crowded=crowded
+    )
     return joined.select(*[name for name in WIDE_PAYMENT.names if name in joined.columns], *also)

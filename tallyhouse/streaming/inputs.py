@@ -15,7 +15,9 @@ from tallyhouse.functions.times import DAY_MS
 from tallyhouse.operators.changes import CHANGE_MESSAGE, records_from_messages
 from tallyhouse.operators.logs import log_field, parse_lines
 from tallyhouse.operators.orders import check_facts, decode_facts
-from tallyhouse.schemas import CHANGE_FEED, LONG, PAGE_VIEW, RAW_LOG, TIMESTAMP, schema_of
+from tallyhouse.operators.rows import union_all
+from tallyhouse.operators.skew import hot_values
+from tallyhouse.schemas import CHANGE_FEED, LONG, PAGE_VIEW, RAW_LOG, TEXT, TIMESTAMP, schema_of
 from tallyhouse.sources.channels import MESSAGE, Channel, Topic, open_source
 from tallyhouse.sources.scratch import cached
 from tallyhouse.streaming.event_time import TICK, is_possible_time, with_event_time
@@ -131,6 +133,33 @@ class FactReader:
         self.job.write_once(name, checked, keys, F.col("create_ts"), remember, pass_on)
         return hand_over.stream(_sound(checked).schema)
 
+    def lay_out_join(
+        self, salts: Sequence[int], *sides: tuple[Channel | str, str]
+    ) -> list[int] | None:
+        """Fix the layout of a join's state, and return the orders to salt: ``None`` for all.
+
+        Each side is a source and its column of order ids. Any order may yet become crowded, unless
+        the job's first run is final: its input is complete, so the crowded orders can be found.
+        Later runs keep the first one's choice, as it decides where rows lie in the state.
+        """
+        job, crowded = self.job, None
+        if job.run.final:
+            orders = union_all(self._order_ids(source, column) for source, column in sides)
+            total = orders.count()
+            job.expect_state(total)
+            if job.pinned("salts") is None:
+                crowded = sorted(set(hot_values(orders, F.col("order_id"), total)) - {None})
+        job.pin("salts", salts)
+        if crowded is not None:
+            job.pin("crowded_orders", crowded)
+        return job.pinned("crowded_orders")
+
+    def _order_ids(self, source: Channel | str, column: str) -> DataFrame:
+        # In a topic, numbers may come quoted.
+        schema = schema_of(**{column: TEXT if _is_topic(source) else LONG})
+        stored = open_source(source).read(self.job.spark, schema)
+        return stored.select(F.col(column).try_cast(LONG).alias("order_id"))
+
     def _hand_over(self, name: str, schema: StructType) -> HandOver:
         order = "order_id" if "order_id" in schema.names else "id"
         return HandOver(self.job, name, "create_ts", order, self.allowed_delay)

@@ -49,9 +49,9 @@ def start_province_sales(
     nothing. The state sums each order apart, which makes the count of distinct orders exact.
     """
     job = Job(spark, "province_sales", run)
-    job.pin("salts", salts)
-    append = job.sink(output, PROVINCE_SALES)
     facts = FactReader(job, allowed_delay, time_zone)
+    crowded = facts.lay_out_join(salts, (lines, "order_id"), (headers, "id"))
+    append = job.sink(output, PROVINCE_SALES)
 
     def first_rows(step: str, source: Channel | str, schema: StructType, *kept: str) -> DataFrame:
         checked = facts.checked(source, schema).select("id", "seq", "create_ts", "problem", *kept)
@@ -67,6 +67,7 @@ def start_province_sales(
         -LINE_RANGE,
         LINE_RANGE,
         salts=salts,
+        crowded=crowded,
     )
     per_order = sales.groupBy(F.window("event_time", "1 hour"), "province_id", "order_id").agg(
         F.count("*").alias("n_lines"), F.sum("split_total_amount").alias("revenue")

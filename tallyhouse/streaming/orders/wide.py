@@ -3,6 +3,8 @@
 A stream join cannot split a crowded key by itself. Both jobs therefore scatter every order's rows:
 ``salts`` says over how many tasks its lines go, and over how many its headers or payments. The
 numbers decide where rows lie in the state, so a checkpoint accepts only those of its first run.
+Scattering one side copies the other, so a job whose input is complete from the start scatters only
+the orders that are crowded.
 """
 
 from __future__ import annotations
@@ -55,15 +57,16 @@ def start_wide_orders(
     when the batch runs.
     """
     job = Job(spark, "wide_orders", run)
-    job.pin("salts", salts)
-    append = job.sink(output, WIDE_ORDERS)
     facts = FactReader(job, allowed_delay, time_zone)
+    crowded = facts.lay_out_join(salts, (lines, "order_id"), (headers, "id"))
+    append = job.sink(output, WIDE_ORDERS)
     joined = join_order_lines(
         facts.timed("order_headers", headers, ORDER_HEADER, quarantine=output),
         facts.timed("order_lines", lines, ORDER_LINE, quarantine=output),
         line_range,
         salts,
         time_zone,
+        crowded,
     )
 
     def enrich(rows: DataFrame, batch: str) -> None:
@@ -99,14 +102,15 @@ def start_wide_payments(
     Wide rows are out of order by the width of their own join, which the default delay allows for.
     """
     job = Job(spark, "wide_payments", run)
-    job.pin("salts", salts)
-    append = job.sink(output, WIDE_PAYMENTS)
     facts = FactReader(job, allowed_delay, time_zone)
+    crowded = facts.lay_out_join(salts, (wide_orders, "order_id"), (payments, "order_id"))
+    append = job.sink(output, WIDE_PAYMENTS)
     joined = join_payments(
         facts.timed("payments", payments, PAYMENT, quarantine=output),
         facts.timed("wide_orders", wide_orders, WIDE_ORDER),
         window,
         salts,
+        crowded=crowded,
     )
     return job.write("join", joined, append)
 

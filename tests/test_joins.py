@@ -48,6 +48,18 @@ def test_interval_join_equals_testing_every_pair(spark, how, salts, left, right)
     assert rows_of(joined, "a", "b") == expected
 
 
+@pytest.mark.parametrize("crowded", [[], [1]])
+def test_salting_only_the_crowded_keys_keeps_every_pair(spark, crowded):
+    drawn = [(key, at) for key in (1, 1, 2, None) for at in range(-40, 40)]
+    sides = [
+        table(spark, drawn, name).withColumn("event_time", F.timestamp_millis("at")).drop("at")
+        for name in ("a", "b")
+    ]
+    bounds = timedelta(milliseconds=-1), timedelta(milliseconds=3)
+    salted = interval_join(*sides, "key", *bounds, salts=(3, 2), crowded=crowded)
+    assert rows_of(salted, "a", "b") == rows_of(interval_join(*sides, "key", *bounds), "a", "b")
+
+
 def test_interval_join_refuses_what_it_cannot_do(spark):
     rows, second = spark.range(1), timedelta(seconds=1)
     with pytest.raises(ValueError, match="inner or left"):

@@ -80,6 +80,51 @@ def test_a_crowd_of_lines_after_a_restart_meets_its_header_in_many_tasks(spark,
         run(salts=(2, 1))
 
 
+def join_state(spark, job, side: str):
+    return spark.read.load(f"{job.folder}/join", "statestore", joinSide=side)
+
+
+def test_a_complete_input_copies_only_its_crowded_orders_and_sizes_its_state(spark, stage, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.tallyhouse.taskRows", "1000")
+    session.conf.set("spark.tallyhouse.minSliceRows", "100")
+    at, run = T0 + HOUR + 8 * SECOND, stage.run(final=True)
+    stage.deliver(HEADERS, [fact(n, n, at) for n in range(100)])
+    stage.deliver(LINES, [fact(n, n, at, order_id=min(n, 99)) for n in range(1900)])
+    stage.deliver(PAYMENTS, [fact(n, n, at, order_id=n) for n in range(100)])
+    sources = (stage.source(HEADERS), stage.source(LINES), odd_dir)
+    orders = start_wide_orders(session, *sources, stage.output, run, allowed_delay=None)
+    orders.await_termination()
+    sources = (stage.source(PAYMENTS), open_records(stage.output, WIDE_ORDERS))
+    payments = start_wide_payments(session, *sources, stage.output, run, allowed_delay=None)
+    payments.await_termination()
+
+    written = stage.written(WIDE_PAYMENTS, "detail_id long, payment_id long")
+    assert written == [(n, min(n, 99)) for n in range(1900)]
+    for job in (orders, payments):
+        assert join_state(spark, job, "right").count() == 99 + 8
+        stores = dict(join_state(spark, job, "left").groupBy("partition_id").count().collect())
+        assert len(stores) == 4
+        assert max(stores.values()) < 1500
+
+
+@pytest.mark.parametrize("first_is_final", [False, True])
+def test_a_join_keeps_the_layout_of_its_first_run(spark, stage, odd_dir, first_is_final):
+    def run(final: bool) -> None:
+        places = (stage.source(HEADERS), stage.source(LINES), odd_dir, stage.output)
+        job = start_wide_orders(spark, *places, stage.run(final=final), allowed_delay=None)
+        job.await_termination()
+
+    stage.deliver(HEADERS, [fact(1, 1, T0)])
+    stage.deliver(LINES, [fact(n, n, T0, order_id=2) for n in range(50)])
+    run(first_is_final)
+    stage.fail_before_commit()
+    stage.deliver(HEADERS, [fact(2, 2, T0)])
+    stage.deliver(LINES, [fact(n, n, T0, order_id=1) for n in range(50, 100)])
+    run(not first_is_final)
+    assert stage.written(WIDE_ORDERS, "detail_id long") == [(n,) for n in range(100)]
+
+
 def test_each_live_line_sees_the_dimensions_of_its_time(spark, stage):
     def sale(order: int, sku_name: str) -> list[dict]:
         images = {
